@@ -1,0 +1,21 @@
+"""Gradient-boosted regression trees whose training passes are shared between many models.
+
+Spark ML's ``GBTRegressor`` reads the data once per level of every tree of every model: over ten
+thousand times for the ten final models, and hundreds of thousands of times for a search. Here one
+pass serves all folds, seeds and trials and advances several trees of each, so either job takes
+about a hundred. Every split and every leaf value is still decided on sums over all training rows.
+"""
+
+from threadlens.ml.boosting.model import BoostedTreesModel
+from threadlens.ml.boosting.packing import PackedSplits
+from threadlens.ml.boosting.settings import TreeSettings
+from threadlens.ml.boosting.training import BoostedTreesRegressor, Fit, boost
+
+__all__ = [
+    "BoostedTreesModel",
+    "BoostedTreesRegressor",
+    "Fit",
+    "PackedSplits",
+    "TreeSettings",
+    "boost",
+]

@@ -1,0 +1,37 @@
+"""Reducing each feature to a few dozen ordered bins, between which trees can split."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+# Evenly spaced, plus finer steps in the upper tail, where counts and scores differ the most.
+CUT_QUANTILES = (*(step / 28 for step in range(28)), 0.98, 0.99, 0.995, 0.999)
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Ascending cut points per feature. A value's bin is the number of cuts below it."""
+
+    cuts: list[list[float]]
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """Where each feature's bins begin when the bins of all features are laid end to end."""
+        return np.cumsum([0, *(len(cuts) + 1 for cuts in self.cuts)])
+
+    @cached_property
+    def slot_features(self) -> np.ndarray:
+        """The feature of each place in that layout."""
+        return np.repeat(np.arange(len(self.cuts)), np.diff(self.offsets))
+
+    def upper_slots(self, features: np.ndarray) -> np.ndarray:
+        """The places of all bins but the lowest of the features that are flagged true."""
+        wanted = features[self.slot_features]
+        wanted[self.offsets[:-1]] = False
+        return np.flatnonzero(wanted)
+
+    def apply(self, matrix: np.ndarray) -> np.ndarray:
+        """From rows of values to one line of bins per feature."""
+        lines = [np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, matrix.T)]
+        return np.array(lines, np.uint8)

@@ -1,0 +1,76 @@
+"""A trained boosted model as a Spark ML stage."""
+
+import json
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadlens.ml.boosting.binning import Binning
+from threadlens.ml.boosting.trees import Tree
+from threadlens.support import files
+from threadlens.support.workers import ship_package, to_matrix
+
+
+class BoostedTreesModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritable):
+    """Predicts ``base`` plus the values of its trees. It can be saved alone or in a pipeline."""
+
+    def __init__(
+        self, binning: Binning = Binning([]), base: float = 0.0, trees: Sequence[Tree] = ()
+    ):
+        super().__init__()
+        self.binning, self.base, self.trees = binning, base, list(trees)
+
+    def predict(self, features: Column) -> Column:
+        """The prediction for a column of feature vectors, in batch or on a stream."""
+        if not self.trees:
+            return F.lit(self.base)
+        ship_package(SparkSession.active())
+        binning, base, trees = self.binning, self.base, self.trees
+
+        @F.arrow_udf("double")
+        def boosted_trees(vectors: pa.Array) -> pa.Array:
+            bins = binning.apply(to_matrix(vectors, len(binning.cuts)))
+            return pa.array(sum((tree.predict(bins) for tree in trees), base))
+
+        return boosted_trees(vector_to_array(features))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        prediction = self.predict(F.col(self.getFeaturesCol()))
+        return dataset.withColumn(self.getPredictionCol(), prediction)
+
+    def write(self) -> DefaultParamsWriter:
+        """A writer for this model."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader for saved models."""
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        model = self.instance
+        trees = [(t.splits.tolist(), t.level_sizes, t.values.tolist()) for t in model.trees]
+        content = json.dumps({"cuts": model.binning.cuts, "base": model.base, "trees": trees})
+        files.write_bytes(self.sparkSession, f"{path}/trees.json", content.encode())
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> BoostedTreesModel:
+        model = super().load(path)
+        content = json.loads(files.read_bytes(self.sparkSession, f"{path}/trees.json"))
+        model.binning, model.base = Binning(content["cuts"]), content["base"]
+        model.trees = [
+            Tree(np.array(splits, np.uint16).reshape(-1, 3), tuple(level_sizes), np.array(values))
+            for splits, level_sizes, values in content["trees"]
+        ]
+        return model

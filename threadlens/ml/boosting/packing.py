@@ -1,0 +1,132 @@
+"""Binning training data once and packing it into blocks of bounded size."""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadlens.ml.boosting.binning import CUT_QUANTILES, Binning
+from threadlens.support.limits import BLOCK_ROWS
+from threadlens.support.scratch import materialize
+from threadlens.support.workers import ship_package, to_matrix
+
+QUANTILE_ACCURACY = 2_000
+_BINNED_ROWS = "split int, held_out boolean, block int, draw bigint, bins binary, label double"
+_BLOCKS = "split int, held_out boolean, block int, bins binary, labels binary"
+
+
+@dataclass(frozen=True)
+class SplitProfile:
+    """What was learned from the training rows of one split."""
+
+    binning: Binning
+    mean_label: float = 0.0
+    n_blocks: int = 0
+    n_held_out: int = 0
+
+
+@dataclass(frozen=True)
+class PackedSplits:
+    """One or more divisions of a table into training and held-out rows, ready for boosting."""
+
+    blocks: DataFrame
+    profiles: list[SplitProfile]
+
+    @classmethod
+    def of(cls, splits: Sequence[DataFrame]) -> "PackedSplits":
+        """Pack tables of a unique ``key``, a ``features`` vector, a ``label`` and ``held_out``.
+
+        Rows are dealt into blocks by the hash of their key, so blocks are equally full and alike
+        however skewed or ordered the input is.
+        """
+        spark = splits[0].sparkSession
+        ship_package(spark)
+        block_rows = BLOCK_ROWS.of(spark)
+        rows = reduce(DataFrame.union, (_standard_form(s, n) for n, s in enumerate(splits)))
+        profiles = _profile(rows, len(splits), block_rows)
+        blocks = (
+            rows.mapInArrow(partial(_bin, profiles=profiles, block_rows=block_rows), _BINNED_ROWS)
+            .groupBy("split", "held_out", "block")
+            .applyInArrow(_pack, _BLOCKS)
+        )
+        return cls(materialize(blocks, "blocks"), profiles)
+
+
+def _standard_form(split: DataFrame, number: int) -> DataFrame:
+    return split.select(
+        F.lit(number).alias("split"),
+        "held_out",
+        F.xxhash64("key").alias("draw"),
+        vector_to_array("features").alias("features"),
+        F.col("label").cast("double"),
+    )
+
+
+def _profile(rows: DataFrame, n_splits: int, block_rows: int) -> list[SplitProfile]:
+    def in_training(column: str):
+        return F.when(~F.col("held_out"), F.col(column))
+
+    # One row per split and feature.
+    statistics = (
+        rows.select("split", "held_out", "label", F.posexplode("features"))
+        .groupBy("split", "pos")
+        .agg(
+            F.percentile_approx(in_training("col"), CUT_QUANTILES, QUANTILE_ACCURACY).alias("cuts"),
+            F.max(in_training("col")).alias("highest"),
+            F.avg(in_training("label")).alias("mean_label"),
+            F.count_if(~F.col("held_out")).alias("n_training"),
+            F.count_if("held_out").alias("n_held_out"),
+        )
+        .collect()
+    )
+    profiles = []
+    for split in range(n_splits):
+        features = sorted(row for row in statistics if row.split == split)
+        binning = Binning([sorted(set(row.cuts or ()) - {row.highest}) for row in features])
+        if features:
+            first = features[0]
+            n_blocks = math.ceil(first.n_training / block_rows)
+            profile = SplitProfile(binning, first.mean_label or 0.0, n_blocks, first.n_held_out)
+        else:
+            profile = SplitProfile(binning)
+        profiles.append(profile)
+    return profiles
+
+
+def _bin(
+    batches: Iterable[pa.RecordBatch], profiles: list[SplitProfile], block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for split in batch["split"].unique().to_pylist():
+            rows, profile = batch.filter(pc.equal(batch["split"], split)), profiles[split]
+            width = len(profile.binning.cuts)
+            by_row = profile.binning.apply(to_matrix(rows["features"], width)).T.tobytes()
+            bins = pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(by_row)])
+            n_blocks = np.where(
+                rows["held_out"], math.ceil(profile.n_held_out / block_rows), profile.n_blocks
+            )
+            yield pa.record_batch(
+                {
+                    "split": rows["split"],
+                    "held_out": rows["held_out"],
+                    "block": (rows["draw"].to_numpy() % n_blocks).astype(np.int32),
+                    "draw": rows["draw"],
+                    "bins": bins.cast(pa.binary()),
+                    "label": rows["label"],
+                }
+            )
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("draw")
+    by_row = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
+    block = rows.select(["split", "held_out", "block"]).slice(0, 1)
+    block = block.append_column("bins", [[by_row.T.tobytes()]])
+    return block.append_column("labels", [[rows["label"].to_numpy().tobytes()]])

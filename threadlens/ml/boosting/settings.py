@@ -1,0 +1,60 @@
+"""What can be chosen about a boosted model."""
+
+import math
+from dataclasses import dataclass
+
+MAX_LEAVES = 256
+# Passes over the data that a long run is fitted into by starting several trees in each.
+TARGET_PASSES = 60
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """Settings for boosting with squared loss.
+
+    Trees grow level by level up to ``max_depth``; the level that would exceed ``num_leaves`` keeps
+    its best splits. A split must lower the summed squared error by more than ``min_split_gain``
+    and leave ``min_child_rows`` rows and ``min_child_weight`` weight (1 per row) on each side.
+    Each tree draws a share ``subsample`` of the rows and ``feature_fraction`` of the ``features``,
+    which are positions in the feature vector and default to all.
+
+    With a ``patience``, training stops once that many trees have not lowered the held-out loss,
+    and the model is cut back to its best tree.
+    """
+
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    num_leaves: int = 31
+    max_depth: int = 15
+    min_split_gain: float = 0.0
+    min_child_rows: int = 20
+    min_child_weight: float = 0.0
+    subsample: float = 1.0
+    feature_fraction: float = 1.0
+    features: tuple[int, ...] | None = None
+    patience: int | None = None
+    seed: int = 0
+    trees_per_pass: int | None = None
+
+    def __post_init__(self):
+        if not 2 <= self.num_leaves <= MAX_LEAVES:
+            raise ValueError(f"num_leaves must lie between 2 and {MAX_LEAVES}")
+        for name in ("n_estimators", "max_depth", "min_child_rows"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+        for name in ("learning_rate", "subsample", "feature_fraction"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must lie above 0 and not above 1")
+
+    @property
+    def starts_per_pass(self) -> int:
+        """How many trees begin in the same pass: ``trees_per_pass`` if it is given.
+
+        Trees that begin together differ only by what they draw, so without random draws they
+        begin one at a time.
+        """
+        if self.trees_per_pass:
+            return self.trees_per_pass
+        if self.subsample == 1 and self.feature_fraction == 1:
+            return 1
+        return math.ceil(self.n_estimators / TARGET_PASSES)

@@ -1,0 +1,288 @@
+"""The Spark loop that boosts many models at once.
+
+A *run* is one model in training: one choice of settings on one split. In a pass, each task sums
+the residuals of its blocks for every run, a shuffle brings the sums of a run together, and the
+task that receives them advances that run's trees. Only trees travel back.
+
+Every few passes the finished trees are *settled*: taken off the residuals, which are stored anew,
+and measured on the held-out rows. A lost task is thus repeated from the last stored residuals.
+"""
+
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml import Estimator
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from threadlens.ml.boosting.model import BoostedTreesModel
+from threadlens.ml.boosting.packing import PackedSplits, SplitProfile
+from threadlens.ml.boosting.settings import TreeSettings
+from threadlens.ml.boosting.trees import Block, Growth, Tally, Tree
+from threadlens.support.partials import PARTIALS, add_partials, emit_partial, narrow_partials
+from threadlens.support.scratch import LoopTable
+
+PASSES_PER_SETTLEMENT = 10
+BLOCKS_PER_TASK = 64
+# With fewer blocks per core than this, blocks are copied so that runs can be spread instead.
+MIN_BLOCKS_PER_CORE = 5
+
+_STATE = (
+    "split int, held_out boolean, block int, bins binary, runs array<int>, residuals binary, "
+    "errors array<struct<run int, tree int, squared double, absolute double>>"
+)
+_ERRORS = pa.list_(
+    pa.struct(
+        {"run": pa.int32(), "tree": pa.int32(), "squared": pa.float64(), "absolute": pa.float64()}
+    )
+)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A model, and the held-out errors after each tree that was reached in training.
+
+    The curves are empty if no rows were held out.
+    """
+
+    model: BoostedTreesModel
+    squared_errors: list[float]
+    absolute_errors: list[float]
+
+    @property
+    def mae(self) -> float | None:
+        """The held-out mean absolute error of the model that was kept."""
+        return self.absolute_errors[len(self.model.trees) - 1] if self.absolute_errors else None
+
+
+def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:
+    """The number of trees with the lowest loss, and how many are reached before giving up."""
+    best = 0
+    for tree, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = tree
+        elif tree - best >= patience:
+            return best + 1, tree + 1
+    return best + 1, len(losses)
+
+
+@dataclass
+class _Run:
+    """The settled trees of a run. Its :class:`Growth` stays pickled between settlements."""
+
+    settings: TreeSettings
+    profile: SplitProfile
+    growth: bytes | None = None
+    trees: list[Tree] = field(default_factory=list)
+    squared_errors: list[float] = field(default_factory=list)
+    absolute_errors: list[float] = field(default_factory=list)
+
+    def __post_init__(self):
+        if self.profile.n_blocks:
+            growth = Growth(self.settings, self.profile.binning)
+            self.growth = pickle.dumps(growth.with_new_saplings())
+
+    def settle(self, growth: Growth, error_sums: Iterable[tuple[float, float]]) -> None:
+        self.trees += growth.finished
+        for squared, absolute in error_sums:
+            self.squared_errors.append(squared / self.profile.n_held_out)
+            self.absolute_errors.append(absolute / self.profile.n_held_out)
+        kept, reached = self._stopping_point()
+        goes_on = growth.saplings and reached - kept != self.settings.patience
+        self.growth = pickle.dumps(replace(growth, finished=())) if goes_on else None
+
+    def fit(self) -> Fit:
+        kept, reached = self._stopping_point()
+        model = BoostedTreesModel(self.profile.binning, self.profile.mean_label, self.trees[:kept])
+        return Fit(model, self.squared_errors[:reached], self.absolute_errors[:reached])
+
+    def _stopping_point(self) -> tuple[int, int]:
+        if self.settings.patience is None or not self.squared_errors:
+            return len(self.trees), len(self.trees)
+        return stopping_point(self.squared_errors, self.settings.patience)
+
+
+def boost(packed: PackedSplits, choices: Sequence[TreeSettings]) -> list[list[Fit]]:
+    """Train every choice of settings on every split; the result is indexed in that order."""
+    runs = [_Run(settings, profile) for settings in choices for profile in packed.profiles]
+    table = LoopTable("residuals")
+    state = table.advance(_first_state(packed, choices))
+    while growths := {number: run.growth for number, run in enumerate(runs) if run.growth}:
+        growths = _grow(state, growths)
+        shared = state.sparkSession.sparkContext.broadcast(growths)
+        state = table.advance(state.mapInArrow(partial(_settle, growths=shared), _STATE))
+        shared.destroy()
+        measured = any(runs[number].profile.n_held_out for number in growths)
+        errors = _error_sums(state) if measured else {}
+        for number, growth in growths.items():
+            runs[number].settle(pickle.loads(growth), errors.get(number, ()))
+    fits = iter(run.fit() for run in runs)
+    return [[next(fits) for _ in packed.profiles] for _ in choices]
+
+
+def _first_state(packed: PackedSplits, choices: Sequence[TreeSettings]) -> DataFrame:
+    """Deal the blocks evenly over tasks, each with the residuals of the runs it serves."""
+    cores = packed.blocks.sparkSession.sparkContext.defaultParallelism
+    n_splits = len(packed.profiles)
+    n_blocks = max(1, *(profile.n_blocks for profile in packed.profiles))
+    n_copies = min(len(choices), math.ceil(MIN_BLOCKS_PER_CORE * cores / (n_splits * n_blocks)))
+    n_units = n_copies * n_splits * n_blocks
+    n_tasks = max(min(n_units, cores), math.ceil(n_units / BLOCKS_PER_TASK))
+
+    by_effort = sorted(range(len(choices)), key=lambda choice: _effort(choices[choice]))
+    first_runs = [[c * n_splits for c in by_effort[copy::n_copies]] for copy in range(n_copies)]
+    unit = (F.col("copy") * n_splits + F.col("split")) * n_blocks + F.col("block")
+    means = [profile.mean_label for profile in packed.profiles]
+    return (
+        packed.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+        .repartitionById(n_tasks, unit)
+        .sortWithinPartitions("split", "copy", "block")
+        .mapInArrow(partial(_start_residuals, first_runs=first_runs, means=means), _STATE)
+    )
+
+
+def _effort(settings: TreeSettings) -> float:
+    return settings.starts_per_pass * min(settings.max_depth, math.log2(settings.num_leaves))
+
+
+def _grow(state: DataFrame, growths: dict[int, bytes]) -> dict[int, bytes]:
+    """The pickled growths after the passes up to the next settlement."""
+    n_tasks, growing = state.rdd.getNumPartitions(), growths
+    for _ in range(PASSES_PER_SETTLEMENT):
+        advanced = _run_pass(state, n_tasks, growing)
+        growths = growths | {row.run: row.growth for row in advanced}
+        growing = {row.run: row.growth for row in advanced if row.grows}
+        if not growing:
+            break
+    return growths
+
+
+def _run_pass(state: DataFrame, n_tasks: int, growths: dict[int, bytes]) -> list[Row]:
+    context = state.sparkSession.sparkContext
+    shared = context.broadcast(growths)
+    sums = state.where("NOT held_out").mapInArrow(partial(_tally, growths=shared), PARTIALS)
+
+    def advance(of_run: pa.Table) -> pa.Table:
+        run = of_run["key"][0].as_py()
+        growth = pickle.loads(shared.value[run]).advanced(add_partials(of_run))
+        return pa.table(
+            {"run": [run], "growth": [pickle.dumps(growth)], "grows": [bool(growth.saplings)]}
+        )
+
+    advanced = (
+        narrow_partials(sums, n_tasks)
+        .repartitionById(min(len(growths), context.defaultParallelism), "key")
+        .groupBy("key")
+        .applyInArrow(advance, "run bigint, growth binary, grows boolean")
+        .collect()
+    )
+    shared.destroy()
+    return advanced
+
+
+def _error_sums(state: DataFrame) -> dict[int, list[tuple[float, float]]]:
+    """Per run, the summed held-out errors after each tree of the last settlement."""
+    rows = state.select(F.inline("errors")).groupBy("run", "tree").sum("squared", "absolute")
+    by_run = groupby(sorted(rows.collect()), key=lambda row: row.run)
+    return {run: [row[2:] for row in of_run] for run, of_run in by_run}
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for position in range(batch.num_rows):
+            yield from batch.slice(position, 1).to_pylist()
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    residuals = np.frombuffer(row["residuals"]).reshape(len(row["runs"]), -1)
+    bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, residuals.shape[1])
+    return bins, dict(zip(row["runs"], residuals))
+
+
+def _state_row(row: dict, residuals: dict[int, np.ndarray], errors: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "split": pa.array([row["split"]], pa.int32()),
+            "held_out": [row["held_out"]],
+            "block": pa.array([row["block"]], pa.int32()),
+            "bins": [row["bins"]],
+            "runs": pa.array([list(residuals)], pa.list_(pa.int32())),
+            "residuals": [b"".join(of_run.tobytes() for of_run in residuals.values())],
+            "errors": pa.array([errors], _ERRORS),
+        }
+    )
+
+
+def _start_residuals(
+    batches: Iterable[pa.RecordBatch], first_runs: list[list[int]], means: list[float]
+) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        runs = [first + row["split"] for first in first_runs[row["copy"]]]
+        residuals = np.frombuffer(row["labels"]) - means[row["split"]]
+        yield _state_row(row, dict.fromkeys(runs, residuals), [])
+
+
+def _tally(batches: Iterable[pa.RecordBatch], growths: Broadcast) -> Iterator[pa.RecordBatch]:
+    for runs, rows in groupby(_rows(batches), key=lambda row: row["runs"]):
+        growing = {run: pickle.loads(growths.value[run]) for run in runs if run in growths.value}
+        if not growing:
+            continue
+        binning = next(iter(growing.values())).binning
+        tallies = {run: Tally(growth) for run, growth in growing.items()}
+        for row in rows:
+            bins, residuals = _unpack(row)
+            block = Block(row["block"], bins, binning)
+            for run, tally in tallies.items():
+                tally.add(block, residuals[run])
+        for run, tally in tallies.items():
+            yield emit_partial(run, tally.sums())
+
+
+def _settle(batches: Iterable[pa.RecordBatch], growths: Broadcast) -> Iterator[pa.RecordBatch]:
+    finished: dict[int, tuple[Tree, ...]] = {}
+    for row in _rows(batches):
+        bins, stored = _unpack(row)
+        residuals = {run: of_run.copy() for run, of_run in stored.items() if run in growths.value}
+        errors = []
+        for run, of_run in residuals.items():
+            if run not in finished:
+                finished[run] = pickle.loads(growths.value[run]).finished
+            for number, tree in enumerate(finished[run]):
+                of_run -= tree.predict(bins)
+                if row["held_out"]:
+                    errors.append((run, number, of_run @ of_run, np.abs(of_run).sum()))
+        if residuals:
+            yield _state_row(row, residuals, errors)
+
+
+class BoostedTreesRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
+    """Trains one :class:`BoostedTreesModel` on all labelled rows; ``key`` is a unique column."""
+
+    def __init__(self, settings: TreeSettings = TreeSettings(), key: str = "name", **columns: str):
+        super().__init__()
+        self.settings, self.key = settings, key
+        self._set(**columns)
+
+    def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
+        return self.fit_together(dataset, [self.settings])[0]
+
+    def fit_together(
+        self, dataset: DataFrame, choices: Sequence[TreeSettings]
+    ) -> list[BoostedTreesModel]:
+        """One model for each choice of settings, trained in the same passes."""
+        training = dataset.select(
+            F.col(self.key).alias("key"),
+            F.col(self.getFeaturesCol()).alias("features"),
+            F.col(self.getLabelCol()).alias("label"),
+            F.lit(False).alias("held_out"),
+        ).where(F.col("label").isNotNull())
+        fits = boost(PackedSplits.of([training]), choices)
+        return [self._copyValues(fit.model) for [fit] in fits]

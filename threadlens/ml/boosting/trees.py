@@ -1,0 +1,207 @@
+"""The two halves of a training pass: summing residuals in a task, and splitting on the sums.
+
+A tree gains one level per pass, and its successors start while it is still growing. They look for
+splits on residuals from which its unfinished form has been taken off. Leaf values are set last,
+once every earlier tree has its final form.
+
+Sums are complex numbers: the real part adds residuals and the imaginary part counts rows, so that
+one scatter does both.
+"""
+
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+
+import numpy as np
+
+from threadlens.ml.boosting.binning import Binning
+from threadlens.ml.boosting.settings import TreeSettings
+
+# A feature with fewer rows above its lowest bin than this is summed from a list of those rows.
+_SPARSE_SHARE = 0.4
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Split ``i`` is (leaf, feature, bin) and moves the rows above that bin to leaf ``i + 1``."""
+
+    splits: np.ndarray = field(default_factory=lambda: np.zeros((0, 3), np.uint16))
+    level_sizes: tuple[int, ...] = ()
+    values: np.ndarray | None = None
+
+    @property
+    def n_leaves(self) -> int:
+        """One more than there are splits."""
+        return len(self.splits) + 1
+
+    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row, given one line of bins per feature."""
+        source, _, cut = self.splits.T.astype(np.uint8)[:, :, None]
+        target = np.arange(1, self.n_leaves, dtype=np.uint8)[:, None]
+        leaves, first = np.zeros(bins.shape[1], np.uint8), 0
+        for size in self.level_sizes:
+            level = slice(first, first + size)
+            moves = (bins[self.splits[level, 1]] > cut[level]) & (leaves == source[level])
+            np.maximum(leaves, (moves.view(np.uint8) * target[level]).max(axis=0), out=leaves)
+            first += size
+        return leaves.astype(np.intp)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """What this tree adds to the prediction of each row."""
+        return self.values[self.leaves_of(bins)]
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some training rows as one line of bins per feature."""
+
+    number: int
+    bins: np.ndarray
+    binning: Binning
+
+    def add_histograms(
+        self, totals: np.ndarray, groups: np.ndarray, weights: np.ndarray, features: np.ndarray
+    ) -> None:
+        """Add each row's weight to ``totals[its group, slot]`` for its bins of the ``features``.
+
+        Only upper slots can be relied on; the lowest bin follows from the group's total.
+        """
+        dense, sparse_rows, sparse_slots = self._by_density
+        cells, starts = totals.reshape(-1), groups * totals.shape[1]
+        for feature in np.flatnonzero(features & dense):
+            np.add.at(cells[self.binning.offsets[feature] :], starts + self.bins[feature], weights)
+        np.add.at(cells, starts[sparse_rows] + sparse_slots, weights[sparse_rows])
+
+    @cached_property
+    def _by_density(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        filled = np.array([np.count_nonzero(line) for line in self.bins])
+        dense = filled > _SPARSE_SHARE * self.bins.shape[1]
+        sparse = np.flatnonzero(~dense)
+        which, rows = np.nonzero(self.bins[sparse])
+        return dense, rows, self.binning.offsets[sparse[which]] + self.bins[sparse[which], rows]
+
+
+@dataclass(frozen=True)
+class Sapling:
+    """A tree without values yet, the features it drew, and the leaves it may still split."""
+
+    number: int
+    features: np.ndarray
+    tree: Tree = field(default_factory=Tree)
+    open_leaves: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint8))
+
+    def deepened(
+        self, leaf_sums: np.ndarray, bin_sums: np.ndarray, binning: Binning, settings: TreeSettings
+    ) -> "Sapling":
+        """Split each open leaf at its best bin, as far as the settings allow."""
+        slots = binning.upper_slots(self.features)
+        if not len(slots) or not len(self.open_leaves):
+            return replace(self, open_leaves=self.open_leaves[:0])
+        features = binning.slot_features[slots]
+        running = bin_sums.cumsum(axis=1)
+        above = running[:, np.searchsorted(features, features, "right") - 1] - running + bin_sums
+        whole = leaf_sums[self.open_leaves, None]
+        least_rows = max(settings.min_child_rows, settings.min_child_weight)
+        gains = _split_gains(above, whole, least_rows)
+
+        best, gain = gains.argmax(axis=1), gains.max(axis=1)
+        split = np.argsort(-gain, kind="stable")[: settings.num_leaves - self.tree.n_leaves]
+        split = split[gain[split] > settings.min_split_gain]
+        if not len(split):
+            return replace(self, open_leaves=self.open_leaves[:0])
+        leaves, chosen = self.open_leaves[split], best[split]
+        cuts = slots[chosen] - binning.offsets[features[chosen]] - 1
+        level = np.column_stack([leaves, features[chosen], cuts]).astype(np.uint16)
+        tree = Tree(np.vstack([self.tree.splits, level]), (*self.tree.level_sizes, len(level)))
+
+        children = np.append(leaves, np.arange(self.tree.n_leaves, tree.n_leaves)).astype(np.uint8)
+        n_moved = above[split, chosen].imag
+        sizes = np.append(whole[split, 0].imag - n_moved, n_moved)
+        grows = tree.n_leaves < settings.num_leaves and len(tree.level_sizes) < settings.max_depth
+        return replace(self, tree=tree, open_leaves=children[(sizes >= 2 * least_rows) & grows])
+
+
+def _split_gains(above: np.ndarray, whole: np.ndarray, least_rows: float) -> np.ndarray:
+    """How much squared error each candidate split saves; 0 if a side would be too small."""
+    n_rows = np.maximum(whole.imag, 1)
+    n_below = whole.imag - above.imag
+    excess = above.real - above.imag * (whole.real / n_rows)
+    gains = excess * excess * n_rows / np.maximum(above.imag * n_below, 1)
+    gains *= np.minimum(above.imag, n_below) >= least_rows
+    return gains
+
+
+@dataclass(frozen=True)
+class Growth:
+    """A model in training: its saplings, and finished trees that stored residuals still lack."""
+
+    settings: TreeSettings
+    binning: Binning
+    finished: tuple[Tree, ...] = ()
+    saplings: tuple[Sapling, ...] = ()
+    n_started: int = 0
+
+    def with_new_saplings(self) -> "Growth":
+        """Start the next trees, if any are left."""
+        last = min(self.n_started + self.settings.starts_per_pass, self.settings.n_estimators)
+        new = [Sapling(n, self._draw_features(n)) for n in range(self.n_started, last)]
+        return replace(self, saplings=(*self.saplings, *new), n_started=last)
+
+    def advanced(self, sums: list[np.ndarray]) -> "Growth":
+        """Take the next step, given the :meth:`Tally.sums` of all training rows."""
+        finished, saplings = list(self.finished), []
+        for sapling, leaf_sums, bin_sums in zip(self.saplings, sums[::2], sums[1::2]):
+            if saplings or len(sapling.open_leaves):
+                saplings.append(sapling.deepened(leaf_sums, bin_sums, self.binning, self.settings))
+            else:
+                finished.append(replace(sapling.tree, values=self.steps(leaf_sums)))
+        return replace(self, finished=tuple(finished), saplings=tuple(saplings)).with_new_saplings()
+
+    def steps(self, leaf_sums: np.ndarray) -> np.ndarray:
+        """The shrunken mean residual of each leaf."""
+        return self.settings.learning_rate * leaf_sums.real / np.maximum(leaf_sums.imag, 1)
+
+    def _draw_features(self, number: int) -> np.ndarray:
+        drawn = np.zeros(len(self.binning.cuts), bool)
+        allowed = self.settings.features or range(len(drawn))
+        shuffled = np.random.default_rng([self.settings.seed, number]).permutation(allowed)
+        drawn[shuffled[: max(1, round(self.settings.feature_fraction * len(allowed)))]] = True
+        return drawn
+
+
+class Tally:
+    """One task's sums for one model, per leaf and per bin of each open leaf of each sapling."""
+
+    def __init__(self, growth: Growth):
+        self._growth = growth
+        n_slots = growth.binning.offsets[-1]
+        self._by_leaf = [np.zeros(s.tree.n_leaves, complex) for s in growth.saplings]
+        # The extra line takes the rows of closed leaves.
+        self._by_bin = [
+            np.zeros((len(s.open_leaves) + 1, n_slots), complex) for s in growth.saplings
+        ]
+
+    def add(self, block: Block, residuals: np.ndarray) -> None:
+        """Count the rows of one block."""
+        growth, settings = self._growth, self._growth.settings
+        residuals = residuals - sum(tree.predict(block.bins) for tree in growth.finished)
+        for sapling, by_leaf, by_bin in zip(growth.saplings, self._by_leaf, self._by_bin):
+            leaves, weights = sapling.tree.leaves_of(block.bins), residuals + 1j
+            if settings.subsample < 1:
+                random = np.random.default_rng([settings.seed, sapling.number, 1 + block.number])
+                weights *= random.random(len(weights), np.float32) < settings.subsample
+            if n_open := len(sapling.open_leaves):
+                lines = np.full(len(by_leaf), n_open)
+                lines[sapling.open_leaves] = np.arange(n_open)
+                block.add_histograms(by_bin, lines[leaves], weights, sapling.features)
+            in_block = np.zeros_like(by_leaf)
+            np.add.at(in_block, leaves, weights)
+            by_leaf += in_block
+            residuals -= growth.steps(in_block)[leaves]
+
+    def sums(self) -> list[np.ndarray]:
+        """Two arrays per sapling. A task has few enough rows for single precision to count them."""
+        sums = []
+        for sapling, by_leaf, by_bin in zip(self._growth.saplings, self._by_leaf, self._by_bin):
+            slots = self._growth.binning.upper_slots(sapling.features)
+            sums += [by_leaf, by_bin[:-1].take(slots, axis=1).astype(np.complex64)]
+        return sums

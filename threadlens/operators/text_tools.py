@@ -1,0 +1,64 @@
+"""Small tools that need no download, for the places where users plug in their own.
+
+They show the expected shape and let a job run offline. They are no match for trained models.
+"""
+
+import re
+import zlib
+
+import numpy as np
+
+# Words and emoticons that show approval or disapproval.
+_APPROVAL = re.compile(r"\b(?:good|great|nice|best|love|thanks)\b|[:;]-?[)d]")
+_DISAPPROVAL = re.compile(r"\b(?:bad|awful|wrong|worst|hate|useless)\b|:-?\(")
+
+# Tags of some function words, the tag that tends to follow each kind, and tags by word ending.
+_FUNCTION_WORDS = {
+    **dict.fromkeys(("a", "an", "the", "this", "my", "your", "our", "their"), "DT"),
+    **dict.fromkeys(("i", "you", "he", "she", "it", "we", "they"), "PRP"),
+    **dict.fromkeys(("to", "can", "will", "should"), "MD"),
+    **dict.fromkeys(("of", "in", "on", "at", "for", "with", "and", "or", "but"), "IN"),
+    **dict.fromkeys(("very", "too", "so"), "RB"),
+}
+_TAG_AFTER = {"PRP": "VBP", "MD": "VB", "RB": "JJ"}
+_TAG_BY_ENDING = {"ing": "VBG", "est": "JJS", "ish": "JJ", "ful": "JJ", "ed": "VBD", "ly": "RB"}
+
+
+def cue_sentiment(text: str) -> tuple[float, float]:
+    """Polarity as the balance of approving and disapproving cues; subjectivity as cues per word."""
+    text = text.lower()
+    approving, disapproving = len(_APPROVAL.findall(text)), len(_DISAPPROVAL.findall(text))
+    cues = approving + disapproving
+    if not cues:
+        return 0.0, 0.0
+    return (approving - disapproving) / cues, min(1.0, cues / len(text.split()))
+
+
+def tag_by_context(tokens: list[str]) -> list[str]:
+    """Tag each token as a function word, by its ending, by the tag before it, or as a noun."""
+    tags, tag = [], None
+    for word in map(str.lower, tokens):
+        tag = (
+            _FUNCTION_WORDS.get(word)
+            or _TAG_BY_ENDING.get(word[-3:])
+            or _TAG_BY_ENDING.get(word[-2:])
+            or _TAG_AFTER.get(tag, "NN")
+        )
+        tags.append(tag)
+    return tags
+
+
+class HashedWordsModel:
+    """A sentence model that hashes words into a unit vector: texts that share words lie close."""
+
+    def __init__(self, width: int = 32):
+        self.width = width
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        """One row per text; zeros for a text without words."""
+        words = [text.lower().encode().split() for text in texts]
+        hashes = np.array([zlib.crc32(word) for of_text in words for word in of_text], np.int64)
+        owners = np.repeat(np.arange(len(texts)), [len(of_text) for of_text in words])
+        vectors = np.zeros((len(texts), self.width))
+        np.add.at(vectors, (owners, hashes // 2 % self.width), 1 - 2 * (hashes % 2))
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1.0)

@@ -1,0 +1,63 @@
+"""Adding up the NumPy results of many tasks without sending all of them to one place.
+
+A partial result is a list of arrays under an integer key. Results with the same key have the same
+shapes and are added element by element, through as many shuffles as it takes to keep the number
+that meet in one task at :data:`FAN_IN` or below.
+"""
+
+import math
+import pickle
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PARTIALS = "key int, source int, arrays binary"
+FAN_IN = 32
+
+
+def emit_partial(key: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
+    """The running task's result for ``key``, as a row of :data:`PARTIALS`."""
+    return _row(key, TaskContext.get().partitionId(), arrays)
+
+
+def narrow_partials(partials: DataFrame, n_tasks: int) -> DataFrame:
+    """Pre-add the results of ``n_tasks`` tasks until few enough per key are left."""
+    while n_tasks > FAN_IN:
+        partials = (
+            partials.withColumn("source", (F.col("source") / FAN_IN).cast("int"))
+            .groupBy("key", "source")
+            .applyInArrow(_add_group, PARTIALS)
+        )
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+    return partials
+
+
+def add_partials(partials: pa.Table) -> list[np.ndarray]:
+    """The sum of the rows of one key, in double precision and always in the same order."""
+    first, *others = np.argsort(partials["source"].to_numpy(), kind="stable")
+    totals = [
+        array.astype(np.promote_types(array.dtype, np.float64))
+        for array in pickle.loads(partials["arrays"][first].as_buffer())
+    ]
+    for row in others:
+        for total, array in zip(totals, pickle.loads(partials["arrays"][row].as_buffer())):
+            total += array
+    return totals
+
+
+def _add_group(group: pa.Table) -> pa.Table:
+    row = _row(group["key"][0].as_py(), group["source"][0].as_py(), add_partials(group))
+    return pa.Table.from_batches([row])
+
+
+def _row(key: int, source: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "key": pa.array([key], pa.int32()),
+            "source": pa.array([source], pa.int32()),
+            "arrays": pa.array([pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)], pa.binary()),
+        }
+    )

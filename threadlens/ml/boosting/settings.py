@@ -15,8 +15,8 @@ class TreeSettings:
     Trees grow level by level up to ``max_depth``; the level that would exceed ``num_leaves`` keeps
     its best splits. A split must lower the summed squared error by more than ``min_split_gain``
     and leave ``min_child_rows`` rows and ``min_child_weight`` weight (1 per row) on each side.
-    Each tree draws a share ``subsample`` of the rows and ``feature_fraction`` of the ``features``,
-    which are positions in the feature vector and default to all.
+    Each pass draws a share ``subsample`` of the rows, and each tree a ``feature_fraction`` of the
+    ``features``, which are positions in the feature vector and default to all.
 
     With a ``patience``, training stops once that many trees have not lowered the held-out loss,
     and the model is cut back to its best tree.
@@ -46,15 +46,20 @@ class TreeSettings:
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie above 0 and not above 1")
 
+    @property
+    def effort(self) -> float:
+        """Roughly how many tree levels training will sum over the data."""
+        return self.n_estimators * min(self.max_depth, 1.5 * math.log2(self.num_leaves))
+
     @property
     def starts_per_pass(self) -> int:
         """How many trees begin in the same pass: ``trees_per_pass`` if it is given.
 
-        Trees that begin together differ only by what they draw, so without random draws they
-        begin one at a time.
+        Trees that begin together differ only by the features they draw, so with all features
+        they begin one at a time.
         """
         if self.trees_per_pass:
             return self.trees_per_pass
-        if self.subsample == 1 and self.feature_fraction == 1:
+        if self.feature_fraction == 1:
             return 1
         return math.ceil(self.n_estimators / TARGET_PASSES)

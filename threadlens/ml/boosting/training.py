@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from threadlens.ml.boosting.model import BoostedTreesModel
 from threadlens.ml.boosting.packing import PackedSplits, SplitProfile
 from threadlens.ml.boosting.settings import TreeSettings
-from threadlens.ml.boosting.trees import Block, Growth, Tally, Tree
+from threadlens.ml.boosting.trees import Growth, Tally, Tree
 from threadlens.support.partials import PARTIALS, add_partials, emit_partial, narrow_partials
 from threadlens.support.scratch import LoopTable
 
@@ -129,7 +129,11 @@ def boost(packed: PackedSplits, choices: Sequence[TreeSettings]) -> list[list[Fi
 
 
 def _first_state(packed: PackedSplits, choices: Sequence[TreeSettings]) -> DataFrame:
-    """Deal the blocks evenly over tasks, each with the residuals of the runs it serves."""
+    """Deal the blocks over tasks, each block with the residuals of the runs it serves.
+
+    Tasks get equal stretches of the work in the order split, copy, block. So each serves few runs,
+    which keeps the sums that it sends small.
+    """
     cores = packed.blocks.sparkSession.sparkContext.defaultParallelism
     n_splits = len(packed.profiles)
     n_blocks = max(1, *(profile.n_blocks for profile in packed.profiles))
@@ -137,22 +141,19 @@ def _first_state(packed: PackedSplits, choices: Sequence[TreeSettings]) -> DataF
     n_units = n_copies * n_splits * n_blocks
     n_tasks = max(min(n_units, cores), math.ceil(n_units / BLOCKS_PER_TASK))
 
-    by_effort = sorted(range(len(choices)), key=lambda choice: _effort(choices[choice]))
-    first_runs = [[c * n_splits for c in by_effort[copy::n_copies]] for copy in range(n_copies)]
-    unit = (F.col("copy") * n_splits + F.col("split")) * n_blocks + F.col("block")
-    means = [profile.mean_label for profile in packed.profiles]
+    served = [range(copy, len(choices), n_copies) for copy in range(n_copies)]
+    efforts = [sum(choices[choice].effort for choice in of_copy) for of_copy in served]
+    bounds, copy = F.lit((np.cumsum([0, *efforts]) / sum(efforts)).tolist()), F.col("copy")
+    in_split = bounds[copy] + (bounds[copy + 1] - bounds[copy]) * (F.col("block") + 0.5) / n_blocks
+    task = ((F.col("split") + in_split) / n_splits * n_tasks).cast("int")
     return (
         packed.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-        .repartitionById(n_tasks, unit)
+        .repartitionById(n_tasks, task)
         .sortWithinPartitions("split", "copy", "block")
-        .mapInArrow(partial(_start_residuals, first_runs=first_runs, means=means), _STATE)
+        .mapInArrow(partial(_start_residuals, served=served, profiles=packed.profiles), _STATE)
     )
 
 
-def _effort(settings: TreeSettings) -> float:
-    return settings.starts_per_pass * min(settings.max_depth, math.log2(settings.num_leaves))
-
-
 def _grow(state: DataFrame, growths: dict[int, bytes]) -> dict[int, bytes]:
     """The pickled growths after the passes up to the next settlement."""
     n_tasks, growing = state.rdd.getNumPartitions(), growths
@@ -222,26 +223,22 @@ def _state_row(row: dict, residuals: dict[int, np.ndarray], errors: list[tuple])
 
 
 def _start_residuals(
-    batches: Iterable[pa.RecordBatch], first_runs: list[list[int]], means: list[float]
+    batches: Iterable[pa.RecordBatch], served: list[range], profiles: list[SplitProfile]
 ) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        runs = [first + row["split"] for first in first_runs[row["copy"]]]
-        residuals = np.frombuffer(row["labels"]) - means[row["split"]]
+        runs = [choice * len(profiles) + row["split"] for choice in served[row["copy"]]]
+        residuals = np.frombuffer(row["labels"]) - profiles[row["split"]].mean_label
         yield _state_row(row, dict.fromkeys(runs, residuals), [])
 
 
 def _tally(batches: Iterable[pa.RecordBatch], growths: Broadcast) -> Iterator[pa.RecordBatch]:
     for runs, rows in groupby(_rows(batches), key=lambda row: row["runs"]):
-        growing = {run: pickle.loads(growths.value[run]) for run in runs if run in growths.value}
-        if not growing:
-            continue
-        binning = next(iter(growing.values())).binning
-        tallies = {run: Tally(growth) for run, growth in growing.items()}
+        growing = [run for run in runs if run in growths.value]
+        tallies = {run: Tally(pickle.loads(growths.value[run])) for run in growing}
         for row in rows:
             bins, residuals = _unpack(row)
-            block = Block(row["block"], bins, binning)
             for run, tally in tallies.items():
-                tally.add(block, residuals[run])
+                tally.add(row["block"], bins, residuals[run])
         for run, tally in tallies.items():
             yield emit_partial(run, tally.sums())
 

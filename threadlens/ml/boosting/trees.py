@@ -1,24 +1,20 @@
 """The two halves of a training pass: summing residuals in a task, and splitting on the sums.
 
-A tree gains one level per pass, and its successors start while it is still growing. They look for
-splits on residuals from which its unfinished form has been taken off. Leaf values are set last,
-once every earlier tree has its final form.
+A tree gains one level per pass, and its successors start while it is still growing. All of them
+look for splits in what the finished trees and the unfinished ones leave unexplained. Leaf values
+are set last and in order, once every earlier tree has its final form.
 
 Sums are complex numbers: the real part adds residuals and the imaginary part counts rows, so that
 one scatter does both.
 """
 
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 
 import numpy as np
 
 from threadlens.ml.boosting.binning import Binning
 from threadlens.ml.boosting.settings import TreeSettings
 
-# A feature with fewer rows above its lowest bin than this is summed from a list of those rows.
-_SPARSE_SHARE = 0.4
-
 
 @dataclass(frozen=True)
 class Tree:
@@ -43,46 +39,16 @@ class Tree:
             moves = (bins[self.splits[level, 1]] > cut[level]) & (leaves == source[level])
             np.maximum(leaves, (moves.view(np.uint8) * target[level]).max(axis=0), out=leaves)
             first += size
-        return leaves.astype(np.intp)
+        return leaves
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """What this tree adds to the prediction of each row."""
-        return self.values[self.leaves_of(bins)]
-
-
-@dataclass(frozen=True)
-class Block:
-    """Some training rows as one line of bins per feature."""
-
-    number: int
-    bins: np.ndarray
-    binning: Binning
-
-    def add_histograms(
-        self, totals: np.ndarray, groups: np.ndarray, weights: np.ndarray, features: np.ndarray
-    ) -> None:
-        """Add each row's weight to ``totals[its group, slot]`` for its bins of the ``features``.
-
-        Only upper slots can be relied on; the lowest bin follows from the group's total.
-        """
-        dense, sparse_rows, sparse_slots = self._by_density
-        cells, starts = totals.reshape(-1), groups * totals.shape[1]
-        for feature in np.flatnonzero(features & dense):
-            np.add.at(cells[self.binning.offsets[feature] :], starts + self.bins[feature], weights)
-        np.add.at(cells, starts[sparse_rows] + sparse_slots, weights[sparse_rows])
-
-    @cached_property
-    def _by_density(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        filled = np.array([np.count_nonzero(line) for line in self.bins])
-        dense = filled > _SPARSE_SHARE * self.bins.shape[1]
-        sparse = np.flatnonzero(~dense)
-        which, rows = np.nonzero(self.bins[sparse])
-        return dense, rows, self.binning.offsets[sparse[which]] + self.bins[sparse[which], rows]
+        return self.values.take(self.leaves_of(bins))
 
 
 @dataclass(frozen=True)
 class Sapling:
-    """A tree without values yet, the features it drew, and the leaves it may still split."""
+    """A tree without values yet, the features it drew, and its open leaves, fullest first."""
 
     number: int
     features: np.ndarray
@@ -117,7 +83,8 @@ class Sapling:
         n_moved = above[split, chosen].imag
         sizes = np.append(whole[split, 0].imag - n_moved, n_moved)
         grows = tree.n_leaves < settings.num_leaves and len(tree.level_sizes) < settings.max_depth
-        return replace(self, tree=tree, open_leaves=children[(sizes >= 2 * least_rows) & grows])
+        n_open = np.count_nonzero(sizes >= 2 * least_rows) if grows else 0
+        return replace(self, tree=tree, open_leaves=children[np.argsort(-sizes)[:n_open]])
 
 
 def _split_gains(above: np.ndarray, whole: np.ndarray, least_rows: float) -> np.ndarray:
@@ -139,6 +106,7 @@ class Growth:
     finished: tuple[Tree, ...] = ()
     saplings: tuple[Sapling, ...] = ()
     n_started: int = 0
+    n_passes: int = 0
 
     def with_new_saplings(self) -> "Growth":
         """Start the next trees, if any are left."""
@@ -154,7 +122,9 @@ class Growth:
                 saplings.append(sapling.deepened(leaf_sums, bin_sums, self.binning, self.settings))
             else:
                 finished.append(replace(sapling.tree, values=self.steps(leaf_sums)))
-        return replace(self, finished=tuple(finished), saplings=tuple(saplings)).with_new_saplings()
+        return replace(
+            self, finished=tuple(finished), saplings=tuple(saplings), n_passes=self.n_passes + 1
+        ).with_new_saplings()
 
     def steps(self, leaf_sums: np.ndarray) -> np.ndarray:
         """The shrunken mean residual of each leaf."""
@@ -169,39 +139,60 @@ class Growth:
 
 
 class Tally:
-    """One task's sums for one model, per leaf and per bin of each open leaf of each sapling."""
+    """One task's sums for one model, per leaf and per bin of each open leaf of each sapling.
+
+    All saplings look at the same residuals. So the sums over all rows are taken once, and each
+    sapling's fullest leaf, often most of the rows, follows by subtraction.
+    """
 
     def __init__(self, growth: Growth):
         self._growth = growth
         n_slots = growth.binning.offsets[-1]
+        self._overall = np.zeros(n_slots, complex)
         self._by_leaf = [np.zeros(s.tree.n_leaves, complex) for s in growth.saplings]
         # The extra line takes the rows of closed leaves.
         self._by_bin = [
             np.zeros((len(s.open_leaves) + 1, n_slots), complex) for s in growth.saplings
         ]
 
-    def add(self, block: Block, residuals: np.ndarray) -> None:
-        """Count the rows of one block."""
+    def add(self, block: int, bins: np.ndarray, residuals: np.ndarray) -> None:
+        """Count the rows of one block, given as one line of bins per feature."""
         growth, settings = self._growth, self._growth.settings
-        residuals = residuals - sum(tree.predict(block.bins) for tree in growth.finished)
-        for sapling, by_leaf, by_bin in zip(growth.saplings, self._by_leaf, self._by_bin):
-            leaves, weights = sapling.tree.leaves_of(block.bins), residuals + 1j
-            if settings.subsample < 1:
-                random = np.random.default_rng([settings.seed, sapling.number, 1 + block.number])
-                weights *= random.random(len(weights), np.float32) < settings.subsample
-            if n_open := len(sapling.open_leaves):
-                lines = np.full(len(by_leaf), n_open)
-                lines[sapling.open_leaves] = np.arange(n_open)
-                block.add_histograms(by_bin, lines[leaves], weights, sapling.features)
-            in_block = np.zeros_like(by_leaf)
-            np.add.at(in_block, leaves, weights)
+        if settings.subsample < 1:
+            random = np.random.default_rng([settings.seed, growth.n_passes, 1 + block])
+            drawn = np.flatnonzero(random.random(len(residuals)) < settings.subsample)
+            bins, residuals = bins.take(drawn, axis=1), residuals[drawn]
+        residuals = residuals - sum(tree.predict(bins) for tree in growth.finished)
+
+        all_leaves = [sapling.tree.leaves_of(bins) for sapling in growth.saplings]
+        for leaves, by_leaf in zip(all_leaves, self._by_leaf):
+            leaves, in_block = leaves.astype(np.intp), np.zeros_like(by_leaf)
+            np.add.at(in_block, leaves, residuals + 1j)
             by_leaf += in_block
             residuals -= growth.steps(in_block)[leaves]
+        self._add_by_bin(bins, residuals + 1j, all_leaves)
 
     def sums(self) -> list[np.ndarray]:
         """Two arrays per sapling. A task has few enough rows for single precision to count them."""
         sums = []
         for sapling, by_leaf, by_bin in zip(self._growth.saplings, self._by_leaf, self._by_bin):
+            by_bin[0] = self._overall - by_bin[1:].sum(axis=0)
             slots = self._growth.binning.upper_slots(sapling.features)
             sums += [by_leaf, by_bin[:-1].take(slots, axis=1).astype(np.complex64)]
         return sums
+
+    def _add_by_bin(self, bins: np.ndarray, weights: np.ndarray, all_leaves: list) -> None:
+        offsets = self._growth.binning.offsets.tolist()
+        for offset, of_feature in zip(offsets, bins):
+            np.add.at(self._overall[offset:], of_feature, weights)
+        by_row = np.ascontiguousarray(bins.T)
+        for sapling, leaves, by_bin in zip(self._growth.saplings, all_leaves, self._by_bin):
+            if not (n_open := len(sapling.open_leaves)) or sapling.tree.n_leaves == 1:
+                continue
+            lines = np.full(sapling.tree.n_leaves, n_open)
+            lines[sapling.open_leaves] = np.arange(n_open)
+            rows = np.flatnonzero(leaves != sapling.open_leaves[0])
+            their_bins, their_weights = by_row.take(rows, axis=0).T, weights[rows]
+            cells, starts = by_bin.reshape(-1), (lines * by_bin.shape[1]).take(leaves[rows])
+            for feature in np.flatnonzero(sapling.features).tolist():
+                np.add.at(cells[offsets[feature] :], starts + their_bins[feature], their_weights)

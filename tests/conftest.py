@@ -1,10 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.forum import write_forum
-from tests.helpers import settings
+from tests.helpers import MONDAY, comment, frame, settings
 from threadlens.session import build_session
 from threadlens.support import limits
 
@@ -41,6 +41,28 @@ def odd_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def two_threads(spark) -> DataFrame:
+    """Ten made-up comments whose features were worked out by hand."""
+    rows = [
+        ("a", "p", "p", "u1", 0, 10, "Hello World!"),
+        ("b", "a", "p", "u2", 60, 3, "see http://x.example now"),
+        ("c", "b", "p", "u1", 180, None, "[deleted]"),
+        ("d", "c", "p", "u3", 240, -2, "I Deleted it"),
+        ("e", "a", "p", "u2", 60, 1, None),
+        ("f", "p", "p", "[deleted]", 3_600, None, "[deleted]"),
+        ("g", "q", "q", "AutoModerator", 86_400, 1, "Rules: &gt; READ"),
+        ("h", "absent", "q", "u3", 86_460, 5, "why? why?"),
+        ("i", "h", "q", "u3", 86_490, 2, "ok"),
+        ("j", "a", "p", "u3", 300, 4, "fine"),
+    ]
+    comments = [
+        comment(key, parent, link_id=link, author=by, created_utc=MONDAY + at, ups=ups, body=body)
+        for key, parent, link, by, at, ups, body in rows
+    ]
+    return frame(spark, comments)
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Make small tables take the paths that are meant for very large ones."""

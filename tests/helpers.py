@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +47,12 @@ def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[N
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in LAYOUTS:

@@ -1,0 +1,131 @@
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+
+from tests.helpers import by_key, settings
+from threadlens.ml.boosting import BoostedTreesModel, PackedSplits, TreeSettings, boost
+from threadlens.ml.boosting.training import stopping_point
+from threadlens.ml.tuning import SEARCH_RANGES, Search, best_trial
+from threadlens.support.limits import BLOCK_ROWS, small_table
+
+RANDOM = np.random.default_rng(3)
+X = RANDOM.integers(0, 8, (1_500, 4)).astype(float)
+Y = 3 * (X[:, 0] > 3) * X[:, 1] - X[:, 2] + RANDOM.normal(size=len(X))
+HELD_OUT = np.arange(len(X)) % 5 == 0
+TRAINING = ~HELD_OUT
+
+CHOICES = {
+    "one tree": TreeSettings(n_estimators=1, learning_rate=1, max_depth=3),
+    "usual": TreeSettings(n_estimators=60, num_leaves=11, feature_fraction=0.75, trees_per_pass=4),
+    "sampled": TreeSettings(n_estimators=12, learning_rate=0.4, subsample=0.7, min_child_rows=60),
+    "impatient": TreeSettings(n_estimators=500, learning_rate=1, min_child_rows=1, patience=2),
+    "blind": TreeSettings(n_estimators=3, features=(3,)),
+    "demanding": TreeSettings(n_estimators=2, min_split_gain=1e9),
+}
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    records = list(zip(range(len(X)), X.tolist(), Y.tolist(), HELD_OUT.tolist()))
+    table = small_table(spark, records, "key int, x array<double>, label double, held_out boolean")
+    return table.withColumn("features", array_to_vector("x"))
+
+
+@pytest.fixture(scope="module")
+def fits(spark, rows):
+    """All choices, trained together on six blocks."""
+    with settings(spark, {BLOCK_ROWS.setting: 200}):
+        packed = PackedSplits.of([rows])
+    return {name: fit for name, [fit] in zip(CHOICES, boost(packed, list(CHOICES.values())))}
+
+
+def predictions(model, rows):
+    found = by_key(model.transform(rows), "prediction", key="key")
+    return np.array([found[key] for key in sorted(found)])
+
+
+def exhaustive_tree(x, y, depth):
+    """The fitted values of a tree that tries every split of every feature."""
+    splits = [x[:, feature] > value for feature in range(x.shape[1]) for value in range(7)]
+    splits = [side for side in splits if min(side.sum(), (~side).sum()) >= 20]
+    fitted = np.full(len(y), y.mean())
+    if depth and splits:
+        best = min(splits, key=lambda s: y[s].var() * s.sum() + y[~s].var() * (~s).sum())
+        for side in (best, ~best):
+            fitted[side] = exhaustive_tree(x[side], y[side], depth - 1)
+    return fitted
+
+
+def test_a_tree_summed_over_blocks_equals_an_exhaustive_search(fits, rows):
+    expected = exhaustive_tree(X[TRAINING], Y[TRAINING], depth=3)
+    assert predictions(fits["one tree"].model, rows)[TRAINING] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("name", ["usual", "sampled"])
+def test_held_out_error_nears_the_noise_and_is_reported_truly(fits, rows, name):
+    errors = (Y - predictions(fits[name].model, rows))[HELD_OUT]
+    assert (errors**2).mean() < 0.05 * Y.var()
+    assert fits[name].squared_errors[-1] == pytest.approx((errors**2).mean())
+    assert fits[name].mae == pytest.approx(np.abs(errors).mean())
+
+
+def test_trees_keep_their_limits(fits):
+    assert len(fits["usual"].model.trees) == 60
+    assert max(tree.n_leaves for tree in fits["usual"].model.trees) == 11
+    assert {f for tree in fits["blind"].model.trees for f in tree.splits[:, 1]} == {3}
+    assert [tree.n_leaves for tree in fits["demanding"].model.trees] == [1, 1]
+    model = fits["sampled"].model
+    bins = model.binning.apply(X[TRAINING])
+    assert min(np.bincount(tree.leaves_of(bins)).min() for tree in model.trees) >= 60
+
+
+def test_training_stops_early_and_keeps_the_best_tree(fits):
+    fit = fits["impatient"]
+    assert len(fit.model.trees) == np.argmin(fit.squared_errors) + 1
+    assert len(fit.squared_errors) == len(fit.model.trees) + 2
+
+
+@pytest.mark.parametrize(
+    ("losses", "expected"),
+    [([5, 4, 4.5, 3, 3.2, 3.1, 1], (4, 6)), ([2, 2, 2, 1], (1, 3)), ([3, 2, 2.5], (2, 3))],
+)
+def test_patience_counts_from_the_last_strict_improvement(losses, expected):
+    assert stopping_point(losses, patience=2) == expected
+
+
+def test_a_reloaded_model_predicts_the_same(fits, rows, tmp_path):
+    model = fits["usual"].model
+    model.save(str(tmp_path / "model"))
+    reloaded = BoostedTreesModel.load(str(tmp_path / "model"))
+    assert (predictions(reloaded, rows) == predictions(model, rows)).all()
+
+
+def test_splits_with_one_or_no_training_row_give_constant_models(rows):
+    splits = [rows.where(condition) for condition in ("key < 2", "held_out", "key < 0")]
+    [fits] = boost(PackedSplits.of(splits), [TreeSettings(n_estimators=2)])
+    assert [set(predictions(fit.model, rows)) for fit in fits] == [{Y[1]}, {0}, {0}]
+
+
+def test_impossible_settings_are_refused():
+    with pytest.raises(ValueError, match="num_leaves"):
+        replace(TreeSettings(), num_leaves=1_000)
+
+
+def test_later_trials_move_towards_the_optimum_and_stay_in_range(spark):
+    def evaluate(choices):
+        distances = [abs(np.log(choice.learning_rate / 0.05)) for choice in choices]
+        return [[distance, distance + 2] for distance in distances]
+
+    search = Search()
+    trials = search.run(evaluate)
+    errors = [trial.mean_error for trial in trials]
+    assert np.median(errors[14:]) < np.median(errors[:7])
+    assert best_trial(trials).settings.learning_rate == pytest.approx(0.05, rel=0.2)
+
+    table = search.to_table(spark, trials).toPandas()
+    assert table["trial"].tolist() == list(range(1, 21))
+    assert table["std_mae"].tolist() == pytest.approx([1] * 20)
+    assert table["trial_rank"].tolist() == table["mean_mae"].rank(method="min").tolist()
+    assert all(table[name].between(r.low, r.high).all() for name, r in SEARCH_RANGES.items())

@@ -1,30 +1,56 @@
 """Every query with a fixed result returns what its DuckDB statement returns."""
 
+import re
 from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
+from threadlens.cli import named_queries
 
-MODULES = ("loading", "threads", "text", "network", "topics", "features", "streams", "models")
+# Between them, these reach every step that hot keys or bounded slices make run differently.
+SENSITIVE_TO_SKEW = (
+    "validate_comment_feed",
+    "thread_features",
+    "chain_scores",
+    "score_by_depth",
+    "author_edges_sorted",
+    "network_features_new_comments",
+    "baseline_fold_mae",
+    "average_fold_predictions",
+)
+MAIN_FEATURES = ("ingest_comment_csv", "text_features_full", "embed_comments", "network_features")
 
 
 def stated_queries():
     """Each query with the constant of the same name in the SQL module beside it."""
-    for name in MODULES:
-        queries = import_module(f"threadlens.queries.{name}")
-        for constant, statement in vars(import_module(f"{queries.__name__}_sql")).items():
-            query = getattr(queries, constant.lower(), None)
-            if constant[0].isupper() and getattr(query, "__module__", None) == queries.__name__:
-                yield pytest.param(query, statement, id=query.__name__)
+    for name, query in named_queries().items():
+        statements = import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield name, (query, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_the_supplied_tables(spark, small_tables, query, statement):
-    assert_matches_sql(query(spark, small_tables), statement, small_tables)
+STATED = dict(stated_queries())
+
+
+def check(spark, name, folder):
+    query, statement = STATED[name]
+    result = query(spark, folder)
+    assert_matches_sql(result, statement, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_skewed_and_dirty_tables(spark, odd_tables, name):
+    check(spark, name, odd_tables)
 
 
 @pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_skewed_and_dirty_tables(spark, odd_tables, query, statement):
-    assert_matches_sql(query(spark, odd_tables), statement, odd_tables)
+@pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
+def test_with_hot_keys_split(spark, odd_tables, name):
+    check(spark, name, odd_tables)
+
+
+@pytest.mark.parametrize("name", MAIN_FEATURES)
+def test_on_the_supplied_tables(spark, small_tables, name):
+    check(spark, name, small_tables)

@@ -55,17 +55,18 @@ class Sapling:
     tree: Tree = field(default_factory=Tree)
     open_leaves: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint8))
 
-    def deepened(
-        self, leaf_sums: np.ndarray, bin_sums: np.ndarray, binning: Binning, settings: TreeSettings
-    ) -> "Sapling":
-        """Split each open leaf at its best bin, as far as the settings allow."""
+    def deepened(self, sums: np.ndarray, binning: Binning, settings: TreeSettings) -> "Sapling":
+        """Split each open leaf at its best bin, as far as the settings allow.
+
+        ``sums`` has a line per open leaf: its total, then its upper slots.
+        """
         slots = binning.upper_slots(self.features)
         if not len(slots) or not len(self.open_leaves):
             return replace(self, open_leaves=self.open_leaves[:0])
         features = binning.slot_features[slots]
+        whole, bin_sums = sums[:, :1], sums[:, 1:]
         running = bin_sums.cumsum(axis=1)
         above = running[:, np.searchsorted(features, features, "right") - 1] - running + bin_sums
-        whole = leaf_sums[self.open_leaves, None]
         least_rows = max(settings.min_child_rows, settings.min_child_weight)
         gains = _split_gains(above, whole, least_rows)
 
@@ -119,7 +120,7 @@ class Growth:
         finished, saplings = list(self.finished), []
         for sapling, leaf_sums, bin_sums in zip(self.saplings, sums[::2], sums[1::2]):
             if saplings or len(sapling.open_leaves):
-                saplings.append(sapling.deepened(leaf_sums, bin_sums, self.binning, self.settings))
+                saplings.append(sapling.deepened(bin_sums, self.binning, self.settings))
             else:
                 finished.append(replace(sapling.tree, values=self.steps(leaf_sums)))
         return replace(
@@ -174,11 +175,13 @@ class Tally:
 
     def sums(self) -> list[np.ndarray]:
         """Two arrays per sapling. A task has few enough rows for single precision to count them."""
-        sums = []
+        binning, sums = self._growth.binning, []
         for sapling, by_leaf, by_bin in zip(self._growth.saplings, self._by_leaf, self._by_bin):
             by_bin[0] = self._overall - by_bin[1:].sum(axis=0)
-            slots = self._growth.binning.upper_slots(sapling.features)
-            sums += [by_leaf, by_bin[:-1].take(slots, axis=1).astype(np.complex64)]
+            of_one_feature = binning.slot_features == sapling.features.argmax()
+            totals = by_bin[:-1, of_one_feature].sum(axis=1, keepdims=True)
+            upper = by_bin[:-1].take(binning.upper_slots(sapling.features), axis=1)
+            sums += [by_leaf, np.hstack([totals, upper], dtype=np.complex64)]
         return sums
 
     def _add_by_bin(self, bins: np.ndarray, weights: np.ndarray, all_leaves: list) -> None:

@@ -103,9 +103,9 @@ def csv_to_feature_table(
     return _store(features, topics, output)
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored feature table, after checking that it has every column that modelling needs."""
-    table = schema.require_columns(Table(spark, path).read(), schema.COMMENTS)
+def require_features(table: DataFrame) -> DataFrame:
+    """Return ``table`` if it has every column of a feature table."""
+    schema.require_columns(table, schema.COMMENTS)
     numeric, categorical = Predictors.of(table)
     if missing := [name for name in FEATURES if name not in numeric + categorical]:
         raise SchemaError(f"the feature table lacks the numeric columns {missing}")

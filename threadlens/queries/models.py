@@ -98,4 +98,4 @@ def _labelled(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
 def _modelling(spark: SparkSession, sf_dir: str) -> ScoreModelling:
     output = scratch_path(spark, "modelling")
     write_feature_table(spark, sf_dir, output)
-    return ScoreModelling(spark, f"{output}/features", output)
+    return ScoreModelling.of_table(spark, f"{output}/features", output)

@@ -7,12 +7,13 @@ import pytest
 from pyarrow import feather
 
 from tests.forum import csv_line, forum_tables
-from tests.helpers import assert_same_rows, by_key, comment
+from tests.helpers import assert_same_rows, by_key, comment, settings
 from threadlens.plans.ingest import ingest_csv
 from threadlens.sources import csv_files, tables
+from threadlens.sources.csv_pieces import split_large_files
 from threadlens.sources.feather import FEATHER, read_feather
 from threadlens.sources.tables import PARQUET, Table
-from threadlens.support.limits import small_table
+from threadlens.support.limits import CSV_PIECE_BYTES, small_table
 
 HEADER = csv_line(list(csv_files.EXPORT_FIELDS))
 
@@ -102,6 +103,20 @@ def test_control_characters_and_marks_that_csv_dialects_treat_specially_are_text
     assert by_key(records, "body") == {str(n): body for n, body in enumerate(bodies)}
 
 
+@pytest.mark.parametrize("piece_bytes", [37, 77, 500])
+def test_a_large_file_is_cut_between_records_only(spark, tmp_path, piece_bytes):
+    # Made-up bodies that look like records and are longer than a piece.
+    bodies = {f"c{n}": record("fake", body='"') * (n % 4) + "é" for n in range(12)}
+    content = HEADER + "".join(record(name, body=body) for name, body in bodies.items())
+    (tmp_path / "large one.csv").write_bytes(content.removesuffix("\n").encode())
+    (tmp_path / "small.csv").write_text(HEADER + record("extra", body="x"))
+    with settings(spark, {CSV_PIECE_BYTES.setting: piece_bytes}):
+        records = csv_files.read_exports(spark.read, split_large_files(spark, str(tmp_path)))
+    assert len(records.inputFiles()) > 3
+    expected = {name: ("large one.csv", body) for name, body in bodies.items()}
+    assert by_key(records, "file", "body") == expected | {"extra": ("small.csv", "x")}
+
+
 def test_field_counts_are_checked_even_if_few_columns_are_selected(spark, tmp_path):
     too_long = record("long").replace("\n", ",extra\n")
     (tmp_path / "a.csv").write_text(HEADER + record("fine", author="NA") + too_long)

@@ -80,7 +80,8 @@ def test_latest_comments_and_their_quarantine(spark, run_with_a_crash, odd_table
     latest = result.select(*schema.COMMENTS, "fetch_id")
     assert_matches_sql(latest, streams_sql.STREAM_LATEST_COMMENTS, odd_tables)
     quarantined = spark.read.parquet(str(tmp_path / "output/quarantine/table"))
-    assert_same_rows(quarantined, unusable_fetches(inputs.table(spark, odd_tables, "comment_feed")))
+    feed = inputs.table(spark, odd_tables, "comment_feed").distinct()
+    assert_same_rows(quarantined, unusable_fetches(feed))
 
 
 def test_a_saved_scorer_gives_a_stream_what_it_gives_a_batch(

@@ -85,16 +85,25 @@ def count_listed(word_array: Column, listed: Collection[str]) -> Column:
     return F.size(F.filter(word_array, lambda word: F.lower(word).isin(sorted(listed))))
 
 
-def spaced(word_array: Column) -> Column:
-    """The words with one plain space before, between and after them."""
-    return F.concat_ws(" ", F.lit(""), word_array, F.lit(""))
+def maybe_capitalised(word_array: Column) -> Column:
+    """The words that may hold a capital, with a plain space before and after each.
 
+    Words of lower-case ASCII letters, the great majority, are dropped in runs, which spares them
+    the slow Unicode patterns below.
+    """
+    return F.regexp_replace(F.concat_ws(" ", F.lit(""), word_array, F.lit("")), " [a-z ]+ ", " ")
 
-def count_upper_words(spaced_words: Column) -> Column:
-    """Words that have cased letters, all of them upper case. Takes the result of `spaced`."""
-    return F.regexp_count(spaced_words, F.lit(_UPPER_WORD))
 
+def count_capitals(text: Column) -> Column:
+    """Upper-case characters of any script."""
+    return F.regexp_count(text, F.lit(UPPER))
 
-def count_title_words(spaced_words: Column) -> Column:
-    """Words whose runs of cased letters each have just one leading capital, such as ``R&D``."""
-    return F.regexp_count(spaced_words, F.lit(_TITLE_WORD))
+
+def count_upper_words(cased_words: Column) -> Column:
+    """Of :func:`maybe_capitalised`, the words that have cased letters, all of them upper case."""
+    return F.regexp_count(cased_words, F.lit(_UPPER_WORD))
+
+
+def count_title_words(cased_words: Column) -> Column:
+    """Of :func:`maybe_capitalised`, the words whose runs of letters have one leading capital."""
+    return F.regexp_count(cased_words, F.lit(_TITLE_WORD))

@@ -5,21 +5,37 @@ from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.errors import CommentKeyError
-from threadlens.functions.comments import is_labelled
-from threadlens.functions.text import clean_body
+from threadlens.functions.comments import is_labelled, visible_body
+from threadlens.functions.text import strip_links
 from threadlens.support.scratch import materialize
 
 EXAMPLES_IN_ERRORS = 5
 
 
 def distinct_comments(export: DataFrame, *columns: str) -> DataFrame:
-    """``name`` and ``columns`` of each comment, once. Other columns are not read or shuffled."""
-    return export.select("name", *columns).distinct()
+    """``name`` and ``columns`` of each comment, once. Other columns are not read or shuffled.
+
+    A row without one of the requested ids is no comment. Saying so here, and not in each join,
+    lets all branches of a self-join share one shuffle.
+    """
+    rows = export.select("name", *columns)
+    for key in ("name", "parent_id", "link_id"):
+        if key in rows.columns:
+            rows = rows.where(F.col(key).isNotNull())
+    return rows.distinct()
+
+
+def visible_texts(export: DataFrame) -> DataFrame:
+    """``name`` and ``body`` of each comment, once, with missing and removed bodies blank.
+
+    The result is partitioned by name, so grouping its words by comment needs no second shuffle.
+    """
+    return export.select("name", visible_body().alias("body")).dropDuplicates(["name"])
 
 
 def cleaned_texts(export: DataFrame) -> DataFrame:
-    """``name`` and ``body`` of each comment, once, with removed bodies blank and links stripped."""
-    return distinct_comments(export, "body").withColumn("body", clean_body())
+    """The :func:`visible_texts` with links stripped."""
+    return visible_texts(export).withColumn("body", strip_links(F.col("body")))
 
 
 def count_copies(export: DataFrame) -> DataFrame:

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions import clock
-from threadlens.functions.comments import has_regular_author, is_root, special_author_flags
+from threadlens.functions.comments import (
+    has_regular_author,
+    is_labelled,
+    is_root,
+    special_author_flags,
+)
 from threadlens.operators.ancestry import ReplyForest
 from threadlens.operators.threads import as_parents, hot_comment_keys
 from threadlens.support.ordering import median_from_counts
@@ -45,24 +50,29 @@ def author_activity(comments: DataFrame) -> DataFrame:
     flags = special_author_flags()
     return (
         comments.join(replies, "name", "left")
-        .where(F.col("author").isNotNull())
         .withColumns(flags)
         .groupBy("author", *sorted(flags))
         .agg(
-            F.count("*").alias("author_implication"),
+            F.count("author").alias("author_implication"),
             F.count_distinct("link_id").alias("n_threads"),
             F.zeroifnull(F.sum("replies")).alias("n_replies_received"),
             F.avg("ups").alias("mean_ups"),
         )
+        .where(F.col("author_implication") > 0)
     )
 
 
 def score_by_posting_time(comments: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Per ``weekday`` and ``hour``: comments and the mean and exact median of their scores."""
     slot = clock.posting_time(time_zone)
-    timed = comments.withColumns(slot)
-    medians = median_from_counts(timed.groupBy(*slot, "ups").count(), slot, "ups", "median_ups")
-    return timed.groupBy(*slot).agg(*_score_totals()).join(medians, list(slot), "left")
+    counts = comments.withColumns(slot).groupBy(*slot, "ups").count()
+    n_labelled = F.sum(F.when(is_labelled(), F.col("count")).otherwise(0))
+    totals = [
+        F.sum("count").alias("n_comments"),
+        n_labelled.alias("n_labelled"),
+        F.try_divide(F.sum(F.col("ups") * F.col("count")), n_labelled).alias("mean_ups"),
+    ]
+    return median_from_counts(counts, list(slot), "ups", "median_ups", totals)
 
 
 def score_by_depth(comments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -73,7 +83,12 @@ def score_by_depth(comments: DataFrame, hot: HotKeys | None = None) -> DataFrame
         hot.join(comments, as_parents(comments), "parent_id")
         .join(depths, "name")
         .groupBy(F.coalesce("depth", F.lit(-1)).alias("depth"))
-        .agg(*_score_totals(), F.avg(_delay()).alias("mean_delay"))
+        .agg(
+            F.count("*").alias("n_comments"),
+            F.count("ups").alias("n_labelled"),
+            F.avg("ups").alias("mean_ups"),
+            F.avg(_delay()).alias("mean_delay"),
+        )
     )
 
 
@@ -96,11 +111,3 @@ def reply_delay_quantiles(comments: DataFrame, hot: HotKeys | None = None) -> Da
 
 def _delay() -> Column:
     return F.col("created_utc") - F.col("parent_utc")
-
-
-def _score_totals() -> list[Column]:
-    return [
-        F.count("*").alias("n_comments"),
-        F.count("ups").alias("n_labelled"),
-        F.avg("ups").alias("mean_ups"),
-    ]

@@ -61,7 +61,7 @@ def with_text_features(
     return (
         rows.withColumn(column, T.strip_links(F.coalesce(text, F.lit(""))))
         .withColumns({"_words": T.words(text), "_marks": T.punctuation_of(text)})
-        .withColumn("_spaced", T.spaced(F.col("_words")))
+        .withColumn("_cased", T.maybe_capitalised(F.col("_words")))
         .withColumns(_counts(column, stop_words))
         .withColumns(_ratios_and_flags(column))
         .select(*rows.columns, *text_feature_names(column))
@@ -69,16 +69,16 @@ def with_text_features(
 
 
 def _counts(column: str, stop_words: Collection[str]) -> dict[str, Column]:
-    words, marks, spaced = F.col("_words"), F.col("_marks"), F.col("_spaced")
+    words, marks, cased = F.col("_words"), F.col("_marks"), F.col("_cased")
     counts = {
         f"{column}_char_count": F.length(column),
         f"{column}_num_words": F.size(words),
-        "_word_chars": F.length(spaced) - F.size(words) - 1,
+        "_word_chars": F.length(F.concat_ws("", words)),
         "num_unique_words": F.size(F.array_distinct(words)),
         "stopword_count": T.count_listed(words, stop_words),
-        "capitals": F.regexp_count(column, F.lit(T.UPPER)),
-        "upper_case_word_count": T.count_upper_words(spaced),
-        "count_words_title": T.count_title_words(spaced),
+        "capitals": T.count_capitals(cased),
+        "upper_case_word_count": T.count_upper_words(cased),
+        "count_words_title": T.count_title_words(cased),
         "punctuation_count": F.length(marks),
         "num_exclamation_marks": T.count_characters(marks, "!"),
         "num_question_marks": T.count_characters(marks, "?"),

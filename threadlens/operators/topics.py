@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens import schema
 from threadlens.functions.comments import flag
 from threadlens.operators.embeddings import usable_vectors
 from threadlens.operators.kmeans import Centroids, Clustering, KMeansSettings, fit_kmeans
@@ -33,26 +34,38 @@ def fit_topics(
 
 
 def topics_from_sample(
-    vectors: DataFrame,
+    saved_vectors: DataFrame,
     settings: KMeansSettings = TOPIC_SETTINGS,
     per_topic: int = SAMPLE_PER_TOPIC,
 ) -> DataFrame:
     """Fit on a uniform sample and assign every vector: ``name``, ``in_sample`` and ``clusters``.
 
-    The sample is the names with the smallest hashes, so it is the same for any row order.
+    The sample is the names with the smallest hashes, so it is the same for any row order. No
+    vector outside it is shuffled.
     """
+    present = saved_vectors.select(*schema.VECTORS).where(F.col("embedding").isNotNull())
     ticket = F.struct(F.xxhash64(F.lit(settings.seed), "name").alias("draw"), "name")
-    sample = materialize(vectors.orderBy(ticket).limit(per_topic * settings.k), "sample")
-    last_drawn = sample.agg(F.max(ticket)).scalar()
-    marked = vectors.withColumn("in_sample", flag(ticket <= last_drawn))
-    return topic_numbers(marked, fit_kmeans(sample, settings).centroids)
+    drawn = present.select("name").distinct().orderBy(ticket).limit(per_topic * settings.k)
+    last_drawn = materialize(drawn, "drawn").agg(F.max(ticket)).scalar()
+    sample = materialize(usable_vectors(present.where(ticket <= last_drawn)), "sample")
+    marked = present.withColumn("in_sample", flag(ticket <= last_drawn))
+    return topic_numbers(marked, fit_kmeans(sample, settings).centroids).distinct()
+
+
+def nearest_centroids(saved_vectors: DataFrame, centroids: Centroids) -> DataFrame:
+    """``cluster_id`` and ``squared_distance`` per ``name``; null where the vector is.
+
+    Copies are removed only after each vector has been reduced to these two numbers.
+    """
+    assigned = centroids.assign(saved_vectors.select(*schema.VECTORS))
+    return assigned.drop("embedding").dropDuplicates(["name"])
 
 
 def topic_profile(comments: DataFrame, saved_vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per centroid: its comments, threads and scores, and the comment closest to it."""
-    assigned = Centroids.from_table(centroids).assign(usable_vectors(saved_vectors))
+    assigned = nearest_centroids(saved_vectors, Centroids.from_table(centroids))
     profile = (
-        comments.join(assigned.drop("embedding"), "name")
+        comments.join(assigned, "name")
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("n_comments"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.errors import VectorLengthError
-from threadlens.operators.cleaning import cleaned_texts
+from threadlens.operators.cleaning import cleaned_texts, distinct_comments
 from threadlens.operators.embeddings import Encoder, usable_vectors, vector_length
 from threadlens.sources.tables import Table
 from threadlens.support.scratch import materialize
@@ -23,21 +23,19 @@ class VectorStore:
 
     def top_up(self, comments: DataFrame, encoder: Encoder) -> DataFrame:
         """Encode the comments that the store lacks, and return all its rows."""
+        texts = cleaned_texts(comments)
         if not self.table.exists():
-            return self.table.replace(_encode(comments, encoder))
+            return self.table.replace(_encode(texts, encoder))
         stored = self.table.read()
-        new = materialize(_encode(comments, encoder, known=stored), "encoded")
+        # Stored first, so that a short list of names is applied before any text is shuffled.
+        missing = materialize(distinct_comments(comments).join(stored, "name", "anti"), "missing")
+        new = materialize(_encode(texts.join(missing, "name", "semi"), encoder), "encoded")
         if length := vector_length(new):
-            if vector_length(stored) not in (0, length):
+            if any(len(row.embedding) != length for row in stored.take(1)):
                 raise VectorLengthError(f"the encoder's {length} values do not fit the store")
             self.table.merge(new)
         return self.table.read()
 
 
-def _encode(comments: DataFrame, encoder: Encoder, known: DataFrame | None = None) -> DataFrame:
-    texts = cleaned_texts(comments)
-    if known is not None:
-        # An anti join would be moved below the removal of copies and meet all of them in one task.
-        origins = known.select("name", "origin")
-        texts = texts.join(origins, "name", "left").where(F.col("origin").isNull()).drop("origin")
+def _encode(texts: DataFrame, encoder: Encoder) -> DataFrame:
     return encoder.encode(texts).select("name", "embedding", F.lit("encoded").alias("origin"))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.functions.comments import visible_body
 from threadlens.operators import language, text_tools
-from threadlens.operators.cleaning import cleaned_texts, distinct_comments
+from threadlens.operators.cleaning import cleaned_texts, distinct_comments, visible_texts
 from threadlens.operators.text import with_text_features
 from threadlens.queries import inputs
 from threadlens.support.skew import use_all_cores
@@ -30,7 +29,8 @@ def clean_comment_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def text_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cleaned body with nineteen features of length, wording, case and punctuation."""
-    return with_text_features(_visible_texts(spark, sf_dir), inputs.stop_words(spark, sf_dir))
+    texts = visible_texts(inputs.export(spark, sf_dir))
+    return with_text_features(texts, inputs.stop_words(spark, sf_dir))
 
 
 def word_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,14 +49,14 @@ def word_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def letter_case_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each comment shouts and capitalises, in any script."""
-    return with_text_features(_visible_texts(spark, sf_dir), stop_words=()).select(
+    return with_text_features(visible_texts(inputs.export(spark, sf_dir)), stop_words=()).select(
         "name", "capitals", "caps_vs_length", "upper_case_word_count", "count_words_title"
     )
 
 
 def punctuation_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each comment's punctuation marks and symbols."""
-    return with_text_features(_visible_texts(spark, sf_dir), stop_words=()).select(
+    return with_text_features(visible_texts(inputs.export(spark, sf_dir)), stop_words=()).select(
         "name",
         "num_exclamation_marks",
         "num_question_marks",
@@ -101,8 +101,3 @@ def language_features_custom_analyzer(spark: SparkSession, sf_dir: str) -> DataF
         load_analyzer=lambda: text_tools.cue_sentiment,
         load_tagger=lambda: text_tools.tag_by_context,
     )
-
-
-def _visible_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    comments = distinct_comments(inputs.export(spark, sf_dir), "body")
-    return comments.withColumn("body", visible_body())

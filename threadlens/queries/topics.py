@@ -56,7 +56,7 @@ def topic_clusters_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sampled_topic_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Assign every saved vector to one of ten centroids fitted on a small sample."""
-    return topics.topics_from_sample(embeddings.usable_vectors(_saved(spark, sf_dir)))
+    return topics.topics_from_sample(_saved(spark, sf_dir))
 
 
 def topic_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,9 +69,7 @@ def topic_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_nearest_centroid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nearest supplied centroid of every saved vector."""
-    # Copies are removed after the vectors have been reduced to two numbers.
-    assigned = inputs.centroids(spark, sf_dir).assign(_saved(spark, sf_dir))
-    return assigned.drop("embedding").distinct()
+    return topics.nearest_centroids(_saved(spark, sf_dir), inputs.centroids(spark, sf_dir))
 
 
 def refine_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,11 +46,11 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def read_exports(
     reader: DataFrameReader | DataStreamReader,
-    folder: str,
+    path: str | list[str],
     fields: Sequence[str] = EXPORT_FIELDS,
     null_tokens: Sequence[str] = (),
 ) -> DataFrame:
-    """Every record of the CSV exports in ``folder``, typed and judged.
+    """Every record of the CSV exports at ``path``, typed and judged.
 
     ``reader`` is ``spark.read`` or ``spark.readStream``. Besides the comment columns, a record has
     its ``file`` and a ``verdict``; a quarantined one also has its ``problem`` and ``raw`` content.
@@ -60,8 +60,8 @@ def read_exports(
     records = (
         reader.schema(schema.ddl(layout))
         .options(**_DIALECT, multiLine=True, enforceSchema=False)
-        .csv(folder, mode="PERMISSIVE", columnNameOfCorruptRecord="_misshapen")
-        .withColumn("file", F.col("_metadata.file_name"))
+        .csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="_misshapen")
+        .withColumn("file", _file_name())
     )
     if null_tokens:
         records = records.replace(list(null_tokens), None, list(fields))
@@ -99,6 +99,11 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("verdict") == QUARANTINED).select("file", "problem", "raw")
 
 
+def _file_name() -> Column:
+    """Spark reports it percent-encoded, but with a plus standing for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def _parse(field: str, pattern: str, kind: str) -> Column:
     return F.when(F.col(field).rlike(pattern), F.col(field).try_cast(kind))
 

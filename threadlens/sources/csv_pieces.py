@@ -1,0 +1,89 @@
+"""Cutting large CSV files into pieces that Spark can parse in parallel.
+
+Spark reads a file whose fields may hold line breaks in a single task. But a line feed ends a
+record exactly if an even number of quotes precedes it. So tasks count the quotes in byte ranges, a
+running total tells each range whether it starts inside a field, and each range is then copied
+from record boundary to record boundary, under the file's header.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
+
+from threadlens.support import files
+from threadlens.support.limits import CSV_PIECE_BYTES
+from threadlens.support.scratch import scratch_path
+from threadlens.support.workers import ship_package
+
+_RANGES = "path string, start bigint, stop bigint"
+_SEARCH_BYTES = 2**16
+
+
+def split_large_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths that hold the records at ``path`` in files of bounded size, with unchanged names."""
+    piece_bytes = CSV_PIECE_BYTES.of(spark)
+    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    large = listing.where(F.col("length") > piece_bytes)
+    start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
+    ranges = large.withColumn("start", start).select(
+        "path", "start", F.least(F.col("start") + piece_bytes, "length").alias("stop")
+    )
+    if not (n_ranges := ranges.count()):
+        return [path]
+
+    ship_package(spark)
+    folder = files.make_folder(spark, scratch_path(spark, "pieces"))
+    in_file = Window.partitionBy("path").orderBy("start")
+    written = (
+        ranges.repartition(n_ranges)
+        .mapInArrow(_count_quotes, f"{_RANGES}, quotes bigint")
+        .withColumn("quotes_to_stop", F.sum("quotes").over(in_file))
+        .withColumn("piece", F.concat_ws("-", F.sha1("path"), "start"))
+        .repartition(n_ranges)
+        .mapInArrow(partial(_copy_records, folder=folder), "piece string")
+    )
+    written.write.format("noop").mode("append").save()
+    # One short row per file, as in the listing that Spark itself keeps for any scan.
+    small = listing.where(F.col("length") <= piece_bytes).collect()
+    return [f"{folder}/*", *(files.literal_pattern(file.path) for file in small)]
+
+
+def _count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = []
+        for part in batch.to_pylist():
+            with files.open_in_task(part["path"]) as source:
+                counts.append(_read(source, part["start"], part["stop"]).count(b'"'))
+        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+
+
+def _copy_records(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch.to_pylist():
+            target = f"{folder}/{part['piece']}/{part['path'].rpartition('/')[2]}"
+            with files.open_in_task(part["path"]) as source, files.create_in_task(target) as piece:
+                first = _next_record(source, part["start"], part["quotes_to_stop"] - part["quotes"])
+                last = _next_record(source, part["stop"], part["quotes_to_stop"])
+                piece.write(_read(source, 0, _next_record(source, 0, 0)))
+                piece.write(_read(source, first, last))
+        yield batch.select(["piece"])
+
+
+def _next_record(source: pa.NativeFile, position: int, quotes_before: int) -> int:
+    """Where the first record after the one at ``position`` begins, or the end of the file."""
+    while position < source.size():
+        window = np.frombuffer(source.read_at(_SEARCH_BYTES, position), np.uint8)
+        quotes = quotes_before + np.cumsum(window == ord('"'))
+        ends = np.flatnonzero((window == ord("\n")) & (quotes % 2 == 0))
+        if len(ends):
+            return position + int(ends[0]) + 1
+        position, quotes_before = position + len(window), quotes[-1]
+    return position
+
+
+def _read(source: pa.NativeFile, start: int, stop: int) -> bytes:
+    return source.read_at(stop - start, start)

@@ -77,9 +77,9 @@ class Versions:
         return [old.folder for old in self._history() if current and old.number < current[0].number]
 
     def _history(self) -> list[Version]:
-        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        markers = f"{files.literal_pattern(self.path)}/v*-*/{{{FULL},{DELTA}}}"
         versions = []
-        for marker in files.glob(self.spark, f"{literal_path}/v*-*/{{{FULL},{DELTA}}}"):
+        for marker in files.glob(self.spark, markers):
             folder, number, kind = re.fullmatch(r"(.*/v(\d+)-\w+)/(\w+)", marker).groups()
             versions.append(Version(int(number), folder, kind))
         return versions

@@ -9,6 +9,7 @@ from threadlens import schema
 from threadlens.operators.feed import latest_fetches, unusable_fetches
 from threadlens.sources import csv_files
 from threadlens.streaming.runner import StreamJob, append_to, file_reader, merge_into
+from threadlens.streaming.state import first_arrivals
 
 
 def load_csv(
@@ -26,13 +27,10 @@ def load_csv(
     records = csv_files.read_exports(file_reader(spark, files_per_batch), csv_folder, fields)
     origin = F.when(F.col("verdict") == csv_files.QUARANTINED, F.struct("file", "raw"))
     content = F.to_json(F.struct(*schema.COMMENTS, origin.alias("origin")))
-    distinct = (
-        # Adding 0 turns a negative zero into the zero that it equals.
-        records.withColumn("ups", F.col("ups") + 0.0)
-        .withColumn("_digest", F.unhex(F.sha2(content, 256)))
-        .dropDuplicates(["_digest"])
-        .drop("_digest")
-    )
+    # Adding 0 turns a negative zero into the zero that it equals.
+    records = records.withColumn("ups", F.col("ups") + 0.0)
+    digested = records.withColumn("digest", F.unhex(F.sha2(content, 256)))
+    distinct = first_arrivals(digested, "digest").drop("digest")
     job = append_to(distinct, output, partition_by=["verdict"])
     return job.read_as(lambda stored: csv_files.good_records(stored).drop("file"))
 
@@ -40,4 +38,5 @@ def load_csv(
 def keep_latest_comments(feed: DataFrame, output: str) -> StreamJob:
     """Keep each name's most recent usable fetch; unusable ones go to ``output/quarantine``."""
     latest = merge_into(latest_fetches(feed), output, key=["name"])
-    return latest.alongside(append_to(unusable_fetches(feed), f"{output}/quarantine"))
+    unusable = first_arrivals(unusable_fetches(feed), "fetch_id")
+    return latest.alongside(append_to(unusable, f"{output}/quarantine"))

@@ -16,8 +16,8 @@ from threadlens import schema
 from threadlens.sources.tables import Table
 from threadlens.support import files
 
-# Bounds a batch, and with it the rows that one key can bring to one task.
-MAX_BYTES_PER_BATCH = 4 * 2**30
+# A backlog is worked off in batches of this much input for each core.
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +32,8 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
     """A stream reader whose batches are bounded in bytes or, if given, in files."""
     if files_per_batch:
         return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", n_bytes)
 
 
 def parquet_stream(
@@ -60,7 +61,7 @@ class StreamJob:
     def start(self, **trigger) -> list[StreamingQuery]:
         """Run in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writers = [writer.trigger(**trigger) if trigger else writer for writer in self.writers]
-        with _state_defaults(self.spark):
+        with _stream_defaults(self.spark):
             return [writer.start() for writer in writers]
 
     def catch_up(self) -> DataFrame:
@@ -125,10 +126,14 @@ def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves open while queries start; each keeps a copy."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {
+        **_STATE_SETTINGS,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -1,5 +1,6 @@
 """Small file operations on whatever storage a path names (HDFS, object stores, local disks)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,11 @@ def hadoop_location(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches ``path`` alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match ``pattern``, sorted."""
     storage, location = hadoop_location(spark, pattern)
@@ -72,6 +78,7 @@ def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     """
     storage, location = _arrow_location(path)
     draft = _draft_of(location)
+    storage.create_dir(location.rpartition("/")[0])
     with storage.open_output_stream(draft, compression=None) as stream:
         yield stream
     storage.move(draft, location)

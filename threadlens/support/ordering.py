@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.support.scratch import materialize
@@ -32,17 +32,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], output: str) -> DataFrame
 
 
 def median_from_counts(
-    counts: DataFrame, groups: Sequence[str], value: str, output: str
+    counts: DataFrame, groups: Sequence[str], value: str, output: str, totals: Sequence[Column] = ()
 ) -> DataFrame:
-    """The exact median of ``value`` per group, given how often (``count``) each value occurs.
+    """Per group: any ``totals``, and the exact median of ``value`` given each one's ``count``.
 
     Null values are ignored. Only distinct values are sorted, never the rows behind them.
     """
     group = Window.partitionBy(*groups)
-    reached = F.sum("count").over(group.orderBy(value))
-    placed = counts.where(F.col(value).isNotNull()).select(
-        *groups, value, (2 * reached - F.sum("count").over(group)).alias("past_half")
-    )
+    known = F.sum(F.when(F.col(value).isNotNull(), F.col("count")))
+    reached = known.over(group.orderBy(value))
+    placed = counts.withColumn("past_half", 2 * reached - known.over(group))
     lower = F.min(F.when(F.col("past_half") >= 0, F.col(value)))
     upper = F.min(F.when(F.col("past_half") > 0, F.col(value)))
-    return placed.groupBy(*groups).agg(((lower + upper) / 2).alias(output))
+    return placed.groupBy(*groups).agg(*totals, ((lower + upper) / 2).alias(output))

@@ -11,8 +11,9 @@ from threadlens.ml.tuning import SEARCH_RANGES, Search, best_trial
 from threadlens.support.limits import BLOCK_ROWS, small_table
 
 RANDOM = np.random.default_rng(3)
-X = RANDOM.integers(0, 8, (1_500, 4)).astype(float)
-Y = 3 * (X[:, 0] > 3) * X[:, 1] - X[:, 2] + RANDOM.normal(size=len(X))
+# Four graded features, eight flags and a constant.
+X = RANDOM.integers(0, [8] * 4 + [2] * 8 + [1], (1_500, 13)).astype(float)
+Y = 3 * (X[:, 0] > 3) * X[:, 1] - X[:, 2] + 6 * X[:, 5] - 5 * X[:, 11] + RANDOM.normal(size=len(X))
 HELD_OUT = np.arange(len(X)) % 5 == 0
 TRAINING = ~HELD_OUT
 

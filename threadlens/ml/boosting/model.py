@@ -6,13 +6,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.ml.boosting.binning import Binning
+from threadlens.ml.boosting.packing import as_array
 from threadlens.ml.boosting.trees import Tree
 from threadlens.support import files
 from threadlens.support.workers import ship_package, to_matrix
@@ -28,7 +28,7 @@ class BoostedTreesModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLW
         self.binning, self.base, self.trees = binning, base, list(trees)
 
     def predict(self, features: Column) -> Column:
-        """The prediction for a column of feature vectors, in batch or on a stream."""
+        """The prediction for a column of feature arrays, in batch or on a stream."""
         if not self.trees:
             return F.lit(self.base)
         ship_package(SparkSession.active())
@@ -39,10 +39,10 @@ class BoostedTreesModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLW
             bins = binning.apply(to_matrix(vectors, len(binning.cuts)))
             return pa.array(sum((tree.predict(bins) for tree in trees), base))
 
-        return boosted_trees(vector_to_array(features))
+        return boosted_trees(features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prediction = self.predict(F.col(self.getFeaturesCol()))
+        prediction = self.predict(as_array(dataset, self.getFeaturesCol()))
         return dataset.withColumn(self.getPredictionCol(), prediction)
 
     def write(self) -> DefaultParamsWriter:

@@ -7,17 +7,26 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from threadlens.ml.boosting.binning import CUT_QUANTILES, Binning
+from threadlens.schema import ddl
 from threadlens.support.limits import BLOCK_ROWS
 from threadlens.support.scratch import materialize
-from threadlens.support.workers import ship_package, to_matrix
+from threadlens.support.workers import rebatch, ship_package, to_matrix
 
-QUANTILE_ACCURACY = 2_000
+# Evenly spaced order statistics by which each batch of rows enters the search for cut points.
+SUMMARY_POINTS = 512
+QUANTILE_ACCURACY = 1_000
+
+# The role of a row in a split.
+_ABSENT, _TRAINING, _HELD_OUT = range(3)
+
+_TOTALS = {"n_training": "bigint", "n_held_out": "bigint", "label_sum": "double"}
+_SUMMARY = ddl({"split": "bigint", **_TOTALS, "feature": "bigint", "points": "array<double>"})
 _BINNED_ROWS = "split int, held_out boolean, block int, draw bigint, bins binary, label double"
 _BLOCKS = "split int, held_out boolean, block int, bins binary, labels binary"
 
@@ -34,97 +43,142 @@ class SplitProfile:
 
 @dataclass(frozen=True)
 class PackedSplits:
-    """One or more divisions of a table into training and held-out rows, ready for boosting."""
+    """One or more divisions of a table into training and held-out rows, ready for boosting.
+
+    Input has a unique ``key``, a ``label`` and ``features`` (a vector or an array). Rows are dealt
+    into blocks by the hash of their key, so blocks are equally full and alike however skewed or
+    ordered the input is.
+    """
 
     blocks: DataFrame
     profiles: list[SplitProfile]
 
     @classmethod
     def of(cls, splits: Sequence[DataFrame]) -> "PackedSplits":
-        """Pack tables of a unique ``key``, a ``features`` vector, a ``label`` and ``held_out``.
-
-        Rows are dealt into blocks by the hash of their key, so blocks are equally full and alike
-        however skewed or ordered the input is.
-        """
-        spark = splits[0].sparkSession
-        ship_package(spark)
-        block_rows = BLOCK_ROWS.of(spark)
-        rows = reduce(DataFrame.union, (_standard_form(s, n) for n, s in enumerate(splits)))
-        profiles = _profile(rows, len(splits), block_rows)
+        """Pack one table per split, each with its own features and a ``held_out`` flag."""
+
+        def alone(number: int, split: DataFrame) -> DataFrame:
+            roles = [F.lit(_ABSENT)] * len(splits)
+            roles[number] = _role(F.col("held_out"))
+            return _standard_form(split, roles)
+
+        rows = reduce(DataFrame.union, (alone(*numbered) for numbered in enumerate(splits)))
+        return cls._pack(rows, len(splits))
+
+    @classmethod
+    def sharing(cls, rows: DataFrame, held_out: Sequence[Column]) -> "PackedSplits":
+        """Pack one split per condition, all with the same features, which are computed once."""
+        return cls._pack(_standard_form(rows, list(map(_role, held_out))), len(held_out))
+
+    @classmethod
+    def _pack(cls, rows: DataFrame, n_splits: int) -> "PackedSplits":
+        ship_package(rows.sparkSession)
+        block_rows = BLOCK_ROWS.of(rows.sparkSession)
+        profiles = _profile(rows, n_splits, block_rows)
         blocks = (
             rows.mapInArrow(partial(_bin, profiles=profiles, block_rows=block_rows), _BINNED_ROWS)
             .groupBy("split", "held_out", "block")
-            .applyInArrow(_pack, _BLOCKS)
+            .applyInArrow(_to_block, _BLOCKS)
         )
         return cls(materialize(blocks, "blocks"), profiles)
 
 
-def _standard_form(split: DataFrame, number: int) -> DataFrame:
-    return split.select(
-        F.lit(number).alias("split"),
-        "held_out",
+def as_array(rows: DataFrame, column: str) -> Column:
+    """A column of Spark ML vectors or of arrays, as arrays of doubles."""
+    if isinstance(rows.schema[column].dataType, ArrayType):
+        return F.col(column).cast("array<double>")
+    return vector_to_array(column)
+
+
+def _role(held_out: Column) -> Column:
+    return F.when(held_out, _HELD_OUT).otherwise(_TRAINING)
+
+
+def _standard_form(rows: DataFrame, roles: list[Column]) -> DataFrame:
+    return rows.select(
+        F.array(*roles).alias("roles"),
         F.xxhash64("key").alias("draw"),
-        vector_to_array("features").alias("features"),
+        as_array(rows, "features").alias("features"),
         F.col("label").cast("double"),
     )
 
 
 def _profile(rows: DataFrame, n_splits: int, block_rows: int) -> list[SplitProfile]:
-    def in_training(column: str):
-        return F.when(~F.col("held_out"), F.col(column))
-
-    # One row per split and feature.
+    # One row per split and feature. The totals ride along on each batch's first point.
+    totals = [F.sum(F.when(F.col("rank") == 0, F.col(name))).alias(name) for name in _TOTALS]
     statistics = (
-        rows.select("split", "held_out", "label", F.posexplode("features"))
-        .groupBy("split", "pos")
+        rows.mapInArrow(partial(_summarize, batch_rows=block_rows), _SUMMARY)
+        .select("split", "feature", *_TOTALS, F.posexplode("points").alias("rank", "value"))
+        .groupBy("split", "feature")
         .agg(
-            F.percentile_approx(in_training("col"), CUT_QUANTILES, QUANTILE_ACCURACY).alias("cuts"),
-            F.max(in_training("col")).alias("highest"),
-            F.avg(in_training("label")).alias("mean_label"),
-            F.count_if(~F.col("held_out")).alias("n_training"),
-            F.count_if("held_out").alias("n_held_out"),
+            F.percentile_approx("value", CUT_QUANTILES, QUANTILE_ACCURACY).alias("cuts"),
+            F.max("value").alias("highest"),
+            *totals,
         )
         .collect()
     )
-    profiles = []
-    for split in range(n_splits):
-        features = sorted(row for row in statistics if row.split == split)
-        binning = Binning([sorted(set(row.cuts or ()) - {row.highest}) for row in features])
-        if features:
-            first = features[0]
-            n_blocks = math.ceil(first.n_training / block_rows)
-            profile = SplitProfile(binning, first.mean_label or 0.0, n_blocks, first.n_held_out)
-        else:
-            profile = SplitProfile(binning)
-        profiles.append(profile)
+    profiles = [SplitProfile(Binning([]))] * n_splits
+    for first in (row for row in statistics if row.feature == 0):
+        features = sorted(row for row in statistics if row.split == first.split)
+        profiles[first.split] = SplitProfile(
+            Binning([sorted(set(row.cuts or ()) - {row.highest}) for row in features]),
+            first.label_sum / max(first.n_training, 1),
+            math.ceil(first.n_training / block_rows),
+            first.n_held_out,
+        )
     return profiles
 
 
+def _by_split(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each split that the batch has rows of: its number, the rows' roles and all features."""
+    matrix = to_matrix(batch["features"], len(batch["features"][0]))
+    for split, roles in enumerate(to_matrix(batch["roles"], len(batch["roles"][0])).T):
+        if (roles != _ABSENT).any():
+            yield split, roles, matrix
+
+
+def _summarize(batches: Iterable[pa.RecordBatch], batch_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in rebatch(batches, batch_rows):
+        for split, roles, matrix in _by_split(batch):
+            training = np.flatnonzero(roles == _TRAINING)
+            ranks = np.linspace(0, len(training) - 1, min(len(training), SUMMARY_POINTS))
+            points = np.sort(matrix[training].T)[:, ranks.round().astype(int)].tolist()
+            totals = {
+                "split": split,
+                "n_training": len(training),
+                "n_held_out": np.count_nonzero(roles == _HELD_OUT),
+                "label_sum": batch["label"].to_numpy()[training].sum(),
+            }
+            summary = pa.RecordBatch.from_pylist([totals] * len(points))
+            yield summary.append_column("feature", pa.array(range(len(points)))).append_column(
+                "points", pa.array([line or [None] for line in points], pa.list_(pa.float64()))
+            )
+
+
 def _bin(
     batches: Iterable[pa.RecordBatch], profiles: list[SplitProfile], block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for split in batch["split"].unique().to_pylist():
-            rows, profile = batch.filter(pc.equal(batch["split"], split)), profiles[split]
-            width = len(profile.binning.cuts)
-            by_row = profile.binning.apply(to_matrix(rows["features"], width)).T.tobytes()
-            bins = pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(by_row)])
-            n_blocks = np.where(
-                rows["held_out"], math.ceil(profile.n_held_out / block_rows), profile.n_blocks
-            )
+        for split, roles, matrix in _by_split(batch):
+            present, profile = np.flatnonzero(roles != _ABSENT), profiles[split]
+            held_out, draws = roles[present] == _HELD_OUT, batch["draw"].to_numpy()[present]
+            n_held_out_blocks = math.ceil(profile.n_held_out / block_rows)
+            blocks = draws % np.where(held_out, n_held_out_blocks, profile.n_blocks)
+            by_row = pa.py_buffer(profile.binning.apply(matrix[present]).T.tobytes())
+            bins = pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(present), [None, by_row])
             yield pa.record_batch(
                 {
-                    "split": rows["split"],
-                    "held_out": rows["held_out"],
-                    "block": (rows["draw"].to_numpy() % n_blocks).astype(np.int32),
-                    "draw": rows["draw"],
+                    "split": np.full(len(present), split, np.int32),
+                    "held_out": held_out,
+                    "block": blocks.astype(np.int32),
+                    "draw": draws,
                     "bins": bins.cast(pa.binary()),
-                    "label": rows["label"],
+                    "label": batch["label"].take(present),
                 }
             )
 
 
-def _pack(rows: pa.Table) -> pa.Table:
+def _to_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("draw")
     by_row = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
     block = rows.select(["split", "held_out", "block"]).slice(0, 1)

@@ -1,0 +1,87 @@
+"""The part of a training pass that runs next to the data: summing residuals by leaf and bin."""
+
+import numpy as np
+
+from threadlens.ml.boosting.trees import Growth
+
+# Features with two bins, such as indicators, are summed this many at a time under a joint code.
+_FLAGS_PER_CODE = 6
+_FLAG_IS_SET = (np.arange(2**_FLAGS_PER_CODE)[:, None] >> np.arange(_FLAGS_PER_CODE)) & 1
+
+
+class Tally:
+    """One task's sums for one model, per leaf and per bin of each open leaf of each sapling.
+
+    All saplings look at the same residuals. So the sums over all rows are taken once, and those of
+    each sapling's fullest leaf, often most of the rows, follow by subtraction.
+    """
+
+    def __init__(self, growth: Growth):
+        self._growth = growth
+        *offsets, self._n_slots = growth.binning.offsets.tolist()
+        n_bins = np.diff(growth.binning.offsets)
+        self._flags, self._graded = np.flatnonzero(n_bins == 2), n_bins > 2
+        # The joint codes follow the features, both as columns and in the layout of the sums.
+        self._n_codes = len(self._flags) // _FLAGS_PER_CODE + 1
+        width = self._n_slots + self._n_codes * len(_FLAG_IS_SET)
+        self._offsets = [*offsets, *range(self._n_slots, width, len(_FLAG_IS_SET))]
+
+        self._overall = np.zeros(width, complex)
+        self._by_leaf = [np.zeros(s.tree.n_leaves, complex) for s in growth.saplings]
+        # The extra line takes the rows of closed leaves.
+        self._by_bin = [np.zeros((len(s.open_leaves) + 1, width), complex) for s in growth.saplings]
+
+    def add(self, block: int, bins: np.ndarray, residuals: np.ndarray) -> None:
+        """Count the rows of one block, given as one line of bins per feature."""
+        growth, settings = self._growth, self._growth.settings
+        if settings.subsample < 1:
+            random = np.random.default_rng([settings.seed, growth.n_passes, 1 + block])
+            drawn = np.flatnonzero(random.random(len(residuals)) < settings.subsample)
+            bins, residuals = bins.take(drawn, axis=1), residuals[drawn]
+        weights = residuals - sum(tree.predict(bins) for tree in growth.finished) + 1j
+
+        all_leaves = [sapling.tree.leaves_of(bins) for sapling in growth.saplings]
+        for leaves, by_leaf in zip(all_leaves, self._by_leaf):
+            leaves, in_block = leaves.astype(np.intp), np.zeros_like(by_leaf)
+            np.add.at(in_block, leaves, weights)
+            by_leaf += in_block
+            weights.real -= growth.steps(in_block).take(leaves)
+        self._add_by_bin(self._with_codes(bins), weights, all_leaves)
+
+    def sums(self) -> list[np.ndarray]:
+        """Two arrays per sapling. A task has few enough rows for single precision to count them."""
+        binning, sums = self._growth.binning, []
+        for sapling, by_leaf, by_bin in zip(self._growth.saplings, self._by_leaf, self._by_bin):
+            by_bin[0] = self._overall - by_bin[1:].sum(axis=0)
+            by_code = by_bin[:, self._n_slots :].reshape(-1, len(_FLAG_IS_SET))
+            by_flag = (by_code @ _FLAG_IS_SET).reshape(len(by_bin), -1)
+            by_bin[:, binning.offsets[self._flags] + 1] = by_flag[:, : len(self._flags)]
+            totals = by_code[:: self._n_codes].sum(axis=1, keepdims=True)
+            upper = by_bin.take(binning.upper_slots(sapling.features), axis=1)
+            sums += [by_leaf, np.hstack([totals[:-1], upper[:-1]], dtype=np.complex64)]
+        return sums
+
+    def _with_codes(self, bins: np.ndarray) -> np.ndarray:
+        codes = np.zeros((self._n_codes, bins.shape[1]), np.uint8)
+        for place, feature in enumerate(self._flags):
+            code, bit = divmod(place, _FLAGS_PER_CODE)
+            codes[code] += bins[feature] * 2**bit
+        return np.vstack([bins, codes])
+
+    def _add_by_bin(self, bins: np.ndarray, weights: np.ndarray, all_leaves: list) -> None:
+        for column in self._columns(self._graded):
+            np.add.at(self._overall[self._offsets[column] :], bins[column], weights)
+        by_row = np.ascontiguousarray(bins.T)
+        for sapling, leaves, by_bin in zip(self._growth.saplings, all_leaves, self._by_bin):
+            if not (n_open := len(sapling.open_leaves)) or sapling.tree.n_leaves == 1:
+                continue
+            lines = np.full(sapling.tree.n_leaves, n_open)
+            lines[sapling.open_leaves] = np.arange(n_open)
+            rows = np.flatnonzero(leaves != sapling.open_leaves[0])
+            row_bins, row_weights = by_row.take(rows, axis=0).T, weights.take(rows)
+            cells, starts = by_bin.reshape(-1), (lines * by_bin.shape[1]).take(leaves.take(rows))
+            for column in self._columns(self._graded & sapling.features):
+                np.add.at(cells[self._offsets[column] :], starts + row_bins[column], row_weights)
+
+    def _columns(self, features: np.ndarray) -> list[int]:
+        return [*np.flatnonzero(features).tolist(), *range(len(features), len(self._offsets))]

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from threadlens.ml.boosting.model import BoostedTreesModel
 from threadlens.ml.boosting.packing import PackedSplits, SplitProfile
 from threadlens.ml.boosting.settings import TreeSettings
-from threadlens.ml.boosting.trees import Growth, Tally, Tree
+from threadlens.ml.boosting.tally import Tally
+from threadlens.ml.boosting.trees import Growth, Tree
 from threadlens.support.partials import PARTIALS, add_partials, emit_partial, narrow_partials
 from threadlens.support.scratch import LoopTable
 

@@ -1,4 +1,4 @@
-"""The two halves of a training pass: summing residuals in a task, and splitting on the sums.
+"""Trees, and how they grow from sums of residuals.
 
 A tree gains one level per pass, and its successors start while it is still growing. All of them
 look for splits in what the finished trees and the unfinished ones leave unexplained. Leaf values
@@ -116,7 +116,7 @@ class Growth:
         return replace(self, saplings=(*self.saplings, *new), n_started=last)
 
     def advanced(self, sums: list[np.ndarray]) -> "Growth":
-        """Take the next step, given the :meth:`Tally.sums` of all training rows."""
+        """Take the next step, given the tally of all training rows."""
         finished, saplings = list(self.finished), []
         for sapling, leaf_sums, bin_sums in zip(self.saplings, sums[::2], sums[1::2]):
             if saplings or len(sapling.open_leaves):
@@ -137,65 +137,3 @@ class Growth:
         shuffled = np.random.default_rng([self.settings.seed, number]).permutation(allowed)
         drawn[shuffled[: max(1, round(self.settings.feature_fraction * len(allowed)))]] = True
         return drawn
-
-
-class Tally:
-    """One task's sums for one model, per leaf and per bin of each open leaf of each sapling.
-
-    All saplings look at the same residuals. So the sums over all rows are taken once, and each
-    sapling's fullest leaf, often most of the rows, follows by subtraction.
-    """
-
-    def __init__(self, growth: Growth):
-        self._growth = growth
-        n_slots = growth.binning.offsets[-1]
-        self._overall = np.zeros(n_slots, complex)
-        self._by_leaf = [np.zeros(s.tree.n_leaves, complex) for s in growth.saplings]
-        # The extra line takes the rows of closed leaves.
-        self._by_bin = [
-            np.zeros((len(s.open_leaves) + 1, n_slots), complex) for s in growth.saplings
-        ]
-
-    def add(self, block: int, bins: np.ndarray, residuals: np.ndarray) -> None:
-        """Count the rows of one block, given as one line of bins per feature."""
-        growth, settings = self._growth, self._growth.settings
-        if settings.subsample < 1:
-            random = np.random.default_rng([settings.seed, growth.n_passes, 1 + block])
-            drawn = np.flatnonzero(random.random(len(residuals)) < settings.subsample)
-            bins, residuals = bins.take(drawn, axis=1), residuals[drawn]
-        residuals = residuals - sum(tree.predict(bins) for tree in growth.finished)
-
-        all_leaves = [sapling.tree.leaves_of(bins) for sapling in growth.saplings]
-        for leaves, by_leaf in zip(all_leaves, self._by_leaf):
-            leaves, in_block = leaves.astype(np.intp), np.zeros_like(by_leaf)
-            np.add.at(in_block, leaves, residuals + 1j)
-            by_leaf += in_block
-            residuals -= growth.steps(in_block)[leaves]
-        self._add_by_bin(bins, residuals + 1j, all_leaves)
-
-    def sums(self) -> list[np.ndarray]:
-        """Two arrays per sapling. A task has few enough rows for single precision to count them."""
-        binning, sums = self._growth.binning, []
-        for sapling, by_leaf, by_bin in zip(self._growth.saplings, self._by_leaf, self._by_bin):
-            by_bin[0] = self._overall - by_bin[1:].sum(axis=0)
-            of_one_feature = binning.slot_features == sapling.features.argmax()
-            totals = by_bin[:-1, of_one_feature].sum(axis=1, keepdims=True)
-            upper = by_bin[:-1].take(binning.upper_slots(sapling.features), axis=1)
-            sums += [by_leaf, np.hstack([totals, upper], dtype=np.complex64)]
-        return sums
-
-    def _add_by_bin(self, bins: np.ndarray, weights: np.ndarray, all_leaves: list) -> None:
-        offsets = self._growth.binning.offsets.tolist()
-        for offset, of_feature in zip(offsets, bins):
-            np.add.at(self._overall[offset:], of_feature, weights)
-        by_row = np.ascontiguousarray(bins.T)
-        for sapling, leaves, by_bin in zip(self._growth.saplings, all_leaves, self._by_bin):
-            if not (n_open := len(sapling.open_leaves)) or sapling.tree.n_leaves == 1:
-                continue
-            lines = np.full(sapling.tree.n_leaves, n_open)
-            lines[sapling.open_leaves] = np.arange(n_open)
-            rows = np.flatnonzero(leaves != sapling.open_leaves[0])
-            their_bins, their_weights = by_row.take(rows, axis=0).T, weights[rows]
-            cells, starts = by_bin.reshape(-1), (lines * by_bin.shape[1]).take(leaves[rows])
-            for feature in np.flatnonzero(sapling.features).tolist():
-                np.add.at(cells[offsets[feature] :], starts + their_bins[feature], their_weights)

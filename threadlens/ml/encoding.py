@@ -1,7 +1,8 @@
 """Spark ML stages that fill, scale and code predictors, and the two design matrices.
 
 Fit them on training rows; the fitted models apply to any rows and can be saved and loaded. Each
-stage writes its result to the input column's name plus a suffix.
+stage writes its result to the input column's name plus a suffix. Expressions are written as SQL
+text, because building hundreds of them from Column objects takes seconds per fold.
 """
 
 from collections.abc import Sequence
@@ -14,15 +15,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from threadlens.functions.comments import flag
 from threadlens.ml.predictors import Predictors
 from threadlens.support.limits import collect_at_most
 
 MAX_LEVELS = 10_000
+FEATURE_ARRAY = "feature_array"
 
 
 class _OnColumns(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -44,14 +45,13 @@ class _ColumnModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(self.statistics)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {
-                name + self.suffix: self._encode(F.col(name).cast("double"), **statistics)
-                for name, statistics in self.fitted().items()
-            }
-        )
+        encoded = [
+            f"{self._encode(_as_double(name), **statistics)} AS {_quoted(name + self.suffix)}"
+            for name, statistics in self.fitted().items()
+        ]
+        return dataset.selectExpr("*", *encoded)
 
-    def _encode(self, value: Column, **statistics: Any) -> Column:
+    def _encode(self, value: str, **statistics: Any) -> str:
         raise NotImplementedError
 
 
@@ -60,8 +60,8 @@ class StandardizerModel(_ColumnModel):
 
     suffix = "_scaled"
 
-    def _encode(self, value: Column, mean: float | None, deviation: float) -> Column:
-        return (F.zeroifnull(value) - mean) / deviation
+    def _encode(self, value: str, mean: float | None, deviation: float) -> str:
+        return f"(coalesce({value}, 0) - {_literal(mean)}) / {_literal(deviation)}"
 
 
 class Standardizer(_OnColumns, Estimator):
@@ -88,10 +88,10 @@ class OrdinalCoderModel(_ColumnModel):
 
     suffix = "_code"
 
-    def _encode(self, value: Column, mean: float | None, levels: list[float]) -> Column:
-        filled = F.coalesce(value, F.lit(mean))
-        place = F.array_position(F.lit(levels).cast("array<double>"), filled)
-        return F.when(place > 0, place - 1).otherwise(len(levels)).cast("int")
+    def _encode(self, value: str, mean: float | None, levels: list[float]) -> str:
+        ordered = f"cast(array({', '.join(map(_literal, levels))}) AS array<double>)"
+        place = f"array_position({ordered}, coalesce({value}, {_literal(mean)}))"
+        return f"int(if({place} > 0, {place} - 1, {len(levels)}))"
 
 
 class OrdinalCoder(_OnColumns, Estimator):
@@ -112,8 +112,9 @@ class OneHotCoderModel(_ColumnModel):
 
     suffix = "_block"
 
-    def _encode(self, value: Column, levels: list[float]) -> Column:
-        return F.array(*(flag(value == level) for level in levels)).cast("array<int>")
+    def _encode(self, value: str, levels: list[float]) -> str:
+        indicators = ", ".join(f"{value} <=> {_literal(level)}" for level in levels)
+        return f"cast(array({indicators}) AS array<int>)"
 
 
 class OneHotCoder(_OnColumns, Estimator):
@@ -127,15 +128,22 @@ class OneHotCoder(_OnColumns, Estimator):
 
 
 class Assembler(_OnColumns, Transformer):
-    """Joins numbers (null as 0) and arrays of numbers into one dense ``features`` vector."""
+    """Joins numbers (null as 0) and arrays of numbers into one dense ``features`` vector.
+
+    :data:`FEATURE_ARRAY` holds the same values as a plain array, which is far cheaper to compute.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         arrays = {field.name for field in dataset.schema if isinstance(field.dataType, ArrayType)}
         parts = []
         for is_array, names in groupby(self.getInputCols(), key=arrays.__contains__):
-            parts += map(F.col, names) if is_array else [F.array(*map(F.zeroifnull, names))]
-        values = F.concat(*(part.cast("array<double>") for part in parts))
-        return dataset.withColumn("features", array_to_vector(values))
+            if is_array:
+                parts += [f"cast({_quoted(name)} AS array<double>)" for name in names]
+            else:
+                numbers = ", ".join(f"coalesce({_as_double(name)}, 0)" for name in names)
+                parts.append(f"array({numbers})")
+        values = F.concat(*map(F.expr, parts))
+        return dataset.withColumns({FEATURE_ARRAY: values, "features": array_to_vector(values)})
 
 
 def dense_design(predictors: Predictors) -> Pipeline:
@@ -182,9 +190,21 @@ def nonzero_entries(design: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _as_double(name: str) -> str:
+    return f"double({_quoted(name)})"
+
+
+def _literal(number: float | None) -> str:
+    return "double(NULL)" if number is None else f"double('{number!r}')"
+
+
 def _stacked(dataset: DataFrame, names: list[str]) -> DataFrame:
     """A row per cell, with the position of its ``column``, so one short aggregate covers all."""
-    cells = F.array(*names).cast("array<double>")
+    cells = F.expr(f"array({', '.join(map(_as_double, names))})").cast("array<double>")
     return dataset.select(F.posexplode(cells).alias("column", "value"))
 
 

@@ -42,15 +42,16 @@ class WordVectorEncoder:
     def encode(self, texts: DataFrame) -> DataFrame:
         """``name``, the number of known words ``n_known``, and ``embedding``."""
         known = schema.require_columns(self.word_vectors, schema.WORD_VECTORS)
-        means = [
-            F.zeroifnull(F.avg(F.col("embedding")[axis])).cast("float")
+        means = ", ".join(
+            f"coalesce(sum(embedding[{axis}]), 0) / greatest(count(embedding), 1)"
             for axis in range(vector_length(known))
-        ]
+        )
+        mean_vector = F.expr(f"array({means})").cast("array<float>")
         return (
             texts.select("name", F.explode_outer(bare_words(F.col("body"))).alias("word"))
             .join(known.select("word", "embedding"), "word", "left")
             .groupBy("name")
-            .agg(F.count("embedding").alias("n_known"), F.array(*means).alias("embedding"))
+            .agg(F.count("embedding").alias("n_known"), mean_vector.alias("embedding"))
         )
 
 

@@ -89,6 +89,21 @@ def reply_vertices(forest: ReplyForest) -> DataFrame:
     )
 
 
+def absent_parents(forest: ReplyForest, comments: DataFrame) -> DataFrame:
+    """Each ``parent_id`` that is neither a comment nor a post, to decide which to fetch again.
+
+    ``n_replies`` answer it directly, and ``n_cut_off`` comments in all hang below it.
+    """
+    posts = comments.select(F.col("link_id").alias("parent_id")).distinct()
+    return (
+        forest.reach()
+        .where(F.col("n_above") == 0)
+        .groupBy("parent_id")
+        .agg(F.count("*").alias("n_replies"), F.sum(F.col("n_below") + 1).alias("n_cut_off"))
+        .join(posts, "parent_id", "left_anti")
+    )
+
+
 def answers_given(comments: DataFrame) -> DataFrame:
     """``parent_id`` and ``author_from`` of every reply by a regular author."""
     return comments.where(has_regular_author()).select(

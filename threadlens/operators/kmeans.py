@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from threadlens import schema
 from threadlens.errors import VectorLengthError
 from threadlens.support.limits import BLOCK_ROWS, collect_at_most, small_table
+from threadlens.support.ordering import is_drawn
 from threadlens.support.partials import PARTIALS, add_partials, emit_partial, narrow_partials
 from threadlens.support.scratch import materialize
 from threadlens.support.workers import rebatch, ship_package, to_matrix
@@ -122,13 +123,17 @@ def refine_kmeans(
 
 
 def _draw_vectors(vectors: DataFrame, settings: KMeansSettings) -> np.ndarray:
-    """A bounded random draw that does not depend on the order or layout of the rows."""
-    n_draws, seed = DRAWS_PER_CENTROID * settings.k * settings.starts, F.lit(settings.seed)
-    rows = vectors.orderBy(F.xxhash64("name", seed)).take(n_draws)
-    if len(rows) == n_draws and len({tuple(row.embedding) for row in rows}) < settings.k:
-        variety = vectors.select("embedding").distinct()
-        rows = variety.orderBy(F.xxhash64("embedding", seed)).take(n_draws)
-    return _stack([row.embedding for row in rows])
+    """A bounded random draw; from the distinct vectors if copies would crowd out the rest."""
+    n_draws = DRAWS_PER_CENTROID * settings.k * settings.starts
+
+    def draw_from(pool: DataFrame) -> np.ndarray:
+        drawn = pool.where(is_drawn(pool, n_draws, settings.seed)).select("name", "embedding")
+        return _stack([row.embedding for row in first_rows(drawn, ["name"], n_draws).collect()])
+
+    drawn = draw_from(vectors)
+    if len(drawn) < n_draws or len(np.unique(drawn, axis=0)) >= settings.k:
+        return drawn
+    return draw_from(vectors.groupBy("embedding").agg(F.min("name").alias("name")))
 
 
 def _spread_out(drawn: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Network metrics that are fitted on one table of comments and can be applied to any other."""
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,8 @@ class NetworkMetrics:
         """Store the three tables as one version, replacing what was saved there before."""
         spark = self.comments.sparkSession
         with Versions(spark, path).publish() as folder:
-            for part in fields(self):
-                getattr(self, part.name).write.parquet(f"{folder}/{part.name}")
+            targets = {f"{folder}/{name}": table.write for name, table in vars(self).items()}
+            run_together(spark, *(partial(writer.parquet, to) for to, writer in targets.items()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NetworkMetrics":

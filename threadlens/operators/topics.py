@@ -1,12 +1,16 @@
 """Grouping comments into topics by their vectors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.functions.comments import flag
+from threadlens.functions.text import bare_words
 from threadlens.operators.embeddings import usable_vectors
 from threadlens.operators.kmeans import Centroids, Clustering, KMeansSettings, fit_kmeans
+from threadlens.support.ordering import is_drawn
 from threadlens.support.scratch import materialize
 
 TOPIC_SETTINGS = KMeansSettings(k=10, starts=20)
@@ -40,15 +44,12 @@ def topics_from_sample(
 ) -> DataFrame:
     """Fit on a uniform sample and assign every vector: ``name``, ``in_sample`` and ``clusters``.
 
-    The sample is the names with the smallest hashes, so it is the same for any row order. No
-    vector outside it is shuffled.
+    No vector outside the sample is shuffled.
     """
     present = saved_vectors.select(*schema.VECTORS).where(F.col("embedding").isNotNull())
-    ticket = F.struct(F.xxhash64(F.lit(settings.seed), "name").alias("draw"), "name")
-    drawn = present.select("name").distinct().orderBy(ticket).limit(per_topic * settings.k)
-    last_drawn = materialize(drawn, "drawn").agg(F.max(ticket)).scalar()
-    sample = materialize(usable_vectors(present.where(ticket <= last_drawn)), "sample")
-    marked = present.withColumn("in_sample", flag(ticket <= last_drawn))
+    drawn = is_drawn(present.select("name").distinct(), per_topic * settings.k, settings.seed)
+    sample = materialize(usable_vectors(present.where(drawn)), "sample")
+    marked = present.withColumn("in_sample", flag(drawn))
     return topic_numbers(marked, fit_kmeans(sample, settings).centroids).distinct()
 
 
@@ -80,3 +81,28 @@ def topic_profile(comments: DataFrame, saved_vectors: DataFrame, centroids: Data
         .join(profile, "cluster_id", "left")
         .fillna(0, ["n_comments", "n_threads", "n_labelled"])
     )
+
+
+def telling_words(
+    texts: DataFrame, assigned: DataFrame, stop_words: Collection[str], per_topic: int = 10
+) -> DataFrame:
+    """The words that best describe each ``cluster_id``, by ``word_rank`` from 1.
+
+    A word's ``weight`` is its ``n_uses`` in the topic times the topic's share of all its uses, so
+    it must be both common there and rare elsewhere.
+    """
+    uses = (
+        texts.join(assigned.dropna(subset=["cluster_id"]), "name")
+        .select("cluster_id", F.explode(bare_words(F.col("body"))).alias("word"))
+        .where(~F.col("word").isin(sorted(stop_words)))
+        .groupBy("cluster_id", "word")
+        .agg(F.count("*").alias("n_uses"))
+    )
+    share = F.col("n_uses") / F.sum("n_uses").over(Window.partitionBy("word"))
+    # Spark applies the cut to every input partition first, so no topic is sorted in one task.
+    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("weight"), "word"))
+    return (
+        uses.withColumn("weight", F.col("n_uses") * share)
+        .select("cluster_id", rank.alias("word_rank"), "word", "n_uses", "weight")
+        .where(F.col("word_rank") <= per_topic)
+    )

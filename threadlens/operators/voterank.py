@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.graphs import author_degrees
 from threadlens.support.limits import ELECTION_EDGES, small_table
+from threadlens.support.ordering import first_rows
 from threadlens.support.skew import HotKeys
 
 DEFAULT_SEATS = 1_000
@@ -86,12 +87,9 @@ def _votes(edges: DataFrame, winners: list[_Standing], full_ability: int, loss:
 
 def _tally(votes: DataFrame, n_candidates: int) -> tuple[list[_Standing], _Standing | None]:
     """The leaders whose edges fit the budget together, and the best author after them."""
-    rows = (
-        votes.groupBy("author_from")
-        .agg(F.sum(F.col("ability").cast("decimal(19)")).alias("score"), F.count("*"))
-        .orderBy(F.desc("score"), "author_from")
-        .take(n_candidates + 1)
-    )
+    score = F.sum(F.col("ability").cast("decimal(19)")).alias("score")
+    standings = votes.groupBy("author_from").agg(score, F.count("*"))
+    rows = first_rows(standings, [F.desc("score"), "author_from"], n_candidates + 1).collect()
     leaders = [_Standing(author, int(score), n_voters) for author, score, n_voters in rows]
     budget = ELECTION_EDGES.of(votes.sparkSession)
     edges_so_far = accumulate(leader.n_voters for leader in leaders[:n_candidates])

@@ -61,6 +61,12 @@ def merge_comment_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.table.read().select(*schema.COMMENTS, "fetch_id", "action")
 
 
+def score_drift_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far exported scores had moved when they were fetched again, by the comment's age."""
+    exported = cleaning.distinct_comments(inputs.export(spark, sf_dir), "ups")
+    return feed.score_drift(inputs.table(spark, sf_dir, "comment_feed"), exported)
+
+
 def refresh_thread_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring stored thread features up to date with the feed, and show which rows changed."""
     output = scratch_path(spark, "refresh")

@@ -73,6 +73,19 @@ UNION ALL
 SELECT DISTINCT *, NULL, 'kept' FROM forum_comments WHERE name NOT IN (SELECT name FROM winners)
 """
 
+SCORE_DRIFT_BY_AGE = f"""
+WITH changes AS (
+    SELECT DISTINCT w.name, w.ups - c.ups AS change,
+           floor((epoch(f.fetched_at) - w.created_utc) / 86400)::BIGINT AS age_days
+    FROM ({LATEST_FETCHES}) w
+    JOIN comment_feed f USING (fetch_id)
+    JOIN forum_comments c ON c.name = w.name
+)
+SELECT age_days, count(*) AS n_comments, count(*) FILTER (change <> 0) AS n_changed,
+       avg(change) AS mean_change, avg(abs(change)) AS mean_absolute_change
+FROM changes WHERE change IS NOT NULL GROUP BY age_days
+"""
+
 REFRESH_THREAD_FEATURES = f"""
 WITH earlier AS ({THREAD_FEATURES}),
 fresh AS ({thread_features_of(f"SELECT {COMMENT_COLUMNS} FROM ({MERGE_COMMENT_FEED})")}),

@@ -11,6 +11,7 @@ from threadlens.operators.voterank import elect_authors
 from threadlens.queries import inputs
 from threadlens.support.ordering import number_rows
 from threadlens.support.scratch import materialize, scratch_path
+from threadlens.support.skew import HotKeys
 
 
 def comment_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,23 +58,34 @@ def influential_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def network_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Thirteen comment, author and thread metrics for each comment."""
+    """Fit and save thirteen comment, author and thread metrics, and add them to each comment."""
     comments = _comment_keys(spark, sf_dir)
     hot = hot_comment_keys(comments)
-    metrics = NetworkMetrics.fit(comments, hot=hot)
-    return metrics.transform(comments, hot=hot).select("name", *NETWORK_FEATURES)
+    applied = _saved_metrics(comments, hot).transform(comments, hot=hot)
+    return applied.select("name", *NETWORK_FEATURES)
 
 
 def network_features_new_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save metrics fitted on the export, load them and apply them to every later fetch."""
-    path = scratch_path(spark, "metrics")
-    NetworkMetrics.fit(_comment_keys(spark, sf_dir)).save(path)
+    metrics = _saved_metrics(_comment_keys(spark, sf_dir))
     feed = inputs.table(spark, sf_dir, "comment_feed")
     fetches = feed.select("fetch_id", "name", "author", "link_id").distinct()
-    applied = NetworkMetrics.load(spark, path).transform(fetches, row_key="fetch_id")
+    applied = metrics.transform(fetches, row_key="fetch_id")
     return applied.select("fetch_id", "name", *NETWORK_FEATURES)
 
 
+def missing_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The comments that are answered but absent, and how many replies each one cuts off."""
+    export = inputs.export(spark, sf_dir)
+    return graphs.absent_parents(ReplyForest.of_export(export), export)
+
+
+def _saved_metrics(comments: DataFrame, hot: HotKeys | None = None) -> NetworkMetrics:
+    path = scratch_path(comments.sparkSession, "metrics")
+    NetworkMetrics.fit(comments, hot=hot).save(path)
+    return NetworkMetrics.load(comments.sparkSession, path)
+
+
 def _comment_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     comments = distinct_comments(inputs.export(spark, sf_dir), "author", *FOREST_INPUT)
     return materialize(comments, "comments")

@@ -106,3 +106,9 @@ NETWORK_FEATURES = network_features_of(DISTINCT_COMMENTS)
 NETWORK_FEATURES_NEW_COMMENTS = network_features_of(
     DISTINCT_COMMENTS, "(SELECT DISTINCT * FROM comment_feed)", "r.fetch_id, r.name"
 )
+
+MISSING_PARENTS = f"""{_GRAPHS}
+SELECT vertex AS parent_id, in_degree AS n_replies, n_ancestors AS n_cut_off
+FROM reach JOIN comment_centrality USING (vertex)
+WHERE out_degree = 0 AND vertex NOT IN (SELECT link_id FROM c)
+"""

@@ -85,5 +85,12 @@ def topic_score_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topics.topic_profile(comments, _saved(spark, sf_dir), centroids)
 
 
+def topic_top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten words that best tell the comments around each supplied centroid from the rest."""
+    texts = cleaned_texts(inputs.export(spark, sf_dir))
+    assigned = assign_nearest_centroid(spark, sf_dir)
+    return topics.telling_words(texts, assigned, inputs.stop_words(spark, sf_dir))
+
+
 def _saved(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inputs.table(spark, sf_dir, "comment_vectors")

@@ -57,3 +57,19 @@ SELECT cluster_id, count(name) AS n_comments, count(DISTINCT link_id) AS n_threa
        first(name ORDER BY squared_distance, name) AS closest_name
 FROM start_centroids LEFT JOIN assigned USING (cluster_id) GROUP BY cluster_id
 """
+
+TOPIC_TOP_WORDS = f"""
+WITH occurrences AS (
+    SELECT cluster_id, unnest({BARE_WORDS}) AS word
+    FROM ({CLEANED_TEXTS}) t JOIN ({ASSIGN_NEAREST_CENTROID}) a USING (name)
+), weighted AS (
+    SELECT cluster_id, word, count(*) AS n_uses,
+           count(*) * (count(*) / sum(count(*)) OVER (PARTITION BY word)) AS weight
+    FROM occurrences WHERE cluster_id IS NOT NULL AND word NOT IN (SELECT word FROM stop_words)
+    GROUP BY cluster_id, word
+)
+SELECT cluster_id,
+       row_number() OVER (PARTITION BY cluster_id ORDER BY weight DESC, word)::INTEGER AS word_rank,
+       word, n_uses, weight
+FROM weighted QUALIFY word_rank <= 10
+"""

@@ -1,4 +1,4 @@
-"""Positions and medians over whole tables, without sorting them in one task."""
+"""Leaders, positions and medians over whole tables, without sorting them in one task."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,27 @@ from pyspark.sql import functions as F
 
 from threadlens.support.scratch import materialize
 
+# Every task of a top-n sends its own n rows to one place, so their number must be bounded too.
+MAX_TOP_TASKS = 1_000
+
+
+def first_rows(rows: DataFrame, order: Sequence[str | Column], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``, for an ``n`` in the thousands."""
+    return rows.coalesce(MAX_TOP_TASKS).orderBy(*order).limit(n)
+
+
+def is_drawn(names: DataFrame, n: int, seed: int) -> Column:
+    """A condition that holds for a uniform sample of ``n`` of the distinct ``names``.
+
+    These are the names with the smallest hashes, whatever the order or layout of the rows.
+    """
+    draw, name = F.xxhash64(F.lit(seed), "name"), F.col("name")
+    tickets = first_rows(names.select(draw.alias("draw"), name), ["draw", "name"], n)
+    [[last]] = tickets.agg(F.max(F.struct("draw", "name"))).collect()
+    if last is None:
+        return F.lit(False)
+    return (draw < last.draw) | ((draw == last.draw) & (name <= last.name))
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], output: str) -> DataFrame:
     """Add each row's position, from 1, in the ascending ``order`` of the whole table.

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadlens import schema
 from threadlens.queries.inputs import LAYOUTS
-from threadlens.support.limits import small_table
+from threadlens.support.small import small_table
 
 MONDAY = 1_704_067_200
 

@@ -8,7 +8,8 @@ from tests.helpers import by_key, settings
 from threadlens.ml.boosting import BoostedTreesModel, PackedSplits, TreeSettings, boost
 from threadlens.ml.boosting.training import stopping_point
 from threadlens.ml.tuning import SEARCH_RANGES, Search, best_trial
-from threadlens.support.limits import BLOCK_ROWS, small_table
+from threadlens.support.limits import BLOCK_ROWS
+from threadlens.support.small import small_table
 
 RANDOM = np.random.default_rng(3)
 # Four graded features, eight flags and a constant.

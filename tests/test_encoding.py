@@ -11,7 +11,7 @@ from threadlens.ml.baselines import baseline_errors
 from threadlens.ml.folds import with_contiguous_folds, with_random_folds
 from threadlens.ml.predictors import Predictors
 from threadlens.queries import models
-from threadlens.support.limits import small_table
+from threadlens.support.small import small_table
 
 
 def values(spark, *xs):

@@ -4,7 +4,12 @@ from tests.helpers import assert_matches_sql, assert_same_rows, by_key, comment,
 from threadlens import schema
 from threadlens.cli import main
 from threadlens.errors import ReplyCycleError
-from threadlens.plans.features import FEATURES, build_feature_table
+from threadlens.plans.features import (
+    FEATURES,
+    FeatureOptions,
+    build_feature_table,
+    comment_features,
+)
 from threadlens.plans.ingest import set_conflicts_aside
 from threadlens.plans.updates import CommentStore, ThreadFeatureStore
 from threadlens.queries import features, features_sql
@@ -26,6 +31,15 @@ def test_the_table_from_csv_files(spark, odd_tables):
     assert set(topic_of_text.values()) == set(range(10))
 
 
+def test_options_shape_the_features(spark, two_threads):
+    senses = [{"word": "fine", "polarity": 0.5, "subjectivity": 1.0}]
+    lexicon = frame(spark, senses, schema.SENTIMENT_LEXICON)
+    options = FeatureOptions({"fine"}, "Asia/Tokyo", influential_seats=1, sentiment_lexicon=lexicon)
+    columns = ("stopword_count", "hour", "author_is_influential", "polarity")
+    found = by_key(comment_features(two_threads, options), *columns)
+    assert (found["a"], found["j"]) == ((0, 9, 0, 0.0), (1, 9, 1, 0.5))
+
+
 def test_a_cycle_stops_the_job_before_a_table_is_written(spark, tmp_path):
     cycle = frame(spark, [comment("a", "b"), comment("b", "a")])
     with pytest.raises(ReplyCycleError):

@@ -8,7 +8,8 @@ from threadlens.operators import graphs
 from threadlens.operators.network import AUTHOR_FEATURES, NETWORK_FEATURES, NetworkMetrics
 from threadlens.operators.voterank import elect_authors
 from threadlens.queries import network, network_sql
-from threadlens.support.limits import ELECTION_EDGES, small_table
+from threadlens.support.limits import ELECTION_EDGES
+from threadlens.support.small import small_table
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_matches_sql, plan_of
+from tests.helpers import assert_matches_sql, plan_of, settings
 from threadlens.cli import named_queries
 
 # Between them, these reach every step that hot keys or bounded slices make run differently.
@@ -55,3 +55,8 @@ def test_with_hot_keys_split(spark, odd_tables, name):
 @pytest.mark.parametrize("name", MAIN_FEATURES)
 def test_on_the_supplied_tables(spark, small_tables, name):
     check(spark, name, small_tables)
+
+
+def test_fetch_times_may_be_read_with_a_zone(spark, odd_tables):
+    with settings(spark, {"spark.sql.parquet.inferTimestampNTZ.enabled": False}):
+        check(spark, "score_drift_by_age", odd_tables)

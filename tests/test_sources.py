@@ -13,7 +13,8 @@ from threadlens.sources import csv_files, tables
 from threadlens.sources.csv_pieces import split_large_files
 from threadlens.sources.feather import FEATHER, read_feather
 from threadlens.sources.tables import PARQUET, Table
-from threadlens.support.limits import CSV_PIECE_BYTES, small_table
+from threadlens.support.limits import CSV_PIECE_BYTES
+from threadlens.support.small import small_table
 
 HEADER = csv_line(list(csv_files.EXPORT_FIELDS))
 

@@ -1,11 +1,12 @@
 """Streams end with the batch result, however their input is cut up and wherever they stop."""
 
+import os
 import random
 
 import pytest
 
 from tests.forum import forum_tables, write_table
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import MONDAY, assert_matches_sql, assert_same_rows, settings
 from threadlens import schema
 from threadlens.ml.arrival import ArrivalScorer
 from threadlens.ml.boosting import TreeSettings
@@ -17,6 +18,12 @@ from threadlens.streaming import activity, enrich, ingest
 from threadlens.streaming.runner import parquet_stream
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 def forget_first_commit(output):
     """Leave the checkpoints as a crash would that comes just after a batch was stored."""
     commits = list(output.glob("**/checkpoint/commits/*0*"))
@@ -27,7 +34,10 @@ def forget_first_commit(output):
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path):
-    """Feed a table to a job in two shuffled halves, with a crash and a restart in between."""
+    """Feed a table to a job in two shuffled halves, with a crash and a restart in between.
+
+    The second half comes in a file that is years older than the first.
+    """
 
     def run(name, make_job):
         rows, layout = forum_tables()[name], inputs.LAYOUTS[name]
@@ -37,6 +47,8 @@ def run_with_a_crash(spark, tmp_path):
 
         def deliver(half):
             write_table(landing / f"{half}.parquet", rows[half::2], layout)
+            if half:
+                os.utime(landing / f"{half}.parquet", (MONDAY, MONDAY))
             return make_job(parquet_stream(spark, str(landing), layout), str(output)).catch_up()
 
         deliver(0)

@@ -10,7 +10,7 @@ from threadlens.functions.text import clean_body, words
 from threadlens.operators import language, text_tools
 from threadlens.operators.text import TEXT_FEATURES, with_text_features
 from threadlens.queries import text
-from threadlens.support.limits import small_table
+from threadlens.support.small import small_table
 
 
 def texts(spark, bodies):

@@ -10,7 +10,8 @@ from threadlens.operators.kmeans import Centroids, KMeansSettings, fit_kmeans, r
 from threadlens.operators.text_tools import HashedWordsModel
 from threadlens.plans.vectors import VectorStore
 from threadlens.queries import inputs, topics
-from threadlens.support.limits import BLOCK_ROWS, small_table
+from threadlens.support.limits import BLOCK_ROWS
+from threadlens.support.small import small_table
 
 
 def vector_table(spark, points):

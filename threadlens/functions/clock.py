@@ -26,12 +26,26 @@ def hour_start(seconds: Column) -> Column:
     return seconds - F.pmod(seconds, F.lit(HOUR))
 
 
+def utc_clock(moment: Column) -> Column:
+    """A timestamp as the zone-less time that a clock in UTC shows at that moment."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), _epoch())
+
+
+def epoch_seconds(utc_time: Column) -> Column:
+    """A zone-less UTC time as seconds since 1970."""
+    return F.timestamp_diff("SECOND", _epoch(), utc_time)
+
+
 def posting_time(time_zone: str = "UTC") -> dict[str, Column]:
     """``weekday`` and ``hour`` of a comment's ``created_utc``."""
     created = F.col("created_utc")
     return {"weekday": weekday(created, time_zone), "hour": hour(created, time_zone)}
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _on_wall_clock(seconds: Column, time_zone: str) -> Column:
     if time_zone == "UTC":
         return seconds

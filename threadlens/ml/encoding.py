@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from threadlens.ml.predictors import Predictors
-from threadlens.support.limits import collect_at_most
+from threadlens.support.small import collect_at_most
 
 MAX_LEVELS = 10_000
 FEATURE_ARRAY = "feature_array"

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.errors import VectorLengthError
-from threadlens.support.limits import BLOCK_ROWS, collect_at_most, small_table
+from threadlens.support.limits import BLOCK_ROWS
 from threadlens.support.ordering import first_rows, is_drawn
 from threadlens.support.partials import PARTIALS, add_partials, emit_partial, narrow_partials
 from threadlens.support.scratch import materialize
+from threadlens.support.small import collect_at_most, small_table
 from threadlens.support.workers import rebatch, ship_package, to_matrix
 
 MAX_CENTROIDS = 10_000

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.support.limits import collect_at_most
+from threadlens.support.small import collect_at_most
 
 MAX_STOP_WORDS = 100_000
 

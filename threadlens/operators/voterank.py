@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators.graphs import author_degrees
-from threadlens.support.limits import ELECTION_EDGES, small_table
+from threadlens.support.limits import ELECTION_EDGES
 from threadlens.support.ordering import first_rows
 from threadlens.support.skew import HotKeys
+from threadlens.support.small import small_table
 
 DEFAULT_SEATS = 1_000
 CANDIDATES_PER_SEAT = 4

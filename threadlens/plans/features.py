@@ -9,9 +9,10 @@ from threadlens import schema
 from threadlens.errors import SchemaError
 from threadlens.ml.predictors import Predictors
 from threadlens.operators.ancestry import ReplyForest
-from threadlens.operators.cleaning import checked_comments
+from threadlens.operators.cleaning import checked_comments, cleaned_texts
 from threadlens.operators.embeddings import Encoder
 from threadlens.operators.kmeans import KMeansSettings
+from threadlens.operators.language import with_language_features
 from threadlens.operators.network import NETWORK_FEATURES, NetworkMetrics
 from threadlens.operators.text import TEXT_FEATURES, with_text_features
 from threadlens.operators.threads import THREAD_FEATURES, hot_comment_keys, thread_features
@@ -28,12 +29,18 @@ FEATURES = (*THREAD_FEATURES, *TEXT_FEATURES, *NETWORK_FEATURES, "clusters")
 
 @dataclass(frozen=True)
 class FeatureOptions:
-    """Choices that shape the features. ``stop_words`` defaults to Spark's English list."""
+    """Choices that shape the features.
+
+    ``stop_words`` defaults to Spark's English list. A ``sentiment_lexicon`` adds two features and
+    a ``tag_lexicon`` six, which models then use as well.
+    """
 
     stop_words: Collection[str] | None = None
     time_zone: str = "UTC"
     influential_seats: int = DEFAULT_SEATS
     topics: KMeansSettings = TOPIC_SETTINGS
+    sentiment_lexicon: DataFrame | None = None
+    tag_lexicon: DataFrame | None = None
 
 
 def comment_features(comments: DataFrame, options: FeatureOptions = FeatureOptions()) -> DataFrame:
@@ -47,9 +54,14 @@ def comment_features(comments: DataFrame, options: FeatureOptions = FeatureOptio
     )
     in_network = metrics.transform(comments.select("name", "author", "link_id"), hot=hot)
     placed = in_thread.join(in_network.drop("author", "link_id"), "name")
-    return with_text_features(placed, options.stop_words).select(
+    features = with_text_features(placed, options.stop_words).select(
         *comments.columns, *THREAD_FEATURES, *TEXT_FEATURES, *NETWORK_FEATURES
     )
+    lexicons = (options.sentiment_lexicon, options.tag_lexicon)
+    if any(lexicon is not None for lexicon in lexicons):
+        of_language = with_language_features(cleaned_texts(comments), *lexicons)
+        features = features.join(of_language.drop("body"), "name")
+    return features
 
 
 def cluster_comments(

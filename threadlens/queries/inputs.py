@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import schema
+from threadlens.functions.clock import utc_clock
 from threadlens.operators.embeddings import WordVectorEncoder
 from threadlens.operators.kmeans import Centroids
 from threadlens.operators.text import stop_word_set
@@ -25,6 +26,9 @@ LAYOUTS: dict[str, schema.Layout] = {
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of a table, after checking that it has them."""
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    # Depending on the writer and the session, UTC times come with or without a zone.
+    zoned = [column for column, kind in rows.dtypes if kind == "timestamp"]
+    rows = rows.withColumns({column: utc_clock(rows[column]) for column in zoned})
     return schema.require_columns(rows, LAYOUTS[name]).select(*LAYOUTS[name])
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens.functions.comments import is_labelled
 from threadlens.ml import baselines, folds
 from threadlens.ml.evaluation import summarize_errors
+from threadlens.ml.presets import DEFAULT_MODELS
+from threadlens.ml.validation import feature_group_errors
 from threadlens.operators.cleaning import distinct_comments, split_by_label
-from threadlens.plans.modelling import ScoreModelling, feature_group_errors, store_predictions
+from threadlens.plans.modelling import FEATURE_GROUPS, ScoreModelling, store_predictions
 from threadlens.queries import inputs
 from threadlens.queries.features import features_without_topics, write_feature_table
 from threadlens.support.scratch import materialize, scratch_path
@@ -58,7 +60,9 @@ def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compare_feature_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fold errors of one model on the thread, text and network features, and on all."""
     features = features_without_topics(spark, sf_dir).drop("body")
-    return feature_group_errors(materialize(features.where(is_labelled()), "features"))
+    folded = folds.with_contiguous_folds(materialize(features.where(is_labelled()), "features"))
+    settings = DEFAULT_MODELS["leaves31"]
+    return feature_group_errors(folded, FEATURE_GROUPS, settings, range(folds.N_FOLDS))
 
 
 def tune_model(spark: SparkSession, sf_dir: str) -> DataFrame:

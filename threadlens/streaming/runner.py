@@ -30,10 +30,12 @@ _STATE_SETTINGS = {
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose batches are bounded in bytes or, if given, in files."""
+    # By default Spark skips a file that lands with a modification time over a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", n_bytes)
+    return reader.option("maxBytesPerTrigger", n_bytes)
 
 
 def parquet_stream(

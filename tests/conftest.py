@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.forum import write_forum
-from tests.helpers import MONDAY, comment, frame, settings
+from tests.helpers import MONDAY, TIGHT_LIMITS, comment, frame, settings
 from threadlens.session import build_session
-from threadlens.support import limits
 
 
 @pytest.fixture(scope="session")
@@ -67,15 +66,5 @@ def two_threads(spark) -> DataFrame:
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make small tables take the paths that are meant for very large ones."""
-    overrides = {
-        limits.HOT_KEY_ROWS.setting: 20,
-        limits.SLICE_ROWS.setting: 16,
-        limits.ELECTION_EDGES.setting: 40,
-        limits.CSV_PIECE_BYTES.setting: 700,
-        limits.BLOCK_ROWS.setting: 64,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, overrides):
+    with settings(spark, TIGHT_LIMITS):
         yield

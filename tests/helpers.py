@@ -12,10 +12,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadlens import schema
 from threadlens.queries.inputs import LAYOUTS
+from threadlens.support import limits
 from threadlens.support.small import small_table
 
 MONDAY = 1_704_067_200
 
+# Settings that make small tables take the paths that are meant for very large ones.
+TIGHT_LIMITS = {
+    limits.HOT_KEY_ROWS.setting: 20,
+    limits.SLICE_ROWS.setting: 16,
+    limits.ELECTION_EDGES.setting: 40,
+    limits.CSV_PIECE_BYTES.setting: 700,
+    limits.BLOCK_ROWS.setting: 64,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def comment(key: str, parent: str = "post", **columns) -> dict:
     """A comment in the thread "post", with defaults for whatever a test does not care about."""

@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 
 from tests.helpers import by_key, comment, frame, run_sql, settings
-from threadlens.operators import graphs
+from threadlens.operators import graphs, voterank
 from threadlens.operators.network import AUTHOR_FEATURES, NETWORK_FEATURES, NetworkMetrics
 from threadlens.operators.voterank import elect_authors
 from threadlens.queries import network, network_sql
@@ -66,10 +66,20 @@ def elect_one_at_a_time(edges, seats):
 
 
 @pytest.mark.parametrize(
-    ("n_edges", "seats", "edge_budget"),
-    [(150, 1_000, 1_000), (150, 1_000, 60), (150, 4, 1_000), (150, 3, 1), (0, 5, 10)],
+    ("n_edges", "seats", "edge_budget", "per_seat"),
+    [
+        pytest.param(150, 1_000, 1_000, 4, id="everyone is shortlisted"),
+        pytest.param(150, 1_000, 60, 4, id="several shortlists"),
+        pytest.param(150, 10, 1_000, 1, id="several sets of contenders"),
+        pytest.param(150, 10, 25, 1, id="several of both"),
+        pytest.param(150, 3, 1, 4, id="no leader fits the budget"),
+        pytest.param(0, 5, 10, 4, id="no edges"),
+    ],
 )
-def test_batched_elections_equal_one_tally_per_seat(spark, n_edges, seats, edge_budget):
+def test_batched_elections_equal_one_tally_per_seat(
+    spark, monkeypatch, n_edges, seats, edge_budget, per_seat
+):
+    monkeypatch.setattr(voterank, "CONTENDERS_PER_SEAT", per_seat)
     rng = random.Random(seats + edge_budget)
     authors = [f"u{n}" for n in range(38)] + ["𝐀", "￮"]
     edges = sorted({(rng.choice(authors), rng.choice(authors)) for _ in range(n_edges)})

@@ -1,22 +1,23 @@
 """Every query with a fixed result returns what its DuckDB statement returns."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_matches_sql, plan_of, settings
+from tests.helpers import TIGHT_LIMITS, assert_matches_sql, plan_of, settings
 from threadlens.cli import named_queries
 
 # Between them, these reach every step that hot keys or bounded slices make run differently.
 SENSITIVE_TO_SKEW = (
-    "ingest_comment_csv",
-    "validate_comment_feed",
+    "network_features_new_comments",
     "thread_features",
     "chain_scores",
     "score_by_depth",
+    "ingest_comment_csv",
+    "validate_comment_feed",
     "author_edges_sorted",
-    "network_features_new_comments",
     "baseline_fold_mae",
     "average_fold_predictions",
 )
@@ -41,20 +42,46 @@ def check(spark, name, folder):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+def check_side_by_side(request, spark, folder):
+    """The outcome for each selected test that uses the requesting fixture.
+
+    On small tables one query leaves most cores idle, so several are checked at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_tables):
+    return check_side_by_side(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def with_tight_limits(request, spark, odd_tables):
+    with settings(spark, TIGHT_LIMITS):
+        return check_side_by_side(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def on_small_tables(request, spark, small_tables):
+    return check_side_by_side(request, spark, small_tables)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_skewed_and_dirty_tables(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+def test_on_skewed_and_dirty_tables(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
-@pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
-def test_with_hot_keys_split(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+def test_with_hot_keys_split(with_tight_limits, name):
+    with_tight_limits[name].result()
 
 
 @pytest.mark.parametrize("name", MAIN_FEATURES)
-def test_on_the_supplied_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
+def test_on_the_supplied_tables(on_small_tables, name):
+    on_small_tables[name].result()
 
 
 def test_fetch_times_may_be_read_with_a_zone(spark, odd_tables):

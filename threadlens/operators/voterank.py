@@ -4,10 +4,11 @@ An author's score is the summed voting ability of the people they answer. The be
 seat; the winner's ability drops to 0, and each of their voters loses the inverse of the mean
 degree. Abilities are kept as multiples of 1/edges, so scores and ties are exact.
 
-Elections are sequential, but scores never rise. So one distributed tally serves many elections:
-they are held among a shortlist of leaders for as long as the winner still beats the best score
-that was left off the list. Then everything is tallied again. The result equals that of one tally
-per seat, and only a bounded number of edges is ever collected.
+Elections are sequential, but scores never rise, so an old score is an upper bound. A tally of the
+whole graph therefore picks a few thousand *contenders*, and elections are held among them alone
+for as long as the winner still beats the best score that was left out. In the same way, a tally of
+the contenders picks a *shortlist* whose edges are few enough to collect. The result equals that of
+one full tally per seat.
 """
 
 import heapq
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 from threadlens.operators.graphs import author_degrees
 from threadlens.support.limits import ELECTION_EDGES
 from threadlens.support.ordering import first_rows
+from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys
 from threadlens.support.small import small_table
 
 DEFAULT_SEATS = 1_000
-CANDIDATES_PER_SEAT = 4
+CONTENDERS_PER_SEAT = 4
 
 
 @dataclass(frozen=True)
@@ -47,64 +49,86 @@ def elect_authors(edges: DataFrame, seats: int = DEFAULT_SEATS) -> DataFrame:
     pass a stored table. Ties go to the smallest author, and elections end early when no positive
     score is left.
     """
-    spark = edges.sparkSession
     n_authors, n_edges = author_degrees(edges).agg(F.count("*"), F.sum("out_degree")).first()
-    winners: list[_Standing] = []
-    while n_edges and len(winners) < seats:
-        open_seats = seats - len(winners)
-        votes = _votes(edges, winners, full_ability=n_edges, loss=n_authors)
-        shortlist, runner_up = _tally(votes, open_seats * CANDIDATES_PER_SEAT)
-        if shortlist:
-            winners += islice(_elect_among(shortlist, runner_up, votes, n_authors), open_seats)
-        elif runner_up:
-            # The leader has too many voters to collect, and wins the next seat as tallied.
-            winners.append(runner_up)
-        if runner_up is None:
-            break
+    votes = edges.select("author_from", "author_to", F.lit(n_edges).cast("bigint").alias("ability"))
+    winners = islice(_elect_all(votes, seats * CONTENDERS_PER_SEAT, loss=n_authors), seats)
     rows = [(n, winner.author, winner.score / n_edges) for n, winner in enumerate(winners, 1)]
-    return small_table(spark, rows, "election int, author string, score double")
+    return small_table(edges.sparkSession, rows, "election int, author string, score double")
+
 
+def _elect_all(first_votes: DataFrame, n_contenders: int, loss: int) -> Iterator[_Standing]:
+    """Yield winners until no positive score is left."""
+    winners: list[_Standing] = []
+    while True:
+        votes = _votes_after(first_votes, winners, loss)
+        leaders = _tally(votes, n_contenders + 1)
+        outsider = leaders.pop() if len(leaders) > n_contenders else None
+        for winner in _elect_contenders(leaders, outsider, votes, loss):
+            winners.append(winner)
+            yield winner
+        if outsider is None:
+            return
+
+
+def _elect_contenders(
+    leaders: list[_Standing], outsider: _Standing | None, all_votes: DataFrame, loss: int
+) -> Iterator[_Standing]:
+    """Yield winners from ``leaders`` until the ``outsider`` might be next."""
+    budget = ELECTION_EDGES.of(all_votes.sparkSession)
+    if sum(leader.n_voters for leader in leaders) <= budget:
+        yield from _elect_shortlist(leaders, outsider, all_votes, loss)
+        return
 
-def _votes(edges: DataFrame, winners: list[_Standing], full_ability: int, loss: int) -> DataFrame:
-    """The edges of unelected authors with the ``ability``, if any, that their voter has left."""
+    votes = first_votes = materialize(_votes_for(all_votes, leaders), "contenders")
+    winners: list[_Standing] = []
+    while leaders and (outsider is None or leaders[0] < outsider):
+        n_listed = sum(total <= budget for total in accumulate(one.n_voters for one in leaders))
+        unlisted = [*leaders[n_listed:], *([outsider] if outsider else [])]
+        shortlisted = _elect_shortlist(leaders[:n_listed], min(unlisted, default=None), votes, loss)
+        # A leader with too many voters to collect wins the next seat as tallied.
+        for winner in shortlisted if n_listed else leaders[:1]:
+            winners.append(winner)
+            yield winner
+        votes = _votes_after(first_votes, winners, loss)
+        leaders = _tally(votes, len(leaders))
+
+
+def _votes_after(votes: DataFrame, winners: list[_Standing], loss: int) -> DataFrame:
+    """The votes for unelected authors whose voter has ``ability`` left once ``winners`` won."""
     if not winners:
-        return edges.withColumn("ability", F.lit(full_ability).cast("bigint"))
-    elected = _author_list(edges.sparkSession, winners)
-    spent = (
-        edges.join(elected, "author_from", "left_semi")
-        .select("author_to", F.lit(loss).alias("spent"))
-        .union(elected.withColumn("spent", F.lit(full_ability)))
-        .groupBy("author_to")
-        .agg(F.sum("spent").alias("spent"))
+        return votes
+    elected = _author_list(votes.sparkSession, winners)
+    spent = _votes_for(votes, winners).groupBy("author_to").agg(F.sum(F.lit(loss)).alias("spent"))
+    running = votes.join(elected, "author_from", "left_anti").join(
+        elected.toDF("author_to"), "author_to", "left_anti"
     )
-    running = edges.join(elected, "author_from", "left_anti")
     return (
-        HotKeys.find(edges, "author_to")
+        HotKeys.find(votes, "author_to")
         .join(running, spent, "author_to", spread_by="author_from")
-        .withColumn("ability", full_ability - F.zeroifnull("spent"))
+        .withColumn("ability", F.col("ability") - F.zeroifnull("spent"))
         .where(F.col("ability") > 0)
+        .drop("spent")
     )
 
 
-def _tally(votes: DataFrame, n_candidates: int) -> tuple[list[_Standing], _Standing | None]:
-    """The leaders whose edges fit the budget together, and the best author after them."""
-    score = F.sum(F.col("ability").cast("decimal(19)")).alias("score")
-    standings = votes.groupBy("author_from").agg(score, F.count("*"))
-    rows = first_rows(standings, [F.desc("score"), "author_from"], n_candidates + 1).collect()
-    leaders = [_Standing(author, int(score), n_voters) for author, score, n_voters in rows]
-    budget = ELECTION_EDGES.of(votes.sparkSession)
-    edges_so_far = accumulate(leader.n_voters for leader in leaders[:n_candidates])
-    cut = sum(total <= budget for total in edges_so_far)
-    return leaders[:cut], leaders[cut] if cut < len(leaders) else None
+def _votes_for(votes: DataFrame, candidates: list[_Standing]) -> DataFrame:
+    return votes.join(_author_list(votes.sparkSession, candidates), "author_from", "left_semi")
+
+
+def _tally(votes: DataFrame, n_leaders: int) -> list[_Standing]:
+    total = F.sum(F.col("ability").cast("decimal(19)")).alias("score")
+    standings = votes.groupBy("author_from").agg(total, F.count("*"))
+    rows = first_rows(standings, [F.desc("score"), "author_from"], n_leaders).collect()
+    return [_Standing(author, int(score), n_voters) for author, score, n_voters in rows]
 
 
-def _elect_among(
+def _elect_shortlist(
     shortlist: list[_Standing], runner_up: _Standing | None, votes: DataFrame, loss: int
 ) -> Iterator[_Standing]:
     """Yield winners from the shortlist until someone off the list might be next."""
-    listed = _author_list(votes.sparkSession, shortlist)
-    ballots = votes.join(listed, "author_from", "left_semi")
-    ballots = ballots.select("author_from", "author_to", "ability").toArrow()
+    if not shortlist:
+        return
+    ballots = _votes_for(votes, shortlist).toArrow()
     voter_names = ballots["author_to"].unique()
     voter = pc.index_in(ballots["author_to"], voter_names).to_numpy()
     ability = np.zeros(len(voter_names), dtype=object)

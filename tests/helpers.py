@@ -20,6 +20,7 @@ MONDAY = 1_704_067_200
 # Settings that make small tables take the paths that are meant for very large ones.
 TIGHT_LIMITS = {
     limits.HOT_KEY_ROWS.setting: 20,
+    limits.BROADCAST_BYTES.setting: 1,
     limits.SLICE_ROWS.setting: 16,
     limits.ELECTION_EDGES.setting: 40,
     limits.CSV_PIECE_BYTES.setting: 700,

@@ -17,6 +17,8 @@ SENSITIVE_TO_SKEW = (
     "score_by_depth",
     "ingest_comment_csv",
     "validate_comment_feed",
+    "text_features_full",
+    "embed_comments",
     "author_edges_sorted",
     "baseline_fold_mae",
     "average_fold_predictions",

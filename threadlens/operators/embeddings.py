@@ -14,6 +14,7 @@ from threadlens import schema
 from threadlens.errors import VectorLengthError
 from threadlens.functions.comments import flag
 from threadlens.functions.text import bare_words
+from threadlens.support.skew import look_up_words
 from threadlens.support.workers import ship_package
 
 SENTENCE_BATCH = 80
@@ -42,14 +43,15 @@ class WordVectorEncoder:
     def encode(self, texts: DataFrame) -> DataFrame:
         """``name``, the number of known words ``n_known``, and ``embedding``."""
         known = schema.require_columns(self.word_vectors, schema.WORD_VECTORS)
+        width = vector_length(known)
         means = ", ".join(
             f"coalesce(sum(embedding[{axis}]), 0) / greatest(count(embedding), 1)"
-            for axis in range(vector_length(known))
+            for axis in range(width)
         )
         mean_vector = F.expr(f"array({means})").cast("array<float>")
+        occurrences = texts.select("name", F.explode_outer(bare_words(F.col("body"))).alias("word"))
         return (
-            texts.select("name", F.explode_outer(bare_words(F.col("body"))).alias("word"))
-            .join(known.select("word", "embedding"), "word", "left")
+            look_up_words(occurrences, known.select("word", "embedding"), value_bytes=4 * width)
             .groupBy("name")
             .agg(F.count("embedding").alias("n_known"), mean_vector.alias("embedding"))
         )

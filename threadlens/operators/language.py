@@ -1,7 +1,6 @@
 """Sentiment and word classes of cleaned texts, from lexicon tables or a user's own analysers.
 
-Input has one row per ``name`` and a non-null ``body``. Lexicons are joined without a hint, so
-Spark broadcasts one only while its size allows.
+Input has one row per ``name`` and a non-null ``body``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.functions import text as T
+from threadlens.support.skew import look_up_words
 from threadlens.support.workers import ship_package
 
 # Words that turn the polarity of the next word around, and by how much.
@@ -48,7 +48,7 @@ def sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     factor = F.when(F.col("previous").isin(*NEGATIONS), NEGATION_FACTOR).otherwise(1.0)
     return (
-        occurrences.join(senses, "word", "left")
+        look_up_words(occurrences, senses)
         .groupBy("name")
         .agg(
             F.count("polarity").alias("n_matches"),
@@ -65,11 +65,13 @@ def word_classes(texts: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
     """
     tags = schema.require_columns(tag_lexicon, schema.TAG_LEXICON).select("word", "tag")
     sizes = _text_sizes()
-    return (
+    occurrences = (
         texts.withColumns(sizes)
         .select("name", *sizes, F.explode_outer(T.tagger_tokens(F.col("body"))).alias("token"))
         .withColumn("word", F.lower("token"))
-        .join(tags, "word", "left")
+    )
+    return (
+        look_up_words(occurrences, tags)
         .groupBy("name", *sizes)
         .agg(*(F.count_if(F.col("tag").isin(*of)).alias(kind) for kind, of in WORD_CLASSES.items()))
         .withColumns(_class_ratios())

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.support.limits import HOT_KEY_ROWS
+from threadlens.support.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 # Times a key at the threshold is expected to show up while hot keys are being looked for.
 SIGHTINGS = 100
+ROW_OVERHEAD_BYTES = 96
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,19 @@ class HotKeys:
         )
 
 
+def look_up_words(occurrences: DataFrame, lexicon: DataFrame, value_bytes: int = 16) -> DataFrame:
+    """Left join of words, each with its text's ``name``, to a table with one row per ``word``.
+
+    The lexicon is measured first. It is broadcast if it is small enough, and otherwise shuffled
+    with the commonest words salted.
+    """
+    row_bytes = F.octet_length("word") + value_bytes + ROW_OVERHEAD_BYTES
+    [[n_bytes]] = lexicon.agg(F.zeroifnull(F.sum(row_bytes))).collect()
+    if n_bytes <= BROADCAST_BYTES.of(lexicon.sparkSession):
+        return occurrences.join(F.broadcast(lexicon), "word", "left")
+    return HotKeys.find(occurrences, "word").join(occurrences, lexicon, "word")
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Reshuffle a scan of a few files so that heavy per-row work runs on every core.
 

@@ -2,8 +2,8 @@
 
 Spark ML's ``GBTRegressor`` reads the data once per level of every tree of every model: over ten
 thousand times for the ten final models, and hundreds of thousands of times for a search. Here one
-pass serves all folds, seeds and trials and advances several trees of each, so either job takes
-about a hundred. Every split and every leaf value is still decided on sums over all training rows.
+pass serves all folds, seeds and trials and advances several trees of each, so the two jobs take
+about 70 and 200. Splits and leaf values are still decided on sums over all blocks of rows.
 """
 
 from threadlens.ml.boosting.model import BoostedTreesModel

@@ -14,7 +14,7 @@ from threadlens import schema
 from threadlens.errors import VectorLengthError
 from threadlens.functions.comments import flag
 from threadlens.functions.text import bare_words
-from threadlens.support.skew import look_up_words
+from threadlens.support.skew import look_up
 from threadlens.support.workers import ship_package
 
 SENTENCE_BATCH = 80
@@ -51,7 +51,7 @@ class WordVectorEncoder:
         mean_vector = F.expr(f"array({means})").cast("array<float>")
         occurrences = texts.select("name", F.explode_outer(bare_words(F.col("body"))).alias("word"))
         return (
-            look_up_words(occurrences, known.select("word", "embedding"), value_bytes=4 * width)
+            look_up(occurrences, known.select("word", "embedding"), "word", value_bytes=4 * width)
             .groupBy("name")
             .agg(F.count("embedding").alias("n_known"), mean_vector.alias("embedding"))
         )

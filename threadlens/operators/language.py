@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.functions import text as T
-from threadlens.support.skew import look_up_words
+from threadlens.support.skew import look_up
 from threadlens.support.workers import ship_package
 
 # Words that turn the polarity of the next word around, and by how much.
@@ -48,7 +48,7 @@ def sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     factor = F.when(F.col("previous").isin(*NEGATIONS), NEGATION_FACTOR).otherwise(1.0)
     return (
-        look_up_words(occurrences, senses)
+        look_up(occurrences, senses, "word")
         .groupBy("name")
         .agg(
             F.count("polarity").alias("n_matches"),
@@ -71,7 +71,7 @@ def word_classes(texts: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
         .withColumn("word", F.lower("token"))
     )
     return (
-        look_up_words(occurrences, tags)
+        look_up(occurrences, tags, "word")
         .groupBy("name", *sizes)
         .agg(*(F.count_if(F.col("tag").isin(*of)).alias(kind) for kind, of in WORD_CLASSES.items()))
         .withColumns(_class_ratios())

@@ -23,8 +23,8 @@ class Limit:
 
 # Rows from which a key is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.threadlens.hotKeyRows", 50_000)
-# Size up to which a lexicon is broadcast, so that the words of all texts need no shuffle.
-BROADCAST_BYTES = Limit("spark.threadlens.broadcastBytes", 512 * 2**20)
+# Size up to which a measured lookup table is broadcast, so that the other side needs no shuffle.
+BROADCAST_BYTES = Limit("spark.threadlens.broadcastBytes", 32 * 2**20)
 # Comments whose parent links one task follows in memory at a time.
 SLICE_ROWS = Limit("spark.threadlens.sliceRows", 500_000)
 # Author edges that are collected for one batch of elections.

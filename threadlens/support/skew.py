@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -74,24 +75,32 @@ class HotKeys:
         hot = self.is_hot(column)
         salt = F.when(hot, F.pmod(F.hash(spread_by), F.lit(self.salts))).otherwise(0)
         all_salts = F.sequence(F.lit(0), F.when(hot, self.salts - 1).otherwise(0))
+        name = f"_salt_{uuid.uuid4().hex[:8]}"
         return (
-            rows.withColumn("_salt", salt)
-            .join(table.withColumn("_salt", F.explode(all_salts)), [column, "_salt"], how)
-            .drop("_salt")
+            rows.withColumn(name, salt)
+            .join(table.withColumn(name, F.explode(all_salts)), [column, name], how)
+            .drop(name)
         )
 
 
-def look_up_words(occurrences: DataFrame, lexicon: DataFrame, value_bytes: int = 16) -> DataFrame:
-    """Left join of words, each with its text's ``name``, to a table with one row per ``word``.
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    spread_by: str | Column = "name",
+    value_bytes: int | Column = 16,
+) -> DataFrame:
+    """Left or inner join of ``rows`` to a ``table`` with one row per ``key``.
 
-    The lexicon is measured first. It is broadcast if it is small enough, and otherwise shuffled
-    with the commonest words salted.
+    The table is measured first, with ``value_bytes`` for what a row holds beside its key. It is
+    broadcast if it is small enough, and otherwise shuffled with the commonest keys salted.
     """
-    row_bytes = F.octet_length("word") + value_bytes + ROW_OVERHEAD_BYTES
-    [[n_bytes]] = lexicon.agg(F.zeroifnull(F.sum(row_bytes))).collect()
-    if n_bytes <= BROADCAST_BYTES.of(lexicon.sparkSession):
-        return occurrences.join(F.broadcast(lexicon), "word", "left")
-    return HotKeys.find(occurrences, "word").join(occurrences, lexicon, "word")
+    row_bytes = F.octet_length(F.col(key).cast("string")) + value_bytes + ROW_OVERHEAD_BYTES
+    [[n_bytes]] = table.agg(F.zeroifnull(F.sum(row_bytes))).collect()
+    if n_bytes <= BROADCAST_BYTES.of(table.sparkSession):
+        return rows.join(F.broadcast(table), key, how)
+    return HotKeys.find(rows, key).join(rows, table, key, how, spread_by)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_STEPS_AT_ONCE = 12
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run ``steps`` at once and return their results in order.
+    """Run ``steps`` side by side and return their results in order.
 
     They inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

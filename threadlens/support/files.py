@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.isFile(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    storage, location = hadoop_location(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full path, which means the same on every machine."""
     storage, location = hadoop_location(spark, path)

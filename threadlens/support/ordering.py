@@ -52,6 +52,25 @@ def number_rows(rows: DataFrame, order: Sequence[str], output: str) -> DataFrame
     )
 
 
+def running_sums(rows: DataFrame, group: str, order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_so_far``: its sum up to and including this row, by ``order`` within ``group``.
+
+    A group may be of any size. As in :func:`number_rows`, rows are sorted into stored ranges, and
+    a range starts from the totals of the ranges before it.
+    """
+    ranged = rows.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranged.groupBy(group, "_range")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .select(group, "_range", *(F.sum(n).over(earlier).alias(f"{n}_so_far") for n in amounts))
+    )
+    within = Window.partitionBy(group, "_range").orderBy(order)
+    sums = {f"{n}_so_far": F.zeroifnull(f"{n}_so_far") + F.sum(n).over(within) for n in amounts}
+    return ranged.join(starts, [group, "_range"]).withColumns(sums).drop("_range")
+
+
 def median_from_counts(
     counts: DataFrame, groups: Sequence[str], value: str, output: str, totals: Sequence[Column] = ()
 ) -> DataFrame:

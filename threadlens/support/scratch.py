@@ -8,6 +8,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from threadlens.support import files
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[list["LoopTable"] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,7 +28,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result."""
-    return _write_and_scan(rows, scratch_path(rows.sparkSession, label))
+    return LoopTable(label).advance(rows)
 
 
 class LoopTable:
@@ -33,21 +37,54 @@ class LoopTable:
     def __init__(self, label: str):
         self._label = label
         self._path: str | None = None
+        if (tables := _scope.get()) is not None:
+            tables.append(self)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next version. DataFrames that earlier calls returned become unreadable."""
-        path = scratch_path(rows.sparkSession, self._label)
-        stored = _write_and_scan(rows, path)
+        spark = rows.sparkSession
+        path = scratch_path(spark, self._label)
+        rows.write.parquet(path)
+        self.discard(spark)
+        self._path = path
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self, spark: SparkSession) -> None:
+        """Remove the version that this table wrote last."""
         if self._path:
-            storage, location = files.hadoop_location(rows.sparkSession, self._path)
+            storage, location = files.hadoop_location(spark, self._path)
             storage.delete(location, True)
-        self._path = path
-        return stored
+        self._path = None
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that a block starts; it must store its result elsewhere."""
+    tables: list[LoopTable] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in tables:
+            table.discard(spark)
 
 
-def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block that reads them many times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML cut the lineage of its own loops in the shared checkpoint folder."""
+    with _lock:
+        root = _checkpoint_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
 
 
 def _run_folder(spark: SparkSession) -> str:

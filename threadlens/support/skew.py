@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.support.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 
+# Hot values that are listed for each column.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 # Times a key at the threshold is expected to show up while hot keys are being looked for.
@@ -18,10 +19,11 @@ ROW_OVERHEAD_BYTES = 96
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of some string columns of a table.
+    """The most frequent values of some columns of a table, which must be of one type.
 
-    The list only decides how rows are spread over tasks. A key that is missed is still joined
-    exactly, and is left to Spark's adaptive skew handling.
+    The lists only decide how rows are spread over tasks. A key that is missed is still joined
+    exactly, and is left to Spark's adaptive skew handling. Windows and partitions have no such
+    fallback, so they use :meth:`may_be_hot`.
     """
 
     values: Mapping[str, list[str | None]]
@@ -33,6 +35,7 @@ class HotKeys:
         spark = rows.sparkSession
         threshold = HOT_KEY_ROWS.of(spark)
         fraction = min(1.0, SIGHTINGS / threshold)
+        place = F.row_number().over(Window.partitionBy("column").orderBy(F.desc("count")))
         frequent = (
             rows.select(*columns)
             .sample(fraction=fraction, seed=0)
@@ -40,8 +43,9 @@ class HotKeys:
             .groupBy("column", "key")
             .count()
             .where(F.col("count") >= threshold * fraction)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .withColumn("place", place)
+            .where(F.col("place") <= MAX_HOT_KEYS)
+            .collect()
         )
         values = {name: [row.key for row in frequent if row.column == name] for name in columns}
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,6 +61,10 @@ class HotKeys:
         listed = F.col(column).isin([value for value in values if value is not None])
         return F.when(F.col(column).isNull(), None in values).otherwise(listed)
 
+    def may_be_hot(self, column: str) -> Column:
+        """As :meth:`is_hot`, but true on all rows if there may be more hot values than listed."""
+        return F.lit(True) if len(self.values[column]) >= MAX_HOT_KEYS else self.is_hot(column)
+
     def join(
         self,
         rows: DataFrame,

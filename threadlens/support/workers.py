@@ -1,6 +1,7 @@
 """Helpers for the steps that run NumPy on Arrow batches inside Spark tasks."""
 
 import io
+import itertools
 import threading
 import zipfile
 from collections.abc import Iterable, Iterator
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from threadlens.errors import VectorLengthError
@@ -50,6 +52,21 @@ def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
+def consecutive_groups(
+    batches: Iterable[pa.RecordBatch], key: list[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with the same non-null ``key``, as its values and a stream of batches."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = [np.array(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in key]
+            cuts = np.flatnonzero(np.any(changes, axis=0)) + 1
+            for start, stop in itertools.pairwise([0, *cuts, len(batch)]):
+                yield batch[start:stop]
+
+    return itertools.groupby(pieces(), lambda piece: tuple(piece[name][0].as_py() for name in key))
+
+
 def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The non-null ``vectors`` as the rows of a matrix."""
     vectors = vectors.drop_null()

@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         gathered = links.repartition("high").distinct().sortWithinPartitions("high")
         links = state.advance(gathered.mapInArrow(contract, LINKS))
         if _are_stars(links):
-            return links.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
+            return links.toDF("id", "component_id").distinct()
         onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("onward"))
         links = (
             HotKeys.find(links, "low")
@@ -45,10 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every id either has a single link downwards or is only linked to."""
-    ends = links.select(F.posexplode(F.array("high", "low")).alias("is_low", "id"))
-    roles = F.sum(1 - F.col("is_low")) + F.max("is_low")
-    return ends.groupBy("id").agg(roles.alias("roles")).where(F.col("roles") > 1).isEmpty()
+    """Whether every id has one centre: the one id that it links to, or else itself."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("id"), "low")
+    undecided = (F.min("low") < F.max("low")).alias("undecided")
+    return ends.groupBy("id").agg(undecided).where("undecided").isEmpty()
 
 
 def _contract(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.support.workers import rebatch, ship_package
+from threadlens.support.workers import consecutive_groups, rebatch, ship_package
 
 LEAF_POINTS = 128
 VANTAGE_CANDIDATES = 8
@@ -145,7 +145,7 @@ def _visits(block: pa.RecordBatch, top: Fork | Leaf, radius: int) -> Iterator[pa
 
 def _search_shards(batches: Iterator, radius: int) -> Iterator[pa.RecordBatch]:
     """The pairs in a task's shards, each of which arrives with its residents first."""
-    for (_, visiting), pieces in itertools.groupby(_uniform_pieces(batches), key=_role):
+    for (_, visiting), pieces in consecutive_groups(batches, ["shard", "visitor"]):
         if not visiting:
             residents = pa.concat_batches(list(pieces))
             tree, pieces = grow(_unsigned(residents), LEAF_POINTS), [residents]
@@ -153,18 +153,6 @@ def _search_shards(batches: Iterator, radius: int) -> Iterator[pa.RecordBatch]:
             yield from rebatch(_matches(tree, residents, block, radius, visiting), QUERY_ROWS)
 
 
-def _uniform_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        roles = 2 * batch["shard"].to_numpy() + batch["visitor"].to_numpy(False)
-        starts = np.flatnonzero(np.diff(roles, prepend=-1))
-        for start, stop in itertools.pairwise([*starts, batch.num_rows]):
-            yield batch[start:stop]
-
-
-def _role(piece: pa.RecordBatch) -> tuple[int, bool]:
-    return piece["shard"][0].as_py(), piece["visitor"][0].as_py()
-
-
 def _matches(
     tree: Fork | Leaf, residents: pa.RecordBatch, block: pa.RecordBatch, radius: int, visiting: bool
 ) -> Iterator[pa.RecordBatch]:

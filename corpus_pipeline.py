@@ -15,7 +15,7 @@ from threadlens.llm.queries import table
 from threadlens.llm.recipes import standard_mixture
 from threadlens.llm.simhash import drop_near_duplicates
 from threadlens.llm.tables import spare_name
-from threadlens.support.scratch import LoopTable
+from threadlens.support.scratch import LoopTable, scratch_scope
 from threadlens.support.skew import use_all_cores
 
 
@@ -70,5 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is stored as Parquet and read by the next."""
     docs, stored = table(spark, sf_dir, "documents"), LoopTable("corpus")
     for _, stage in STAGES:
-        docs = stored.advance(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = stored.advance(stage(spark, docs, sf_dir))
     return docs

@@ -28,12 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     of a large star never gathers its links in one task.
     """
     ship_package(links.sparkSession)
-    contract = partial(_contract, block_rows=SLICE_ROWS.of(links.sparkSession))
-    state = LoopTable("components")
-    links = links.select("high", "low").mapInArrow(contract, LINKS)
+    to_stars = partial(contract, block_rows=SLICE_ROWS.of(links.sparkSession))
+    state, links = LoopTable("components"), links.select("high", "low")
     while True:
         gathered = links.repartition("high").distinct().sortWithinPartitions("high")
-        links = state.advance(gathered.mapInArrow(contract, LINKS))
+        links = state.advance(gathered.mapInArrow(to_stars, LINKS))
         if _are_stars(links):
             return links.toDF("id", "component_id").distinct()
         onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("onward"))
@@ -51,7 +50,7 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(undecided).where("undecided").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     """Replace each block of links by stars that connect the same ids."""
     # Blocks overlap by one link, or two links of one id could fall apart in every round.
     overlap = []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadlens.llm.batches import map_texts
 from threadlens.llm.components import connected_components
 from threadlens.llm.tables import spare_name
-from threadlens.llm.vantage import near_pairs
+from threadlens.llm.vantage import spanning_links
 from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys, look_up
 
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     named = F.col("doc_id").isNotNull()
     first_id = F.min("doc_id").cast("bigint").alias("id")
     points = materialize(prints.where(named).groupBy("fingerprint").agg(first_id), "points")
-    components = connected_components(near_pairs(points, max_distance, shard_points))
+    components = connected_components(spanning_links(points, max_distance, shard_points))
     groups = points.join(components, "id", "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id")
     )

@@ -22,6 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.components import LINKS, contract
+from threadlens.support.limits import SLICE_ROWS
 from threadlens.support.workers import consecutive_groups, rebatch, ship_package
 
 LEAF_POINTS = 128
@@ -94,6 +96,24 @@ def near_pairs(points: DataFrame, radius: int, shard_points: int | None = None)
     bounds the partners of a point by the size of its ball, however many documents are alike.
     ``shard_points`` is the intended size of a shard.
     """
+    search = partial(_search_shards, radius=radius)
+    return _dealt_to_shards(points, radius, shard_points).mapInArrow(search, PAIRS)
+
+
+def spanning_links(points: DataFrame, radius: int, shard_points: int | None = None) -> DataFrame:
+    """Links that connect the same ids as the :func:`near_pairs`, but about one for each id.
+
+    Pairs are merged in the task that finds them, so those of a dense cloud never leave it.
+    """
+    block_rows = SLICE_ROWS.of(points.sparkSession)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return contract(_search_shards(batches, radius), block_rows)
+
+    return _dealt_to_shards(points, radius, shard_points).mapInArrow(search, LINKS)
+
+
+def _dealt_to_shards(points: DataFrame, radius: int, shard_points: int | None) -> DataFrame:
     spark = points.sparkSession
     ship_package(spark)
     top = spark.sparkContext.broadcast(_grow_top(points, shard_points))
@@ -102,7 +122,6 @@ def near_pairs(points: DataFrame, radius: int, shard_points: int | None = None)
         .mapInArrow(partial(_route, top=top, radius=radius), VISITS)
         .repartition("shard")
         .sortWithinPartitions("shard", "visitor")
-        .mapInArrow(partial(_search_shards, radius=radius), PAIRS)
     )
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlens.sources.versions import DELTA, FULL, Versions
+from threadlens.sources.versions import Part, Versions
 
-# Deltas after which a change rewrites the table, which keeps reads cheap.
-MAX_DELTAS = 32
+# A part is folded together with all newer ones once these are so many times its size. A row is then
+# rewritten a logarithmic number of times, and small changes never rewrite a large table.
+FOLD_RATIO = 3
 
 
 class FileFormat(NamedTuple):
@@ -58,32 +59,17 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a complete version has been written."""
-        return bool(self.versions.current())
+        return self.versions.current() is not None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        current = self.versions.current()
-        if not current:
-            raise FileNotFoundError(f"no complete table at {self.versions.path}")
-        base, *deltas = current
-        schema = StructType.fromJson(json.loads(self.versions.note(base)))
-        rows = self._format.read(self.spark, [base.folder], schema)
-        if not deltas:
-            return rows
-        changes = self._format.read(self.spark, [delta.folder for delta in deltas], schema)
-        if self._key and len(deltas) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_file"))
-            changes = (
-                changes.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-                .drop("_file", "_age")
-            )
-        return self._overlay(rows, changes)
+        version = self.versions.latest()
+        return self._read(version.parts, version.note)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._publish(rows, FULL, None)
+        with self.versions.publish(rows.schema.json()) as folder:
+            self._format.write(rows, folder)
         return self.read()
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -92,22 +78,46 @@ class Table:
         A stream passes its ``batch_id``, so that a batch replayed after a stop is stored once.
         """
         current = self.versions.current()
-        if current and batch_id is not None and batch_id <= current[-1].number:
-            if batch_id < current[-1].number:
+        if current and None not in (batch_id, current.batch_id) and batch_id <= current.batch_id:
+            if batch_id < current.batch_id:
                 raise ValueError(f"{self.versions.path} is ahead of this stream's checkpoint")
             # The stream's state is saved only if the batch is computed.
             changes.write.format("noop").mode("append").save()
-        elif not current:
-            self._publish(changes, FULL, batch_id)
-        elif len(current) > MAX_DELTAS:
-            self._publish(self._overlay(self.read(), changes), FULL, batch_id)
-        else:
-            self._publish(changes, DELTA, batch_id)
+            return
+        parts, layout = (current.parts, current.note) if current else ([], changes.schema.json())
+        n_kept = _first_outweighed(parts)
+        if folded := parts[n_kept:]:
+            changes = self._overlay(self._read(folded, layout), changes)
+        with self.versions.publish(layout, parts[:n_kept], batch_id) as folder:
+            self._format.write(changes, folder)
+
+    def _read(self, parts: Sequence[Part], layout: str) -> DataFrame:
+        oldest, *newer = (part.folder for part in parts)
+        schema = StructType.fromJson(json.loads(layout))
+        rows = self._format.read(self.spark, [oldest], schema)
+        if not newer:
+            return rows
+        changes = self._format.read(self.spark, newer, schema)
+        if self._key and len(newer) > 1:
+            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_file"))
+            changes = (
+                changes.withColumn("_file", F.col("_metadata.file_path"))
+                .withColumn("_age", F.row_number().over(newest_first))
+                .where(F.col("_age") == 1)
+                .drop("_file", "_age")
+            )
+        return self._overlay(rows, changes)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes, self._key, "left_anti") if self._key else rows
         return self._combine(kept.unionByName(changes)).select(*rows.columns)
 
-    def _publish(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        with self.versions.publish(kind, number, note=rows.schema.json()) as folder:
-            self._format.write(rows, folder)
+
+def _first_outweighed(parts: Sequence[Part]) -> int:
+    """The place of the oldest part that is due to be folded, or the number of parts."""
+    newer = sum(part.n_bytes for part in parts)
+    for place, part in enumerate(parts):
+        newer -= part.n_bytes
+        if newer >= FOLD_RATIO * part.n_bytes:
+            return place
+    return len(parts)

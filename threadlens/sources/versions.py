@@ -1,32 +1,43 @@
 """Output folders that a rerun can replace without deleting anything.
 
-Each write goes to a new numbered subfolder and counts only once a marker file is in it. Readers
-therefore see the last complete version, even after a job stopped half-way. One job at a time may
-write to a path.
+Each write goes to a new subfolder and counts only once a numbered entry in ``_log`` names it.
+Readers therefore see the last complete version, even after a job stopped half-way. An entry names
+all the folders of its version, so the history is never listed. One job at a time may write to a
+path.
 """
 
-import re
+import bisect
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from threadlens.support import files
 
-# A full version stands alone; a delta holds changes to the versions before it.
-FULL = "_FULL"
-DELTA = "_DELTA"
+
+class Part(NamedTuple):
+    """The folder of one write, and its size."""
+
+    folder: str
+    n_bytes: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write."""
+    """The ``parts`` that count after some write, oldest first, and what was noted with it."""
 
-    number: int
-    folder: str
-    kind: str
+    parts: Sequence[Part]
+    note: str
+    batch_id: int | None
+
+    @property
+    def folder(self) -> str:
+        """The folder of the write itself."""
+        return self.parts[-1].folder
 
 
 @dataclass(frozen=True)
@@ -37,49 +48,62 @@ class Versions:
     path: str
 
     @contextmanager
-    def publish(self, kind: str = FULL, number: int | None = None, note: str = "") -> Iterator[str]:
-        """Give the block a new folder to write; it becomes a version if the block succeeds."""
-        number = self.next_number() if number is None else number
+    def publish(
+        self, note: str = "", kept: Sequence[Part] = (), batch_id: int | None = None
+    ) -> Iterator[str]:
+        """Give the block a new folder to write.
+
+        If the block succeeds, that folder makes a version together with the ``kept`` parts.
+        """
+        number = self._count()
         folder = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        files.write_bytes(self.spark, f"{folder}/{kind}", note.encode())
+        parts = [*kept, Part(folder, files.folder_bytes(self.spark, folder))]
+        sizes = {_name(part.folder): part.n_bytes for part in parts}
+        entry = json.dumps({"parts": sizes, "note": note, "batch_id": batch_id})
+        files.write_bytes(self.spark, self._entry(number), entry.encode())
 
     def publish_note(self, note: str) -> None:
         """Make a version that consists of a short text alone."""
-        with self.publish(note=note) as folder:
+        with self.publish(note) as folder:
             files.make_folder(self.spark, folder)
 
-    def current(self) -> list[Version]:
-        """The last full version and the deltas after it."""
-        history = self._history()
-        starts = [place for place, version in enumerate(history) if version.kind == FULL]
-        return history[starts[-1] :] if starts else []
+    def current(self) -> Version | None:
+        """The last complete version, if there is one."""
+        if not (count := self._count()):
+            return None
+        entry = json.loads(files.read_bytes(self.spark, self._entry(count - 1)))
+        parts = [Part(f"{self.path}/{name}", size) for name, size in entry["parts"].items()]
+        return Version(parts, entry["note"], entry["batch_id"])
 
     def latest(self) -> Version:
-        """The last complete write."""
-        history = self._history()
-        if not history:
-            raise FileNotFoundError(f"nothing complete has been written to {self.path}")
-        return history[-1]
-
-    def next_number(self) -> int:
-        """The number that the next version gets by default."""
-        history = self._history()
-        return history[-1].number + 1 if history else 0
-
-    def note(self, version: Version) -> str:
-        """The text that was stored with a version."""
-        return files.read_bytes(self.spark, f"{version.folder}/{version.kind}").decode()
+        """The last complete version, which must exist."""
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"nothing complete has been written to {self.path}")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to remove."""
-        current = self.current()
-        return [old.folder for old in self._history() if current and old.number < current[0].number]
-
-    def _history(self) -> list[Version]:
-        markers = f"{files.literal_pattern(self.path)}/v*-*/{{{FULL},{DELTA}}}"
-        versions = []
-        for marker in files.glob(self.spark, markers):
-            folder, number, kind = re.fullmatch(r"(.*/v(\d+)-\w+)/(\w+)", marker).groups()
-            versions.append(Version(int(number), folder, kind))
-        return versions
+        if not (version := self.current()):
+            return []
+        needed = [_name(part.folder) for part in version.parts]
+        written = files.glob(self.spark, f"{files.literal_pattern(self.path)}/v*-*")
+        return [old for old in written if _name(old) < needed[-1] and _name(old) not in needed]
+
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/_log/{number:010d}.json"
+
+    def _count(self) -> int:
+        """The number of entries. They have no gaps, so a few probes find the first free one."""
+
+        def is_free(number: int) -> bool:
+            return not files.is_file(self.spark, self._entry(number))
+
+        beyond = 1
+        while not is_free(beyond - 1):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond - 1), True, beyond // 2, key=is_free)
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 
 from threadlens import schema
 from threadlens.queries.inputs import LAYOUTS
-from threadlens.sources.csv_files import EXPORT_FIELDS
+
+# The order of the fields in the made-up CSV exports.
+EXPORT_FIELDS = "created_utc,ups,subreddit_id,link_id,name,subreddit,id,author,body,parent_id".split(",")
 
 N_COMMENTS = 300
 WIDTH = 4

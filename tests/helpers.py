@@ -23,7 +23,6 @@ TIGHT_LIMITS = {
     limits.BROADCAST_BYTES.setting: 1,
     limits.SLICE_ROWS.setting: 16,
     limits.ELECTION_EDGES.setting: 40,
-    limits.CSV_PIECE_BYTES.setting: 700,
     limits.BLOCK_ROWS.setting: 64,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -1,22 +1,24 @@
 import csv
 import io
+import random
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyarrow import feather
 
-from tests.forum import csv_line, forum_tables
+from tests.forum import EXPORT_FIELDS, csv_line, forum_tables
 from tests.helpers import assert_same_rows, by_key, comment, settings
-from threadlens.plans.ingest import ingest_csv
-from threadlens.sources import csv_files, tables
-from threadlens.sources.csv_pieces import split_large_files
+from threadlens.errors import SchemaError
+from threadlens.plans.ingest import ingest_csv, with_extra_columns
+from threadlens.sources import csv_files
+from threadlens.sources.csv_records import join_lines, read_lines
 from threadlens.sources.feather import FEATHER, read_feather
 from threadlens.sources.tables import PARQUET, Table
-from threadlens.support.limits import CSV_PIECE_BYTES
+from threadlens.support import files
 from threadlens.support.small import small_table
 
-HEADER = csv_line(list(csv_files.EXPORT_FIELDS))
+HEADER = csv_line(list(EXPORT_FIELDS))
 
 
 def rows(spark, **values):
@@ -24,7 +26,17 @@ def rows(spark, **values):
 
 
 def record(key, **columns):
-    return csv_line([comment(key, **columns)[field] for field in csv_files.EXPORT_FIELDS])
+    return csv_line([comment(key, **columns)[field] for field in EXPORT_FIELDS])
+
+
+def parsed(spark, folder, **options):
+    return csv_files.parse_exports(read_lines(spark.read, str(folder)), **options)
+
+
+def lines_in_splits(spark, folder, n_bytes):
+    """Lines as tiny splits give them, but in one task, which is much quicker to run."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": n_bytes}):
+        return spark.createDataFrame(read_lines(spark.read, str(folder)).toArrow()).coalesce(1)
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, csv_files.CSV, FEATHER])
@@ -47,8 +59,7 @@ def test_a_write_that_stops_half_way_leaves_the_earlier_table(spark, tmp_path):
     assert by_key(table.read(), "value") == {"a": 1}
 
 
-def test_upserts_replay_safely_and_are_folded_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+def test_upserts_replay_safely(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["name"])
     table.merge(rows(spark, a=1, b=1), batch_id=0)
     table.merge(rows(spark, b=2, c=2), batch_id=1)
@@ -58,11 +69,24 @@ def test_upserts_replay_safely_and_are_folded_in_time(spark, tmp_path, monkeypat
 
     table.merge(rows(spark, a=4), batch_id=3)
     assert by_key(table.read(), "value") == {"a": 4, "b": None, "c": 2}
-    assert (len(table.versions.current()), len(table.versions.superseded())) == (1, 3)
     with pytest.raises(ValueError, match="ahead"):
         table.merge(rows(spark, a=0), batch_id=0)
 
 
+def test_small_changes_neither_rewrite_a_large_table_nor_list_its_history(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), key=["name"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "xxhash64(id) AS value"))
+    [base] = table.versions.latest().parts
+    with monkeypatch.context() as patched:
+        patched.delattr(files, "glob")
+        for batch_id in range(10):
+            table.merge(rows(spark, **{"7": batch_id}), batch_id)
+    parts = table.versions.latest().parts
+    assert parts[0] == base and len(parts) < 7 and len(table.versions.superseded()) == 11 - len(parts)
+    stored = by_key(table.read(), "value")
+    assert (len(stored), stored["7"]) == (20_000, 9)
+
+
 def test_one_large_feather_file_is_read_by_several_tasks(spark, tmp_path):
     path = str(tmp_path / "features.ft")
     feather.write_feather(pa.table({"name": range(1_000)}), path, chunksize=50)
@@ -87,7 +111,8 @@ def test_good_and_bad_records_add_up_and_a_rerun_adds_none(spark, tmp_path):
         n_records[name] = len(list(csv.reader(io.StringIO(file["csv_text"], newline="")))) - 1
 
     for _ in range(2):
-        good = ingest_csv(spark, str(tmp_path / "csv"), str(tmp_path / "records"))
+        records = ingest_csv(spark, str(tmp_path / "csv"), str(tmp_path / "records"))
+    good = csv_files.good_records(records)
     bad = csv_files.bad_records(Table(spark, str(tmp_path / "records")).read()).collect()
     assert Counter(row.file for row in good.collect() + bad) == n_records
     problems = {"wrong_field_count", "missing_name", "missing_created_utc", "bad_created_utc"}
@@ -100,32 +125,58 @@ def test_control_characters_and_marks_that_csv_dialects_treat_specially_are_text
     bodies = ["\0", 'a\0",b', "#x", "\\", '\\"', '""', "\r", " ", "﻿", "\n\n", 'x"\n"', "NA"]
     lines = [record(str(n), body=body) for n, body in enumerate(bodies)]
     (tmp_path / "odd.csv").write_bytes((HEADER + "".join(lines)).encode())
-    records = csv_files.good_records(csv_files.read_exports(spark.read, str(tmp_path)))
+    records = csv_files.good_records(parsed(spark, tmp_path))
     assert by_key(records, "body") == {str(n): body for n, body in enumerate(bodies)}
 
 
-@pytest.mark.parametrize("piece_bytes", [37, 77, 500])
-def test_a_large_file_is_cut_between_records_only(spark, tmp_path, piece_bytes):
-    # Made-up bodies that look like records and are longer than a piece.
+@pytest.mark.parametrize("split_bytes", [77, 2**20])
+def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_bytes):
+    # Made-up bodies that look like records and are longer than a split, after a stray quote.
     bodies = {f"c{n}": record("fake", body='"') * (n % 4) + "é" for n in range(12)}
-    content = HEADER + "".join(record(name, body=body) for name, body in bodies.items())
+    content = HEADER + record("stray", body="5 nail").replace("5 nail", '5" nail')
+    content += "\n" + "".join(record(name, body=body) for name, body in bodies.items())
     (tmp_path / "large one.csv").write_bytes(content.removesuffix("\n").encode())
     (tmp_path / "small.csv").write_text(HEADER + record("extra", body="x"))
-    with settings(spark, {CSV_PIECE_BYTES.setting: piece_bytes}):
-        records = csv_files.read_exports(spark.read, split_large_files(spark, str(tmp_path)))
-    assert len(records.inputFiles()) > 3
-    expected = {name: ("large one.csv", body) for name, body in bodies.items()}
+    records = csv_files.parse_exports(lines_in_splits(spark, tmp_path, split_bytes))
+    expected = {name: ("large one.csv", body) for name, body in {**bodies, "stray": '5" nail'}.items()}
     assert by_key(records, "file", "body") == expected | {"extra": ("small.csv", "x")}
 
 
+def test_split_files_of_random_quotes_have_the_records_of_a_sequential_reader(spark, tmp_path):
+    content = "".join(random.Random(0).choices('a,"\n', k=1_500))
+    (tmp_path / "noise.csv").write_text(content)
+    lines = content.split("\n")
+    reader = csv.reader(lines)
+    ends = [0, *(reader.line_num for _ in reader)]
+    expected = ["\n".join(lines[start:stop]).rstrip("\n") for start, stop in zip(ends, ends[1:])]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        found = join_lines(lines_in_splits(spark, tmp_path, 40)).orderBy("number").collect()
+    assert [row.raw.rstrip("\n") for row in found] == list(filter(None, expected))
+
+
 def test_field_counts_are_checked_even_if_few_columns_are_selected(spark, tmp_path):
     too_long = record("long").replace("\n", ",extra\n")
     (tmp_path / "a.csv").write_text(HEADER + record("fine", author="NA") + too_long)
-    records = csv_files.read_exports(spark.read, str(tmp_path), null_tokens=["NA"])
+    records = parsed(spark, tmp_path, null_tokens=["NA"])
     assert by_key(csv_files.good_records(records), "author") == {"fine": None}
 
 
-def test_a_header_in_another_order_fails_instead_of_mixing_up_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(csv_line(sorted(csv_files.EXPORT_FIELDS)) + record("a"))
-    with pytest.raises(Exception, match="header"):
-        csv_files.read_exports(spark.read, str(tmp_path)).collect()
+def test_each_file_is_read_by_its_own_header_and_extras_are_typed_over_all(spark, tmp_path):
+    layouts = {"a": {}, "b": {"gold.n": "2", "mixed": "1"}, "c": {"mixed": "x", "gold.n": None}}
+    for name, extras in layouts.items():
+        values = comment(name, body=name) | extras
+        header = sorted(values, reverse=name == "b")
+        (tmp_path / f"{name}.csv").write_text(csv_line(header) + csv_line([values[n] for n in header]))
+    records = csv_files.good_records(parsed(spark, tmp_path))
+    assert by_key(with_extra_columns(records.select("name", "body"), records), "body", "gold_n", "mixed") == {
+        "a": ("a", None, None),
+        "b": ("b", 2.0, "1"),
+        "c": ("c", None, "x"),
+    }
+
+
+@pytest.mark.parametrize(("last", "fault"), [([], "lacks"), (["parent_id", "id"], "repeats")])
+def test_an_unusable_header_fails_the_job(spark, tmp_path, last, fault):
+    (tmp_path / "a.csv").write_text(csv_line([*EXPORT_FIELDS[:-1], *last]))
+    with pytest.raises(SchemaError, match=fault):
+        parsed(spark, tmp_path)

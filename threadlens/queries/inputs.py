@@ -7,7 +7,9 @@ from threadlens.functions.clock import utc_clock
 from threadlens.operators.embeddings import WordVectorEncoder
 from threadlens.operators.kmeans import Centroids
 from threadlens.operators.text import stop_word_set
+from threadlens.sources.csv_files import unpack_deliveries
 from threadlens.streaming.runner import parquet_stream
+from threadlens.support.scratch import scratch_path
 
 LAYOUTS: dict[str, schema.Layout] = {
     "forum_comments": schema.COMMENTS,
@@ -42,6 +44,11 @@ def export(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "forum_comments")
 
 
+def csv_folder(spark: SparkSession, folder: str) -> str:
+    """A new folder that holds the delivered exports as CSV files."""
+    return unpack_deliveries(table(spark, folder, "comment_files"), scratch_path(spark, "csv"))
+
+
 def stop_words(spark: SparkSession, folder: str) -> frozenset[str]:
     """The supplied stop words."""
     return stop_word_set(table(spark, folder, "stop_words"))

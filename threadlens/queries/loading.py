@@ -10,7 +10,7 @@ from threadlens.operators import cleaning, feed
 from threadlens.plans.ingest import ingest_csv, store_by_label
 from threadlens.plans.updates import CommentStore, ThreadFeatureStore
 from threadlens.queries import inputs
-from threadlens.sources.csv_files import delivery_id, unpack_deliveries
+from threadlens.sources.csv_files import delivery_id, good_records, quarantine_report
 from threadlens.sources.feather import FEATHER
 from threadlens.sources.tables import Table
 from threadlens.support.concurrency import run_together
@@ -19,12 +19,18 @@ from threadlens.support.scratch import scratch_path
 
 def ingest_comment_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the delivered CSV files into a typed table, quarantining unusable records."""
-    output = scratch_path(spark, "ingest")
-    landed = unpack_deliveries(inputs.table(spark, sf_dir, "comment_files"), f"{output}/csv")
-    records = ingest_csv(spark, landed, f"{output}/records")
+    records = good_records(_delivered_records(spark, sf_dir))
     return records.select(delivery_id(F.col("file")).alias("file_id"), *schema.COMMENTS)
 
 
+def csv_quarantine_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the delivered CSV files, and count each one's good and quarantined records."""
+    counts = quarantine_report(_delivered_records(spark, sf_dir))
+    counts = counts.withColumn("file_id", delivery_id(F.col("file"))).drop("file")
+    delivered = inputs.table(spark, sf_dir, "comment_files").select("file_id", "file_name")
+    return delivered.join(counts, "file_id", "left").fillna(0)
+
+
 def validate_comment_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report fetches with missing keys, self-replies and names whose rows conflict."""
     return feed.fetch_problems(inputs.table(spark, sf_dir, "comment_feed"))
@@ -79,3 +85,7 @@ def refresh_thread_features(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda: store.merge(inputs.table(spark, sf_dir, "comment_feed")),
     )
     return features.refresh(store.comments())
+
+
+def _delivered_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ingest_csv(spark, inputs.csv_folder(spark, sf_dir), scratch_path(spark, "records"))

@@ -5,7 +5,7 @@ from threadlens.schema import COMMENTS
 
 COMMENT_COLUMNS = ", ".join(COMMENTS)
 
-INGEST_COMMENT_CSV = r"""
+_JUDGED_RECORDS = r"""
 WITH records AS (
     SELECT file_id, unnest(regexp_extract_all(csv_text, '(?:"[^"]*"|[^"\n])+')[2:]) AS record
     FROM comment_files
@@ -16,14 +16,32 @@ WITH records AS (
     ) AS f
     FROM records
 )
+SELECT file_id, f, CASE
+    WHEN len(f) <> 10 THEN 'field_count'
+    WHEN f[1] || f[4] || f[5] || f[7] || f[10] IS NULL THEN 'missing'
+    WHEN NOT regexp_full_match(f[1], '[+-]?\d+') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'time'
+    WHEN NOT regexp_full_match(f[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         OR NOT isfinite(TRY_CAST(f[2] AS DOUBLE)) THEN 'score'
+    ELSE 'none' END AS problem
+FROM fields
+"""
+
+INGEST_COMMENT_CSV = f"""
 SELECT file_id, f[5] AS name, f[7] AS id, f[10] AS parent_id, f[4] AS link_id,
        f[3] AS subreddit_id, f[6] AS subreddit, f[8] AS author,
        TRY_CAST(f[1] AS BIGINT) AS created_utc, TRY_CAST(f[2] AS DOUBLE) AS ups, f[9] AS body
-FROM fields
-WHERE len(f) = 10 AND f[4] || f[5] || f[7] || f[10] IS NOT NULL
-  AND regexp_full_match(f[1], '[+-]?\d+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
-  AND (f[2] IS NULL OR regexp_full_match(f[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                       AND isfinite(TRY_CAST(f[2] AS DOUBLE)))
+FROM ({_JUDGED_RECORDS}) WHERE problem = 'none'
+"""
+
+CSV_QUARANTINE_REPORT = f"""
+SELECT file_id, file_name, count(problem) AS n_records,
+       count(*) FILTER (problem = 'none') AS n_good,
+       count(*) FILTER (problem = 'field_count') AS n_wrong_field_count,
+       count(*) FILTER (problem = 'missing') AS n_missing_value,
+       count(*) FILTER (problem = 'time') AS n_bad_created_utc,
+       count(*) FILTER (problem = 'score') AS n_bad_ups
+FROM comment_files LEFT JOIN ({_JUDGED_RECORDS}) USING (file_id)
+GROUP BY file_id, file_name
 """
 
 VALIDATE_COMMENT_FEED = f"""

@@ -4,30 +4,29 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from threadlens import schema
+from threadlens.errors import SchemaError
+from threadlens.sources.csv_records import join_lines, split_fields
 from threadlens.sources.tables import FileFormat
 from threadlens.support import files
+from threadlens.support.scratch import materialize
+from threadlens.support.skew import look_up
+from threadlens.support.small import collect_at_most
 from threadlens.support.workers import ship_package
 
-# The fields of an export, in the order of its header.
-EXPORT_FIELDS = (
-    "created_utc",
-    "ups",
-    "subreddit_id",
-    "link_id",
-    "name",
-    "subreddit",
-    "id",
-    "author",
-    "body",
-    "parent_id",
-)
-
+RECORDS: schema.Layout = {
+    "file": "string",
+    **schema.COMMENTS,
+    "extras": "map<string,string>",
+    "problem": "string",
+    "raw": "string",
+    "verdict": "string",
+}
+MAX_EXTRA_COLUMNS = 1_000
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -44,54 +43,45 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def read_exports(
-    reader: DataFrameReader | DataStreamReader,
-    path: str | list[str],
-    fields: Sequence[str] = EXPORT_FIELDS,
-    null_tokens: Sequence[str] = (),
-) -> DataFrame:
-    """Every record of the CSV exports at ``path``, typed and judged.
+def parse_exports(lines: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """The :data:`RECORDS` in the ``lines`` of CSV exports, typed and judged.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Besides the comment columns, a record has
-    its ``file`` and a ``verdict``; a quarantined one also has its ``problem`` and ``raw`` content.
-    Only empty fields and ``null_tokens`` are null. A header other than ``fields`` fails the job.
+    Each file's header decides which field is which. Fields beyond the comment columns go to
+    ``extras``, and a header that lacks a comment column or repeats a name raises. A quarantined
+    record has its ``problem`` and ``raw`` text. Only empty fields and ``null_tokens`` are null.
     """
-    layout = dict.fromkeys([*fields, "_misshapen"], "string")
-    records = (
-        reader.schema(schema.ddl(layout))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False)
-        .csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="_misshapen")
-        .withColumn("file", _file_name())
-    )
+    records = join_lines(lines).withColumn("fields", split_fields(F.col("raw")))
+    headers = _checked_headers(records.where(F.col("number") == 1))
+    header_bytes = F.length(F.concat_ws(" " * 16, "header"))
+    fields = F.col("fields")
     if null_tokens:
-        records = records.replace(list(null_tokens), None, list(fields))
-    typed = {
-        "created_utc": _parse("created_utc", _INTEGER, "bigint"),
-        "ups": _parse("ups", _DECIMAL, "double"),
-    }
-    fields_as_json = F.to_json(F.struct(*fields))
-    # Spark counts a record's fields only if all of them are read, so the verdict refers to all.
-    misshapen = F.col("_misshapen").isNotNull() & (F.length(fields_as_json) > 0)
-    finite_score = F.coalesce(F.abs(typed["ups"]) < float("inf"), F.col("ups").isNull())
+        fields = F.transform(fields, lambda field: F.when(~field.isin(*null_tokens), field))
+    values = F.when(F.size("fields") == F.size("header"), F.map_from_arrays("header", fields))
+    named = (
+        look_up(records.where(F.col("number") > 1), headers, "path", "inner", "number", header_bytes)
+        .select("path", "raw", values.alias("values"))
+        .withColumns({name: F.col("values")[name] for name in schema.COMMENTS})
+    )
+    typed = {"created_utc": _integer(F.col("created_utc")), "ups": _number(F.col("ups"))}
     problem = F.coalesce(
-        F.when(misshapen, "wrong_field_count"),
+        F.when(F.col("values").isNull(), "wrong_field_count"),
         *(F.when(F.col(key).isNull(), f"missing_{key}") for key in schema.KEY_COLUMNS),
         F.when(typed["created_utc"].isNull(), "bad_created_utc"),
-        F.when(~finite_score, "bad_ups"),
+        F.when(typed["ups"].isNull() & F.col("ups").isNotNull(), "bad_ups"),
     )
     bad = F.col("problem").isNotNull()
-    return (
-        records.withColumn("problem", problem)
-        .withColumn("raw", F.when(bad, F.coalesce("_misshapen", fields_as_json)))
-        .withColumn("verdict", F.when(bad, QUARANTINED).otherwise(ACCEPTED))
-        .withColumns(typed)
-        .select("file", *schema.COMMENTS, "problem", "raw", "verdict")
-    )
+    described = {
+        "file": _file_name(F.col("path")),
+        "extras": F.map_filter("values", lambda name, _: ~name.isin(*schema.COMMENTS)),
+        "raw": F.when(bad, F.col("raw")),
+        "verdict": F.when(bad, QUARANTINED).otherwise(ACCEPTED),
+    }
+    return named.withColumn("problem", problem).withColumns(typed | described).select(*RECORDS)
 
 
 def good_records(records: DataFrame) -> DataFrame:
-    """The usable records of :func:`read_exports`, with their ``file``."""
-    return records.where(F.col("verdict") == ACCEPTED).select("file", *schema.COMMENTS)
+    """The usable records of :func:`parse_exports`, with their ``file`` and ``extras``."""
+    return records.where(F.col("verdict") == ACCEPTED).select("file", *schema.COMMENTS, "extras")
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -99,13 +89,62 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("verdict") == QUARANTINED).select("file", "problem", "raw")
 
 
-def _file_name() -> Column:
-    """Spark reports it percent-encoded, but with a plus standing for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def quarantine_report(records: DataFrame) -> DataFrame:
+    """Per ``file`` with records: their number, the good ones, and the others by first problem."""
+    problem = F.col("problem")
+    return records.groupBy("file").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(F.col("verdict") == ACCEPTED).alias("n_good"),
+        F.count_if(problem == "wrong_field_count").alias("n_wrong_field_count"),
+        F.count_if(problem.startswith("missing_")).alias("n_missing_value"),
+        F.count_if(problem == "bad_created_utc").alias("n_bad_created_utc"),
+        F.count_if(problem == "bad_ups").alias("n_bad_ups"),
+    )
+
+
+def extra_columns(records: DataFrame) -> dict[str, Column]:
+    """The ``extras`` of good records by name: numbers if all their values are, otherwise text."""
+    value = F.col("value")
+    kinds = (
+        records.select(F.explode("extras"))
+        .groupBy("key")
+        .agg(F.bool_and(value.isNull() | _number(value).isNotNull()))
+    )
+    return {
+        name: _number(F.col("extras")[name]) if is_numeric else F.col("extras")[name]
+        for name, is_numeric in sorted(collect_at_most(kinds, MAX_EXTRA_COLUMNS, "extra columns"))
+    }
+
+
+def _checked_headers(first_records: DataFrame) -> DataFrame:
+    """Each ``path`` with its ``header``, in which every name can serve as a column name."""
+
+    def usable(name: Column, place: Column) -> Column:
+        return F.coalesce(F.translate(name, ".`", "__"), F.concat(F.lit("unnamed_"), place))
+
+    header = F.transform("fields", usable).alias("header")
+    headers = materialize(first_records.select("path", header), "headers")
+    missing = F.array_except(F.lit(list(schema.COMMENTS)), "header")
+    repeats = F.size(F.array_distinct("header")) < F.size("header")
+    for path, lacking in headers.where((F.size(missing) > 0) | repeats).select("path", missing).take(1):
+        fault = f"lacks {lacking}" if lacking else "repeats a name"
+        raise SchemaError(f"the header of {path} {fault}")
+    return headers
+
+
+def _file_name(path: Column) -> Column:
+    """Spark reports paths percent-encoded, but with a plus standing for itself."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _integer(field: Column) -> Column:
+    return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
 
 
-def _parse(field: str, pattern: str, kind: str) -> Column:
-    return F.when(F.col(field).rlike(pattern), F.col(field).try_cast(kind))
+def _number(field: Column) -> Column:
+    """The value of a finite decimal number; null for anything else."""
+    value = field.try_cast("double")
+    return F.when(field.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:

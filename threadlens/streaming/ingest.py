@@ -1,38 +1,52 @@
 """Streams that keep a table of comments."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.operators.feed import latest_fetches, unusable_fetches
 from threadlens.sources import csv_files
-from threadlens.streaming.runner import StreamJob, append_to, file_reader, merge_into
+from threadlens.sources.csv_records import read_lines
+from threadlens.streaming.runner import (
+    StreamJob,
+    append_to,
+    file_reader,
+    merge_into,
+    parquet_stream,
+)
 from threadlens.streaming.state import first_arrivals
+from threadlens.support import files
+from threadlens.support.scratch import scratch_scope
 
 
 def load_csv(
-    spark: SparkSession,
-    csv_folder: str,
-    output: str,
-    fields: Sequence[str] = csv_files.EXPORT_FIELDS,
-    files_per_batch: int | None = None,
+    spark: SparkSession, csv_folder: str, output: str, files_per_batch: int | None = None
 ) -> StreamJob:
     """Append each distinct good record of the exports that land in ``csv_folder``.
 
-    Bad records go to the table's quarantined partition, once per file. The state holds a SHA-256
-    digest per record instead of its text.
+    One query parses new files as the batch job does, a large one in many tasks, into
+    ``output/parsed``. A second drops the copies, among them those of a batch that was parsed twice.
+    Its state holds a SHA-256 digest per record. Bad records go to the table's quarantined
+    partition, once per file.
     """
-    records = csv_files.read_exports(file_reader(spark, files_per_batch), csv_folder, fields)
+    parsed = files.make_folder(spark, f"{output}/parsed/records")
+
+    def parse(lines: DataFrame) -> None:
+        with scratch_scope(spark):
+            csv_files.parse_exports(lines).write.parquet(parsed, mode="append")
+
+    records = parquet_stream(spark, parsed, csv_files.RECORDS)
     origin = F.when(F.col("verdict") == csv_files.QUARANTINED, F.struct("file", "raw"))
     content = F.to_json(F.struct(*schema.COMMENTS, origin.alias("origin")))
     # Adding 0 turns a negative zero into the zero that it equals.
     records = records.withColumn("ups", F.col("ups") + 0.0)
     digested = records.withColumn("digest", F.unhex(F.sha2(content, 256)))
     distinct = first_arrivals(digested, "digest").drop("digest")
-    job = append_to(distinct, output, partition_by=["verdict"])
-    return job.read_as(lambda stored: csv_files.good_records(stored).drop("file"))
+    return (
+        append_to(distinct, output, partition_by=["verdict"])
+        .fed_by(read_lines(file_reader(spark, files_per_batch), csv_folder), f"{output}/parsed", parse)
+        .read_as(lambda stored: csv_files.good_records(stored).select(*schema.COMMENTS))
+    )
 
 
 def keep_latest_comments(feed: DataFrame, output: str) -> StreamJob:

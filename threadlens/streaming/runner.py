@@ -7,7 +7,7 @@ with the keys seen, and is kept in RocksDB on the executors' disks instead of in
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,37 +55,53 @@ def parquet_stream(
 class StreamJob:
     """Streaming queries that have not been started, and a way to read what they have stored.
 
-    Started again on the same folder, a job resumes from its checkpoint.
+    Started again on the same folder, a job resumes from its checkpoint. ``feeders`` are queries
+    that write what the ``writers`` read.
     """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    feeders: Sequence[DataStreamWriter] = ()
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Run in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writers = [writer.trigger(**trigger) if trigger else writer for writer in self.writers]
-        with _stream_defaults(self.spark):
-            return [writer.start() for writer in writers]
+    def start(self, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Run in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``.
 
-    def catch_up(self) -> DataFrame:
+        The first start fixes ``state_partitions`` for the life of the checkpoint, so choose it for
+        the state that the job will grow to. It defaults to ``spark.sql.shuffle.partitions``.
+        """
+        return self._start([*self.feeders, *self.writers], state_partitions, trigger)
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        for writers in (self.feeders, self.writers):
+            queries = self._start(writers, state_partitions, {"availableNow": True})
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
         return self.result()
 
     def alongside(self, other: "StreamJob") -> "StreamJob":
-        """This job and its result, with ``other`` running too."""
-        return StreamJob(self.spark, [*self.writers, *other.writers], self.result)
+        """This job and its result, with the writers of ``other`` running too."""
+        return replace(self, writers=[*self.writers, *other.writers])
 
     def read_as(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
         """This job with ``view`` applied whenever its result is read."""
-        return StreamJob(self.spark, self.writers, lambda: view(self.result()))
+        return replace(self, result=lambda: view(self.result()))
+
+    def fed_by(self, rows: DataFrame, folder: str, store: Callable[[DataFrame], None]) -> "StreamJob":
+        """This job, with each batch of ``rows`` handed to ``store`` at least once beforehand."""
+        feeder = _checkpointed(rows, folder).foreachBatch(lambda batch, _: store(batch))
+        return replace(self, feeders=[*self.feeders, feeder])
+
+    def _start(
+        self, writers: Sequence[DataStreamWriter], state_partitions: int | None, trigger: dict
+    ) -> list[StreamingQuery]:
+        with _stream_settings(self.spark, state_partitions):
+            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
 
 def append_to(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
@@ -130,20 +146,19 @@ def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Fill in what the session leaves open while queries start; each keeps a copy."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {
-        **_STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        changes = {name: of for name, of in defaults.items() if spark.conf.get(name, None) is None}
+        if state_partitions:
+            changes["spark.sql.shuffle.partitions"] = state_partitions
+        before = {name: spark.conf.get(name, None) for name in changes}
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)

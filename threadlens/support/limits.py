@@ -29,7 +29,5 @@ BROADCAST_BYTES = Limit("spark.threadlens.broadcastBytes", 32 * 2**20)
 SLICE_ROWS = Limit("spark.threadlens.sliceRows", 500_000)
 # Author edges that are collected for one batch of elections.
 ELECTION_EDGES = Limit("spark.threadlens.electionEdges", 1_000_000)
-# Bytes of a CSV file that one task parses.
-CSV_PIECE_BYTES = Limit("spark.threadlens.csvPieceBytes", 128 * 2**20)
-# Rows that are packed into one matrix for clustering or boosting.
+# Rows that are packed into one matrix for clustering.
 BLOCK_ROWS = Limit("spark.threadlens.blockRows", 16_384)

@@ -10,7 +10,7 @@ from threadlens.ml import encoding
 from threadlens.ml.baselines import baseline_errors
 from threadlens.ml.folds import with_contiguous_folds, with_random_folds
 from threadlens.ml.predictors import Predictors
-from threadlens.queries import models
+from threadlens.queries import inputs, models
 from threadlens.support.small import small_table
 
 
@@ -67,6 +67,13 @@ def test_the_sparse_design_stores_only_what_is_set(spark):
     assert vector == SparseVector(9, {0: 3, 4: 1})
 
 
+def test_a_row_with_every_slot_set_is_still_sparse(spark):
+    rows = values(spark, 0.1).selectExpr("*", "name AS kind")
+    design = encoding.sparse_design(Predictors(["x"], ["kind"])).fit(rows)
+    vector = encoding.sparse_vectors(design, rows).first().features
+    assert isinstance(vector, SparseVector) and list(vector.values) == [0.1, 1]
+
+
 @pytest.mark.parametrize("folds", [[0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4], [0, 1, 2], []])
 def test_the_first_consecutive_folds_take_the_extra_rows(spark, folds):
     rows = [comment(f"c{n:02d}", created_utc=MONDAY + n // 5) for n in range(len(folds))]
@@ -79,6 +86,10 @@ def test_random_folds_are_even_and_depend_only_on_name_and_seed(spark, medium_ta
     folds = by_key(folded, "fold")
     sizes = Counter(folds.values())
     assert all(abs(sizes[n] - len(folds) / 5) <= 2 * math.sqrt(len(folds)) for n in range(5))
+    by_time = inputs.export(spark, medium_tables).dropna(subset=["ups"]).select("created_utc", "name")
+    in_order = [folds[name] for _, name in sorted(set(by_time.collect()))]
+    for half in (in_order[: len(folds) // 2], in_order[len(folds) // 2 :]):
+        assert all(abs(half.count(n) - len(half) / 5) <= 2 * math.sqrt(len(half)) for n in range(5))
     assert by_key(with_random_folds(folded.repartition(3)), "fold") == folds
     assert by_key(with_random_folds(folded, seed=1), "fold") != folds
 

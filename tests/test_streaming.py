@@ -9,11 +9,11 @@ from tests.forum import forum_tables, write_table
 from tests.helpers import MONDAY, assert_matches_sql, assert_same_rows, settings
 from threadlens import schema
 from threadlens.ml.arrival import ArrivalScorer
-from threadlens.ml.boosting import TreeSettings
+from threadlens.ml.trees import TreeSettings
 from threadlens.operators.cleaning import checked_comments
 from threadlens.operators.feed import unusable_fetches
 from threadlens.queries import inputs, streams_sql
-from threadlens.sources.csv_files import bad_records
+from threadlens.sources import csv_files
 from threadlens.streaming import activity, enrich, ingest
 from threadlens.streaming.runner import parquet_stream
 
@@ -112,6 +112,8 @@ def test_a_saved_scorer_gives_a_stream_what_it_gives_a_batch(
     streamed = run_with_a_crash("comment_feed", job)
     assert_same_rows(streamed, expected.select("fetch_id", "id", "predicted"))
     assert streamed.where("predicted IS NULL OR isnan(predicted)").isEmpty()
+    learned = loaded.score(comments).selectExpr("avg(pow(ups - predicted, 2)) < var_pop(ups)")
+    assert learned.first()[0]
 
 
 def test_csv_files_in_several_batches(spark, odd_tables, tmp_path):
@@ -127,4 +129,20 @@ def test_csv_files_in_several_batches(spark, odd_tables, tmp_path):
     deliver(files[4:])
     forget_first_commit(output)
     assert_matches_sql(deliver(files[:4]), streams_sql.STREAM_COMMENT_CSV, odd_tables)
-    assert not bad_records(spark.read.parquet(str(output / "table"))).isEmpty()
+    assert not csv_files.bad_records(spark.read.parquet(str(output / "table"))).isEmpty()
+
+
+def test_a_large_csv_file_is_spread_over_tasks_and_state_over_its_partitions(spark, tmp_path, monkeypatch):
+    def counting_tasks(lines, parse=csv_files.parse_exports):
+        n_tasks.append(lines.rdd.getNumPartitions())
+        return parse(lines)
+
+    n_tasks = []
+    monkeypatch.setattr(csv_files, "parse_exports", counting_tasks)
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/one.csv").write_bytes(forum_tables()["comment_files"][0]["csv_text"].encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        job = ingest.load_csv(spark, f"{tmp_path}/landing", f"{tmp_path}/output")
+        assert job.catch_up(state_partitions=3).count() > 40
+    assert n_tasks[0] > 2
+    assert len(list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))) == 3

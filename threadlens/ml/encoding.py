@@ -10,14 +10,14 @@ from itertools import groupby
 from typing import Any
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from threadlens.ml.predictors import Predictors
 from threadlens.support.small import collect_at_most
@@ -146,6 +146,15 @@ class Assembler(_OnColumns, Transformer):
         return dataset.withColumns({FEATURE_ARRAY: values, "features": array_to_vector(values)})
 
 
+class Averager(_OnColumns, Transformer):
+    """Replaces its columns by their mean, ``predicted``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names = self.getInputCols()
+        mean = F.expr(" + ".join(map(_quoted, names))) / len(names)
+        return dataset.withColumn("predicted", mean).drop(*names)
+
+
 def dense_design(predictors: Predictors) -> Pipeline:
     """``features``: the standardised numeric predictors, then the codes of the categorical ones."""
     outputs = [name + StandardizerModel.suffix for name in predictors.numeric]
@@ -172,11 +181,21 @@ def slot_sources(design: PipelineModel) -> list[str]:
 
 
 def sparse_vectors(design: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``features`` of a fitted :func:`sparse_design` in compressed form."""
-    size = VectorSizeHint(inputCol="_dense", size=len(slot_sources(design)))
-    compress = VectorAssembler(inputCols=["_dense"], outputCol="features")
-    dense = design.transform(rows).withColumnRenamed("features", "_dense")
-    return compress.transform(size.transform(dense)).drop("_dense")
+    """``rows`` with the ``features`` of a fitted :func:`sparse_design`, always in sparse form.
+
+    ``VectorAssembler`` would make well-filled rows dense. Parsing a vector's stored fields is the
+    one way to choose its form without leaving the JVM.
+    """
+    values = F.col(FEATURE_ARRAY)
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.size(values).alias("size"),
+        F.array_compact(F.transform(values, lambda x, slot: F.when(x != 0, slot))).alias("indices"),
+        F.filter(values, lambda x: x != 0).alias("values"),
+    )
+    layout = StructType().add("vector", VectorUDT())
+    vector = F.from_json(F.to_json(F.struct(stored.alias("vector"))), layout)["vector"]
+    return design.transform(rows).withColumn("features", vector)
 
 
 def nonzero_entries(design: PipelineModel, rows: DataFrame) -> DataFrame:

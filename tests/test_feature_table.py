@@ -1,6 +1,16 @@
+import re
+
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, comment, frame
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    comment,
+    frame,
+    plan_of,
+    settings,
+)
 from threadlens import schema
 from threadlens.cli import main
 from threadlens.errors import ReplyCycleError
@@ -40,6 +50,12 @@ def test_options_shape_the_features(spark, two_threads):
     assert (found["a"], found["j"]) == ((0, 9, 0, 0.0), (1, 9, 1, 0.5))
 
 
+def test_the_last_step_shuffles_each_of_its_three_tables_once(spark, two_threads):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(comment_features(two_threads)).split("===== Subqueries")[0]
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["name"] * 3
+
+
 def test_a_cycle_stops_the_job_before_a_table_is_written(spark, tmp_path):
     cycle = frame(spark, [comment("a", "b"), comment("b", "a")])
     with pytest.raises(ReplyCycleError):
@@ -88,9 +104,12 @@ def test_a_late_parent_changes_old_replies_and_a_rerun_changes_nothing(spark, tm
     assert_same_rows(again.drop("status"), first.drop("status"))
 
 
-def test_the_command_line_builds_features_without_saved_vectors(spark, odd_tables, tmp_path):
+def test_without_vectors_the_command_line_needs_a_named_encoder(spark, odd_tables, tmp_path):
     comments = f"{odd_tables}/forum_comments.parquet"
-    main(["features", "--comments", comments, "--feather", "--output", str(tmp_path)])
+    command = ["features", "--comments", comments, "--feather", "--output", str(tmp_path)]
+    with pytest.raises(SystemExit, match="--encoder"):
+        main(command)
+    main([*command, "--encoder", "tests.stand_ins:HashedWordsModel"])
     exported = Table(spark, str(tmp_path / "feather"), file_format=FEATHER).read()
     assert_same_rows(exported, Table(spark, str(tmp_path / "features")).read())
     assert exported.where("clusters IS NULL").isEmpty()

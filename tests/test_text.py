@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.forum import odd_text
 from tests.helpers import by_key, plan_of
+from tests.stand_ins import tag_by_context
 from threadlens.functions.text import clean_body, words
-from threadlens.operators import language, text_tools
+from threadlens.operators import language
 from threadlens.operators.text import TEXT_FEATURES, with_text_features
 from threadlens.queries import text
 from threadlens.support.small import small_table
@@ -77,11 +78,11 @@ def test_a_negation_turns_only_the_next_word(spark):
 
 
 def test_a_failing_analyser_gives_zero_and_the_tagger_sees_context(spark):
-    def analyzer(body):
-        return 1 / len(body), 0.5
+    def analyzer(bodies):
+        return [(1 / len(body), 0.5) for body in bodies]
 
     comments = texts(spark, ["the walk", "we walk!", ""])
-    result = language.analyze_with(comments, lambda: analyzer, lambda: text_tools.tag_by_context)
+    result = language.analyze_with(comments, lambda: analyzer, lambda: tag_by_context)
     columns = ("polarity", "subjectivity", "sentiment_failed", "nouns", "verbs", "verbs_vs_words")
     assert by_key(result, *columns) == {
         0: (0.125, 0.5, 0, 1, 0, 0.0),
@@ -90,8 +91,6 @@ def test_a_failing_analyser_gives_zero_and_the_tagger_sees_context(spark):
     }
 
 
-def test_plugged_in_tools_give_what_calling_them_directly_gives(spark, odd_tables):
-    bodies = by_key(text.clean_comment_text(spark, odd_tables), "body")
-    result = text.language_features_custom_analyzer(spark, odd_tables)
-    expected = {name: text_tools.cue_sentiment(body) for name, body in bodies.items()}
-    assert by_key(result, "polarity", "subjectivity") == expected
+def test_all_27_features_take_one_explode_and_no_sort(spark, small_tables):
+    plan = plan_of(text.text_features_full(spark, small_tables))
+    assert "Sort" not in plan and plan.count(") Generate") == 1

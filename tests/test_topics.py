@@ -4,11 +4,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
 from tests.helpers import assert_same_rows, by_key, comment, frame, settings
+from tests.stand_ins import HashedWordsModel, RefusingModel
 from threadlens.errors import VectorLengthError
 from threadlens.operators.embeddings import SentenceEncoder, attach_vectors, usable_vectors
 from threadlens.operators.kmeans import Centroids, KMeansSettings, fit_kmeans, refine_kmeans
-from threadlens.operators.text_tools import HashedWordsModel
-from threadlens.plans.vectors import VectorStore
+from threadlens.plans.vectors import VectorStore, cluster_comments
 from threadlens.queries import inputs, topics
 from threadlens.support.limits import BLOCK_ROWS
 from threadlens.support.small import small_table
@@ -35,6 +35,23 @@ def judge(labels, vectors):
     return to_means[np.arange(len(own)), own].sum(), (to_means.argmin(axis=1) == own).mean()
 
 
+def independent_inertia(vectors, k=10, starts=20):
+    """What plain Lloyd iterations reach from random rows."""
+    points, random, reached = np.array(list(vectors.values())), np.random.default_rng(1), []
+    for _ in range(starts):
+        own, centroids = None, random.choice(points, k, replace=False)
+        while not np.array_equal(own, own := distances(points, centroids).argmin(axis=1)):
+            centroids = np.array([points[own == n].mean(axis=0) for n in np.unique(own)])
+        reached.append(distances(points, centroids).min(axis=1).sum())
+    return min(reached)
+
+
+def assert_well_clustered(labels, vectors):
+    inertia, share_nearest = judge(labels, vectors)
+    assert share_nearest >= 0.99
+    assert inertia <= 1.1 * independent_inertia({name: vectors[name] for name in labels})
+
+
 def test_separated_groups_are_found(spark):
     vectors = vector_table(spark, [[0, 0], [0, 2], [10, 0], [10, 2]])
     clustering = fit_kmeans(vectors, KMeansSettings(k=2))
@@ -91,14 +108,14 @@ def test_only_comments_with_a_vector_get_a_topic(spark, odd_tables):
     clustered = {name: label for name, label in labels.items() if label is not None}
     assert set(clustered) == set(labels) & set(vectors)
     assert set(clustered.values()) == set(range(10))
-    assert judge(clustered, vectors)[1] >= 0.99
+    assert_well_clustered(clustered, vectors)
 
 
 def test_topics_from_text_are_stable(spark, small_tables):
     vectors = by_key(topics.embed_comments(spark, small_tables), "embedding")
     labels = by_key(topics.topic_clusters_from_text(spark, small_tables), "clusters")
     assert set(labels) == set(vectors)
-    assert judge(labels, vectors)[1] >= 0.99
+    assert_well_clustered(labels, vectors)
 
 
 def test_fitting_on_a_sample_costs_little_quality(spark, medium_tables):
@@ -125,8 +142,9 @@ def test_a_sentence_model_gets_batches_of_eighty(spark):
 
 
 def test_batching_does_not_change_a_sentence_vector(spark, odd_tables):
-    from_spark = by_key(topics.embed_with_sentence_model(spark, odd_tables), "embedding")
-    bodies = by_key(topics.cleaned_texts(inputs.export(spark, odd_tables)), "body")
+    texts = topics.cleaned_texts(inputs.export(spark, odd_tables))
+    from_spark = by_key(SentenceEncoder(HashedWordsModel).encode(texts), "embedding")
+    bodies = by_key(texts, "body")
     alone = {name: HashedWordsModel().encode([body])[0] for name, body in bodies.items()}
     assert from_spark == {name: np.float32(vector).tolist() for name, vector in alone.items()}
 
@@ -145,6 +163,14 @@ def test_topping_up_encodes_each_missing_comment_once(spark, tmp_path):
         store.start_from(vector_table(spark, [[3, 4], None]))
         vectors = store.top_up(comments, SentenceEncoder(Counting))
     assert by_key(vectors, "embedding") == {"v0": [3, 4], "v1": [1, 1], "new": [1, 1]}
-    assert (n_encoded.value, len(store.table.versions.current())) == (2, 2)
+    assert (n_encoded.value, len(store.table.versions.latest().parts)) == (2, 2)
     with pytest.raises(VectorLengthError):
         store.top_up(frame(spark, [comment("later")]), SentenceEncoder(HashedWordsModel))
+
+
+def test_a_restart_of_the_topic_job_encodes_nothing(two_threads, tmp_path):
+    first, again = (
+        by_key(cluster_comments(two_threads, str(tmp_path), encoder=SentenceEncoder(model)), "clusters")
+        for model in (HashedWordsModel, RefusingModel)
+    )
+    assert again == first and len(first) == 10

@@ -95,8 +95,8 @@ class ReplyForest:
         return chains.select("name", "ups", *_CHAIN)
 
     def reach(self) -> DataFrame:
-        """``name``, ``parent_id`` and the comments above (``n_above``) and below (``n_below``)."""
-        columns = ["name", "parent_id", "n_above", "n_below"]
+        """``name``, ``parent_id``, ``depth``, and ``n_above`` and ``n_below`` in comments."""
+        columns = ["name", "parent_id", "depth", "n_above", "n_below"]
         if self.gates is None:
             return self.segments.select(*columns)
         # Replies that arrive through a gate also count for the comments above it in its slice.
@@ -121,7 +121,7 @@ def _arrange(comments: DataFrame, hot: HotKeys) -> DataFrame:
     order = ["link_id", "created_utc", "name"]
     links = comments.select("name", *FOREST_INPUT)
     if hot.any_in("link_id"):
-        crowded = hot.is_hot("link_id")
+        crowded = hot.may_be_hot("link_id")
         whole_threads = links.where(~crowded).repartition("link_id")
         arranged = whole_threads.union(links.where(crowded).repartitionByRange(*order))
     else:

@@ -26,11 +26,8 @@ def distinct_comments(export: DataFrame, *columns: str) -> DataFrame:
 
 
 def visible_texts(export: DataFrame) -> DataFrame:
-    """``name`` and ``body`` of each comment, once, with missing and removed bodies blank.
-
-    The result is partitioned by name, so grouping its words by comment needs no second shuffle.
-    """
-    return export.select("name", visible_body().alias("body")).dropDuplicates(["name"])
+    """``name`` and ``body`` of each comment, once, with missing and removed bodies blank."""
+    return export.select("name", visible_body().alias("body")).distinct()
 
 
 def cleaned_texts(export: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Turning cleaned texts into vectors, and matching saved vectors to comments by name."""
 
+import pkgutil
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -78,6 +79,14 @@ class SentenceEncoder:
         return texts.select("name", embed("body").alias("embedding"))
 
 
+def encoder_named(name: str) -> Encoder:
+    """The encoder that ``module:factory`` makes, which the executors must be able to import too.
+
+    The factory takes no arguments and returns a :class:`SentenceModel`. It is only called there.
+    """
+    return SentenceEncoder(pkgutil.resolve_name(name))
+
+
 def vector_length(vectors: DataFrame) -> int:
     """The one length of all non-null values of ``embedding``, 0 if there are none."""
     length = F.array_size("embedding")

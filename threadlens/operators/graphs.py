@@ -68,20 +68,21 @@ def reply_vertices(forest: ReplyForest) -> DataFrame:
     """Degrees and reach of every ``vertex``: comments, answered posts and absent parents.
 
     Edges point upwards, so ``n_ancestors`` counts the replies below a vertex and
-    ``n_descendants`` the vertices above it.
+    ``n_descendants`` the vertices above it. ``depth`` is 0 where no root is reached.
     """
     reach = forest.reach()
     as_reply = reach.select(
         F.col("name").alias("vertex"),
         F.lit(1).alias("out_degree"),
         (F.col("n_above") + 1).alias("n_descendants"),
+        "depth",
     )
     as_parent = reach.select(
         F.col("parent_id").alias("vertex"),
         F.lit(1).alias("in_degree"),
         (F.col("n_below") + 1).alias("n_ancestors"),
     )
-    counts = ("n_ancestors", "n_descendants", "in_degree", "out_degree")
+    counts = ("n_ancestors", "n_descendants", "in_degree", "out_degree", "depth")
     return (
         as_reply.unionByName(as_parent, allowMissingColumns=True)
         .groupBy("vertex")

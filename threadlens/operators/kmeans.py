@@ -19,8 +19,7 @@ from threadlens import schema
 from threadlens.errors import VectorLengthError
 from threadlens.support.limits import BLOCK_ROWS
 from threadlens.support.ordering import first_rows, is_drawn
-from threadlens.support.partials import PARTIALS, add_partials, emit_partial, narrow_partials
-from threadlens.support.scratch import materialize
+from threadlens.support.scratch import materialize, persisted
 from threadlens.support.small import collect_at_most, small_table
 from threadlens.support.workers import rebatch, ship_package, to_matrix
 
@@ -30,6 +29,8 @@ MAX_ITERATIONS = 300
 DRAWS_PER_CENTROID = 4
 # Rows per matrix product, small enough for the distances to stay in the processor's cache.
 _CHUNK_ROWS = 512
+# Sums arrive in no fixed order, so a centroid at rest still moves by this share of its values.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -158,24 +159,29 @@ def _converge(
     ship_package(spark)
     pack = partial(_pack, width=starts[0].points.shape[1], block_rows=BLOCK_ROWS.of(spark))
     blocks = materialize(vectors.select("embedding").mapInArrow(pack, "matrix binary"), "matrices")
-    n_tasks = blocks.rdd.getNumPartitions()
 
     results, moving = [], starts
-    for iteration in range(max_iterations + 1):
-        if not moving:
-            break
-        all_moments = _moments(blocks, n_tasks, np.stack([start.points for start in moving]))
-        steps = [_step(start, moments) for start, moments in zip(moving, all_moments)]
-        moving = []
-        for reached, moved in steps:
-            saving = reached.sizes @ ((moved.points - reached.centroids.points) ** 2).sum(axis=1)
-            if saving <= tolerance * reached.inertia.sum() or iteration == max_iterations:
-                results.append(reached)
-            else:
-                moving.append(moved)
+    with persisted(blocks):
+        for iteration in range(max_iterations + 1):
+            if not moving:
+                break
+            all_moments = _moments(blocks, np.stack([start.points for start in moving]))
+            steps = [_step(start, moments) for start, moments in zip(moving, all_moments)]
+            moving = []
+            for reached, moved in steps:
+                if _has_settled(reached, moved, tolerance) or iteration == max_iterations:
+                    results.append(reached)
+                else:
+                    moving.append(moved)
     return results
 
 
+def _has_settled(reached: Clustering, moved: Centroids, tolerance: float) -> bool:
+    shift = moved.points - reached.centroids.points
+    at_rest = np.abs(shift).max(initial=0) <= _ROUNDING * np.abs(moved.points).max(initial=0)
+    return at_rest or reached.sizes @ (shift**2).sum(axis=1) <= tolerance * reached.inertia.sum()
+
+
 def _step(start: Centroids, moments: np.ndarray) -> tuple[Clustering, Centroids]:
     """How well ``start`` fits, and the means of its clusters."""
     sums, sizes, squares = moments[:, :-2], moments[:, -2], moments[:, -1]
@@ -185,13 +191,17 @@ def _step(start: Centroids, moments: np.ndarray) -> tuple[Clustering, Centroids]
     return Clustering(start, sizes, np.maximum(inertia, 0.0)), Centroids(start.ids, means)
 
 
-def _moments(blocks: DataFrame, n_tasks: int, points: np.ndarray) -> np.ndarray:
+def _moments(blocks: DataFrame, points: np.ndarray) -> np.ndarray:
     """Per start and centroid: the sum of its vectors, their number and their squared norms."""
-    partials = blocks.mapInArrow(partial(_sum_by_centroid, points=points), PARTIALS)
-    collected = narrow_partials(partials, n_tasks).toArrow()
-    if not collected.num_rows:
-        return np.zeros((*points.shape[:2], points.shape[2] + 2))
-    return add_partials(collected)[0]
+    totals = (
+        blocks.mapInArrow(partial(_sum_by_centroid, points=points), "cell bigint, total double")
+        .groupBy("cell")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
+    )
+    moments = np.zeros((*points.shape[:2], points.shape[2] + 2))
+    moments.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+    return moments
 
 
 def _pack(
@@ -215,7 +225,7 @@ def _sum_by_centroid(
                 norms = np.einsum("ij,ij->i", rows, rows)
                 members = _memberships(rows, norms, points).reshape(len(totals), -1)
                 totals += members @ np.column_stack([rows, np.ones(len(rows)), norms])
-    yield emit_partial(0, [totals.reshape(n_starts, k, -1)])
+    yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
 
 
 def _memberships(rows: np.ndarray, norms: np.ndarray, points: np.ndarray) -> np.ndarray:

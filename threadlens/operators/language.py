@@ -25,10 +25,10 @@ WORD_CLASSES = {
     "verbs": ("VB", "VBD", "VBG", "VBN", "VBP", "VBZ"),
 }
 
-# From a text to its polarity and subjectivity.
-SentimentAnalyzer = Callable[[str], tuple[float, float]]
-# From all tokens of a text to their tags.
-Tagger = Callable[[list[str]], Sequence[str]]
+# From some texts to the polarity and subjectivity of each.
+SentimentAnalyzer = Callable[[list[str]], Sequence[tuple[float, float]]]
+# From the tokens of each of some texts to their tags.
+Tagger = Callable[[list[list[str]]], Sequence[Sequence[str]]]
 
 
 def sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -36,26 +36,7 @@ def sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     A word with several senses counts with their mean. Texts without a match get 0.
     """
-    senses = (
-        schema.require_columns(lexicon, schema.SENTIMENT_LEXICON)
-        .groupBy("word")
-        .agg(F.avg("polarity").alias("polarity"), F.avg("subjectivity").alias("subjectivity"))
-    )
-    occurrences = (
-        texts.select("name", T.bare_words(F.col("body")).alias("word"))
-        .withColumn("previous", F.array_prepend("word", ""))
-        .select("name", F.inline_outer(F.arrays_zip("word", "previous")))
-    )
-    factor = F.when(F.col("previous").isin(*NEGATIONS), NEGATION_FACTOR).otherwise(1.0)
-    return (
-        look_up(occurrences, senses, "word")
-        .groupBy("name")
-        .agg(
-            F.count("polarity").alias("n_matches"),
-            F.zeroifnull(F.avg(F.col("polarity") * factor)).alias("polarity"),
-            F.zeroifnull(F.avg("subjectivity")).alias("subjectivity"),
-        )
-    )
+    return _lexicon_features(texts.select("name", "body"), lexicon, None)
 
 
 def word_classes(texts: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
@@ -63,32 +44,57 @@ def word_classes(texts: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
 
     Words that the lexicon lacks count nowhere. A ratio is null where its divisor is 0.
     """
-    tags = schema.require_columns(tag_lexicon, schema.TAG_LEXICON).select("word", "tag")
-    sizes = _text_sizes()
-    occurrences = (
-        texts.withColumns(sizes)
-        .select("name", *sizes, F.explode_outer(T.tagger_tokens(F.col("body"))).alias("token"))
-        .withColumn("word", F.lower("token"))
-    )
-    return (
-        look_up(occurrences, tags, "word")
-        .groupBy("name", *sizes)
-        .agg(*(F.count_if(F.col("tag").isin(*of)).alias(kind) for kind, of in WORD_CLASSES.items()))
-        .withColumns(_class_ratios())
-        .drop(*sizes)
-    )
+    return _lexicon_features(texts.select("name", "body"), None, tag_lexicon)
 
 
-def with_language_features(
+def language_features(
     texts: DataFrame, lexicon: DataFrame | None = None, tag_lexicon: DataFrame | None = None
 ) -> DataFrame:
-    """Add the two sentiment scores and the six word-class ratios, each if its lexicon is given."""
-    widened = texts
+    """Replace ``body`` by two sentiment scores and six word-class ratios, as lexicons are given."""
+    if lexicon is None and tag_lexicon is None:
+        return texts.drop("body")
+    return _lexicon_features(texts, lexicon, tag_lexicon).drop("n_matches", *WORD_CLASSES)
+
+
+def _lexicon_features(
+    texts: DataFrame, lexicon: DataFrame | None, tag_lexicon: DataFrame | None
+) -> DataFrame:
+    """Both kinds of word go through one explode, side by side, and meet in one aggregate."""
+    body, lists = F.col("body"), []
     if lexicon is not None:
-        widened = widened.join(sentiment(texts, lexicon).drop("n_matches"), "name")
+        texts = texts.withColumn("_word", T.bare_words(body))
+        texts = texts.withColumn("_previous", F.array_prepend("_word", ""))
+        lists += ["_word", "_previous"]
     if tag_lexicon is not None:
-        widened = widened.join(word_classes(texts, tag_lexicon).drop(*WORD_CLASSES), "name")
-    return widened
+        texts = texts.withColumns({**_text_sizes(), "_token": T.tagger_tokens(body)})
+        lists += ["_token"]
+    carried = texts.drop("name", "body", *lists).columns
+    words = texts.select("name", *carried, F.inline_outer(F.arrays_zip(*lists)))
+
+    totals = [F.first(name).alias(name) for name in carried]
+    if lexicon is not None:
+        words = look_up(words, _mean_senses(lexicon), "_word")
+        factor = F.when(F.col("_previous").isin(*NEGATIONS), NEGATION_FACTOR).otherwise(1.0)
+        totals += [
+            F.count("polarity").alias("n_matches"),
+            F.zeroifnull(F.avg(F.col("polarity") * factor)).alias("polarity"),
+            F.zeroifnull(F.avg("subjectivity")).alias("subjectivity"),
+        ]
+    if tag_lexicon is None:
+        return words.groupBy("name").agg(*totals)
+
+    tags = schema.require_columns(tag_lexicon, schema.TAG_LEXICON).select("word", "tag")
+    words = look_up(words.withColumn("word", F.lower("_token")), tags, "word")
+    totals += [F.count_if(F.col("tag").isin(*of)).alias(kind) for kind, of in WORD_CLASSES.items()]
+    return words.groupBy("name").agg(*totals).withColumns(_class_ratios()).drop(*_text_sizes())
+
+
+def _mean_senses(lexicon: DataFrame) -> DataFrame:
+    return (
+        schema.require_columns(lexicon, schema.SENTIMENT_LEXICON)
+        .groupBy(F.col("word").alias("_word"))
+        .agg(F.avg("polarity").alias("polarity"), F.avg("subjectivity").alias("subjectivity"))
+    )
 
 
 def analyze_with(
@@ -98,47 +104,43 @@ def analyze_with(
 ) -> DataFrame:
     """Sentiment and word classes of each text according to a user's own tools.
 
-    The loaders run once per task. The tagger sees all tokens of a text at once, so it can use
-    their context. Where the analyser raises, both scores are 0 and ``sentiment_failed`` is 1; an
-    error in the tagger fails the job.
+    The loaders run once per task, and the tools get a batch of whole texts at a time. Where the
+    analyser raises, the batch is halved until the text at fault is found; its scores are 0 and
+    ``sentiment_failed`` is 1. An error in the tagger fails the job.
     """
     ship_package(texts.sparkSession)
-    layout = {
-        "polarity": "double",
-        "subjectivity": "double",
-        "sentiment_failed": "int",
-        **dict.fromkeys(WORD_CLASSES, "bigint"),
-    }
+    scores = {"polarity": "double", "subjectivity": "double", "sentiment_failed": "int"}
 
-    @F.pandas_udf(schema.ddl(layout))
+    @F.pandas_udf(schema.ddl({**scores, "tags": "array<string>"}))
     def analyze(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         analyzer, tagger = load_analyzer(), load_tagger()
         for bodies, token_lists in batches:
-            results = [
-                (*_score_or_zero(analyzer, body), *_count_classes(tagger(list(tokens))))
-                for body, tokens in zip(bodies, token_lists)
-            ]
-            yield pd.DataFrame(results, columns=list(layout))
+            found = pd.DataFrame(_scores_or_zero(analyzer, bodies.tolist()), columns=list(scores))
+            yield found.assign(tags=pd.Series(tagger(token_lists.map(list).tolist()), dtype=object))
 
     sizes = _text_sizes()
+    counts = {kind: _count_tags(of) for kind, of in WORD_CLASSES.items()}
     return (
         texts.withColumns({**sizes, "_found": analyze("body", T.tagger_tokens(F.col("body")))})
         .select("name", "_found.*", *sizes)
+        .withColumns(counts)
         .withColumns(_class_ratios())
-        .drop(*sizes)
+        .drop("tags", *sizes)
     )
 
 
-def _score_or_zero(analyzer: SentimentAnalyzer, text: str) -> tuple[float, float, int]:
+def _scores_or_zero(analyzer: SentimentAnalyzer, texts: list[str]) -> list[tuple]:
     try:
-        polarity, subjectivity = analyzer(text)
-        return float(polarity), float(subjectivity), 0
+        return [(float(polarity), float(other), 0) for polarity, other in analyzer(texts)]
     except Exception:
-        return 0.0, 0.0, 1
+        if len(texts) <= 1:
+            return [(0.0, 0.0, 1)] * len(texts)
+    half = len(texts) // 2
+    return _scores_or_zero(analyzer, texts[:half]) + _scores_or_zero(analyzer, texts[half:])
 
 
-def _count_classes(tags: Sequence[str]) -> list[int]:
-    return [sum(map(tags.count, of_class)) for of_class in WORD_CLASSES.values()]
+def _count_tags(wanted: Sequence[str]) -> Column:
+    return F.size(F.filter("tags", lambda tag: tag.isin(*wanted))).cast("bigint")
 
 
 def _text_sizes() -> dict[str, Column]:

@@ -58,11 +58,17 @@ class NetworkMetrics:
         hot = hot or hot_comment_keys(comments)
         of_comments, of_authors = run_together(
             comments.sparkSession,
-            lambda: _comment_metrics(forest or ReplyForest.of(comments, hot)),
+            lambda: comment_metrics(forest or ReplyForest.of(comments, hot)).drop("depth"),
             lambda: _author_metrics(comments, seats, hot),
         )
-        of_threads = comments.groupBy("link_id").agg(F.count("*").alias("link_popularity"))
-        return cls(of_comments, of_authors, of_threads)
+        return cls(of_comments, of_authors, thread_sizes(comments))
+
+    @classmethod
+    def fit_for_arrivals(cls, comments: DataFrame, seats: int = DEFAULT_SEATS) -> "NetworkMetrics":
+        """Fit authors and threads only, for new comments, which no reply graph has seen."""
+        nothing = comments.select("name", *(F.lit(0.0).alias(n) for n in COMMENT_METRICS)).limit(0)
+        of_authors = _author_metrics(comments, seats, HotKeys.find(comments, "parent_id"))
+        return cls(nothing, of_authors, thread_sizes(comments))
 
     def transform(
         self, rows: DataFrame, row_key: str = "name", hot: HotKeys | None = None
@@ -105,22 +111,34 @@ class NetworkMetrics:
         return cls(*(spark.read.parquet(f"{folder}/{part.name}") for part in fields(cls)))
 
 
-def _comment_metrics(forest: ReplyForest) -> DataFrame:
+def comment_metrics(forest: ReplyForest) -> DataFrame:
+    """The ``depth`` and the :data:`COMMENT_METRICS` of every ``name`` in the reply graph."""
     vertices = materialize(graphs.reply_vertices(forest), "vertices")
     return graphs.with_centrality(vertices, "com").select(
-        F.col("vertex").alias("name"), *COMMENT_METRICS
+        F.col("vertex").alias("name"), "depth", *COMMENT_METRICS
     )
 
 
-def _author_metrics(comments: DataFrame, seats: int, hot: HotKeys) -> DataFrame:
+def author_standing(comments: DataFrame, seats: int, hot: HotKeys) -> DataFrame:
+    """A stored table of the centralities and the influence of each author in the author graph."""
     edges = materialize(graphs.author_edges(comments, hot), "edges")
     elected = elect_authors(edges, seats).select("author", F.lit(1).alias("author_is_influential"))
+    central = graphs.with_centrality(graphs.author_degrees(edges), "author")
+    standing = central.join(elected, "author", "left").drop("in_degree", "out_degree")
+    return materialize(standing.fillna(0), "authors")
+
+
+def thread_sizes(comments: DataFrame) -> DataFrame:
+    """The ``link_popularity`` of each thread: its number of comments."""
+    return comments.groupBy("link_id").agg(F.count("*").alias("link_popularity"))
+
+
+def _author_metrics(comments: DataFrame, seats: int, hot: HotKeys) -> DataFrame:
     return (
         comments.where(F.col("author").isNotNull())
         .groupBy("author")
         .agg(F.count("*").alias("author_implication"))
-        .join(graphs.with_centrality(graphs.author_degrees(edges), "author"), "author", "left")
-        .join(elected, "author", "left")
+        .join(author_standing(comments, seats, hot), "author", "left")
         .select("author", *AUTHOR_METRICS)
         .fillna(0)
     )

@@ -4,7 +4,7 @@ All operators expect one row per comment. ``hot`` lets callers share one search
 between operators; without it each looks for its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ THREAD_FEATURES = (
     "author_count",
     "parent_id_count",
 )
+# The columns that all lookups between comments need; texts stay out of their shuffles.
+THREAD_KEYS = ("name", "parent_id", "link_id", "author", "created_utc", "ups")
 
 
 def hot_comment_keys(comments: DataFrame) -> HotKeys:
@@ -78,9 +80,9 @@ def with_author_position(comments: DataFrame, hot: HotKeys | None = None) -> Dat
     hot = hot or HotKeys.find(comments, "author")
     if not hot.any_in("author"):
         return _position_by_window(comments)
-    crowded = hot.is_hot("author") & F.col("author").isNotNull()
+    crowded = hot.may_be_hot("author") & F.col("author").isNotNull()
     return _position_by_window(comments.where(~crowded)).unionByName(
-        _position_by_sort(comments.where(crowded))
+        _position_by_sort(comments.where(crowded), hot)
     )
 
 
@@ -99,14 +101,13 @@ def _position_by_window(comments: DataFrame) -> DataFrame:
     )
 
 
-def _position_by_sort(hot_comments: DataFrame) -> DataFrame:
+def _position_by_sort(hot_comments: DataFrame, hot: HotKeys) -> DataFrame:
     numbered = number_rows(hot_comments, ["author", "created_utc", "name"], "_place")
-    # One row per hot author, of which there are at most MAX_HOT_KEYS.
     spans = numbered.groupBy("author").agg(
         F.min("_place").alias("_first"), F.count("*").alias("author_count")
     )
     return (
-        numbered.join(F.broadcast(spans), "author")
+        hot.join(numbered, spans, "author", "inner")
         .withColumn("num_comments", F.col("_place") - F.col("_first") + 1)
         .drop("_place", "_first")
     )
@@ -138,30 +139,37 @@ def thread_features(
     hot = hot or hot_comment_keys(comments)
     context, forest = run_together(
         comments.sparkSession,
-        lambda: _parent_and_author_context(comments, hot),
+        lambda: thread_context(comments, hot),
         lambda: forest or ReplyForest.of(comments, hot),
     )
     depths = forest.chains().select("name", F.zeroifnull("depth").alias("depth"))
-    return (
-        comments.withColumn("body", visible_body())
-        .join(context, "name")
-        .join(depths, "name")
-        .withColumns(
-            {"is_root": is_root(), "deleted": mentions_deleted(), **posting_time(time_zone)}
-        )
-        .select(*comments.columns, *THREAD_FEATURES)
-    )
+    placed = with_own_features(comments, time_zone).join(context, "name").join(depths, "name")
+    return placed.select(*comments.columns, *THREAD_FEATURES)
+
 
+def with_own_features(comments: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Blank missing or removed bodies, and add the thread features that need no other comment."""
+    own = {"is_root": is_root(), "deleted": mentions_deleted(), **posting_time(time_zone)}
+    return comments.withColumn("body", visible_body()).withColumns(own)
+
+
+def thread_context(
+    comments: DataFrame, hot: HotKeys, lookups: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """A stored table of ``name`` and the features that come from a comment's parent and author.
 
-def _parent_and_author_context(comments: DataFrame, hot: HotKeys) -> DataFrame:
-    keys = comments.select("name", "parent_id", "link_id", "author", "created_utc", "ups")
+    ``lookups`` are further tables, each by the one of the :data:`THREAD_KEYS` that is its key.
+    Their columns are picked up on the way.
+    """
+    keys = comments.select(*THREAD_KEYS)
+    context = with_parent(with_author_position(keys, hot), keys, hot)
+    for column, table in (lookups or {}).items():
+        context = hot.join(context, table, column)
     root = is_root() == 1
-    context = with_parent(with_author_position(keys, hot), keys, hot).select(
-        "name",
-        F.when(root & is_labelled(), 0.0).otherwise(F.col("parent_ups")).alias("parent_ups"),
-        F.when(root, 0).otherwise(F.col("time_since_parent")).alias("time_since_parent"),
-        "num_comments",
-        "author_count",
-        "parent_id_count",
-    )
+    context = context.withColumns(
+        {
+            "parent_ups": F.when(root & is_labelled(), 0.0).otherwise(F.col("parent_ups")),
+            "time_since_parent": F.when(root, 0).otherwise(F.col("time_since_parent")),
+        }
+    ).drop("parent_found", *THREAD_KEYS[1:])
     return fill_with_mode(materialize(context, "context"), ["parent_ups", "time_since_parent"])

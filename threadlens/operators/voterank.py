@@ -12,8 +12,9 @@ one full tally per seat.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import accumulate, islice
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from threadlens.operators.graphs import author_degrees
 from threadlens.support.limits import ELECTION_EDGES
 from threadlens.support.ordering import first_rows
-from threadlens.support.scratch import materialize
+from threadlens.support.scratch import LoopTable
 from threadlens.support.skew import HotKeys
 from threadlens.support.small import small_table
 
@@ -56,22 +57,29 @@ def elect_authors(edges: DataFrame, seats: int = DEFAULT_SEATS) -> DataFrame:
     return small_table(edges.sparkSession, rows, "election int, author string, score double")
 
 
-def _elect_all(first_votes: DataFrame, n_contenders: int, loss: int) -> Iterator[_Standing]:
+def _elect_all(votes: DataFrame, n_contenders: int, loss: int) -> Iterator[_Standing]:
     """Yield winners until no positive score is left."""
-    winners: list[_Standing] = []
+    # Most elections end before any vote is updated, so hot voters are found on first use.
+    find_hot = cache(partial(HotKeys.find, votes, "author_to"))
+    remaining = LoopTable("votes")
     while True:
-        votes = _votes_after(first_votes, winners, loss)
         leaders = _tally(votes, n_contenders + 1)
         outsider = leaders.pop() if len(leaders) > n_contenders else None
-        for winner in _elect_contenders(leaders, outsider, votes, loss):
+        winners = []
+        for winner in _elect_contenders(leaders, outsider, votes, loss, find_hot):
             winners.append(winner)
             yield winner
         if outsider is None:
             return
+        votes = remaining.advance(_votes_after(votes, winners, loss, find_hot()))
 
 
 def _elect_contenders(
-    leaders: list[_Standing], outsider: _Standing | None, all_votes: DataFrame, loss: int
+    leaders: list[_Standing],
+    outsider: _Standing | None,
+    all_votes: DataFrame,
+    loss: int,
+    find_hot: Callable[[], HotKeys],
 ) -> Iterator[_Standing]:
     """Yield winners from ``leaders`` until the ``outsider`` might be next."""
     budget = ELECTION_EDGES.of(all_votes.sparkSession)
@@ -79,32 +87,30 @@ def _elect_contenders(
         yield from _elect_shortlist(leaders, outsider, all_votes, loss)
         return
 
-    votes = first_votes = materialize(_votes_for(all_votes, leaders), "contenders")
-    winners: list[_Standing] = []
+    remaining = LoopTable("contenders")
+    votes = remaining.advance(_votes_for(all_votes, leaders))
     while leaders and (outsider is None or leaders[0] < outsider):
         n_listed = sum(total <= budget for total in accumulate(one.n_voters for one in leaders))
         unlisted = [*leaders[n_listed:], *([outsider] if outsider else [])]
         shortlisted = _elect_shortlist(leaders[:n_listed], min(unlisted, default=None), votes, loss)
+        winners = []
         # A leader with too many voters to collect wins the next seat as tallied.
         for winner in shortlisted if n_listed else leaders[:1]:
             winners.append(winner)
             yield winner
-        votes = _votes_after(first_votes, winners, loss)
+        votes = remaining.advance(_votes_after(votes, winners, loss, find_hot()))
         leaders = _tally(votes, len(leaders))
 
 
-def _votes_after(votes: DataFrame, winners: list[_Standing], loss: int) -> DataFrame:
+def _votes_after(votes: DataFrame, winners: list[_Standing], loss: int, hot: HotKeys) -> DataFrame:
     """The votes for unelected authors whose voter has ``ability`` left once ``winners`` won."""
-    if not winners:
-        return votes
     elected = _author_list(votes.sparkSession, winners)
     spent = _votes_for(votes, winners).groupBy("author_to").agg(F.sum(F.lit(loss)).alias("spent"))
     running = votes.join(elected, "author_from", "left_anti").join(
         elected.toDF("author_to"), "author_to", "left_anti"
     )
     return (
-        HotKeys.find(votes, "author_to")
-        .join(running, spent, "author_to", spread_by="author_from")
+        hot.join(running, spent, "author_to", spread_by="author_from")
         .withColumn("ability", F.col("ability") - F.zeroifnull("spent"))
         .where(F.col("ability") > 0)
         .drop("spent")

@@ -1,28 +1,33 @@
 """From comments to the stored table of thread, text, network and topic features."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.errors import SchemaError
+from threadlens.functions.comments import special_author_flags
+from threadlens.functions.text import clean_body
 from threadlens.ml.predictors import Predictors
+from threadlens.operators import network, threads
 from threadlens.operators.ancestry import ReplyForest
-from threadlens.operators.cleaning import checked_comments, cleaned_texts
+from threadlens.operators.cleaning import checked_comments
 from threadlens.operators.embeddings import Encoder
 from threadlens.operators.kmeans import KMeansSettings
-from threadlens.operators.language import with_language_features
-from threadlens.operators.network import NETWORK_FEATURES, NetworkMetrics
+from threadlens.operators.language import language_features
+from threadlens.operators.network import NETWORK_FEATURES
 from threadlens.operators.text import TEXT_FEATURES, with_text_features
-from threadlens.operators.threads import THREAD_FEATURES, hot_comment_keys, thread_features
-from threadlens.operators.topics import TOPIC_SETTINGS, fit_topics
+from threadlens.operators.threads import THREAD_FEATURES
+from threadlens.operators.topics import TOPIC_SETTINGS
 from threadlens.operators.voterank import DEFAULT_SEATS
-from threadlens.plans.ingest import ingest_csv, set_conflicts_aside
-from threadlens.plans.vectors import VectorStore
-from threadlens.sources.csv_files import EXPORT_FIELDS
+from threadlens.plans.ingest import ingest_csv, set_conflicts_aside, with_extra_columns
+from threadlens.plans.vectors import cluster_comments, require_vector_source
+from threadlens.sources.csv_files import good_records
 from threadlens.sources.tables import Table
 from threadlens.support.concurrency import run_together
+from threadlens.support.scratch import scratch_scope
 
 FEATURES = (*THREAD_FEATURES, *TEXT_FEATURES, *NETWORK_FEATURES, "clusters")
 
@@ -44,75 +49,84 @@ class FeatureOptions:
 
 
 def comment_features(comments: DataFrame, options: FeatureOptions = FeatureOptions()) -> DataFrame:
-    """Add the thread, text and network features to a stored table with one row per comment."""
-    hot = hot_comment_keys(comments)
-    forest = ReplyForest.of(comments, hot)
-    in_thread, metrics = run_together(
+    """Add the thread, text and network features to a stored table with one row per comment.
+
+    One narrow table of keys goes through the lookups by author, parent and thread. The texts meet
+    it and the reply graph at the end, in one shuffle by name.
+    """
+    if taken := [name for name in comments.columns if name.lower() in FEATURES]:
+        raise SchemaError(f"the columns {taken} have the names of features")
+    hot = threads.hot_comment_keys(comments)
+
+    def look_up_keys() -> DataFrame:
+        standing = network.author_standing(comments, options.influential_seats, hot)
+        lookups = {"author": standing, "link_id": network.thread_sizes(comments)}
+        return threads.thread_context(comments, hot, lookups)
+
+    context, in_graph = run_together(
         comments.sparkSession,
-        lambda: thread_features(comments, options.time_zone, hot, forest),
-        lambda: NetworkMetrics.fit(comments, options.influential_seats, hot, forest),
+        look_up_keys,
+        lambda: network.comment_metrics(ReplyForest.of(comments, hot)),
+    )
+    placed = (
+        threads.with_own_features(comments, options.time_zone)
+        .join(context, "name")
+        .join(in_graph, "name")
+        .withColumns({"author_implication": F.col("author_count"), **special_author_flags()})
+        .fillna(0, network.AUTHOR_METRICS)
     )
-    in_network = metrics.transform(comments.select("name", "author", "link_id"), hot=hot)
-    placed = in_thread.join(in_network.drop("author", "link_id"), "name")
     features = with_text_features(placed, options.stop_words).select(
         *comments.columns, *THREAD_FEATURES, *TEXT_FEATURES, *NETWORK_FEATURES
     )
     lexicons = (options.sentiment_lexicon, options.tag_lexicon)
     if any(lexicon is not None for lexicon in lexicons):
-        of_language = with_language_features(cleaned_texts(comments), *lexicons)
-        features = features.join(of_language.drop("body"), "name")
+        texts = comments.select("name", clean_body().alias("body"))
+        features = features.join(language_features(texts, *lexicons), "name")
     return features
 
 
-def cluster_comments(
-    comments: DataFrame, vectors: DataFrame, output: str, settings: KMeansSettings = TOPIC_SETTINGS
-) -> DataFrame:
-    """``name`` and ``clusters`` of comments with a vector. Writes the table ``centroids``."""
-    spark = comments.sparkSession
-    topics, clustering = fit_topics(comments, vectors, settings)
-    Table(spark, f"{output}/centroids").replace(clustering.to_table(spark).coalesce(1))
-    return topics
-
-
 def build_feature_table(
-    export: DataFrame, vectors: DataFrame, output: str, options: FeatureOptions = FeatureOptions()
+    export: DataFrame,
+    vectors: DataFrame | None,
+    output: str,
+    options: FeatureOptions = FeatureOptions(),
+    encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Write the table ``features`` under ``output`` from comments and their saved vectors.
+    """Write the table ``features`` under ``output`` from comments, keeping any extra columns.
 
-    ``export`` may hold copies. Missing columns, null or conflicting names and reply cycles raise
-    before the table is touched.
+    Topics come from the saved ``vectors`` and, for comments without one, from the ``encoder``; one
+    of the two is needed. ``export`` may hold copies. Missing columns, null or conflicting names and
+    reply cycles raise before the table is touched.
     """
-    comments = checked_comments(export)
-    features, topics = run_together(
-        export.sparkSession,
-        lambda: comment_features(comments, options),
-        lambda: cluster_comments(comments, vectors, output, options.topics),
-    )
-    return _store(features, topics, output)
+    require_vector_source(vectors, encoder)
+    with scratch_scope(export.sparkSession):
+        return _build(checked_comments(export), vectors, encoder, output, options)
 
 
 def csv_to_feature_table(
     spark: SparkSession,
     csv_folder: str,
-    encoder: Encoder,
+    encoder: Encoder | None,
     output: str,
     options: FeatureOptions = FeatureOptions(),
-    fields: Sequence[str] = EXPORT_FIELDS,
+    vectors: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the table ``features`` under ``output`` from CSV exports, encoding their texts.
+    """As :func:`build_feature_table`, from CSV exports that each have their own header.
 
-    Bad records are quarantined in ``records`` and conflicting names in ``comments``. Vectors are
-    kept in ``vectors``, so a restart encodes only what is missing there.
+    Bad records are quarantined in ``records`` and conflicting names in ``comments``. Extra columns
+    are kept, and those that hold only numbers become predictors.
     """
-    records = ingest_csv(spark, csv_folder, f"{output}/records", fields)
-    comments = set_conflicts_aside(records, f"{output}/comments")
+    require_vector_source(vectors, encoder)
+    records = good_records(ingest_csv(spark, csv_folder, f"{output}/records"))
+    with scratch_scope(spark):
+        comments = with_extra_columns(set_conflicts_aside(records, f"{output}/comments"), records)
+        return _build(comments, vectors, encoder, output, options)
 
-    def cluster() -> DataFrame:
-        vectors = VectorStore(spark, f"{output}/vectors").top_up(comments, encoder)
-        return cluster_comments(comments, vectors, output, options.topics)
 
-    features, topics = run_together(spark, lambda: comment_features(comments, options), cluster)
-    return _store(features, topics, output)
+def store_features(features: DataFrame, topics: DataFrame, output: str) -> DataFrame:
+    """Add each comment's ``clusters`` and write the table ``features`` under ``output``."""
+    table = features.join(topics, "name", "left").select(*features.columns, "clusters")
+    return Table(features.sparkSession, f"{output}/features").replace(table)
 
 
 def require_features(table: DataFrame) -> DataFrame:
@@ -124,6 +138,16 @@ def require_features(table: DataFrame) -> DataFrame:
     return table
 
 
-def _store(features: DataFrame, topics: DataFrame, output: str) -> DataFrame:
-    table = features.join(topics, "name", "left").select(*features.columns, "clusters")
-    return Table(features.sparkSession, f"{output}/features").replace(table)
+def _build(
+    comments: DataFrame,
+    vectors: DataFrame | None,
+    encoder: Encoder | None,
+    output: str,
+    options: FeatureOptions,
+) -> DataFrame:
+    features, topics = run_together(
+        comments.sparkSession,
+        lambda: comment_features(comments, options),
+        lambda: cluster_comments(comments, output, vectors, encoder, options.topics),
+    )
+    return store_features(features, topics, output)

@@ -1,41 +1,94 @@
-"""A store of comment vectors, so that no text is encoded twice."""
+"""A store of comment vectors, so that no text is encoded twice, and the topics found in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.errors import VectorLengthError
-from threadlens.operators.cleaning import cleaned_texts, distinct_comments
+from threadlens.functions.text import clean_body
+from threadlens.operators.cleaning import cleaned_texts
 from threadlens.operators.embeddings import Encoder, usable_vectors, vector_length
+from threadlens.operators.kmeans import KMeansSettings
+from threadlens.operators.topics import TOPIC_SETTINGS, fit_topics
 from threadlens.sources.tables import Table
-from threadlens.support.scratch import materialize
+from threadlens.support.scratch import materialize, scratch_scope
 
 
 class VectorStore:
-    """A table of ``name``, a non-null ``embedding``, and its ``origin``: 'saved' or 'encoded'."""
+    """A table of ``name``, a non-null ``embedding``, and its ``origin``: 'saved' or 'encoded'.
+
+    Beside each vector it keeps a hash of the cleaned text that it stands for, to notice edits.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, key=["name"])
 
-    def start_from(self, saved: DataFrame) -> None:
-        """Fill a new store with vectors from elsewhere. An existing store is left as it is."""
-        if not self.table.exists():
-            self.table.replace(usable_vectors(saved).withColumn("origin", F.lit("saved")))
+    def start_from(self, saved: DataFrame, comments: DataFrame | None = None) -> None:
+        """Fill a new store with vectors from elsewhere. An existing store is left as it is.
+
+        If the ``comments`` that the vectors were made from are given, only their vectors are taken.
+        Otherwise the texts are unknown, and these vectors never count as out of date.
+        """
+        if self.table.exists():
+            return
+        vectors = usable_vectors(saved).withColumn("origin", F.lit("saved"))
+        if comments is None:
+            self.table.replace(vectors.withColumn("text_hash", F.lit(None).cast("bigint")))
+        else:
+            self.table.replace(vectors.join(_text_hashes(comments), "name"))
 
     def top_up(self, comments: DataFrame, encoder: Encoder) -> DataFrame:
-        """Encode the comments that the store lacks, and return all its rows."""
-        texts = cleaned_texts(comments)
+        """Encode the comments whose vector is missing or out of date; return all stored rows."""
         if not self.table.exists():
-            return self.table.replace(_encode(texts, encoder))
+            return self.table.replace(_encode(comments, encoder)).drop("text_hash")
         stored = self.table.read()
-        # Stored first, so that a short list of names is applied before any text is shuffled.
-        missing = materialize(distinct_comments(comments).join(stored, "name", "anti"), "missing")
-        new = materialize(_encode(texts.join(missing, "name", "semi"), encoder), "encoded")
-        if length := vector_length(new):
-            if any(len(row.embedding) != length for row in stored.take(1)):
-                raise VectorLengthError(f"the encoder's {length} values do not fit the store")
-            self.table.merge(new)
-        return self.table.read()
-
-
-def _encode(texts: DataFrame, encoder: Encoder) -> DataFrame:
-    return encoder.encode(texts).select("name", "embedding", F.lit("encoded").alias("origin"))
+        known = stored.select(F.col("name").alias("known"), F.col("text_hash").alias("known_hash"))
+        same_text = F.coalesce(F.col("text_hash") == F.col("known_hash"), F.lit(True))
+        due = _text_hashes(comments).join(known, (F.col("name") == known.known) & same_text, "anti")
+        with scratch_scope(comments.sparkSession):
+            # Stored first, so that a short list of names is applied before any text is shuffled.
+            waiting = comments.join(materialize(due.select("name"), "due"), "name", "semi")
+            new = materialize(_encode(waiting, encoder), "encoded")
+            if length := vector_length(new):
+                if any(len(row.embedding) != length for row in stored.take(1)):
+                    raise VectorLengthError(f"the encoder's {length} values do not fit the store")
+                self.table.merge(new)
+        return self.table.read().drop("text_hash")
+
+
+def cluster_comments(
+    comments: DataFrame,
+    output: str,
+    vectors: DataFrame | None = None,
+    encoder: Encoder | None = None,
+    settings: KMeansSettings = TOPIC_SETTINGS,
+) -> DataFrame:
+    """``name`` and ``clusters`` of comments with a vector. Writes the table ``centroids``.
+
+    An ``encoder`` supplies what the saved ``vectors`` lack. Its results are kept in the table
+    ``vectors`` under ``output``, so a restart encodes nothing again.
+    """
+    require_vector_source(vectors, encoder)
+    spark = comments.sparkSession
+    if encoder is not None:
+        store = VectorStore(spark, f"{output}/vectors")
+        if vectors is not None:
+            store.start_from(vectors, comments)
+        vectors = store.top_up(comments, encoder)
+    topics, clustering = fit_topics(comments, vectors, settings)
+    Table(spark, f"{output}/centroids").replace(clustering.to_table(spark).coalesce(1))
+    return topics
+
+
+def require_vector_source(vectors: DataFrame | None, encoder: Encoder | None) -> None:
+    """Raise unless there is something to find topics in."""
+    if vectors is None and encoder is None:
+        raise ValueError("topics need saved vectors, a text encoder or both")
+
+
+def _text_hashes(comments: DataFrame) -> DataFrame:
+    return comments.select("name", F.xxhash64(clean_body()).alias("text_hash")).distinct()
+
+
+def _encode(comments: DataFrame, encoder: Encoder) -> DataFrame:
+    vectors = encoder.encode(cleaned_texts(comments)).select("name", "embedding")
+    return vectors.withColumn("origin", F.lit("encoded")).join(_text_hashes(comments), "name")

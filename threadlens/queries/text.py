@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.operators import language, text_tools
+from threadlens.operators import language
 from threadlens.operators.cleaning import cleaned_texts, distinct_comments, visible_texts
 from threadlens.operators.text import with_text_features
 from threadlens.queries import inputs
@@ -81,23 +81,14 @@ def part_of_speech_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def text_features_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All 27 text features: the usual nineteen, sentiment and the word-class ratios."""
-    return language.with_language_features(
+    return language.language_features(
         text_features(spark, sf_dir),
         inputs.table(spark, sf_dir, "sentiment_lexicon"),
         inputs.table(spark, sf_dir, "tag_lexicon"),
-    ).drop("body")
+    )
 
 
 def document_text_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nineteen text features of another table's text column, here whole documents."""
     documents = use_all_cores(inputs.table(spark, sf_dir, "documents"))
     return with_text_features(documents, inputs.stop_words(spark, sf_dir), "text").drop("text")
-
-
-def language_features_custom_analyzer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sentiment and word classes from plugged-in Python tools, here the two bundled ones."""
-    return language.analyze_with(
-        cleaned_texts(inputs.export(spark, sf_dir)),
-        load_analyzer=lambda: text_tools.cue_sentiment,
-        load_tagger=lambda: text_tools.tag_by_context,
-    )

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import embeddings, kmeans, topics
 from threadlens.operators.cleaning import cleaned_texts, distinct_comments
-from threadlens.operators.text_tools import HashedWordsModel
-from threadlens.plans.features import cluster_comments
-from threadlens.plans.vectors import VectorStore
+from threadlens.plans.vectors import VectorStore, cluster_comments
 from threadlens.queries import inputs
 from threadlens.sources.tables import Table
 from threadlens.support.scratch import materialize, scratch_path
@@ -25,13 +23,6 @@ def embed_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Table(spark, scratch_path(spark, "vectors"), key=["name"]).replace(vectors)
 
 
-def embed_with_sentence_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode and save each cleaned text with a sentence model, here the bundled one."""
-    encoder = embeddings.SentenceEncoder(HashedWordsModel)
-    store = VectorStore(spark, scratch_path(spark, "vectors"))
-    return store.top_up(inputs.export(spark, sf_dir), encoder).drop("origin")
-
-
 def top_up_saved_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete the saved vectors by encoding only the comments that lack one."""
     store = VectorStore(spark, scratch_path(spark, "vectors"))
@@ -42,16 +33,14 @@ def top_up_saved_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each comment's topic, one of ten found in the saved vectors; null without a vector."""
     comments = distinct_comments(inputs.export(spark, sf_dir))
-    numbers = cluster_comments(comments, _saved(spark, sf_dir), scratch_path(spark, "topics"))
+    numbers = cluster_comments(comments, scratch_path(spark, "topics"), _saved(spark, sf_dir))
     return comments.join(numbers, "name", "left")
 
 
 def topic_clusters_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode the texts, save the vectors, and group them into ten topics."""
-    store = VectorStore(spark, scratch_path(spark, "vectors"))
-    vectors = store.top_up(inputs.export(spark, sf_dir), inputs.word_encoder(spark, sf_dir))
-    clustering = kmeans.fit_kmeans(vectors, topics.TOPIC_SETTINGS)
-    return topics.topic_numbers(vectors.drop("origin"), clustering.centroids)
+    export, encoder = inputs.export(spark, sf_dir), inputs.word_encoder(spark, sf_dir)
+    return cluster_comments(export, scratch_path(spark, "topics"), encoder=encoder)
 
 
 def sampled_topic_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

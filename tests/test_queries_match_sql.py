@@ -14,6 +14,7 @@ SENSITIVE_TO_SKEW = (
     "network_features_new_comments",
     "thread_features",
     "chain_scores",
+    "point_in_time_features",
     "score_by_depth",
     "ingest_comment_csv",
     "validate_comment_feed",

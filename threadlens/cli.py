@@ -1,4 +1,4 @@
-"""The command line: build features, predict scores, or run a ready-made query."""
+"""The command line: build features, predict and update scores, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -7,18 +7,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators.embeddings import SentenceEncoder, WordVectorEncoder
+from threadlens.operators.embeddings import Encoder, WordVectorEncoder, encoder_named
 from threadlens.operators.text import stop_word_set
-from threadlens.operators.text_tools import HashedWordsModel
 from threadlens.plans.features import FeatureOptions, build_feature_table, csv_to_feature_table
 from threadlens.plans.modelling import ScoreModelling
-from threadlens.plans.vectors import VectorStore
+from threadlens.plans.scoring import RecurringScoring, csv_to_predictions
 from threadlens.queries import features, loading, models, network, streams, text, threads, topics
 from threadlens.session import build_session
-from threadlens.sources.csv_files import EXPORT_FIELDS
 from threadlens.sources.feather import FEATHER, read_feather
 from threadlens.sources.tables import Table
 
+_ENCODERS = ("encoder", "word_vectors")
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of :mod:`threadlens.queries` by name."""
@@ -47,14 +47,20 @@ def _parser() -> argparse.ArgumentParser:
     source = build.add_mutually_exclusive_group(required=True)
     source.add_argument("--comments", help="Parquet table of comments")
     source.add_argument("--csv", help="CSV export, or a folder of them")
-    build.add_argument("--fields", nargs=10, default=EXPORT_FIELDS, help="order of the CSV header")
-    build.add_argument("--vectors", help="Parquet table of saved vectors, by comment name")
-    build.add_argument("--word-vectors", help="Parquet table to encode texts with")
-    build.add_argument("--stop-words", help="Parquet table with a word column")
-    build.add_argument("--time-zone", default="UTC", help="zone of weekday and hour")
     build.add_argument("--feather", action="store_true", help="also write OUTPUT/feather")
-    build.add_argument("--output", required=True)
-    build.set_defaults(run=_build_features)
+    _add_feature_arguments(build, _build_features)
+
+    whole = commands.add_parser("run", help="write OUTPUT/predictions from CSV exports in one go")
+    whole.add_argument("--csv", required=True, help="CSV export, or a folder of them")
+    _add_feature_arguments(whole, _run_from_csv)
+
+    train = commands.add_parser("train", help="start a state in OUTPUT that update keeps current")
+    train.add_argument("--comments", required=True, help="Parquet table of comments")
+    _add_feature_arguments(train, _train)
+
+    update = commands.add_parser("update", help="merge a feed into OUTPUT and score it again")
+    update.add_argument("--feed", required=True, help="Parquet table of fetches")
+    _add_feature_arguments(update, _update)
 
     predict = commands.add_parser("predict", help="write OUTPUT/predictions from a feature table")
     source = predict.add_mutually_exclusive_group(required=True)
@@ -74,28 +80,64 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _build_features(arguments: argparse.Namespace) -> None:
-    spark, output = build_session(), arguments.output
+def _add_feature_arguments(command: argparse.ArgumentParser, run: Callable) -> None:
+    command.add_argument("--vectors", help="Parquet table of saved vectors, by comment name")
+    encoder = command.add_mutually_exclusive_group()
+    encoder.add_argument("--word-vectors", help="Parquet table to encode texts with")
+    encoder.add_argument("--encoder", metavar="MODULE:FACTORY", help="makes a sentence model")
+    command.add_argument("--stop-words", help="Parquet table with a word column")
+    command.add_argument("--time-zone", default="UTC", help="zone of weekday and hour")
+    command.add_argument("--output", required=True)
+    command.set_defaults(run=run)
+
+
+def _feature_inputs(
+    arguments: argparse.Namespace, needs_one_of: Sequence[str] = (*_ENCODERS, "vectors")
+) -> tuple[SparkSession, DataFrame | None, Encoder | None, FeatureOptions]:
+    if not any(getattr(arguments, name) for name in needs_one_of):
+        options = " or ".join(f"--{name.replace('_', '-')}" for name in needs_one_of)
+        raise SystemExit(f"threadlens: this command needs {options}")
+    spark = build_session()
     vectors, word_vectors, stop_words = (
         spark.read.parquet(path) if path else None
         for path in (arguments.vectors, arguments.word_vectors, arguments.stop_words)
     )
+    encoder = WordVectorEncoder(word_vectors) if word_vectors else None
+    if arguments.encoder:
+        encoder = encoder_named(arguments.encoder)
     options = FeatureOptions(stop_word_set(stop_words) if stop_words else None, arguments.time_zone)
-    encoder = WordVectorEncoder(word_vectors) if word_vectors else SentenceEncoder(HashedWordsModel)
-    store = VectorStore(spark, f"{output}/vectors")
+    return spark, vectors, encoder, options
+
+
+def _build_features(arguments: argparse.Namespace) -> None:
+    spark, vectors, encoder, options = _feature_inputs(arguments)
+    output = arguments.output
     if arguments.csv:
-        if vectors:
-            store.start_from(vectors)
-        fields = arguments.fields
-        table = csv_to_feature_table(spark, arguments.csv, encoder, output, options, fields)
+        table = csv_to_feature_table(spark, arguments.csv, encoder, output, options, vectors)
     else:
         export = spark.read.parquet(arguments.comments)
-        vectors = vectors or store.top_up(export, encoder)
-        table = build_feature_table(export, vectors, output, options)
+        table = build_feature_table(export, vectors, output, options, encoder)
     if arguments.feather:
         Table(spark, f"{output}/feather", file_format=FEATHER).replace(table)
 
 
+def _run_from_csv(arguments: argparse.Namespace) -> None:
+    spark, vectors, encoder, options = _feature_inputs(arguments)
+    csv_to_predictions(spark, arguments.csv, encoder, arguments.output, options, vectors)
+
+
+def _train(arguments: argparse.Namespace) -> None:
+    spark, vectors, _, options = _feature_inputs(arguments, ["vectors"])
+    export = spark.read.parquet(arguments.comments)
+    RecurringScoring(spark, arguments.output, options).train(export, vectors)
+
+
+def _update(arguments: argparse.Namespace) -> None:
+    spark, _, encoder, options = _feature_inputs(arguments, _ENCODERS)
+    feed = spark.read.parquet(arguments.feed)
+    RecurringScoring(spark, arguments.output, options).update(feed, encoder)
+
+
 def _predict(arguments: argparse.Namespace) -> None:
     spark = build_session()
     if arguments.feather:

@@ -9,12 +9,12 @@ from threadlens.functions.clock import posting_time
 from threadlens.functions.comments import is_labelled, is_root
 from threadlens.ml import encoding
 from threadlens.ml.predictors import Predictors, profile_predictors
+from threadlens.ml.shift import distribution_shift
 from threadlens.operators.cleaning import checked_comments, distinct_comments
 from threadlens.operators.threads import with_parent
 from threadlens.plans import features
 from threadlens.queries import inputs
 from threadlens.queries.topics import assign_nearest_centroid
-from threadlens.sources.csv_files import unpack_deliveries
 from threadlens.support.scratch import materialize, scratch_path
 from threadlens.support.skew import HotKeys
 
@@ -29,10 +29,9 @@ def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_to_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and save the feature table from the delivered CSV files, encoding their texts."""
-    output = scratch_path(spark, "features")
-    landed = unpack_deliveries(inputs.table(spark, sf_dir, "comment_files"), f"{output}/csv")
-    encoder = inputs.word_encoder(spark, sf_dir)
-    return features.csv_to_feature_table(spark, landed, encoder, output, _options(spark, sf_dir))
+    output, options = scratch_path(spark, "features"), feature_options(spark, sf_dir)
+    landed, encoder = inputs.csv_folder(spark, sf_dir), inputs.word_encoder(spark, sf_dir)
+    return features.csv_to_feature_table(spark, landed, encoder, output, options)
 
 
 def feature_score_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,6 +40,13 @@ def feature_score_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_predictors(table, Predictors.of(table).numeric)
 
 
+def predictor_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each predictor's values differ between labelled comments and those to predict."""
+    table = features_without_topics(spark, sf_dir)
+    numeric, categorical = Predictors.of(table)
+    return distribution_shift(table, [*numeric, *categorical])
+
+
 def scale_numeric_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four numeric features, standardised by the statistics of the labelled comments."""
     export = inputs.export(spark, sf_dir)
@@ -82,17 +88,18 @@ def sparse_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_feature_table(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Build the feature table from the tables in ``folder`` into ``output/features``."""
     export, vectors = inputs.export(spark, folder), inputs.table(spark, folder, "comment_vectors")
-    return features.build_feature_table(export, vectors, output, _options(spark, folder))
+    return features.build_feature_table(export, vectors, output, feature_options(spark, folder))
 
 
 def features_without_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The comments in ``folder`` with their thread, text and network features."""
     comments = checked_comments(inputs.export(spark, folder))
-    return features.comment_features(comments, _options(spark, folder))
+    return features.comment_features(comments, feature_options(spark, folder))
 
 
-def _options(spark: SparkSession, sf_dir: str) -> features.FeatureOptions:
-    return features.FeatureOptions(stop_words=inputs.stop_words(spark, sf_dir))
+def feature_options(spark: SparkSession, folder: str) -> features.FeatureOptions:
+    """The default options with the stop words in ``folder``."""
+    return features.FeatureOptions(stop_words=inputs.stop_words(spark, folder))
 
 
 def _with_supplied_clusters(rows: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,3 +114,24 @@ vectors AS (
 )
 SELECT * FROM entries WHERE value <> 0
 """
+
+PREDICTOR_SHIFT = f"""
+WITH cells AS (
+    FROM (
+        SELECT ups IS NOT NULL AS labelled, {_each("{0}::DOUBLE AS {0}", ("created_utc", *FEATURES[:-1]))}
+        FROM ({FEATURES_WITHOUT_TOPICS})
+    ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE labelled)))
+), sides AS (
+    SELECT feature, value, if(labelled, value, NULL) AS a, if(labelled, NULL, value) AS b FROM cells
+), compared AS (
+    SELECT *, b NOT BETWEEN min(a) OVER whole AND max(a) OVER whole AS outside,
+           count(a) OVER so_far / nullif(count(a) OVER whole, 0)
+           - count(b) OVER so_far / nullif(count(b) OVER whole, 0) AS gap
+    FROM sides
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value)
+)
+SELECT feature, count(a) AS n_labelled, count(b) AS n_unlabelled, avg(a) AS mean_labelled,
+       avg(b) AS mean_unlabelled, max(abs(gap)) AS ks_distance,
+       sum(outside::INTEGER)::BIGINT AS n_outside
+FROM compared GROUP BY feature
+"""

@@ -8,9 +8,14 @@ from threadlens.ml.evaluation import summarize_errors
 from threadlens.ml.presets import DEFAULT_MODELS
 from threadlens.ml.validation import feature_group_errors
 from threadlens.operators.cleaning import distinct_comments, split_by_label
+from threadlens.plans import scoring
 from threadlens.plans.modelling import FEATURE_GROUPS, ScoreModelling, store_predictions
 from threadlens.queries import inputs
-from threadlens.queries.features import features_without_topics, write_feature_table
+from threadlens.queries.features import (
+    feature_options,
+    features_without_topics,
+    write_feature_table,
+)
 from threadlens.support.scratch import materialize, scratch_path
 
 
@@ -87,12 +92,33 @@ def thread_held_out_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean prediction of ten fold models for each unlabelled comment, written as CSV."""
-    return _modelling(spark, sf_dir).predict()
+    return _modelling(spark, sf_dir).predict().drop("name")
 
 
 def predict_scores_tuned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare models, search for settings, and predict with the best."""
-    return _modelling(spark, sf_dir).predict_tuned()
+    return _modelling(spark, sf_dir).predict_tuned().drop("name")
+
+
+def predictor_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predictors, ranked by a model's held-out error once each one is shuffled."""
+    return _modelling(spark, sf_dir).importance()
+
+
+def csv_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From the delivered CSV files to a written prediction for each unlabelled comment."""
+    output, options = scratch_path(spark, "scoring"), feature_options(spark, sf_dir)
+    landed, encoder = inputs.csv_folder(spark, sf_dir), inputs.word_encoder(spark, sf_dir)
+    return scoring.csv_to_predictions(spark, landed, encoder, output, options)
+
+
+def rescore_after_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on the export, merge the feed, and score every comment with the saved models."""
+    output, options = scratch_path(spark, "scoring"), feature_options(spark, sf_dir)
+    job = scoring.RecurringScoring(spark, output, options)
+    job.train(inputs.export(spark, sf_dir), inputs.table(spark, sf_dir, "comment_vectors"))
+    feed = inputs.table(spark, sf_dir, "comment_feed")
+    return job.update(feed, inputs.word_encoder(spark, sf_dir))
 
 
 def _labelled(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.clock import posting_time
 from threadlens.functions.comments import flag, is_root
-from threadlens.operators import reports, threads
+from threadlens.operators import history, reports, threads
 from threadlens.operators.ancestry import FOREST_INPUT, ReplyForest
 from threadlens.operators.cleaning import checked_comments, distinct_comments
 from threadlens.queries import inputs
+from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys
 
 AUDIENCE_TIME_ZONE = "America/New_York"
@@ -19,6 +20,12 @@ def thread_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return threads.thread_features(checked_comments(inputs.export(spark, sf_dir)))
 
 
+def point_in_time_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each comment's thread and its author's network as they were when it was posted."""
+    comments = distinct_comments(inputs.export(spark, sf_dir), *history.HISTORY_INPUT)
+    return history.point_in_time_features(materialize(comments, "comments"))
+
+
 def parent_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each comment's parent score, reply delay and number of siblings, with gaps left open."""
     export = inputs.export(spark, sf_dir)

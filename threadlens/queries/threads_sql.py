@@ -129,3 +129,23 @@ SELECT coalesce(depth, -1) AS depth, count(*) AS n_comments, count(ups) AS n_lab
        avg(ups) AS mean_ups, avg(time_since_parent) AS mean_delay
 FROM parents LEFT JOIN depths USING (name) GROUP BY 1
 """
+
+POINT_IN_TIME_FEATURES = f"""
+WITH comments AS MATERIALIZED ({DISTINCT_COMMENTS}),
+regular AS (SELECT * FROM comments WHERE {REGULAR_AUTHOR}),
+replies AS MATERIALIZED (
+    SELECT r.author AS writer, p.author AS answered, greatest(r.created_utc, p.created_utc) AS known
+    FROM regular r JOIN regular p ON p.name = r.parent_id
+)
+SELECT name,
+       rank() OVER (PARTITION BY link_id ORDER BY created_utc) - 1 AS thread_comments_before,
+       rank() OVER (PARTITION BY parent_id ORDER BY created_utc) - 1 AS siblings_before,
+       created_utc - min(created_utc) OVER (PARTITION BY link_id) AS thread_age,
+       (SELECT count(*) FROM replies
+        WHERE answered = author AND known < created_utc) AS replies_received_before,
+       (SELECT count(DISTINCT writer) FROM replies
+        WHERE answered = author AND known < created_utc) AS in_degree_before,
+       (SELECT count(DISTINCT answered) FROM replies
+        WHERE writer = author AND known < created_utc) AS out_degree_before
+FROM comments
+"""

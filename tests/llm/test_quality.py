@@ -41,7 +41,7 @@ def test_the_gradient_agrees_with_finite_differences():
         log_odds = convnet.ConvNet(*weights).log_odds(chunks.reshape(12, 20)).reshape(4, 3).mean(1)
         return np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
 
-    for number, slope in enumerate(network.gradient(chunks, labels, kept=np.ones(1))):
+    for number, slope in enumerate(network.gradient(chunks, labels)):
         step = 1e-7 * random.normal(size=slope.shape)
         moved = [array + step if n == number else array for n, array in enumerate(network)]
         assert loss(moved) - loss(network) == pytest.approx((slope * step).sum(), rel=1e-3)

@@ -15,10 +15,11 @@ N_HIDDEN = 16
 SLAB_CHUNKS = 32
 # One training step sees so many documents of each class, and so many chunks of each.
 STEP_DOCUMENTS = 16
-STEP_CHUNKS = 8
+STEP_CHUNKS = 4
 LEARNING_RATE = 0.01
+# The filters hold most weights and would learn a small sample by heart at the full rate.
+FILTER_LEARNING_RATE = 0.002
 WEIGHT_DECAY = 0.05
-DROPOUT = 0.25
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -37,10 +38,15 @@ class ConvNet(NamedTuple):
 
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "ConvNet":
-        """Random filters and a silent output layer, which gives log-odds of 0."""
+        """Random filters and a silent output layer, which gives log-odds of 0.
+
+        Each hidden unit starts with a weight that all filters share. The mean of the maxima tells
+        how varied a chunk is, and so shows repetition whatever it is that repeats.
+        """
+        shared = random.normal(0, 0.15, N_HIDDEN)
         weights = (
             random.normal(0, 0.3, (FILTER_BYTES, 256, N_FILTERS)),
-            random.normal(0, 0.3 / np.sqrt(N_FILTERS), (N_FILTERS, N_HIDDEN)),
+            random.normal(shared, 0.3 / np.sqrt(N_FILTERS), (N_FILTERS, N_HIDDEN)),
             np.full(N_HIDDEN, 0.5),
             np.zeros(N_HIDDEN),
             np.zeros(1),
@@ -53,16 +59,13 @@ class ConvNet(NamedTuple):
         maxima = np.concatenate([self._responses(slab).max(axis=0) for slab in slabs])
         return self._activations(maxima.astype(np.float64) - 1) @ self.output + self.output_bias
 
-    def gradient(self, documents: np.ndarray, labels: np.ndarray, kept: np.ndarray) -> "ConvNet":
-        """The gradient of the mean log loss on ``documents``, an array of document, chunk and byte.
-
-        ``kept`` scales each chunk's maxima; zeros in it drop filters out.
-        """
+    def gradient(self, documents: np.ndarray, labels: np.ndarray) -> "ConvNet":
+        """The gradient of the mean log loss on an array of bytes by document and chunk."""
         n_documents, n_chunks, width = documents.shape
         chunks = documents.reshape(-1, width)
         responses = self._responses(chunks)
         peaks = responses.argmax(axis=0)
-        pooled = (responses.max(axis=0) - 1) * kept
+        pooled = responses.max(axis=0) - 1
         active = self._activations(pooled)
         log_odds = (active @ self.output).reshape(n_documents, n_chunks).mean(axis=1)
 
@@ -110,12 +113,12 @@ def train(
         drawn = np.concatenate([random.choice(members, STEP_DOCUMENTS) for members in classes])
         shape = (len(drawn), STEP_CHUNKS)
         picks = random.integers(offsets[drawn, None], offsets[drawn + 1, None], shape)
-        kept = (random.random((picks.size, N_FILTERS)) >= DROPOUT) / (1 - DROPOUT)
-        slopes = network.gradient(chunks[picks], labels[drawn], kept)
-        rate = LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
+        slopes = network.gradient(chunks[picks], labels[drawn])
+        cooling = min(1, 2 * (1 - (step - 1) / steps))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
-            weights -= rate * (direction + WEIGHT_DECAY * weights)
+            rate = FILTER_LEARNING_RATE if weights is network.filters else LEARNING_RATE
+            weights -= cooling * rate * (direction + WEIGHT_DECAY * weights)
     return network

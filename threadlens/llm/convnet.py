@@ -71,7 +71,7 @@ class ConvNet(NamedTuple):
 
         error = np.repeat(sigmoid(log_odds + self.output_bias) - labels, n_chunks) / len(chunks)
         at_hidden = np.outer(error, self.output) * (active > 0)
-        at_pooled = (at_hidden @ self.hidden.T * kept).ravel()
+        at_pooled = (at_hidden @ self.hidden.T).ravel()
         filters = np.empty_like(self.filters)
         for place, table in enumerate(filters):
             seen = np.take_along_axis(chunks, peaks + place, axis=1).astype(np.intp)

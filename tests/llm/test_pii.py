@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
 from tests.llm.corpus import ODD_TEXTS, documents, supplied, with_clashing_columns
 from threadlens.llm import queries
 from threadlens.llm.mentions import find_mentions
@@ -69,8 +69,10 @@ def test_the_query_reports_the_certain_spans_of_the_supplied_documents(spark, sm
     assert_same_rows(queries.personal_data(spark, small_tables), expected)
 
 
-@pytest.mark.parametrize(("rounds", "second_hand"), [(1, set()), (3, {"777-0000"})])
-def test_patterns_of_seeds_lead_to_unseen_identifiers(spark, tight_limits, rounds, second_hand):
+@pytest.mark.parametrize(
+    ("rounds", "limits", "second_hand"), [(1, TIGHT_LIMITS, set()), (3, {}, {"777-0000"})]
+)
+def test_patterns_of_seeds_lead_to_unseen_identifiers(spark, rounds, limits, second_hand):
     seeds = [f"+1 555 010 {n:04d}" for n in range(60)]
     local = {f"(555) 01{n}-4567" for n in range(4)}
     texts = [f"Please call {number}." for number in [*seeds, *local, "License-2.0"]]
@@ -79,7 +81,8 @@ def test_patterns_of_seeds_lead_to_unseen_identifiers(spark, tight_limits, round
     texts += [f"{word} License-2.0" for word in ("under", "see", "the", "its")]
     # Copies have one vote between them.
     texts += [f"order {seeds[0]}"] * 50 + ["order 123456"]
-    rows = find_personal_data(documents(spark, texts), Bootstrap(rounds=rounds)).collect()
+    with settings(spark, limits):
+        rows = find_personal_data(documents(spark, texts), Bootstrap(rounds=rounds)).collect()
     found = {(s.kind, texts[row.doc_id][s.start : s.end]) for row in rows for s in row.inferred}
     assert found == {("phone", number) for number in local | second_hand}
     assert all(sorted(row.spans) == sorted(row.certain + row.inferred) for row in rows)

@@ -11,7 +11,7 @@ MENTION = "struct<kind: string, start: int, end: int, identifier: string, patter
 HINT = "[0-9@]"
 # What may be an identifier of no known format: grouped digits, or a token with a digit or an @.
 POSSIBLE = re.compile(
-    r"(?<![\w@.+%-])(?:\(?[0-9]++(?:\)?[ .-][0-9]++)++(?![\w@])|[\w.+%-]*?[0-9@][\w@.+%-]*+)"
+    r"(?<![\w@.+%-])(?:\(?[0-9]++(?:\)?[ .-][0-9]++)++|[\w.+%-]*?[0-9@])[\w@.+%-]*+"
 )
 MIN_POSSIBLE_LENGTH = 6
 CONTEXT_CHARACTERS = 64

@@ -1,9 +1,10 @@
 """Counting and scoring for language models that may be too large for any one machine.
 
 A model cuts a text into events, such as words or bytes with their context, and a text's log
-probability is the sum over its events. The model stays a distributed table. A bounded number of its
-commonest events is broadcast and scored where the text is read. Only the other events are shuffled
-to the table, so the bound changes the cost but never a score.
+probability is the sum over its events. The model stays a distributed table. The events that have a
+fixed share of the corpus are broadcast and scored where the text is read. Only the others, about
+the same part of a text at any corpus size, are shuffled to the table. The split changes the cost
+but never a score.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -20,7 +21,8 @@ from threadlens.llm.batches import map_texts, portions, struct_of, sum_runs, who
 from threadlens.llm.tables import store_numbered
 from threadlens.support.workers import ship_package
 
-COMMON_EVENTS = 2**19
+# An event is common if it makes up one in so many of all, which no more than so many can.
+COMMON_EVENTS = 2**22
 # Counts that a task holds before it adds them up and, if they are still many, passes them on.
 PENDING_COUNTS = 2**20
 
@@ -83,12 +85,8 @@ def score_texts(
 
 def _common_part(model: LanguageModel, limit: int) -> Column:
     seen = model.seen_events()
-    # Whole bands of similar counts are taken while they fit, which needs no sort of the model.
-    band = F.floor(8 * F.log2("n"))
-    bands = sorted(seen.groupBy(band).count().collect(), reverse=True)
-    fitting = np.cumsum([size for _, size in bands]) <= limit
-    taken = [number for (number, _), fits in zip(bands, fitting) if fits]
-    common = seen.where(band.isin(taken)).select("event", "log10_p").toArrow()
+    [total] = seen.agg(F.zeroifnull(F.sum("n"))).first()
+    common = seen.where(F.col("n") > total // limit).select("event", "log10_p").toArrow()
     event_type = seen.schema["event"].dataType.simpleString()
     layout = f"struct<n_events: bigint, n_rare: bigint, log10_p: double, rare: array<{event_type}>>"
     events, prices = common["event"].combine_chunks(), common["log10_p"].to_numpy()

@@ -64,7 +64,9 @@ def ascii_lower(text: str | None) -> str:
 
 def supplied(folder: str, table: str, column: str) -> dict:
     """A column of a supplied table by ``doc_id``."""
-    return {row["doc_id"]: row[column] for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()}
+    return {
+        row["doc_id"]: row[column] for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    }
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:

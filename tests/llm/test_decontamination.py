@@ -35,7 +35,9 @@ def tangled(spark, tmp_path_factory):
 @pytest.mark.parametrize("tables", ["small_tables", "tangled"])
 def test_the_query_matches_sql(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(queries.benchmark_overlap(spark, folder), queries_sql.BENCHMARK_OVERLAP, folder)
+    assert_matches_sql(
+        queries.benchmark_overlap(spark, folder), queries_sql.BENCHMARK_OVERLAP, folder
+    )
 
 
 def test_a_benchmark_in_parts_gives_the_same_result(spark, tangled):

@@ -5,7 +5,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import by_key
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied, with_clashing_columns
 from threadlens.llm import queries
 from threadlens.llm.language_id import LanguageIdentifier
@@ -44,7 +43,9 @@ def test_gram_counts_equal_plain_counting():
 def test_each_script_gets_a_centroid_and_a_foreign_one_is_rejected(spark, identifier):
     texts = [prose(99, 80, letters) for letters in ("etaoin", "kuszwy", "абвгде", "αβγδεζ")]
     *known, foreign = identifier.identify(documents(spark, texts)).collect()
-    assert [(row.lang_pred, row.rejected) for row in known] == [(lang, False) for lang, _ in SCRIPTS]
+    assert [
+        (row.lang_pred, row.rejected) for row in known
+    ] == [(lang, False) for lang, _ in SCRIPTS]
     # A single centroid between two scripts could reach no more than the square root of 1/2.
     assert min(row.score for row in known) > 0.75
     assert foreign.rejected and foreign.lang_pred in {"aa", "bb"}

@@ -14,7 +14,9 @@ from threadlens.llm import queries
 from threadlens.llm.mentions import find_mentions
 from threadlens.llm.pii import Bootstrap, find_personal_data, redact
 
-FRAGMENTS = ["a", "_", "@b.c", ".", "1", "0255", ".256", ".7.8", " ", "-", "+1", "(", "4242" * 2, "é😀", "٣"]
+FRAGMENTS = [
+    "a", "_", "@b.c", ".", "1", "0255", ".256", ".7.8", " ", "-", "+1", "(", "4242" * 2, "é😀", "٣"
+]
 
 
 def digits(value):

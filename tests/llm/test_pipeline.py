@@ -29,7 +29,9 @@ def after(spark, small_tables):
         *((None, text, None) for text in ODD_TEXTS),
     ]
     ids, planted_texts, planted_langs = zip(*planted)
-    extra = documents(spark, planted_texts, doc_id=ids, lang=planted_langs, source=[None] * len(ids))
+    extra = documents(
+        spark, planted_texts, doc_id=ids, lang=planted_langs, source=[None] * len(ids)
+    )
     docs = with_clashing_columns(table(spark, small_tables, "documents").union(extra))
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:

@@ -24,7 +24,9 @@ def classifier(spark):
 
 def test_held_out_documents_are_classified(spark, medium_tables):
     labels = supplied(medium_tables, "labels", "quality")
-    found = by_key(queries.quality_scores(spark, medium_tables), "held_out", "predicted", key="doc_id")
+    found = by_key(
+        queries.quality_scores(spark, medium_tables), "held_out", "predicted", key="doc_id"
+    )
     assert set(found) == set(supplied(medium_tables, "documents", "text"))
     for label in (0, 1):
         guesses = [found[n][1] for n in labels if found[n][0] and labels[n] == label]
@@ -59,7 +61,9 @@ def test_every_stretch_that_a_filter_can_see_lies_in_a_chunk(length):
 
 def test_the_end_of_a_long_text_counts(spark, classifier):
     start = prose(1, 2_000)
-    scores = by_key(classifier.score(documents(spark, [start, start + junk(2, 20_000)])), "score", key="doc_id")
+    scores = by_key(
+        classifier.score(documents(spark, [start, start + junk(2, 20_000)])), "score", key="doc_id"
+    )
     assert scores[0] > 0.9 and scores[1] < 0.1
 
 

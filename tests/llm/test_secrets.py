@@ -12,11 +12,17 @@ from threadlens.llm import queries
 from threadlens.llm.secrets import scan_secrets
 
 PLAIN_FORMATS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
-FRAGMENTS = ["ToKen", "toKen", "api_key", "passwd=", ": ", '"', " ", "AKIA", "Q7" * 4, "0af" * 4, "é😀"]
+FRAGMENTS = [
+    "ToKen", "toKen", "api_key", "passwd=", ": ", '"', " ", "AKIA", "Q7" * 4, "0af" * 4, "é😀"
+]
 
 
 def plain_summary(text):

@@ -23,7 +23,9 @@ from threadlens.support.small import small_table
 
 def plain_simhash(text):
     words = ascii_words(ascii_lower(text))
-    shingles = Counter(" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words))))
+    shingles = Counter(
+        " ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))
+    )
     hashes = [(xxhash.xxh64_intdigest(shingle.encode(), 42), n) for shingle, n in shingles.items()]
     votes = (sum(n for value, n in hashes if value >> bit & 1) for bit in range(64))
     return sum(1 << bit for bit, n in enumerate(votes) if 2 * n > shingles.total())
@@ -83,7 +85,9 @@ def test_sharded_trees_find_every_pair_once(spark, radius, shard_points):
 def test_triangle_bounds_rule_out_most_comparisons():
     points = clustered_points(10_000, 0)
     reached = vantage.reach(vantage.grow(points, vantage.LEAF_POINTS), points, radius=2)
-    assert sum(len(leaf.members) * len(asking) for leaf, asking in reached) < 0.06 * len(points) ** 2
+    assert sum(
+        len(leaf.members) * len(asking) for leaf, asking in reached
+    ) < 0.06 * len(points) ** 2
 
 
 @pytest.mark.usefixtures("tight_limits")

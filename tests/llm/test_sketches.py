@@ -1,7 +1,6 @@
 import re
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, plan_of
@@ -31,7 +30,9 @@ def estimates_and_truths(spark, pairs):
 
 def test_estimates_are_exact_for_texts_with_few_shingles(spark):
     texts = [*ODD_TEXTS[:-1], prose(1, 50), prose(1, 30), "WORDS Two"]
-    pairs = [(one, other) for one in texts for other in texts] + [(ODD_TEXTS[-1], ODD_TEXTS[-1][:99])]
+    pairs = [
+        (one, other) for one in texts for other in texts
+    ] + [(ODD_TEXTS[-1], ODD_TEXTS[-1][:99])]
     np.testing.assert_allclose(*estimates_and_truths(spark, pairs))
 
 

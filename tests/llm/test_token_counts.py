@@ -44,7 +44,9 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, small_tables):
     vocabulary = Vocabulary.load(queries.VOCABULARY_FILE)
     pieces = ["[UNK]", *vocabulary.opening, *(f"  {piece}" for piece in vocabulary.continuing)]
     tokenizer = WordPiece(
-        {piece: n for n, piece in enumerate(pieces)}, unk_token="[UNK]", continuing_subword_prefix="  "
+        {
+            piece: n for n, piece in enumerate(pieces)
+        }, unk_token="[UNK]", continuing_subword_prefix="  "
     )
     assert by_key(queries.word_piece_counts(spark, small_tables), "n_tokens", key="doc_id") == {
         doc_id: sum(len(tokenizer.tokenize(word)) for word in WORD.findall(text))
@@ -54,14 +56,20 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, small_tables):
 
 def test_odd_rows(spark):
     vocabulary = Vocabulary.of(["x", "##x", "##xxx", "on", "##e", "same", "!", "中", "##文"])
-    docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2)).withColumnRenamed("lang", "n_words")
+    docs = with_clashing_columns(
+        documents(spark, ODD_TEXTS * 2)
+    ).withColumnRenamed("lang", "n_words")
     counted = count_tokens(docs, vocabulary)
     assert counted.columns == [*docs.columns, "n_tokens", "n_unknown"]
     assert "Exchange" not in plan_of(counted)
     for text, row in zip(ODD_TEXTS * 2, counted.drop("text").collect(), strict=True):
         pieces = [greedy_pieces(word, vocabulary) for word in WORD.findall(text or "")]
         unknown = pieces.count(0)
-        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(pieces), sum(pieces) + unknown, unknown)
+        assert (row.n_words, row.n_tokens, row.n_unknown) == (
+            len(pieces),
+            sum(pieces) + unknown,
+            unknown,
+        )
     assert count_tokens(docs.limit(0), vocabulary).collect() == []
 
 

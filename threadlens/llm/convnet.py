@@ -77,9 +77,8 @@ class ConvNet(NamedTuple):
             seen = np.take_along_axis(chunks, peaks + place, axis=1).astype(np.intp)
             cells = (seen * N_FILTERS + np.arange(N_FILTERS)).ravel()
             table.flat = np.bincount(cells, at_pooled, table.size)
-        return ConvNet(
-            filters, pooled.T @ at_hidden, at_hidden.sum(0), error @ active, error.sum(keepdims=True)
-        )
+        hidden = pooled.T @ at_hidden, at_hidden.sum(axis=0)
+        return ConvNet(filters, *hidden, error @ active, error.sum(keepdims=True))
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """Every filter's response, by position, chunk and filter."""

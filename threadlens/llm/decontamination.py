@@ -68,7 +68,7 @@ class WindowSet:
         return cls(coded.dictionary, np.unique(sizes), hashes[order], words[order], item_ids)
 
     def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """Per window length: where windows start among ``words``, the length, and which they are."""
+        """Per length: where windows start among ``words``, that length, and which they are."""
         places = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
         codes = (places + 1).astype(np.uint32)
         # A run can only be a window up to the next unknown word or the end of its text.
@@ -220,8 +220,8 @@ def _passages(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.ndarra
 
     data, offsets = byte_view(texts)
     trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-    last_lengths = pc.binary_length(words.values.take(ends - 1)).to_numpy()
-    in_bytes = np.array([offsets[owner], words.starts[firsts], words.starts[ends - 1] + last_lengths])
+    end_bytes = words.starts[ends - 1] + pc.binary_length(words.values.take(ends - 1)).to_numpy()
+    in_bytes = np.array([offsets[owner], words.starts[firsts], end_bytes])
     origin, start, end = in_bytes - np.searchsorted(trailing_bytes, in_bytes)
     passages = struct_of(
         first_word=firsts - words.offsets[owner],

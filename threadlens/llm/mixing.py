@@ -183,7 +183,7 @@ def _stopping_points(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _where_budget_ends(rows: DataFrame, position: Column) -> DataFrame:
-    """Per leaf, the ``last`` position that is needed and the tokens ``remaining`` on reaching it."""
+    """Per leaf, the ``last`` position needed and the tokens ``remaining`` on reaching it."""
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("last")) - F.col("tokens")
     return (
         rows.groupBy("leaf", "epoch", "range_bits", "remaining", position.alias("last"))

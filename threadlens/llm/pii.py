@@ -48,10 +48,8 @@ class Bootstrap:
         by name.
         """
         uses = materialize(found.select("identifier", "kind", "patterns").distinct(), "uses")
-        identifiers = materialize(
-            uses.groupBy("identifier").agg(F.max("kind").alias("seed"), F.count("*").alias("n_uses")),
-            "identifiers",
-        )
+        facts = F.max("kind").alias("seed"), F.count("*").alias("n_uses")
+        identifiers = materialize(uses.groupBy("identifier").agg(*facts), "identifiers")
         seeds = identifiers.where(F.col("seed").isNotNull()).select(
             "identifier", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence")
         )

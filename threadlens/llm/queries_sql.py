@@ -1,6 +1,8 @@
 """DuckDB statements of those columns of the corpus queries that SQL can state."""
 
-_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 UNIGRAM_SCORES = rf"""
 WITH tokens AS (

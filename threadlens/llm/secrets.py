@@ -72,7 +72,8 @@ def scan_secrets(
     )
     candidates = scanned.select("row", "repo", "owner", F.inline("found"))
     ownership = candidates.groupBy("digest").agg(
-        F.count_distinct("repo").alias("n_repositories"), F.count_distinct("owner").alias("n_owners")
+        F.count_distinct("repo").alias("n_repositories"),
+        F.count_distinct("owner").alias("n_owners"),
     )
     n_owners, n_repositories = F.col("n_owners"), F.col("n_repositories")
     verdict = (

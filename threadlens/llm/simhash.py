@@ -92,7 +92,7 @@ def drop_near_duplicates(
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     contents = texts.cast(pa.large_binary()).to_pylist()
-    return pa.array([_simhash(text.lower().split(), shingle_words) for text in contents], pa.int64())
+    return pa.array([_simhash(text.lower().split(), shingle_words) for text in contents])
 
 
 def _simhash(words: list[bytes], shingle_words: int) -> int:

@@ -22,7 +22,7 @@ MAX_COMMON_BYTES = 32
 
 
 def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space, with A to Z in lower case, and an end after each text."""
+    """Each text's words between ASCII white space, with A to Z in lower case, and its end."""
     words = Words.split(enclose(pc.ascii_lower(texts), b"", b" " + END), WORD_ROLES)
     return words.values.cast(pa.binary()), words.offsets
 

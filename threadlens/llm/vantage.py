@@ -76,7 +76,7 @@ def grow(points: np.ndarray, leaf_points: int) -> Fork | Leaf:
 
 
 def reach(tree: Fork | Leaf, queries: np.ndarray, radius: int) -> Iterator[tuple[Leaf, np.ndarray]]:
-    """Each leaf, with the positions of the ``queries`` that may be within ``radius`` of a member."""
+    """Each leaf, with the positions of the ``queries`` that may lie within ``radius`` of it."""
     waiting = [(tree, np.arange(len(queries)))]
     while waiting:
         node, asking = waiting.pop()

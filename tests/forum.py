@@ -10,7 +10,9 @@ from threadlens import schema
 from threadlens.queries.inputs import LAYOUTS
 
 # The order of the fields in the made-up CSV exports.
-EXPORT_FIELDS = "created_utc,ups,subreddit_id,link_id,name,subreddit,id,author,body,parent_id".split(",")
+EXPORT_FIELDS = (
+    "created_utc,ups,subreddit_id,link_id,name,subreddit,id,author,body,parent_id".split(",")
+)
 
 N_COMMENTS = 300
 WIDTH = 4

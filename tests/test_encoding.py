@@ -86,7 +86,9 @@ def test_random_folds_are_even_and_depend_only_on_name_and_seed(spark, medium_ta
     folds = by_key(folded, "fold")
     sizes = Counter(folds.values())
     assert all(abs(sizes[n] - len(folds) / 5) <= 2 * math.sqrt(len(folds)) for n in range(5))
-    by_time = inputs.export(spark, medium_tables).dropna(subset=["ups"]).select("created_utc", "name")
+    by_time = inputs.export(spark, medium_tables).dropna(subset=["ups"]).select(
+        "created_utc", "name"
+    )
     in_order = [folds[name] for _, name in sorted(set(by_time.collect()))]
     for half in (in_order[: len(folds) // 2], in_order[len(folds) // 2 :]):
         assert all(abs(half.count(n) - len(half) / 5) <= 2 * math.sqrt(len(half)) for n in range(5))

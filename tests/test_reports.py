@@ -97,26 +97,42 @@ def test_word_classes(spark, two_threads):
 
 def test_mean_word_vectors(spark, two_threads):
     known = table(spark, schema.WORD_VECTORS, ("hello", [1, 0]), ("world", [0, 1]), ("why", [2, 2]))
-    found = by_key(WordVectorEncoder(known).encode(cleaned_texts(two_threads)), "n_known", "embedding")
-    assert found == dict.fromkeys("bcdefgij", (0, [0, 0])) | {"a": (2, [0.5, 0.5]), "h": (2, [2, 2])}
+    found = by_key(
+        WordVectorEncoder(known).encode(cleaned_texts(two_threads)), "n_known", "embedding"
+    )
+    assert found == dict.fromkeys("bcdefgij", (0, [0, 0])) | {
+        "a": (2, [0.5, 0.5]),
+        "h": (2, [2, 2]),
+    }
 
 
 def test_topic_profile(spark, two_threads):
-    vectors = table(spark, schema.VECTORS, ("b", [1, 0]), ("a", [2, 0]), ("g", [0, 1]), ("c", [9, 9]))
+    vectors = table(
+        spark, schema.VECTORS, ("b", [1, 0]), ("a", [2, 0]), ("g", [0, 1]), ("c", [9, 9])
+    )
     centroids = table(spark, schema.CENTROIDS, (1, [0, 0]), (2, [9, 9]), (3, [50, 50]))
     expected = [(1, 3, 2, 3, 14 / 3, "b"), (2, 1, 1, 0, None, "c"), (3, 0, 0, 0, None, None)]
     assert_same_rows(topics.topic_profile(two_threads, vectors, centroids), expected)
 
 
 def test_telling_words(spark):
-    texts = small_table(spark, [("a", "the cat, cat pet"), ("b", "pet dog")], "name string, body string")
+    texts = small_table(
+        spark, [("a", "the cat, cat pet"), ("b", "pet dog")], "name string, body string"
+    )
     assigned = small_table(spark, [("a", 0), ("b", 1)], "name string, cluster_id bigint")
-    expected = [(0, 1, "cat", 2, 2.0), (0, 2, "pet", 1, 0.5), (1, 1, "dog", 1, 1.0), (1, 2, "pet", 1, 0.5)]
+    expected = [
+        (0, 1, "cat", 2, 2.0),
+        (0, 2, "pet", 1, 0.5),
+        (1, 1, "dog", 1, 1.0),
+        (1, 2, "pet", 1, 0.5),
+    ]
     assert_same_rows(topics.telling_words(texts, assigned, {"the"}), expected)
 
 
 def test_fetch_problems(spark):
-    fetched = fetches(spark, comment("ok"), comment("loop", "loop", id=None), comment("x"), comment("x", ups=1))
+    fetched = fetches(
+        spark, comment("ok"), comment("loop", "loop", id=None), comment("x"), comment("x", ups=1)
+    )
     expected = [(1, "missing_id", "loop"), (1, "own_parent", "loop")]
     expected += [(n, "conflicting_name", "x") for n in (2, 3)]
     assert_same_rows(feed.fetch_problems(fetched), expected)
@@ -124,18 +140,24 @@ def test_fetch_problems(spark):
 
 def test_score_drift(spark, two_threads):
     fetched = fetches(spark, *(comment(name, ups=ups) for name, ups in zip("aabc", (99, 7, 3, 1))))
-    assert_same_rows(feed.score_drift(fetched, two_threads), [(1, 1, 1, -3.0, 3.0), (2, 1, 0, 0.0, 0.0)])
+    assert_same_rows(
+        feed.score_drift(fetched, two_threads), [(1, 1, 1, -3.0, 3.0), (2, 1, 0, 0.0, 0.0)]
+    )
 
 
 def test_correlations_with_the_score(spark):
-    rows = small_table(spark, [(6, 1, 5), (4, 2, 5), (2, 3, None), (None, 9, 9)], "ups double, x int, flat int")
+    rows = small_table(
+        spark, [(6, 1, 5), (4, 2, 5), (2, 3, None), (None, 9, 9)], "ups double, x int, flat int"
+    )
     expected = [("x", 3, 1.0, 3.0, 2.0, -1.0), ("flat", 2, 5.0, 5.0, 5.0, None)]
     assert_same_rows(profile_predictors(rows, ["x", "flat"]), expected)
 
 
 @pytest.mark.usefixtures("tight_limits")
 def test_distribution_shift(spark):
-    values = [(1, x, 7, None) for x in (1, 2, 2, 4)] + [(None, x, None, None) for x in (0, 2, 5, 5, None)]
+    values = [(1, x, 7, None) for x in (1, 2, 2, 4)] + [
+        (None, x, None, None) for x in (0, 2, 5, 5, None)
+    ]
     rows = small_table(spark, values, "ups double, x int, lone int, never int")
     expected = [
         ("x", 4, 4, 2.25, 3.0, 0.5, 3),

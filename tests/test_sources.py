@@ -73,7 +73,9 @@ def test_upserts_replay_safely(spark, tmp_path):
         table.merge(rows(spark, a=0), batch_id=0)
 
 
-def test_small_changes_neither_rewrite_a_large_table_nor_list_its_history(spark, tmp_path, monkeypatch):
+def test_small_changes_neither_rewrite_a_large_table_nor_list_its_history(
+    spark, tmp_path, monkeypatch
+):
     table = Table(spark, str(tmp_path), key=["name"])
     table.replace(spark.range(20_000).selectExpr("string(id) AS name", "xxhash64(id) AS value"))
     [base] = table.versions.latest().parts
@@ -82,7 +84,9 @@ def test_small_changes_neither_rewrite_a_large_table_nor_list_its_history(spark,
         for batch_id in range(10):
             table.merge(rows(spark, **{"7": batch_id}), batch_id)
     parts = table.versions.latest().parts
-    assert parts[0] == base and len(parts) < 7 and len(table.versions.superseded()) == 11 - len(parts)
+    assert parts[0] == base and len(parts) < 7 and len(
+        table.versions.superseded()
+    ) == 11 - len(parts)
     stored = by_key(table.read(), "value")
     assert (len(stored), stored["7"]) == (20_000, 9)
 
@@ -138,7 +142,9 @@ def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_b
     (tmp_path / "large one.csv").write_bytes(content.removesuffix("\n").encode())
     (tmp_path / "small.csv").write_text(HEADER + record("extra", body="x"))
     records = csv_files.parse_exports(lines_in_splits(spark, tmp_path, split_bytes))
-    expected = {name: ("large one.csv", body) for name, body in {**bodies, "stray": '5" nail'}.items()}
+    expected = {
+        name: ("large one.csv", body) for name, body in {**bodies, "stray": '5" nail'}.items()
+    }
     assert by_key(records, "file", "body") == expected | {"extra": ("small.csv", "x")}
 
 
@@ -166,9 +172,12 @@ def test_each_file_is_read_by_its_own_header_and_extras_are_typed_over_all(spark
     for name, extras in layouts.items():
         values = comment(name, body=name) | extras
         header = sorted(values, reverse=name == "b")
-        (tmp_path / f"{name}.csv").write_text(csv_line(header) + csv_line([values[n] for n in header]))
+        (tmp_path / f"{name}.csv").write_text(
+            csv_line(header) + csv_line([values[n] for n in header])
+        )
     records = csv_files.good_records(parsed(spark, tmp_path))
-    assert by_key(with_extra_columns(records.select("name", "body"), records), "body", "gold_n", "mixed") == {
+    widened = with_extra_columns(records.select("name", "body"), records)
+    assert by_key(widened, "body", "gold_n", "mixed") == {
         "a": ("a", None, None),
         "b": ("b", 2.0, "1"),
         "c": ("c", None, "x"),

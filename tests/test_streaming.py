@@ -132,7 +132,9 @@ def test_csv_files_in_several_batches(spark, odd_tables, tmp_path):
     assert not csv_files.bad_records(spark.read.parquet(str(output / "table"))).isEmpty()
 
 
-def test_a_large_csv_file_is_spread_over_tasks_and_state_over_its_partitions(spark, tmp_path, monkeypatch):
+def test_a_large_csv_file_is_spread_over_tasks_and_state_over_its_partitions(
+    spark, tmp_path, monkeypatch
+):
     def counting_tasks(lines, parse=csv_files.parse_exports):
         n_tasks.append(lines.rdd.getNumPartitions())
         return parse(lines)
@@ -140,7 +142,9 @@ def test_a_large_csv_file_is_spread_over_tasks_and_state_over_its_partitions(spa
     n_tasks = []
     monkeypatch.setattr(csv_files, "parse_exports", counting_tasks)
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/one.csv").write_bytes(forum_tables()["comment_files"][0]["csv_text"].encode())
+    (tmp_path / "landing/one.csv").write_bytes(
+        forum_tables()["comment_files"][0]["csv_text"].encode()
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
         job = ingest.load_csv(spark, f"{tmp_path}/landing", f"{tmp_path}/output")
         assert job.catch_up(state_partitions=3).count() > 40

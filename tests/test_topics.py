@@ -170,7 +170,9 @@ def test_topping_up_encodes_each_missing_comment_once(spark, tmp_path):
 
 def test_a_restart_of_the_topic_job_encodes_nothing(two_threads, tmp_path):
     first, again = (
-        by_key(cluster_comments(two_threads, str(tmp_path), encoder=SentenceEncoder(model)), "clusters")
+        by_key(
+            cluster_comments(two_threads, str(tmp_path), encoder=SentenceEncoder(model)), "clusters"
+        )
         for model in (HashedWordsModel, RefusingModel)
     )
     assert again == first and len(first) == 10

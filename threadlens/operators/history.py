@@ -40,7 +40,8 @@ def point_in_time_features(comments: DataFrame) -> DataFrame:
 
 def _earlier_totals(events: DataFrame, key: str, totals: dict[str, Column]) -> DataFrame:
     """For each second in which ``key`` has events: the ``totals`` over all its earlier seconds."""
-    earlier = Window.partitionBy(key).orderBy("created_utc").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(key).orderBy("created_utc")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     return (
         events.groupBy(key, "created_utc")
         .agg(*(total.alias(name) for name, total in totals.items()))

@@ -118,7 +118,8 @@ SELECT * FROM entries WHERE value <> 0
 PREDICTOR_SHIFT = f"""
 WITH cells AS (
     FROM (
-        SELECT ups IS NOT NULL AS labelled, {_each("{0}::DOUBLE AS {0}", ("created_utc", *FEATURES[:-1]))}
+        SELECT ups IS NOT NULL AS labelled,
+               {_each("{0}::DOUBLE AS {0}", ("created_utc", *FEATURES[:-1]))}
         FROM ({FEATURES_WITHOUT_TOPICS})
     ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE labelled)))
 ), sides AS (

@@ -57,8 +57,9 @@ def parse_exports(lines: DataFrame, null_tokens: Sequence[str] = ()) -> DataFram
     if null_tokens:
         fields = F.transform(fields, lambda field: F.when(~field.isin(*null_tokens), field))
     values = F.when(F.size("fields") == F.size("header"), F.map_from_arrays("header", fields))
+    below_header = records.where(F.col("number") > 1)
     named = (
-        look_up(records.where(F.col("number") > 1), headers, "path", "inner", "number", header_bytes)
+        look_up(below_header, headers, "path", "inner", "number", header_bytes)
         .select("path", "raw", values.alias("values"))
         .withColumns({name: F.col("values")[name] for name in schema.COMMENTS})
     )
@@ -126,7 +127,8 @@ def _checked_headers(first_records: DataFrame) -> DataFrame:
     headers = materialize(first_records.select("path", header), "headers")
     missing = F.array_except(F.lit(list(schema.COMMENTS)), "header")
     repeats = F.size(F.array_distinct("header")) < F.size("header")
-    for path, lacking in headers.where((F.size(missing) > 0) | repeats).select("path", missing).take(1):
+    unusable = headers.where((F.size(missing) > 0) | repeats)
+    for path, lacking in unusable.select("path", missing).take(1):
         fault = f"lacks {lacking}" if lacking else "repeats a name"
         raise SchemaError(f"the header of {path} {fault}")
     return headers

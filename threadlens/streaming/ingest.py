@@ -29,11 +29,12 @@ def load_csv(
     Its state holds a SHA-256 digest per record. Bad records go to the table's quarantined
     partition, once per file.
     """
+    lines = read_lines(file_reader(spark, files_per_batch), csv_folder)
     parsed = files.make_folder(spark, f"{output}/parsed/records")
 
-    def parse(lines: DataFrame) -> None:
+    def parse(batch: DataFrame) -> None:
         with scratch_scope(spark):
-            csv_files.parse_exports(lines).write.parquet(parsed, mode="append")
+            csv_files.parse_exports(batch).write.parquet(parsed, mode="append")
 
     records = parquet_stream(spark, parsed, csv_files.RECORDS)
     origin = F.when(F.col("verdict") == csv_files.QUARANTINED, F.struct("file", "raw"))
@@ -44,7 +45,7 @@ def load_csv(
     distinct = first_arrivals(digested, "digest").drop("digest")
     return (
         append_to(distinct, output, partition_by=["verdict"])
-        .fed_by(read_lines(file_reader(spark, files_per_batch), csv_folder), f"{output}/parsed", parse)
+        .fed_by(lines, f"{output}/parsed", parse)
         .read_as(lambda stored: csv_files.good_records(stored).select(*schema.COMMENTS))
     )
 

@@ -92,7 +92,9 @@ class StreamJob:
         """This job with ``view`` applied whenever its result is read."""
         return replace(self, result=lambda: view(self.result()))
 
-    def fed_by(self, rows: DataFrame, folder: str, store: Callable[[DataFrame], None]) -> "StreamJob":
+    def fed_by(
+        self, rows: DataFrame, folder: str, store: Callable[[DataFrame], None]
+    ) -> "StreamJob":
         """This job, with each batch of ``rows`` handed to ``store`` at least once beforehand."""
         feeder = _checkpointed(rows, folder).foreachBatch(lambda batch, _: store(batch))
         return replace(self, feeders=[*self.feeders, feeder])
@@ -100,8 +102,9 @@ class StreamJob:
     def _start(
         self, writers: Sequence[DataStreamWriter], state_partitions: int | None, trigger: dict
     ) -> list[StreamingQuery]:
+        writers = [writer.trigger(**trigger) if trigger else writer for writer in writers]
         with _stream_settings(self.spark, state_partitions):
-            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
+            return [writer.start() for writer in writers]
 
 
 def append_to(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
@@ -148,8 +151,8 @@ def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
 @contextmanager
 def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Fill in what the session leaves open while queries start; each keeps a copy."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    defaults = {**_STATE_SETTINGS, listing_tasks: spark.sparkContext.defaultParallelism}
     with _starting:
         changes = {name: of for name, of in defaults.items() if spark.conf.get(name, None) is None}
         if state_partitions:

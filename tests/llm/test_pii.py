@@ -49,13 +49,33 @@ def test_certain_mentions_equal_plain_patterns():
     draw, kinds = random.Random(0), set()
     for _ in range(3_000):
         text = "".join(draw.choices(FRAGMENTS, k=25))
-        found = [mention[:3] for mention in find_mentions(text) if mention[0]]
+        found = [mention[:3] for mention in find_mentions(text) if mention[0] and not mention[3]]
         assert found == plain_spans(text), text
         kinds |= {kind for kind, _, _ in found}
     assert kinds == set(PLAIN_FORMATS)
 
 
-@pytest.mark.parametrize("run", ["a", "1", "1 ", "a.", "+1(", "0" * 5_000 + ".", "1-"])
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("é 4242 4242 4242 4242 12/30", ["4242 4242 4242 4242"]),
+        ("5001 4242-4242-4242-4242", ["4242-4242-4242-4242"]),
+        ("5001 4242 4242 4242 4242", ["4242 4242 4242 4242"]),
+        ("3782 822463 10005 4111111111111111", ["3782 822463 10005", "4111111111111111"]),
+        ("+1 (555) 010-0000 4111111111111111", ["4111111111111111", "+1 (555) 010-0000"]),
+        ("+1 (555) 010-0000. 192.0.2.100", ["+1 (555) 010-0000"]),
+        ("4111111111111112 4111111111111113", []),
+        ("14111111111111111 41111111111111111115", []),
+        (" ".join(map(str, range(1900, 2100))), []),
+        ("+1234567890123456 7", []),
+    ],
+)
+def test_numbers_are_picked_out_of_longer_runs_only_in_their_usual_layouts(text, values):
+    found = find_mentions(text)
+    assert [text[start:end] for _, start, end, crowded, *_ in found if crowded] == values
+
+
+@pytest.mark.parametrize("run", ["a", "1", "1 ", "a.", "+1(", "0" * 5_000 + ".", "1-", "4000 "])
 def test_long_runs_take_linear_time(run):
     began = time.process_time()
     find_mentions(run * (300_000 // len(run)) + "1x @ 1")
@@ -95,6 +115,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         "é😀 a@b.org, 10.0.0.1!": "é😀 [email], [ip]!",
         "x@1.2.3.4 and 4242 4242 4242 4242": "[email] and [card]",
         "+1 (555) 010-0000": "[phone]",
+        "192.0.2.100 4111111111111111 12/30": "[ip] [card] 12/30",
     }
     texts = [*changes, *changes, *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[None, 1] * (len(texts) // 2)))
@@ -102,3 +123,9 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert redacted.columns == docs.columns
     expected = [(row[0], changes.get(row.text, row.text), *row[2:]) for row in docs.collect()]
     assert Counter(map(tuple, redacted.collect())) == Counter(expected)
+
+
+def test_no_card_or_phone_number_is_left_in_the_supplied_documents(spark, medium_tables):
+    for row in redact(queries.table(spark, medium_tables, "documents")).collect():
+        numbers = re.findall(r"\+1 \([0-9]+\) [0-9-]+|[0-9]+", row.text or "")
+        assert not plain_spans(row.text) and not plain_spans(", ".join(numbers)), row.doc_id

@@ -2,12 +2,16 @@
 
 import hashlib
 import re
+from typing import NamedTuple
 
 import regex
 
 from threadlens.llm import spans
 
-MENTION = "struct<kind: string, start: int, end: int, identifier: string, patterns: array<bigint>>"
+MENTION = (
+    "struct<kind: string, start: int, end: int, crowded: boolean,"
+    " identifier: string, patterns: array<bigint>>"
+)
 HINT = "[0-9@]"
 # What may be an identifier of no known format: grouped digits, or a token with a digit or an @.
 POSSIBLE = re.compile(
@@ -51,31 +55,63 @@ FORMATS = {
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
+# A number next to other digits, such as a card before its expiry date, makes one match with them
+# that fails its test. These stricter layouts pick it out: a card that is unbroken or in the printed
+# groups of a major network, and the most groups after a plus that can be one phone number.
+CROWDED_LAYOUTS = {
+    "card": regex.compile(
+        r"(?<![0-9])(?:[0-9]{13,19}"
+        r"|(?=2[2-7]|[3-6])[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+        r")(?![0-9])"
+    ),
+    "phone": regex.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?=\.? )"),
+}
+
+
+class Mention(NamedTuple):
+    """A span, and whether it was picked out of a longer run of digits."""
+
+    kind: str | None
+    start: int
+    end: int
+    crowded: bool = False
+
+
+def find_formats(text: str) -> list[Mention]:
+    """The valid matches of each format, and the valid values inside matches that are not."""
+    found = []
+    for kind, (pattern, is_valid) in FORMATS.items():
+        for match in pattern.finditer(text):
+            if is_valid(match[0]):
+                found.append(Mention(kind, *match.span()))
+            elif kind in CROWDED_LAYOUTS:
+                parts = CROWDED_LAYOUTS[kind].finditer(text, *match.span(), overlapped=True)
+                found += [Mention(kind, *part.span(), True) for part in parts if is_valid(part[0])]
+    return found
 
 
 def find_mentions(text: str) -> list[tuple]:
-    """The rows of :data:`MENTION`: certain ones by format and start, then possible ones.
+    """The rows of :data:`MENTION`: those of :func:`find_formats`, then possible ones.
 
-    A possible mention has no kind and overlaps no certain one. Identifiers and patterns are hashed,
+    A possible mention has no kind and overlaps none that has. Identifiers and patterns are hashed,
     so no personal data is stored in readable form.
     """
-    found = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in FORMATS.items()
-        for match in pattern.finditer(text)
-        if is_valid(match[0])
-    ]
-    taken = spans.coverage(len(text), ((start, end) for _, start, end in found))
+    found = find_formats(text)
+    taken = spans.coverage(len(text), ((mention.start, mention.end) for mention in found))
     for match in POSSIBLE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip(".+%-"))
         if end - start >= MIN_POSSIBLE_LENGTH and not taken[start:end].any():
-            found.append((None, start, end))
+            found.append(Mention(None, start, end))
     return [
-        (kind, start, end, _digest(text[start:end].lower(), 16).hex(), _patterns(text, start, end))
-        for kind, start, end in found
+        (kind, start, end, crowded, _identifier(text[start:end]), _patterns(text, start, end))
+        for kind, start, end, crowded in found
     ]
 
 
+def _identifier(value: str) -> str:
+    return _digest(value.lower(), 16).hex()
+
+
 def _patterns(text: str, start: int, end: int) -> list[int]:
     """The word before a mention, the two before, the two after, and the one on each side."""
     before = _words(text[max(start - CONTEXT_CHARACTERS, 0) : start])[-2:]

@@ -103,8 +103,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     ``certain`` spans are e-mail addresses, IP addresses, card and phone numbers in their formats,
     which may overlap each other. ``inferred`` spans are those that the bootstrap adds, with the
-    kind of their seeds, and ``spans`` has both. Each array is ordered by kind, as listed here, and
-    start. An empty or null text has no spans.
+    kind of their seeds. ``spans`` has both, and also the card and phone numbers that run into other
+    digits, which are seeds too. Each array is ordered by kind, as listed here, and start. An empty
+    or null text has no spans.
     """
     return _with_spans(docs.select("doc_id", "text"), bootstrap)
 
@@ -144,19 +145,20 @@ def _with_spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         .groupBy("row")
         .agg(F.collect_list(F.struct("kind", "start", "end")).alias("inferred"))
     )
-    certain = F.transform(
-        spans.of_kinds(F.col("mentions"), list(mentions.FORMATS)),
-        lambda mention: mention.dropFields("identifier", "patterns"),
-    )
+    seeds = spans.of_kinds(F.col("mentions"), list(mentions.FORMATS))
     return (
-        scanned.withColumn("certain", certain)
+        scanned.withColumn("certain", _as_spans(F.filter(seeds, lambda seed: ~seed["crowded"])))
         .join(inferred, "row", "left")
         .withColumn("inferred", _in_order(F.coalesce("inferred", F.array())))
-        .withColumn("spans", _in_order(F.concat("certain", "inferred")))
+        .withColumn("spans", _in_order(F.concat(_as_spans(seeds), "inferred")))
         .drop("row", "mentions")
     )
 
 
+def _as_spans(found: Column) -> Column:
+    return F.transform(found, lambda one: one.dropFields("crowded", "identifier", "patterns"))
+
+
 def _in_order(found: Column) -> Column:
     def ranked(span: Column) -> Column:
         rank = F.array_position(F.lit(list(mentions.FORMATS)), span["kind"])

@@ -8,11 +8,13 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, plan_of, settings
 from tests.llm.corpus import ODD_TEXTS, documents, supplied, with_clashing_columns
 from threadlens.llm import queries
 from threadlens.llm.mentions import find_mentions
 from threadlens.llm.pii import Bootstrap, find_personal_data, redact
+from threadlens.support.limits import BROADCAST_BYTES
+from threadlens.support.scratch import materialize
 
 FRAGMENTS = [
     "a", "_", "@b.c", ".", "1", "0255", ".256", ".7.8", " ", "-", "+1", "(", "4242" * 2, "é😀", "٣"
@@ -125,6 +127,17 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert Counter(map(tuple, redacted.collect())) == Counter(expected)
 
 
+def test_only_inferred_spans_count_towards_a_shuffle_of_the_texts(spark):
+    texts = [f"Please call +1 555 010 {n:04d}" for n in range(60)]
+    texts.append("Please call (555) 010-4567 or write to a@mail.example")
+    docs = materialize(documents(spark, texts), "documents")
+    with settings(spark, TIGHT_LIMITS | {BROADCAST_BYTES.setting: 1_000}):
+        redacted = redact(docs, Bootstrap(rounds=1))
+        assert not re.search(r"\bExchange", plan_of(redacted))
+    found = Counter(row.text for row in redacted.collect())
+    assert found == {"Please call [phone]": 60, "Please call [phone] or write to [email]": 1}
+
+
 def test_no_card_or_phone_number_is_left_in_the_supplied_documents(spark, medium_tables):
     for row in redact(queries.table(spark, medium_tables, "documents")).collect():
         numbers = re.findall(r"\+1 \([0-9]+\) [0-9-]+|[0-9]+", row.text or "")

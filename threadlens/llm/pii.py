@@ -115,21 +115,25 @@ def redact(
 ) -> DataFrame:
     """``docs`` with ``template`` in place of every span of personal data in ``text``.
 
-    All rows and other columns stay, and so do texts without spans, null ones included. Spans find
-    their way back by the hash of the text, so ids may be null or repeat.
+    All rows and other columns stay, and so do texts without spans, null ones included.
+
+    Spans in a known format are found again where the text is rewritten. Only the far fewer inferred
+    ones are joined, and texts are not shuffled while those can be broadcast. They find their way
+    back by the hash of the text, so ids may be null or repeat.
     """
     key, own = spare_name(), spare_name()
     keyed = docs.withColumn(key, F.sha2("text", 256))
     by_text = materialize(
         _with_spans(keyed.select(key, "text"), bootstrap)
-        .where(F.size("spans") > 0)
-        .select(key, F.col("spans").alias(own))
+        .where(F.size("inferred") > 0)
+        .select(key, F.col("inferred").alias(own))
         .distinct(),
         "redactions",
     )
+    clean = spans.replace(F.col("text"), F.col(own), template, mentions.HINT, mentions.find_formats)
     return (
         look_up(keyed, by_text, key, spread_by="doc_id", value_bytes=SPAN_BYTES * F.size(own))
-        .withColumn("text", spans.replace(F.col("text"), F.col(own), template))
+        .withColumn("text", clean)
         .drop(key, own)
     )
 

@@ -5,6 +5,7 @@ excluded.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import arrow_type, map_texts
+from threadlens.llm.batches import arrow_type, map_texts, whole_text
 from threadlens.support.workers import ship_package
 
 
@@ -50,20 +51,32 @@ def listing(spans: Column) -> Column:
     return F.array_join(parts, ",")
 
 
-def replace(text: Column, spans: Column, template: str) -> Column:
+def replace(
+    text: Column,
+    spans: Column,
+    template: str,
+    hint: str | None = None,
+    find: Callable[[str], Iterable[NamedTuple]] = lambda _: (),
+) -> Column:
     """``text`` with each span replaced by ``template``, in which ``{kind}`` may stand.
 
-    Overlapping spans are replaced as one, with the kind of the first and longest. A text without
-    spans, null included, stays as it is and is not sent to Python.
+    With a ``hint`` as for :func:`search`, the spans that ``find`` gives are replaced as well.
+    Overlapping spans are replaced as one, with the kind of the first and longest. A text with
+    neither spans nor the hint, null included, stays as it is and is not sent to Python.
     """
     ship_package(SparkSession.active())
 
+    def rewritten(old: str | None, given: list[dict] | None) -> str | None:
+        every = [*(given or ()), *(span._asdict() for span in find(old))] if old else []
+        return _replace(old, every, template) if every else None
+
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), found.to_pylist())
-        return pa.array([old and _replace(old, own, template) for old, own in pairs], pa.string())
+        pairs = zip(texts, found)
+        return pa.array([rewritten(old.as_py(), own.as_py()) for old, own in pairs], pa.string())
 
-    return F.coalesce(rewrite(F.when(F.size(spans) > 0, text), spans), text)
+    affected = (F.size(spans) > 0) | (text.rlike(hint) if hint else False)
+    return F.coalesce(rewrite(F.when(affected, whole_text(text)), spans), text)
 
 
 def _replace(text: str, spans: list[dict], template: str) -> str:

@@ -3,8 +3,14 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` the folder of tables. All but the last return the columns that they were given, extra
 ones included. An empty table passes through every stage.
+
+As a command, it keeps the result of every stage and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +21,8 @@ from threadlens.llm.queries import table
 from threadlens.llm.recipes import standard_mixture
 from threadlens.llm.simhash import drop_near_duplicates
 from threadlens.llm.tables import spare_name
+from threadlens.session import build_session
+from threadlens.sources.tables import Table
 from threadlens.support.scratch import LoopTable, scratch_scope
 from threadlens.support.skew import use_all_cores
 
@@ -73,3 +81,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As :func:`run`, but each stage's result stays in the table ``output/<stage>``.
+
+    A restart on the same ``output`` begins with the first stage that has no complete result. It
+    does not notice changed input, so every corpus needs an ``output`` of its own.
+    """
+    docs, resuming = table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        stored = Table(spark, f"{output}/{name}")
+        resuming = resuming and stored.exists()
+        with scratch_scope(spark):
+            docs = stored.read() if resuming else stored.replace(stage(spark, docs, sf_dir))
+    return docs
+
+
+def stage_sizes(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """The rows and characters of the input (``step`` 0) and of what :func:`build` has stored."""
+    results = [("input", table(spark, sf_dir, "documents"))]
+    results += [(name, Table(spark, f"{output}/{name}").read()) for name, _ in STAGES]
+    totals = F.count("*").alias("n_rows"), F.zeroifnull(F.sum("n_chars")).alias("n_chars")
+    sizes = (
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), *totals)
+        for step, (name, docs) in enumerate(results)
+    )
+    return reduce(DataFrame.union, sizes).orderBy("step")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the mixture that ``argv`` asks for, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mixture.")
+    parser.add_argument("--tables", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="gets one table per stage")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    build(spark, arguments.tables, arguments.output)
+    stage_sizes(spark, arguments.tables, arguments.output).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,5 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -72,3 +74,24 @@ def test_empty_tables_pass_through(spark, small_tables, tmp_path):
     for name in ("documents", "benchmark"):
         table(spark, small_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_resumes_after_the_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, ["a", "bb", "ccc"]).write.parquet(f"{tmp_path}/documents.parquet")
+    command = ["--tables", str(tmp_path), "--output", f"{tmp_path}/out"]
+    failing = "raise_error('stopped') IS NULL"
+
+    def run_filters(**conditions):
+        stages = [
+            (name, lambda _, docs, __, kept=kept: docs.where(kept))
+            for name, kept in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(command)
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(Exception, match="stopped"):
+        run_filters(first="doc_id > 0", second=failing)
+    run_filters(first=failing, second="doc_id > 1")
+    sizes = re.findall(r"([a-z]+)\| *(\d+)\| *(\d+)", capsys.readouterr().out)
+    assert sizes == [("input", "3", "6"), ("first", "2", "5"), ("second", "1", "3")]

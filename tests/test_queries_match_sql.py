@@ -16,6 +16,7 @@ SENSITIVE_TO_SKEW = (
     "chain_scores",
     "point_in_time_features",
     "score_by_depth",
+    "score_by_thread_age",
     "ingest_comment_csv",
     "validate_comment_feed",
     "text_features_full",

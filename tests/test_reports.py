@@ -44,6 +44,16 @@ def test_author_activity(two_threads):
     assert_same_rows(reports.author_activity(two_threads), expected)
 
 
+def test_author_reciprocity(two_threads):
+    expected = [("u1", 2, 1, 0.5), ("u2", 1, 1, 1.0), ("u3", 1, 0, 0.0)]
+    assert_same_rows(graphs.author_reciprocity(graphs.author_pairs(two_threads)), expected)
+
+
+def test_score_by_thread_age(two_threads):
+    expected = [(0, 2, 2, 5.5), (60, 6, 5, 1.8), (300, 1, 1, 4.0), (3_600, 1, 0, None)]
+    assert_same_rows(reports.score_by_thread_age(two_threads), expected)
+
+
 def test_score_by_depth(two_threads):
     expected = [
         (-1, 2, 2, 3.5, 30.0),

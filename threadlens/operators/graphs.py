@@ -142,3 +142,22 @@ def author_edges(comments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 def author_degrees(edges: DataFrame) -> DataFrame:
     """How many people each ``author`` answers and is answered by."""
     return degrees(edges, "author_from", "author_to", "author")
+
+
+def author_reciprocity(pairs: DataFrame) -> DataFrame:
+    """Per ``author``: the others linked to them either way, those linked both ways, and the share.
+
+    ``pairs`` may repeat. Answers to oneself are no link, and an author without links has no row.
+    """
+    source, target = F.col("author_from"), F.col("author_to")
+    ties = (
+        pairs.where(source != target)
+        .groupBy(F.least(source, target).alias("one"), F.greatest(source, target).alias("other"))
+        .agg((F.bool_or(source < target) & F.bool_or(source > target)).alias("mutual"))
+    )
+    return (
+        ties.select(F.explode(F.array("one", "other")).alias("author"), "mutual")
+        .groupBy("author")
+        .agg(F.count("*").alias("n_partners"), F.count_if("mutual").alias("n_mutual"))
+        .withColumn("reciprocity", F.col("n_mutual") / F.col("n_partners"))
+    )

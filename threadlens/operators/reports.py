@@ -18,6 +18,8 @@ from threadlens.support.skew import HotKeys
 DELAY_QUANTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
 # An estimated quantile is off by at most one in this many values.
 QUANTILE_ACCURACY = 5_000
+# Seconds after a thread's first comment at which its phases begin, from a minute up to a week.
+THREAD_AGES = (0, 60, 300, 900, 3_600, 14_400, 43_200, 86_400, 604_800)
 
 
 def thread_summary(comments: DataFrame) -> DataFrame:
@@ -92,6 +94,23 @@ def score_by_depth(comments: DataFrame, hot: HotKeys | None = None) -> DataFrame
     )
 
 
+def score_by_thread_age(comments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Scores by the time since the thread's first comment, in phases from ``min_age`` seconds."""
+    hot = hot or HotKeys.find(comments, "link_id")
+    starts = comments.groupBy("link_id").agg(F.min("created_utc").alias("first_utc"))
+    age = F.col("created_utc") - F.col("first_utc")
+    phase = F.greatest(*(F.when(age >= bound, bound) for bound in THREAD_AGES))
+    return (
+        hot.join(comments, starts, "link_id", "inner")
+        .groupBy(phase.alias("min_age"))
+        .agg(
+            F.count("*").alias("n_comments"),
+            F.count("ups").alias("n_labelled"),
+            F.avg("ups").alias("mean_ups"),
+        )
+    )
+
+
 def reply_delay_quantiles(comments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Estimated :data:`DELAY_QUANTILES` by the UTC ``hour`` at which the parent was posted."""
     hot = hot or HotKeys.find(comments, "parent_id")

@@ -46,6 +46,11 @@ def author_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graphs.with_centrality(authors, "author")
 
 
+def author_reciprocity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each author's ties go both ways, which tells talking from broadcasting."""
+    return graphs.author_reciprocity(graphs.author_pairs(inputs.export(spark, sf_dir)))
+
+
 def approx_author_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sketched author degrees, for which the distinct edges are never built."""
     pairs = graphs.author_pairs(inputs.export(spark, sf_dir))

@@ -112,3 +112,17 @@ SELECT vertex AS parent_id, in_degree AS n_replies, n_ancestors AS n_cut_off
 FROM reach JOIN comment_centrality USING (vertex)
 WHERE out_degree = 0 AND vertex NOT IN (SELECT link_id FROM c)
 """
+
+AUTHOR_RECIPROCITY = f"""
+WITH c AS ({DISTINCT_COMMENTS}), answers AS (
+    SELECT DISTINCT r.author, p.author AS partner FROM c r JOIN c p ON r.parent_id = p.name
+    WHERE r.{REGULAR_AUTHOR} AND p.{REGULAR_AUTHOR} AND r.author <> p.author
+), ties AS (
+    SELECT author, partner, count(*) = 2 AS mutual
+    FROM (SELECT author, partner FROM answers UNION ALL SELECT partner, author FROM answers)
+    GROUP BY 1, 2
+)
+SELECT author, count(*) AS n_partners, count(*) FILTER (mutual) AS n_mutual,
+       n_mutual / n_partners AS reciprocity
+FROM ties GROUP BY 1
+"""

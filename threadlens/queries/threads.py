@@ -97,6 +97,13 @@ def score_by_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.score_by_depth(distinct_comments(export, *FOREST_INPUT), hot)
 
 
+def score_by_thread_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores by how long after its thread's first comment a comment was posted."""
+    export = inputs.export(spark, sf_dir)
+    comments = distinct_comments(export, "link_id", "created_utc", "ups")
+    return reports.score_by_thread_age(comments, HotKeys.find(export, "link_id"))
+
+
 def approx_reply_delay_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated quantiles of the reply delay by the hour at which the parent was posted."""
     export = inputs.export(spark, sf_dir)

@@ -130,6 +130,15 @@ SELECT coalesce(depth, -1) AS depth, count(*) AS n_comments, count(ups) AS n_lab
 FROM parents LEFT JOIN depths USING (name) GROUP BY 1
 """
 
+SCORE_BY_THREAD_AGE = f"""
+WITH aged AS (
+    SELECT ups, created_utc - min(created_utc) OVER (PARTITION BY link_id) AS age
+    FROM ({DISTINCT_COMMENTS})
+), phases AS (SELECT unnest([0, 60, 300, 900, 3600, 14400, 43200, 86400, 604800]) AS min_age)
+SELECT min_age, count(*) AS n_comments, count(ups) AS n_labelled, avg(ups) AS mean_ups
+FROM aged ASOF JOIN phases ON age >= min_age GROUP BY 1
+"""
+
 POINT_IN_TIME_FEATURES = f"""
 WITH comments AS MATERIALIZED ({DISTINCT_COMMENTS}),
 regular AS (SELECT * FROM comments WHERE {REGULAR_AUTHOR}),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, ascii_words, documents, supplied, with_clashing_columns
 from threadlens.llm import queries
-from threadlens.llm.mixing import Level, Recipe, allocate, mix
+from threadlens.llm.mixing import Level, Recipe, allocate, budget_report, mix
 from threadlens.support.small import small_table
 
 TREE = Recipe([Level("domain", {"a": 3, "off": 0}), Level("lang"), Level("source")], max_epochs=1)
@@ -70,6 +70,30 @@ def test_odd_rows_are_played_with_all_their_columns(spark):
     assert Counter(mixed.drop("epoch", "ticket").collect()) == Counter(docs.collect()[:n] * 2)
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_the_report_shows_who_makes_up_for_a_short_source(spark):
+    sources = ["large"] * 50 + [None] * 2 + ["off", "blank"]
+    docs = with_clashing_columns(documents(spark, ["a b c"] * 53 + [None], source=sources))
+    recipe = Recipe([Level("source", {"off": 0})], total_tokens=100, max_epochs=2)
+    assert {row.path[0]: row[1:] for row in budget_report(docs, recipe).collect()} == {
+        "large": (50, 150, 50, 88, 90),
+        None: (2, 6, 50, 12, 12),
+        "off": (1, 3, 0, 0, 0),
+        "blank": (1, 0, 0, 0, 0),
+    }
+    assert budget_report(docs.limit(0), recipe).collect() == []
+
+
+def test_the_report_counts_what_the_mixture_plays(spark, small_tables):
+    played = Counter()
+    for row in queries.source_mixture(spark, small_tables).collect():
+        played[row.domain, row.lang, row.source] += row.n_tokens
+    report = queries.mixture_budget_report(spark, small_tables).collect()
+    assert Counter({row[:3]: row.played for row in report}) == played
+    size = pytest.approx(0.8 * sum(row.tokens for row in report), abs=len(report) / 2)
+    assert sum(row.target for row in report) == size and sum(row.budget for row in report) == size
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="lang"):
         Level("lang", {"en": -1})

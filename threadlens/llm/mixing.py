@@ -10,7 +10,7 @@ to broadcast, shuffled.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from threadlens.llm.tables import spare_name
 from threadlens.support.scratch import materialize
 from threadlens.support.skew import look_up
 
+# With so many epochs a single token covers any budget.
+ENDLESS_EPOCHS = 2.0**63
+
 
 def translate(value: Column, table: Mapping, other) -> Column:
     """``table[value]``, or ``other`` where ``value`` is null or not listed."""
@@ -90,26 +93,47 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     rows tie: they all count and are played or left together. ``tokens`` is a document's size, by
     default its words; null counts as 0. A leaf without tokens plays nothing.
     """
-    leaf, identity = F.to_json(recipe.path()), F.xxhash64("doc_id", "text")
-    size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("bigint")
-    sizes = materialize(
-        docs.select(leaf.alias("leaf"), identity.alias("identity"), size.alias("tokens")), "sizes"
-    )
-    key, stop = spare_name(), spare_name()
-    stops = _stopping_points(sizes, recipe).select(
+    key, stop, identity = spare_name(), spare_name(), _identity()
+    stops = _stopping_points(_sizes(docs, recipe, tokens), recipe).select(
         F.col("leaf").alias(key), F.struct("epoch", "last").alias(stop)
     )
-    final_epoch, last_ticket = F.col(stop)["epoch"], F.col(stop)["last"]
-    in_final = F.when(recipe.ticket(identity, final_epoch) <= last_ticket, 1).otherwise(0)
+    n_plays = _n_plays(recipe, identity, F.col(stop)["epoch"], F.col(stop)["last"])
     return (
-        look_up(docs.withColumn(key, leaf), stops, key, spread_by=identity)
-        .where(final_epoch + in_final > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), final_epoch + in_final - 1)))
+        look_up(docs.withColumn(key, F.to_json(recipe.path())), stops, key, spread_by=identity)
+        .where(n_plays > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), n_plays - 1)))
         .withColumn("ticket", recipe.ticket(identity, F.col("epoch")))
         .drop(key, stop)
     )
 
 
+def budget_report(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+    """What :func:`mix` would give, per leaf, from one scan and without writing any text.
+
+    A leaf has its ``path``, ``n_documents`` and ``tokens``. Its ``target`` follows from the weights
+    alone, its ``budget`` is what it is asked for once shortages are shared out, and ``played`` is
+    what the mixture holds of it. All three are 0 for a leaf without weight or without tokens.
+    """
+    sizes = _sizes(docs, recipe, tokens)
+    n_plays = _n_plays(recipe, F.col("identity"), F.col("epoch"), F.col("last"))
+    leaves = materialize(
+        look_up(sizes, _stopping_points(sizes, recipe), "leaf", spread_by="identity")
+        .groupBy("leaf")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.sum("tokens").alias("tokens"),
+            F.zeroifnull(F.sum(n_plays * F.col("tokens"))).alias("played"),
+        )
+        .withColumn("path", F.from_json("leaf", "array<string>")),
+        "leaves",
+    )
+    targets = allocate(leaves, replace(recipe, max_epochs=ENDLESS_EPOCHS))
+    targets = materialize(targets.withColumnRenamed("budget", "target"), "targets")
+    return allocate(targets, recipe).select(
+        "path", "n_documents", "tokens", "target", "budget", "played"
+    )
+
+
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """``leaves``, which have a ``path`` and their ``tokens``, with a ``budget`` of tokens each."""
     path = F.col("path")
@@ -135,6 +159,22 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     return leaves.join(budgets, "path", "left").withColumn("budget", whole)
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _sizes(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    """The stored ``leaf``, ``identity`` and ``tokens`` of each row."""
+    size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("bigint")
+    sizes = docs.select(F.to_json(recipe.path()), _identity(), size)
+    return materialize(sizes.toDF("leaf", "identity", "tokens"), "sizes")
+
+
+def _n_plays(recipe: Recipe, identity: Column, final_epoch: Column, last_ticket: Column) -> Column:
+    """A document plays in every whole epoch, and in the final one if its ticket is reached."""
+    return final_epoch + F.when(recipe.ticket(identity, final_epoch) <= last_ticket, 1).otherwise(0)
+
+
 def _share_of_parent() -> Column:
     """Water-filling: each sibling gets its weight times a common rate, or all that it has.
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from threadlens.llm import mentions, secrets, spans
 from threadlens.llm.decontamination import Decontaminator
 from threadlens.llm.language_id import LanguageIdentifier
-from threadlens.llm.mixing import word_count
+from threadlens.llm.mixing import budget_report, word_count
 from threadlens.llm.pii import find_personal_data
 from threadlens.llm.ppm import PpmModel
 from threadlens.llm.quality import QualityClassifier
-from threadlens.llm.recipes import standard_mixture
+from threadlens.llm.recipes import STANDARD_RECIPE, standard_mixture, with_domain
 from threadlens.llm.scoring import score_texts
 from threadlens.llm.simhash import near_duplicate_groups
 from threadlens.llm.token_counts import count_tokens
@@ -68,6 +68,14 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def mixture_budget_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per leaf of the standard mixture: the tokens it has, should give, is asked for and plays."""
+    report = budget_report(with_domain(table(spark, sf_dir, "documents")), STANDARD_RECIPE)
+    levels = enumerate(STANDARD_RECIPE.levels)
+    nodes = (F.col("path")[depth].alias(level.column) for depth, level in levels)
+    return report.select(*nodes, "*").drop("path")
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability by PPM and by word counts, learned from four fifths."""
     docs, held_out = _documents(spark, sf_dir), _held_out(5, 1)

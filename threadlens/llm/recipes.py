@@ -25,8 +25,12 @@ STANDARD_RECIPE = Recipe(
 )
 
 
+def with_domain(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``domain`` of their source; a null source is on the open web."""
+    domains = {source: name for name, sources in CURATED_SOURCES.items() for source in sources}
+    return docs.withColumn("domain", translate(F.col("source"), domains, OPEN_WEB))
+
+
 def standard_mixture(docs: DataFrame) -> DataFrame:
     """``docs`` with their ``domain``, mixed by the standard recipe; see :func:`mixing.mix`."""
-    domains = {source: name for name, sources in CURATED_SOURCES.items() for source in sources}
-    placed = docs.withColumn("domain", translate(F.col("source"), domains, OPEN_WEB))
-    return mix(placed, STANDARD_RECIPE)
+    return mix(with_domain(docs), STANDARD_RECIPE)

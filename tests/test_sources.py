@@ -160,6 +160,20 @@ def test_split_files_of_random_quotes_have_the_records_of_a_sequential_reader(sp
     assert [row.raw.rstrip("\n") for row in found] == list(filter(None, expected))
 
 
+def test_the_header_decides_whether_a_carriage_return_ends_a_record(spark, tmp_path):
+    header = sorted(EXPORT_FIELDS, key=lambda name: name == "body")
+    bodies = {"plain": "é", "lines": "one\r\n\r\ntwo", "return": "a,\r", "empty": None}
+    values = [[comment(key, body=body)[name] for name in header] for key, body in bodies.items()]
+    lines = [csv_line(fields).removesuffix("\n") for fields in (header, *values)]
+    (tmp_path / "windows.csv").write_bytes("\r\n".join([*lines, "", ""]).encode("utf-8-sig"))
+    (tmp_path / "unix.csv").write_bytes(f"{lines[0]}\n{lines[1]}\r\n".encode())
+    expected = [("windows.csv", key, body, None) for key, body in bodies.items()]
+    assert_same_rows(
+        parsed(spark, tmp_path).select("file", "name", "body", "problem"),
+        [*expected, ("unix.csv", "plain", "é\r", None)],
+    )
+
+
 def test_field_counts_are_checked_even_if_few_columns_are_selected(spark, tmp_path):
     too_long = record("long").replace("\n", ",extra\n")
     (tmp_path / "a.csv").write_text(HEADER + record("fine", author="NA") + too_long)

@@ -49,8 +49,11 @@ def parse_exports(lines: DataFrame, null_tokens: Sequence[str] = ()) -> DataFram
     Each file's header decides which field is which. Fields beyond the comment columns go to
     ``extras``, and a header that lacks a comment column or repeats a name raises. A quarantined
     record has its ``problem`` and ``raw`` text. Only empty fields and ``null_tokens`` are null.
+
+    The header also decides how records end. If it ends with a carriage return and a line feed,
+    that pair ends a record; any other carriage return is text.
     """
-    records = join_lines(lines).withColumn("fields", split_fields(F.col("raw")))
+    records, raw = join_lines(lines), F.col("raw")
     headers = _checked_headers(records.where(F.col("number") == 1))
     header_bytes = F.length(F.concat_ws(" " * 16, "header"))
     fields = F.col("fields")
@@ -60,6 +63,9 @@ def parse_exports(lines: DataFrame, null_tokens: Sequence[str] = ()) -> DataFram
     below_header = records.where(F.col("number") > 1)
     named = (
         look_up(below_header, headers, "path", "inner", "number", header_bytes)
+        .withColumn("raw", F.when(F.col("crlf"), _without_final_return(raw)).otherwise(raw))
+        .where(raw != "")
+        .withColumn("fields", split_fields(raw))
         .select("path", "raw", values.alias("values"))
         .withColumns({name: F.col("values")[name] for name in schema.COMMENTS})
     )
@@ -118,13 +124,14 @@ def extra_columns(records: DataFrame) -> dict[str, Column]:
 
 
 def _checked_headers(first_records: DataFrame) -> DataFrame:
-    """Each ``path`` with its ``header``, in which every name can serve as a column name."""
+    """Each ``path`` with its ``header`` of usable column names, and whether that ends ``crlf``."""
 
     def usable(name: Column, place: Column) -> Column:
         return F.coalesce(F.translate(name, ".`", "__"), F.concat(F.lit("unnamed_"), place))
 
-    header = F.transform("fields", usable).alias("header")
-    headers = materialize(first_records.select("path", header), "headers")
+    header = F.transform(split_fields(_without_final_return(F.col("raw"))), usable).alias("header")
+    crlf = F.col("raw").endswith("\r").alias("crlf")
+    headers = materialize(first_records.select("path", header, crlf), "headers")
     missing = F.array_except(F.lit(list(schema.COMMENTS)), "header")
     repeats = F.size(F.array_distinct("header")) < F.size("header")
     unusable = headers.where((F.size(missing) > 0) | repeats)
@@ -134,6 +141,10 @@ def _checked_headers(first_records: DataFrame) -> DataFrame:
     return headers
 
 
+def _without_final_return(raw: Column) -> Column:
+    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+
+
 def _file_name(path: Column) -> Column:
     """Spark reports paths percent-encoded, but with a plus standing for itself."""
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))

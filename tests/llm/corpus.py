@@ -72,8 +72,9 @@ def supplied(folder: str, table: str, column: str) -> dict:
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
-        for name in ("documents", "benchmark"):
-            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        for name in ("documents", "benchmark", "embeddings"):
+            if name in statement:
+                connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         expected = connection.sql(statement).to_arrow_table()
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(actual, [tuple(row.values()) for row in expected.to_pylist()])

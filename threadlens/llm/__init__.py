@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training a language model.
 
-All of them read a table of documents with a string column ``text`` and, where a result is keyed,
-an integer ``doc_id``. Unless an operator says otherwise:
+Most read a table of documents with a string column ``text`` and, where a result is keyed, an
+integer ``doc_id``. The others read a table of embeddings, as :mod:`threadlens.llm.vectors`
+describes it. Unless an operator says otherwise:
 
 - a null text is an empty text, and every text is processed whole, however long;
 - there is one result row per input row, also where rows or ids repeat or an id is null;

@@ -57,12 +57,13 @@ def contract(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.
     for block in rebatch(batches, block_rows):
         block, overlap = pa.concat_batches([*overlap, block]), [block[-1:]]
         ids, ends = np.unique([block["high"], block["low"]], return_inverse=True)
-        roots = _smallest_reachable(len(ids), ends.reshape(2, -1))
+        roots = smallest_reachable(len(ids), ends.reshape(2, -1))
         linked = roots != np.arange(len(ids))
         yield pa.record_batch({"high": ids[linked], "low": ids[roots[linked]]})
 
 
-def _smallest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+def smallest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each node, the smallest that the links in the columns of ``ends`` connect it to."""
     roots = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

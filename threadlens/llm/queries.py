@@ -1,4 +1,4 @@
-"""Ready-made queries that apply each corpus operator to a whole ``documents`` table.
+"""Ready-made queries that apply each operator to a whole ``documents`` or ``embeddings`` table.
 
 Each is a function of ``(spark, sf_dir)``, where ``sf_dir`` is a folder of Parquet tables.
 """
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from threadlens.llm import mentions, secrets, spans
 from threadlens.llm.decontamination import Decontaminator
+from threadlens.llm.embedding_dedup import embedding_groups
+from threadlens.llm.hard_negatives import mine_hard_negatives
 from threadlens.llm.language_id import LanguageIdentifier
 from threadlens.llm.mixing import budget_report, word_count
 from threadlens.llm.pii import find_personal_data
@@ -21,10 +23,14 @@ from threadlens.llm.simhash import near_duplicate_groups
 from threadlens.llm.token_counts import count_tokens
 from threadlens.llm.unigram import UnigramModel
 from threadlens.llm.vocabulary import Vocabulary
+from threadlens.llm.whitening import Whitener
 from threadlens.support.skew import look_up, use_all_cores
 
 GOOD_QUALITY_SCORE = 0.7
 VOCABULARY_FILE = "piece_bpe_32k.model"
+IDS_PER_ANCHOR = 100
+# Keeps the grid values of any usual embedding positive.
+ZERO_POINT = 1_000_000
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -131,6 +137,41 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def training_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five positives for every hundredth embedding, and five hard negatives for each positive."""
+    return standard_triples(table(spark, sf_dir, "embeddings"))
+
+
+def standard_triples(embeddings: DataFrame) -> DataFrame:
+    """What :func:`training_triples` gives for any table of labelled embeddings."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % IDS_PER_ANCHOR == 0)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's near duplicates: how many it has, and the smallest id in its group."""
+    return embedding_groups(table(spark, sf_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate along each of the first 16 principal components."""
+    embeddings = table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = Whitener.fit(embeddings, zero_point=ZERO_POINT)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        model.transform(embeddings)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return use_all_cores(table(spark, sf_dir, "documents"))
 

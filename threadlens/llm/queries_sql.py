@@ -43,3 +43,26 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
 FROM docs LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+TRAINING_TRIPLES = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+           list_inner_product(anchor.point, other.point)::BIGINT AS score
+    FROM usable anchor JOIN usable other ON anchor.vec_id != other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INTEGER
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""

@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadlens import schema
-from threadlens.queries.inputs import LAYOUTS
 from threadlens.support import limits
 from threadlens.support.small import small_table
 
@@ -67,8 +67,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -31,3 +31,7 @@ SLICE_ROWS = Limit("spark.threadlens.sliceRows", 500_000)
 ELECTION_EDGES = Limit("spark.threadlens.electionEdges", 1_000_000)
 # Rows that are packed into one matrix for clustering.
 BLOCK_ROWS = Limit("spark.threadlens.blockRows", 16_384)
+# Training rows per task. Every level of every tree is a job, so tasks must be worth starting.
+TRAINING_ROWS = Limit("spark.threadlens.trainingRows", 200_000)
+# Boosted trees between checkpoints of the residuals. Each job ships the trees since the last one.
+TREES_PER_CHECKPOINT = Limit("spark.threadlens.treesPerCheckpoint", 4)

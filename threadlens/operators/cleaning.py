@@ -48,17 +48,25 @@ def checked_comments(export: DataFrame) -> DataFrame:
     """
     schema.require_columns(export, schema.COMMENTS)
     known_score = F.when(~F.isnan("ups"), F.col("ups"))
-    comments = materialize(export.withColumn("ups", known_score).distinct(), "comments")
-    offenders = (
-        comments.groupBy("name")
-        .count()
-        .where(F.col("name").isNull() | (F.col("count") > 1))
-        .take(EXAMPLES_IN_ERRORS)
-    )
-    if offenders:
-        names = [row.name for row in offenders]
+    return one_row_per_name(export.withColumn("ups", known_score))
+
+
+def one_row_per_name(rows: DataFrame) -> DataFrame:
+    """Store each distinct row once, bucketed by ``name``, or raise :class:`CommentKeyError`.
+
+    One shuffle removes the copies, compares them and fills the buckets. No later join on ``name``
+    has to shuffle these rows again.
+    """
+    columns = [rows[place] for place in range(len(rows.columns))]
+    content = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    differ = (F.min(content) < F.max(content)).alias("_differ")
+    once = rows.groupBy("name").agg(F.first(F.struct("*")).alias("_row"), differ)
+    fields = (name if name == "name" else F.col("_row")[name].alias(name) for name in rows.columns)
+    stored = materialize(once.select(*fields, "_differ"), "comments", bucket_by="name")
+    offenders = stored.where(F.col("name").isNull() | F.col("_differ")).select("name")
+    if names := [row.name for row in offenders.take(EXAMPLES_IN_ERRORS)]:
         raise CommentKeyError(f"comments with null or conflicting names, such as {names}")
-    return comments
+    return stored.drop("_differ")
 
 
 def split_by_label(comments: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from threadlens.operators.threads import hot_comment_keys
 from threadlens.operators.voterank import DEFAULT_SEATS, elect_authors
 from threadlens.schema import DELETED
 from threadlens.sources.versions import Versions
+from threadlens.support.buckets import read_bucketed, write_bucketed
 from threadlens.support.concurrency import run_together
 from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys
@@ -78,10 +79,10 @@ class NetworkMetrics:
         Metrics of an unseen name or thread are null; those of an unseen author are 0.
         """
         hot = hot or HotKeys.find(rows, "name", "author", "link_id")
-        widened = self.with_author_and_thread(rows, row_key, hot)
-        return hot.join(widened, self.comments, "name", spread_by=row_key).select(
-            *rows.columns, *NETWORK_FEATURES
-        )
+        # This join comes first, while rows that are bucketed by name still lie in their buckets.
+        widened = hot.join(rows, self.comments, "name", spread_by=row_key)
+        widened = self.with_author_and_thread(widened, row_key, hot)
+        return widened.select(*rows.columns, *NETWORK_FEATURES)
 
     def with_author_and_thread(
         self, rows: DataFrame, row_key: str = "name", hot: HotKeys | None = None
@@ -98,17 +99,24 @@ class NetworkMetrics:
         return NetworkMetrics(self.comments, authors, self.threads)
 
     def save(self, path: str) -> None:
-        """Store the three tables as one version, replacing what was saved there before."""
+        """Store the three tables as one version, replacing what was saved there before.
+
+        That of the comments is by far the largest. It is bucketed, so applying never shuffles it.
+        """
         spark = self.comments.sparkSession
         with Versions(spark, path).publish() as folder:
-            targets = {f"{folder}/{name}": table.write for name, table in vars(self).items()}
-            run_together(spark, *(partial(writer.parquet, to) for to, writer in targets.items()))
+            run_together(
+                spark,
+                partial(write_bucketed, self.comments, f"{folder}/comments", "name"),
+                partial(self.authors.write.parquet, f"{folder}/authors"),
+                partial(self.threads.write.parquet, f"{folder}/threads"),
+            )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NetworkMetrics":
         """Read what :meth:`save` stored last."""
         folder = Versions(spark, path).latest().folder
-        return cls(*(spark.read.parquet(f"{folder}/{part.name}") for part in fields(cls)))
+        return cls(*(read_bucketed(spark, f"{folder}/{part.name}") for part in fields(cls)))
 
 
 def comment_metrics(forest: ReplyForest) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadlens.sources.versions import Part, Versions
+from threadlens.support.buckets import read_bucketed, write_bucketed
 
 # A part is folded together with all newer ones once these are so many times its size. A row is then
 # rewritten a logarithmic number of times, and small changes never rewrite a large table.
@@ -35,6 +36,14 @@ def partitioned_parquet(column: str) -> FileFormat:
     )
 
 
+def bucketed_parquet(key: str) -> FileFormat:
+    """Parquet that joins on ``key`` without a shuffle, for tables that are only replaced."""
+    return FileFormat(
+        write=lambda rows, folder: write_bucketed(rows, folder, key),
+        read=lambda spark, folders, _: read_bucketed(spark, *folders),
+    )
+
+
 class Table:
     """A table in a versioned folder.
 

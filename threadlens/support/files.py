@@ -43,6 +43,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full path, which means the same on every machine."""
     storage, location = hadoop_location(spark, path)
     storage.mkdirs(location)
+    return qualified(spark, path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with its file system."""
+    storage, location = hadoop_location(spark, path)
     return storage.makeQualified(location).toString()
 
 
@@ -69,12 +75,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def open_in_task(path: str) -> pa.NativeFile:
-    """Open a file for reading from inside a Python task."""
-    storage, location = _arrow_location(path)
-    return storage.open_input_file(location)
-
-
 @contextmanager
 def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     """Write a file from inside a Python task.
@@ -82,7 +82,7 @@ def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     The file gets its name when the block ends, so an attempt that dies half-way leaves only a
     hidden draft, and its retry produces the one complete file.
     """
-    storage, location = _arrow_location(path)
+    storage, location = arrow_location(path)
     draft = _draft_of(location)
     storage.create_dir(location.rpartition("/")[0])
     with storage.open_output_stream(draft, compression=None) as stream:
@@ -95,7 +95,8 @@ def _draft_of(path: str) -> str:
     return f"{folder}{slash}.draft-{uuid.uuid4().hex}"
 
 
-def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The storage and the location of a full path, for Python code that has no Spark session."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.support import files
+from threadlens.support.buckets import read_bucketed, write_bucketed
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -26,9 +27,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result."""
-    return LoopTable(label).advance(rows)
+def materialize(rows: DataFrame, label: str, bucket_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan, which a join on ``bucket_by`` will not shuffle."""
+    return LoopTable(label).advance(rows, bucket_by)
 
 
 class LoopTable:
@@ -40,13 +41,18 @@ class LoopTable:
         if (tables := _scope.get()) is not None:
             tables.append(self)
 
-    def advance(self, rows: DataFrame) -> DataFrame:
+    def advance(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Store the next version. DataFrames that earlier calls returned become unreadable."""
         spark = rows.sparkSession
         path = scratch_path(spark, self._label)
-        rows.write.parquet(path)
+        if bucket_by:
+            write_bucketed(rows, path, bucket_by)
+        else:
+            rows.write.parquet(path)
         self.discard(spark)
         self._path = path
+        if bucket_by:
+            return read_bucketed(spark, path)
         return spark.read.schema(rows.schema).parquet(path)
 
     def discard(self, spark: SparkSession) -> None:

@@ -1,11 +1,34 @@
-"""Feather (Arrow IPC) files, written and read by the executors one record batch at a time."""
+"""Feather (Arrow IPC) files as a Spark data source.
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+After :func:`register_feather`, ``spark.read.format("feather")`` takes files or folders of them, and
+``rows.write.format("feather").mode("append")`` a folder. Paths must be absolute. Reading has two
+options:
+
+- ``columns``: names joined by commas. No other column is read or decompressed.
+- ``bytesPerTask``: a larger file is read by several tasks, each taking some of its record batches.
+
+Tasks write to a hidden folder. Their files get their place only when the whole job has succeeded,
+one per partition however often it was attempted, and a failed job leaves nothing behind.
+"""
+
+import json
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceReader,
+    InputPartition,
+    WriterCommitMessage,
+)
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,20 +37,22 @@ from threadlens.sources.tables import FileFormat
 from threadlens.support import files
 from threadlens.support.workers import ship_package
 
-# A larger file is read by several tasks, each taking a range of its record batches.
+FORMAT = "feather"
 BYTES_PER_TASK = 64 * 2**20
 
 
-def write_feather(rows: DataFrame, folder: str) -> None:
-    """Write one compressed Feather file per partition into the new ``folder``."""
-    spark = rows.sparkSession
+def register_feather(spark: SparkSession) -> None:
+    """Make ``format("feather")`` known to this session, on the calling thread."""
     ship_package(spark)
-    write = partial(
-        _write_partition,
-        folder=files.make_folder(spark, folder),
-        schema=to_arrow_schema(rows.schema),
-    )
-    rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    # Spark looks Python sources up in the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(FeatherSource)
+
+
+def write_feather(rows: DataFrame, folder: str) -> None:
+    """Add one compressed Feather file per partition to ``folder``."""
+    register_feather(rows.sparkSession)
+    rows.write.save(files.qualified(rows.sparkSession, folder), FORMAT, "append")
 
 
 def read_feather(
@@ -36,65 +61,161 @@ def read_feather(
     schema: StructType | None = None,
     bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """Read Feather files or folders of them.
+    """Read Feather files or folders of them; ``paths`` may be relative and may be patterns.
 
     Every file must have exactly the columns and types of ``schema``, by default those of the
     first file; any other fails the job.
     """
-    ship_package(spark)
-    listing = spark.read.format("binaryFile").load(list(paths)).select("path", "length")
-    first, n_bytes = listing.selectExpr("min(path)", "coalesce(sum(length), 0)").first()
-    if schema is None:
-        if first is None:
-            raise FileNotFoundError(f"no Feather file in {paths}")
-        with files.open_in_task(first) as stream:
-            schema = from_arrow_schema(pa.ipc.open_file(stream).schema, prefer_timestamp_ntz=True)
-    schema = schema.toNullable()
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // bytes_per_task)
-    plan = partial(_plan_ranges, schema=schema, bytes_per_task=bytes_per_task)
-    return (
-        listing.mapInArrow(plan, "path string, start bigint, stop bigint")
-        .repartition(n_tasks)
-        .mapInArrow(partial(_read_ranges, schema=to_arrow_schema(schema)), schema)
-    )
-
-
-def _write_partition(
-    batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    path = f"{folder}/part-{TaskContext.get().partitionId():06d}.feather"
-    options = pa.ipc.IpcWriteOptions(compression="lz4")
-    with files.create_in_task(path) as stream:
-        with pa.ipc.new_file(stream, schema, options=options) as writer:
-            for batch in batches:
-                writer.write(batch.cast(schema))
-    yield pa.record_batch({"path": [path]})
-
-
-def _plan_ranges(
-    batches: Iterable[pa.RecordBatch], schema: StructType, bytes_per_task: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            with files.open_in_task(file["path"]) as stream:
-                reader = pa.ipc.open_file(stream)
-                found = from_arrow_schema(reader.schema, prefer_timestamp_ntz=True).simpleString()
-                n_batches = reader.num_record_batches
-            if found != schema.simpleString():
-                raise SchemaError(f"{file['path']} holds {found}, not {schema.simpleString()}")
-            step = max(1, n_batches * bytes_per_task // file["length"])
-            for start in range(0, n_batches, step):
-                stop = min(start + step, n_batches)
-                yield pa.record_batch({"path": [file["path"]], "start": [start], "stop": [stop]})
-
-
-def _read_ranges(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in batch.to_pylist():
-            with files.open_in_task(part["path"]) as stream:
-                reader = pa.ipc.open_file(stream)
-                for number in range(part["start"], part["stop"]):
-                    yield reader.get_batch(number).cast(schema)
+    register_feather(spark)
+    found = (files.glob(spark, path) or [files.qualified(spark, path)] for path in paths)
+    declared = None if schema is None else schema.toNullable()
+    return spark.read.load(list(chain(*found)), FORMAT, declared, bytesPerTask=bytes_per_task)
 
 
 FEATHER = FileFormat(write_feather, read_feather)
+
+
+class FeatherSource(DataSource):
+    """Plans reads and writes; see the module for its options."""
+
+    @classmethod
+    def name(cls) -> str:
+        """What ``format`` is called with."""
+        return FORMAT
+
+    def schema(self) -> StructType:
+        """The wanted columns of the first file."""
+        for share in self.shares():
+            with share.storage.open_input_file(share.path) as stream:
+                return _layout_of(pa.ipc.open_file(stream).schema, self._columns(), share.path)
+        raise FileNotFoundError(f"no Feather file in {self._paths()}")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        """A reader of the files that are there now."""
+        return _Reader(schema, self._columns(), self)
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        """A writer for one job. Nothing is ever deleted, so only an empty folder is overwritten."""
+        storage, folder = files.arrow_location(self.options["path"])
+        storage.create_dir(folder)
+        if overwrite and _visible_files(storage, folder):
+            raise FileExistsError(f"{folder} holds files; use Table.replace to replace a table")
+        writer = _Writer(storage, folder, uuid.uuid4().hex, to_arrow_schema(schema))
+        storage.create_dir(writer.drafts)
+        return writer
+
+    def _paths(self) -> list[str]:
+        return json.loads(self.options.get("paths", "null")) or [self.options["path"]]
+
+    def _columns(self) -> list[str] | None:
+        return self.options["columns"].split(",") if "columns" in self.options else None
+
+    def shares(self) -> Iterator["_Share"]:
+        """The work of each reading task."""
+        bytes_per_task = int(self.options.get("bytesPerTask", BYTES_PER_TASK))
+        for storage, location in map(files.arrow_location, self._paths()):
+            for file in _visible_files(storage, location):
+                n_shares = max(math.ceil(file.size / bytes_per_task), 1)
+                yield from (_Share(storage, file.path, n, n_shares) for n in range(n_shares))
+
+
+@dataclass
+class _Share(InputPartition):
+    """One of ``n_shares`` equal runs of a file's record batches. Planning it opens no file."""
+
+    storage: fs.FileSystem
+    path: str
+    number: int
+    n_shares: int
+
+    def batches(self, n_batches: int) -> range:
+        return range(*(n_batches * n // self.n_shares for n in (self.number, self.number + 1)))
+
+
+@dataclass(frozen=True)
+class _Reader(DataSourceReader):
+    layout: StructType
+    columns: list[str] | None
+    source: FeatherSource
+
+    def partitions(self) -> list[_Share]:
+        return list(self.source.shares())
+
+    def read(self, partition: _Share | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        with partition.storage.open_input_file(partition.path) as stream:
+            stored = pa.ipc.open_file(stream).schema
+            found = _layout_of(stored, self.columns, partition.path).simpleString()
+            if found != (expected := self.layout.simpleString()):
+                raise SchemaError(f"{partition.path} holds {found}, not {expected}")
+            wanted = [stored.get_field_index(name) for name in self.layout.names]
+            reader = pa.ipc.open_file(stream, options=pa.ipc.IpcReadOptions(included_fields=wanted))
+            for number in partition.batches(reader.num_record_batches):
+                batch = reader.get_batch(number).select(self.layout.names)
+                yield batch.cast(to_arrow_schema(self.layout))
+
+
+@dataclass
+class _Draft(WriterCommitMessage):
+    """What a successful attempt wrote for its partition, if anything."""
+
+    partition: int
+    path: str | None
+
+
+@dataclass(frozen=True)
+class _Writer(DataSourceArrowWriter):
+    storage: fs.FileSystem
+    folder: str
+    job: str
+    layout: pa.Schema
+
+    @property
+    def drafts(self) -> str:
+        return f"{self.folder}/_drafts-{self.job}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Draft:
+        task, first = TaskContext.get(), next(iterator, None)
+        # The first partition always has a file, so that an empty table keeps its columns.
+        if first is None and task.partitionId() > 0:
+            return _Draft(task.partitionId(), None)
+        path = f"{self.drafts}/{task.taskAttemptId()}"
+        options = pa.ipc.IpcWriteOptions(compression="lz4")
+        with self.storage.open_output_stream(path, compression=None) as stream:
+            with pa.ipc.new_file(stream, self.layout, options=options) as writer:
+                for batch in chain([] if first is None else [first], iterator):
+                    writer.write(batch.cast(self.layout))
+        return _Draft(task.partitionId(), path)
+
+    def commit(self, messages: list[_Draft]) -> None:
+        for draft in messages:
+            if draft.path:
+                self.storage.move(draft.path, self._place_of(draft))
+        self.storage.delete_dir(self.drafts)
+
+    def abort(self, messages: list[_Draft | None]) -> None:
+        # Spark also aborts after a commit that failed half-way.
+        places = [self._place_of(draft) for draft in messages if draft]
+        for file in self.storage.get_file_info(places):
+            if file.is_file:
+                self.storage.delete_file(file.path)
+        self.storage.delete_dir(self.drafts)
+
+    def _place_of(self, draft: _Draft) -> str:
+        return f"{self.folder}/part-{draft.partition:06d}-{self.job}.feather"
+
+
+def _visible_files(storage: fs.FileSystem, location: str) -> list[fs.FileInfo]:
+    if (single := storage.get_file_info(location)).is_file:
+        return [single]
+    listed = storage.get_file_info(fs.FileSelector(location))
+    visible = (file for file in listed if file.is_file and file.base_name[0] not in "._")
+    return sorted(visible, key=lambda file: file.path)
+
+
+def _layout_of(stored: pa.Schema, columns: list[str] | None, path: str) -> StructType:
+    if missing := [name for name in columns or () if name not in stored.names]:
+        raise SchemaError(f"{path} lacks the columns {missing}")
+    wanted = pa.schema(map(stored.field, columns or stored.names))
+    return from_arrow_schema(wanted, prefer_timestamp_ntz=True).toNullable()

@@ -19,3 +19,7 @@ class VectorLengthError(ValueError):
 
 class TooManyRowsError(ValueError):
     """A table that must fit in one process is larger than its stated bound."""
+
+
+class SearchPausedError(TimeoutError):
+    """A search has used up its time. What it has done is stored, and a rerun goes on from there."""

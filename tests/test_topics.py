@@ -65,6 +65,25 @@ def test_rare_vectors_get_centroids_and_surplus_centroids_stay_empty(spark):
     assert sorted(clustering.sizes) == [0, 0, 1, 1, 3_000]
 
 
+def test_a_far_cluster_of_one_row_in_ten_thousand_gets_a_start(spark):
+    vectors = spark.range(200_000).selectExpr(
+        "string(id) AS name",
+        "array(float(if(id % 10000 = 0, 1000, sin(id))), float(10 * (id % 2))) AS embedding",
+    )
+    only_the_start = KMeansSettings(k=3, starts=1, max_iterations=0)
+    clustering = fit_kmeans(vectors, only_the_start)
+    assert sorted(clustering.sizes) == [20, 99_980, 100_000]
+    with settings(spark, {BLOCK_ROWS.setting: 1_000}):
+        again = fit_kmeans(vectors.repartition(3), only_the_start)
+    assert again.centroids.points == pytest.approx(clustering.centroids.points)
+
+
+def test_drawing_goes_on_while_copies_crowd_out_the_other_vectors(spark):
+    vectors = vector_table(spark, [[100.0**n] for n in range(8)] * 200)
+    clustering = fit_kmeans(vectors, KMeansSettings(k=8, starts=1, max_iterations=0))
+    assert clustering.sizes.tolist() == [200] * 8
+
+
 def test_without_vectors_nothing_is_fitted_and_nothing_moves(spark):
     none = vector_table(spark, [])
     assert fit_kmeans(none).to_table(spark).isEmpty()

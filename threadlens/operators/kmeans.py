@@ -3,30 +3,34 @@
 Spark ML fits one start at a time and cannot begin from given centroids, so twenty starts would
 read the data twenty times as often. Here vectors are packed once into matrices of bounded size. In
 each pass a task sums its vectors per centroid for every start that is still moving, and only
-those sums leave the task.
+those sums leave the task. The starts also share the few passes that draw their starting points.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.errors import VectorLengthError
 from threadlens.support.limits import BLOCK_ROWS
-from threadlens.support.ordering import first_rows, is_drawn
+from threadlens.support.ordering import first_rows
 from threadlens.support.scratch import materialize, persisted
 from threadlens.support.small import collect_at_most, small_table
-from threadlens.support.workers import rebatch, ship_package, to_matrix
+from threadlens.support.workers import from_matrix, rebatch, ship_package, to_matrix
 
 MAX_CENTROIDS = 10_000
 MAX_ITERATIONS = 300
-# Vectors drawn per centroid and start; the starting points are chosen among them.
-DRAWS_PER_CENTROID = 4
+OVERSAMPLING_ROUNDS = 2
+POLISHING_ROUNDS = 8
+# The step and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Rows per matrix product, small enough for the distances to stay in the processor's cache.
 _CHUNK_ROWS = 512
 # Sums arrive in no fixed order, so a centroid at rest still moves by this share of its values.
@@ -93,6 +97,14 @@ class Clustering:
     sizes: np.ndarray
     inertia: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Clustering":
+        """Collect what :meth:`to_table` gave."""
+        rows = sorted(collect_at_most(table, MAX_CENTROIDS, "centroids"))
+        ids, points, sizes, inertia = ([row[place] for row in rows] for place in range(4))
+        centroids = Centroids(np.array(ids, np.int64), _stack(points))
+        return cls(centroids, np.array(sizes), np.array(inertia))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``cluster_id``, ``centroid``, ``n_vectors`` and ``inertia``."""
         columns = (self.centroids.ids, self.centroids.points, self.sizes.astype(int), self.inertia)
@@ -105,13 +117,14 @@ def fit_kmeans(vectors: DataFrame, settings: KMeansSettings = KMeansSettings())
 
     With fewer than ``k`` distinct vectors, the surplus centroids are copies that stay empty.
     """
-    drawn = _draw_vectors(vectors, settings)
-    if not len(drawn):
-        return Clustering(Centroids(np.arange(0), drawn), np.zeros(0), np.zeros(0))
-    random = np.random.default_rng(settings.seed)
-    ids = np.arange(settings.k)
-    starts = [Centroids(ids, _spread_out(drawn, len(ids), random)) for _ in range(settings.starts)]
-    results = _converge(vectors, starts, settings.max_iterations, settings.tolerance)
+    if not (some := vectors.select(F.array_size("embedding")).take(1)):
+        return Clustering(Centroids(np.arange(0), _stack([])), np.zeros(0), np.zeros(0))
+    [[width]], random, ids = some, np.random.default_rng(settings.seed), np.arange(settings.k)
+    with _packed(vectors, width, F.xxhash64(F.lit(settings.seed), "name")) as blocks:
+        points, weights = _summarise(blocks, width, settings)
+        spread = (_spread_out(points, weights, len(ids), random) for _ in range(settings.starts))
+        starts = [Centroids(ids, _polish(points, weights, start)) for start in spread]
+        results = _converge(blocks, starts, settings.max_iterations, settings.tolerance)
     return min(results, key=lambda result: result.inertia.sum())
 
 
@@ -121,58 +134,82 @@ def refine_kmeans(
     """Iterate from given centroids until none moves. One without vectors stays where it is."""
     if not len(start.ids):
         return Clustering(start, np.zeros(0), np.zeros(0))
-    return _converge(vectors, [start], max_iterations, tolerance=0.0)[0]
+    with _packed(vectors, start.points.shape[1], F.lit(0)) as blocks:
+        return _converge(blocks, [start], max_iterations, tolerance=0.0)[0]
 
 
-def _draw_vectors(vectors: DataFrame, settings: KMeansSettings) -> np.ndarray:
-    """A bounded random draw; from the distinct vectors if copies would crowd out the rest."""
-    n_draws = DRAWS_PER_CENTROID * settings.k * settings.starts
+def _packed(vectors: DataFrame, width: int, ticket: Column) -> AbstractContextManager[DataFrame]:
+    """Rows of a ``matrix`` of vectors and their ``tickets`` for random draws."""
+    ship_package(vectors.sparkSession)
+    pack = partial(_pack, width=width, block_rows=BLOCK_ROWS.of(vectors.sparkSession))
+    rows = vectors.select("embedding", ticket.cast("bigint").alias("ticket"))
+    blocks = rows.mapInArrow(pack, "matrix binary, tickets binary")
+    return persisted(materialize(blocks, "matrices"))
 
-    def draw_from(pool: DataFrame) -> np.ndarray:
-        drawn = pool.where(is_drawn(pool, n_draws, settings.seed)).select("name", "embedding")
-        return _stack([row.embedding for row in first_rows(drawn, ["name"], n_draws).collect()])
 
-    drawn = draw_from(vectors)
-    if len(drawn) < n_draws or len(np.unique(drawn, axis=0)) >= settings.k:
-        return drawn
-    return draw_from(vectors.groupBy("embedding").agg(F.min("name").alias("name")))
+def _summarise(
+    blocks: DataFrame, width: int, settings: KMeansSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """A few weighted points that stand for all vectors, by k-means|| (Bahmani et al., 2012).
 
-
-def _spread_out(drawn: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Choose ``k`` starting points by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen = [random.integers(len(drawn))]
-    gaps = _squared_distances(drawn, drawn[chosen])[0]
+    After a uniform draw, each round draws vectors with odds of their squared distance from all
+    drawn before. So a small, far cluster is drawn however many other rows there are. Each drawn
+    vector then stands for those nearest to it, by their mean and number.
+    """
+    n_draws, drawn = settings.k * max(settings.starts, 2), np.zeros((0, width))
+    for number in itertools.count():
+        draw = partial(_draw_far, drawn=drawn, n_draws=n_draws, round_number=number)
+        races = blocks.mapInArrow(draw, "time double, vector array<double>")
+        new = first_rows(races, ["time"], n_draws).toArrow()["vector"].combine_chunks()
+        drawn = np.unique(np.vstack([drawn, to_matrix(new, width)]), axis=0)
+        if len(new) < n_draws or (number >= OVERSAMPLING_ROUNDS and len(drawn) >= settings.k):
+            break
+    [moments] = _moments(blocks, drawn[None])
+    moments = moments[moments[:, -2] > 0]
+    return moments[:, :-2] / moments[:, -2:-1], moments[:, -2]
+
+
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Choose ``k`` of the weighted points by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    costs = weights * _squared_distances(points, points[chosen])[0]
     while len(chosen) < k:
-        odds = gaps / gaps.sum() if gaps.any() else None
-        options = random.choice(len(drawn), size=2 + int(np.log(k)), p=odds)
-        outcomes = np.minimum(gaps, _squared_distances(drawn, drawn[options]))
+        odds = costs / costs.sum() if costs.any() else None
+        options = random.choice(len(points), size=2 + int(np.log(k)), p=odds)
+        outcomes = np.minimum(costs, weights * _squared_distances(points, points[options]))
         best = outcomes.sum(axis=1).argmin()
         chosen.append(options[best])
-        gaps = outcomes[best]
-    return drawn[chosen]
+        costs = outcomes[best]
+    return points[chosen]
+
+
+def _polish(points: np.ndarray, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Iterate on the weighted points, which spares as many passes over the vectors."""
+    for _ in range(POLISHING_ROUNDS):
+        nearest = _squared_distances(points, centroids).argmin(axis=0)
+        shares = (nearest == np.arange(len(centroids))[:, None]) * weights
+        sizes = shares.sum(axis=1, keepdims=True)
+        centroids = np.divide(shares @ points, sizes, out=centroids.copy(), where=sizes > 0)
+    return centroids
 
 
 def _converge(
-    vectors: DataFrame, starts: list[Centroids], max_iterations: int, tolerance: float
+    blocks: DataFrame, starts: list[Centroids], max_iterations: int, tolerance: float
 ) -> list[Clustering]:
-    spark = vectors.sparkSession
-    ship_package(spark)
-    pack = partial(_pack, width=starts[0].points.shape[1], block_rows=BLOCK_ROWS.of(spark))
-    blocks = materialize(vectors.select("embedding").mapInArrow(pack, "matrix binary"), "matrices")
-
     results, moving = [], starts
-    with persisted(blocks):
-        for iteration in range(max_iterations + 1):
-            if not moving:
-                break
-            all_moments = _moments(blocks, np.stack([start.points for start in moving]))
-            steps = [_step(start, moments) for start, moments in zip(moving, all_moments)]
-            moving = []
-            for reached, moved in steps:
-                if _has_settled(reached, moved, tolerance) or iteration == max_iterations:
-                    results.append(reached)
-                else:
-                    moving.append(moved)
+    for iteration in range(max_iterations + 1):
+        if not moving:
+            break
+        all_moments = _moments(blocks, np.stack([start.points for start in moving]))
+        steps = [_step(start, moments) for start, moments in zip(moving, all_moments)]
+        moving = []
+        for reached, moved in steps:
+            if _has_settled(reached, moved, tolerance) or iteration == max_iterations:
+                results.append(reached)
+            else:
+                moving.append(moved)
     return results
 
 
@@ -194,7 +231,8 @@ def _step(start: Centroids, moments: np.ndarray) -> tuple[Clustering, Centroids]
 def _moments(blocks: DataFrame, points: np.ndarray) -> np.ndarray:
     """Per start and centroid: the sum of its vectors, their number and their squared norms."""
     totals = (
-        blocks.mapInArrow(partial(_sum_by_centroid, points=points), "cell bigint, total double")
+        blocks.select("matrix")
+        .mapInArrow(partial(_sum_by_centroid, points=points), "cell bigint, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
         .toArrow()
@@ -209,7 +247,47 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     for batch in rebatch(batches, block_rows):
         matrix = to_matrix(batch["embedding"], width).astype(np.float32, copy=False)
-        yield pa.record_batch({"matrix": [matrix.tobytes()]})
+        tickets = batch["ticket"].to_numpy()
+        yield pa.record_batch({"matrix": [matrix.tobytes()], "tickets": [tickets.tobytes()]})
+
+
+def _draw_far(
+    batches: Iterable[pa.RecordBatch], drawn: np.ndarray, n_draws: int, round_number: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's first ``n_draws`` vectors in a race whose speeds are their squared distances.
+
+    The first over all tasks are a weighted draw of an exact size, which needs no pass for the total
+    weight (Efraimidis and Spirakis, 2006). A copy of a drawn vector never arrives.
+    """
+    times, leaders = np.zeros(0), drawn[:0]
+    for batch in batches:
+        for matrix, tickets in zip(batch["matrix"], batch["tickets"]):
+            luck = _uniform(np.frombuffer(tickets.as_buffer(), np.uint64), round_number)
+            rows = np.frombuffer(matrix.as_buffer(), np.float32).reshape(len(luck), -1)
+            chunks = np.split(rows, range(_CHUNK_ROWS, len(rows), _CHUNK_ROWS))
+            speeds = np.concatenate([_gaps(chunk.astype(np.float64), drawn) for chunk in chunks])
+            running = speeds > 0
+            times = np.concatenate([times, -np.log(luck[running]) / speeds[running]])
+            first = np.argsort(times)[:n_draws]
+            times, leaders = times[first], np.vstack([leaders, rows[running]])[first]
+    yield pa.record_batch({"time": times, "vector": from_matrix(leaders)})
+
+
+def _gaps(rows: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """Each row's squared distance from the nearest drawn vector; 1 if none has been drawn."""
+    if not len(drawn):
+        return np.ones(len(rows))
+    nearest = (rows @ (-2 * drawn.T) + (drawn**2).sum(axis=1)).argmin(axis=1)
+    return np.square(rows - drawn[nearest]).sum(axis=1)
+
+
+def _uniform(tickets: np.ndarray, round_number: int) -> np.ndarray:
+    """A number in (0, 1] for each ticket and round, which a retried task reproduces."""
+    step, *multipliers = _SPLITMIX
+    bits = tickets + np.uint64(step * round_number % 2**64)
+    for shift, multiplier in zip((30, 27), multipliers):
+        bits = (bits ^ bits >> shift) * np.uint64(multiplier)
+    return ((bits >> 11) + 1) / 2**53
 
 
 def _sum_by_centroid(

@@ -73,3 +73,8 @@ def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     if (vectors.value_lengths().to_numpy() != width).any():
         raise VectorLengthError(f"expected vectors of length {width}")
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as vectors."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -46,6 +46,11 @@ def stop_word_set(stop_words: DataFrame) -> frozenset[str]:
     return frozenset(row.word for row in rows if row.word is not None)
 
 
+def stop_words_or_default(stop_words: Collection[str] | None) -> Collection[str]:
+    """``stop_words``, or Spark's English list in place of None."""
+    return StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else stop_words
+
+
 def with_text_features(
     rows: DataFrame, stop_words: Collection[str] | None = None, column: str = "body"
 ) -> DataFrame:
@@ -54,9 +59,7 @@ def with_text_features(
     A null text counts as empty, and no feature is null. ``stop_words`` defaults to Spark's
     English list. This is a projection without Python, so it also works on a stream.
     """
-    if stop_words is None:
-        stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    text = F.col(column)
+    text, stop_words = F.col(column), stop_words_or_default(stop_words)
     # Separate projections, so that the text is split and searched once for all features.
     return (
         rows.withColumn(column, T.strip_links(F.coalesce(text, F.lit(""))))

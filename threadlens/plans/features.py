@@ -23,9 +23,9 @@ from threadlens.operators.threads import THREAD_FEATURES
 from threadlens.operators.topics import TOPIC_SETTINGS
 from threadlens.operators.voterank import DEFAULT_SEATS
 from threadlens.plans.ingest import ingest_csv, set_conflicts_aside, with_extra_columns
-from threadlens.plans.vectors import cluster_comments, require_vector_source
+from threadlens.plans.vectors import cluster_comments
 from threadlens.sources.csv_files import good_records
-from threadlens.sources.tables import Table
+from threadlens.sources.tables import Table, bucketed_parquet
 from threadlens.support.concurrency import run_together
 from threadlens.support.scratch import scratch_scope
 
@@ -52,7 +52,8 @@ def comment_features(comments: DataFrame, options: FeatureOptions = FeatureOptio
     """Add the thread, text and network features to a stored table with one row per comment.
 
     One narrow table of keys goes through the lookups by author, parent and thread. The texts meet
-    it and the reply graph at the end, in one shuffle by name.
+    it and the reply graph at the end. That takes one shuffle by name, or none of the texts if they
+    are bucketed as :func:`checked_comments` stores them.
     """
     if taken := [name for name in comments.columns if name.lower() in FEATURES]:
         raise SchemaError(f"the columns {taken} have the names of features")
@@ -94,11 +95,10 @@ def build_feature_table(
 ) -> DataFrame:
     """Write the table ``features`` under ``output`` from comments, keeping any extra columns.
 
-    Topics come from the saved ``vectors`` and, for comments without one, from the ``encoder``; one
-    of the two is needed. ``export`` may hold copies. Missing columns, null or conflicting names and
-    reply cycles raise before the table is touched.
+    Topics come from the saved ``vectors`` and, for comments without one, from the ``encoder``.
+    With neither, an encoder is learned from the comments. ``export`` may hold copies. Missing
+    columns, null or conflicting names and reply cycles raise before the table is touched.
     """
-    require_vector_source(vectors, encoder)
     with scratch_scope(export.sparkSession):
         return _build(checked_comments(export), vectors, encoder, output, options)
 
@@ -116,7 +116,6 @@ def csv_to_feature_table(
     Bad records are quarantined in ``records`` and conflicting names in ``comments``. Extra columns
     are kept, and those that hold only numbers become predictors.
     """
-    require_vector_source(vectors, encoder)
     records = good_records(ingest_csv(spark, csv_folder, f"{output}/records"))
     with scratch_scope(spark):
         comments = with_extra_columns(set_conflicts_aside(records, f"{output}/comments"), records)
@@ -126,7 +125,12 @@ def csv_to_feature_table(
 def store_features(features: DataFrame, topics: DataFrame, output: str) -> DataFrame:
     """Add each comment's ``clusters`` and write the table ``features`` under ``output``."""
     table = features.join(topics, "name", "left").select(*features.columns, "clusters")
-    return Table(features.sparkSession, f"{output}/features").replace(table)
+    return feature_table(features.sparkSession, output).replace(table)
+
+
+def feature_table(spark: SparkSession, output: str) -> Table:
+    """The table ``features`` under ``output``. It is bucketed, for joins on ``name``."""
+    return Table(spark, f"{output}/features", file_format=bucketed_parquet("name"))
 
 
 def require_features(table: DataFrame) -> DataFrame:
@@ -145,9 +149,10 @@ def _build(
     output: str,
     options: FeatureOptions,
 ) -> DataFrame:
+    settings, stop_words = options.topics, options.stop_words
     features, topics = run_together(
         comments.sparkSession,
         lambda: comment_features(comments, options),
-        lambda: cluster_comments(comments, output, vectors, encoder, options.topics),
+        lambda: cluster_comments(comments, output, vectors, encoder, settings, stop_words),
     )
     return store_features(features, topics, output)

@@ -1,5 +1,7 @@
 """A store of comment vectors, so that no text is encoded twice, and the topics found in them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from threadlens.errors import VectorLengthError
 from threadlens.functions.text import clean_body
 from threadlens.operators.cleaning import cleaned_texts
 from threadlens.operators.embeddings import Encoder, usable_vectors, vector_length
-from threadlens.operators.kmeans import KMeansSettings
-from threadlens.operators.topics import TOPIC_SETTINGS, fit_topics
+from threadlens.operators.kmeans import Centroids, KMeansSettings
+from threadlens.operators.latent import LatentEncoder
+from threadlens.operators.topics import TOPIC_SETTINGS, fit_topics, topic_numbers
 from threadlens.sources.tables import Table
+from threadlens.sources.versions import Versions
 from threadlens.support.scratch import materialize, scratch_scope
 
 
@@ -61,14 +65,17 @@ def cluster_comments(
     vectors: DataFrame | None = None,
     encoder: Encoder | None = None,
     settings: KMeansSettings = TOPIC_SETTINGS,
+    stop_words: Collection[str] | None = None,
 ) -> DataFrame:
     """``name`` and ``clusters`` of comments with a vector. Writes the table ``centroids``.
 
     An ``encoder`` supplies what the saved ``vectors`` lack. Its results are kept in the table
-    ``vectors`` under ``output``, so a restart encodes nothing again.
+    ``vectors`` under ``output``, so a restart encodes nothing again. With neither, the
+    :func:`learned_encoder` is used, which leaves out the ``stop_words``.
     """
-    require_vector_source(vectors, encoder)
     spark = comments.sparkSession
+    if vectors is None and encoder is None:
+        encoder = learned_encoder(comments, output, stop_words)
     if encoder is not None:
         store = VectorStore(spark, f"{output}/vectors")
         if vectors is not None:
@@ -79,10 +86,24 @@ def cluster_comments(
     return topics
 
 
-def require_vector_source(vectors: DataFrame | None, encoder: Encoder | None) -> None:
-    """Raise unless there is something to find topics in."""
-    if vectors is None and encoder is None:
-        raise ValueError("topics need saved vectors, a text encoder or both")
+def learned_encoder(
+    comments: DataFrame, output: str, stop_words: Collection[str] | None = None
+) -> LatentEncoder:
+    """The ``encoder`` saved under ``output``. If there is none, it is learned from ``comments``."""
+    spark = comments.sparkSession
+    saved = Versions(spark, f"{output}/encoder")
+    if not saved.current():
+        with scratch_scope(spark), saved.publish() as folder:
+            LatentEncoder.fit(cleaned_texts(comments), stop_words).save(spark, folder)
+    return LatentEncoder.load(spark, saved.latest().folder)
+
+
+def assign_learned_topics(comments: DataFrame, output: str) -> DataFrame:
+    """``name`` and ``clusters`` of any comments, by the encoder and centroids under ``output``."""
+    spark = comments.sparkSession
+    encoder = LatentEncoder.load(spark, Versions(spark, f"{output}/encoder").latest().folder)
+    centroids = Centroids.from_table(Table(spark, f"{output}/centroids").read())
+    return topic_numbers(encoder.encode(cleaned_texts(comments)), centroids)
 
 
 def _text_hashes(comments: DataFrame) -> DataFrame:

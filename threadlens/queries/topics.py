@@ -43,6 +43,14 @@ def topic_clusters_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_comments(export, scratch_path(spark, "topics"), encoder=encoder)
 
 
+def topics_from_text_alone(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn an encoder from the comments, save their vectors, and group them into ten topics."""
+    output, stop_words = scratch_path(spark, "topics"), inputs.stop_words(spark, sf_dir)
+    numbers = cluster_comments(inputs.export(spark, sf_dir), output, stop_words=stop_words)
+    vectors = VectorStore(spark, f"{output}/vectors").table.read()
+    return vectors.select("name", "embedding").join(numbers, "name")
+
+
 def sampled_topic_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Assign every saved vector to one of ten centroids fitted on a small sample."""
     return topics.topics_from_sample(_saved(spark, sf_dir))

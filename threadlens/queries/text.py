@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from threadlens.functions import text as T
 from threadlens.operators import language
 from threadlens.operators.cleaning import cleaned_texts, distinct_comments, visible_texts
+from threadlens.operators.tagging import SuffixTagger
 from threadlens.operators.text import with_text_features
+from threadlens.plans.tagging import tag_vocabulary
 from threadlens.queries import inputs
+from threadlens.sources.tables import Table
+from threadlens.support.scratch import scratch_path
 from threadlens.support.skew import use_all_cores
 
 
@@ -79,6 +83,26 @@ def part_of_speech_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.word_classes(texts, inputs.table(spark, sf_dir, "tag_lexicon"))
 
 
+def tag_every_word(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A word class for each distinct word, guessed from its ending where the tag list lacks it."""
+    export, lexicon = inputs.export(spark, sf_dir), inputs.table(spark, sf_dir, "tag_lexicon")
+    return tag_vocabulary(export, lexicon, scratch_path(spark, "tagging"))
+
+
+def tag_guess_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often a word class is guessed right, by the length of the ending that it rests on."""
+    output = scratch_path(spark, "tagging")
+    tag_vocabulary(inputs.export(spark, sf_dir), inputs.table(spark, sf_dir, "tag_lexicon"), output)
+    return Table(spark, f"{output}/accuracy").read()
+
+
+def guessed_part_of_speech(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each comment's nouns, adjectives and verbs, with unlisted words counted by their endings."""
+    texts = cleaned_texts(inputs.export(spark, sf_dir))
+    tagger = SuffixTagger.fit(inputs.table(spark, sf_dir, "tag_lexicon"))
+    return language.word_classes(texts, tagger.lexicon_for(texts))
+
+
 def text_features_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All 27 text features: the usual nineteen, sentiment and the word-class ratios."""
     return language.language_features(

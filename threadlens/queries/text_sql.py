@@ -130,6 +130,43 @@ SELECT name, nouns, adjectives, verbs,
 FROM counts
 """
 
+TAG_EVERY_WORD = f"""
+WITH words AS (
+    SELECT lower(token) AS word, count(*) AS n_occurrences
+    FROM (
+        SELECT unnest(string_split(regexp_replace(body, '[[:punct:]]', '', 'g'), ' ')) AS token
+        FROM ({CLEANED_TEXTS})
+    )
+    WHERE token <> '' GROUP BY 1
+), endings AS (
+    SELECT word, unnest([right(word, n) FOR n IN range(least(length(word), longest) + 1)]) AS ending
+    FROM (SELECT word FROM words UNION SELECT word FROM tag_lexicon),
+         (SELECT max(length(word)) AS longest FROM tag_lexicon)
+), votes AS (
+    SELECT ending, tag, count(*) AS n FROM endings JOIN tag_lexicon USING (word) GROUP BY ALL
+), guesses AS (
+    SELECT word, ending, votes.tag, n - coalesce(own.tag = votes.tag, false)::INTEGER AS others
+    FROM endings JOIN votes USING (ending) LEFT JOIN tag_lexicon own USING (word)
+    WHERE others > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY word ORDER BY length(ending) DESC, others DESC, votes.tag
+    ) = 1
+)
+SELECT word, n_occurrences, (own.tag IS NOT NULL)::INTEGER AS is_listed, ending,
+       guesses.tag AS guessed_tag, coalesce(own.tag, guesses.tag) AS tag
+FROM words LEFT JOIN guesses USING (word) LEFT JOIN tag_lexicon own USING (word)
+"""
+
+TAG_GUESS_ACCURACY = f"""
+SELECT ending_length, count(*) FILTER (is_listed = 1) AS n_listed,
+       count(*) FILTER (is_listed = 1 AND guessed_tag = tag) AS n_right,
+       count(*) FILTER (is_listed = 0) AS n_guessed, n_right / nullif(n_listed, 0) AS accuracy
+FROM (SELECT *, length(ending)::INTEGER AS ending_length FROM ({TAG_EVERY_WORD}))
+WHERE ending IS NOT NULL GROUP BY ROLLUP (ending_length)
+"""
+
+GUESSED_PART_OF_SPEECH = PART_OF_SPEECH_FEATURES.replace("tag_lexicon", f"({TAG_EVERY_WORD})")
+
 TEXT_FEATURES_FULL = f"""
 SELECT * EXCLUDE (body, n_matches, nouns, adjectives, verbs)
 FROM ({TEXT_FEATURES}) t

@@ -1,44 +1,32 @@
 import csv
 import io
-import random
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyarrow import feather
 
+from tests.exports import HEADER, lines_in_splits, record
 from tests.forum import EXPORT_FIELDS, csv_line, forum_tables
-from tests.helpers import assert_same_rows, by_key, comment, settings
+from tests.helpers import assert_same_rows, by_key, comment
 from threadlens.errors import SchemaError
 from threadlens.plans.ingest import ingest_csv, with_extra_columns
 from threadlens.sources import csv_files
-from threadlens.sources.csv_records import join_lines, read_lines
+from threadlens.sources.csv_records import read_lines
 from threadlens.sources.feather import FEATHER, read_feather
 from threadlens.sources.tables import PARQUET, Table
 from threadlens.support import files
 from threadlens.support.small import small_table
 
-HEADER = csv_line(list(EXPORT_FIELDS))
-
 
 def rows(spark, **values):
     return small_table(spark, list(values.items()), "name string, value bigint")
 
 
-def record(key, **columns):
-    return csv_line([comment(key, **columns)[field] for field in EXPORT_FIELDS])
-
-
 def parsed(spark, folder, **options):
     return csv_files.parse_exports(read_lines(spark.read, str(folder)), **options)
 
 
-def lines_in_splits(spark, folder, n_bytes):
-    """Lines as tiny splits give them, but in one task, which is much quicker to run."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": n_bytes}):
-        return spark.createDataFrame(read_lines(spark.read, str(folder)).toArrow()).coalesce(1)
-
-
 @pytest.mark.parametrize("file_format", [PARQUET, csv_files.CSV, FEATHER])
 def test_a_rerun_replaces_a_table_and_texts_survive(spark, tmp_path, file_format):
     awkward = [(" a ", 1), ('"q",\r\n\\', 2), ("", None), (None, 4), ("😀\x1f", 5)]
@@ -148,18 +136,6 @@ def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_b
     assert by_key(records, "file", "body") == expected | {"extra": ("small.csv", "x")}
 
 
-def test_split_files_of_random_quotes_have_the_records_of_a_sequential_reader(spark, tmp_path):
-    content = "".join(random.Random(0).choices('a,"\n', k=1_500))
-    (tmp_path / "noise.csv").write_text(content)
-    lines = content.split("\n")
-    reader = csv.reader(lines)
-    ends = [0, *(reader.line_num for _ in reader)]
-    expected = ["\n".join(lines[start:stop]).rstrip("\n") for start, stop in zip(ends, ends[1:])]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        found = join_lines(lines_in_splits(spark, tmp_path, 40)).orderBy("number").collect()
-    assert [row.raw.rstrip("\n") for row in found] == list(filter(None, expected))
-
-
 def test_the_header_decides_whether_a_carriage_return_ends_a_record(spark, tmp_path):
     header = sorted(EXPORT_FIELDS, key=lambda name: name == "body")
     bodies = {"plain": "é", "lines": "one\r\n\r\ntwo", "return": "a,\r", "empty": None}

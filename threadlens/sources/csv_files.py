@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from threadlens import schema
 from threadlens.errors import SchemaError
-from threadlens.sources.csv_records import join_lines, split_fields
+from threadlens.sources.csv_records import (
+    LENIENT,
+    Quoting,
+    join_lines,
+    split_fields,
+    without_final_return,
+)
 from threadlens.sources.tables import FileFormat
 from threadlens.support import files
-from threadlens.support.scratch import materialize
-from threadlens.support.skew import look_up
 from threadlens.support.small import collect_at_most
 from threadlens.support.workers import ship_package
 
@@ -52,38 +56,57 @@ def parse_exports(lines: DataFrame, null_tokens: Sequence[str] = ()) -> DataFram
 
     The header also decides how records end. If it ends with a carriage return and a line feed,
     that pair ends a record; any other carriage return is text.
+
+    A line whose quote never closes is quarantined alone. If a later stray quote happens to close
+    it, the lines between are one record; :mod:`threadlens.sources.csv_salvage` rescues those too.
+    """
+    judged = judge_records(export_records(lines), null_tokens).where(F.col("text") != "")
+    bad = F.col("problem").isNotNull()
+    described = {
+        "file": file_name(F.col("path")),
+        "extras": F.map_filter("values", lambda name, _: ~name.isin(*schema.COMMENTS)),
+        "raw": F.when(bad, F.col("text")),
+        "verdict": F.when(bad, QUARANTINED).otherwise(ACCEPTED),
+    }
+    return judged.withColumns(described).select(*RECORDS)
+
+
+def export_records(lines: DataFrame, quoting: Quoting = LENIENT) -> DataFrame:
+    """The records of :func:`join_lines`, after checking that every header is one of comments."""
+    headers, records = join_lines(lines, quoting)
+    missing = F.array_except(F.lit(list(schema.COMMENTS)), "header")
+    repeats = F.size(F.array_distinct("header")) < F.size("header")
+    unusable = headers.where((F.size(missing) > 0) | repeats)
+    for path, lacking in unusable.select("path", missing).take(1):
+        fault = f"lacks {lacking}" if lacking else "repeats a name"
+        raise SchemaError(f"the header of {path} {fault}")
+    return records
+
+
+def judge_records(records: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Add the typed comment columns, and the first ``problem`` if there is one.
+
+    Also adds ``text``, the record without its line ending, and all its ``values`` by name.
     """
-    records, raw = join_lines(lines), F.col("raw")
-    headers = _checked_headers(records.where(F.col("number") == 1))
-    header_bytes = F.length(F.concat_ws(" " * 16, "header"))
-    fields = F.col("fields")
+    raw, fields = F.col("raw"), F.col("fields")
     if null_tokens:
         fields = F.transform(fields, lambda field: F.when(~field.isin(*null_tokens), field))
     values = F.when(F.size("fields") == F.size("header"), F.map_from_arrays("header", fields))
-    below_header = records.where(F.col("number") > 1)
-    named = (
-        look_up(below_header, headers, "path", "inner", "number", header_bytes)
-        .withColumn("raw", F.when(F.col("crlf"), _without_final_return(raw)).otherwise(raw))
-        .where(raw != "")
-        .withColumn("fields", split_fields(raw))
-        .select("path", "raw", values.alias("values"))
-        .withColumns({name: F.col("values")[name] for name in schema.COMMENTS})
-    )
     typed = {"created_utc": _integer(F.col("created_utc")), "ups": _number(F.col("ups"))}
     problem = F.coalesce(
+        F.when(F.col("opens"), "unclosed_quote"),
         F.when(F.col("values").isNull(), "wrong_field_count"),
         *(F.when(F.col(key).isNull(), f"missing_{key}") for key in schema.KEY_COLUMNS),
         F.when(typed["created_utc"].isNull(), "bad_created_utc"),
         F.when(typed["ups"].isNull() & F.col("ups").isNotNull(), "bad_ups"),
     )
-    bad = F.col("problem").isNotNull()
-    described = {
-        "file": _file_name(F.col("path")),
-        "extras": F.map_filter("values", lambda name, _: ~name.isin(*schema.COMMENTS)),
-        "raw": F.when(bad, F.col("raw")),
-        "verdict": F.when(bad, QUARANTINED).otherwise(ACCEPTED),
-    }
-    return named.withColumn("problem", problem).withColumns(typed | described).select(*RECORDS)
+    return (
+        records.withColumn("text", F.when(F.col("crlf"), without_final_return(raw)).otherwise(raw))
+        .withColumn("fields", split_fields(F.col("text")))
+        .withColumn("values", values)
+        .withColumns({name: F.col("values")[name] for name in schema.COMMENTS})
+        .withColumns({"problem": problem, **typed})
+    )
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -98,11 +121,11 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def quarantine_report(records: DataFrame) -> DataFrame:
     """Per ``file`` with records: their number, the good ones, and the others by first problem."""
-    problem = F.col("problem")
+    problem, uncountable = F.col("problem"), ("wrong_field_count", "unclosed_quote")
     return records.groupBy("file").agg(
         F.count("*").alias("n_records"),
         F.count_if(F.col("verdict") == ACCEPTED).alias("n_good"),
-        F.count_if(problem == "wrong_field_count").alias("n_wrong_field_count"),
+        F.count_if(problem.isin(*uncountable)).alias("n_wrong_field_count"),
         F.count_if(problem.startswith("missing_")).alias("n_missing_value"),
         F.count_if(problem == "bad_created_utc").alias("n_bad_created_utc"),
         F.count_if(problem == "bad_ups").alias("n_bad_ups"),
@@ -123,30 +146,8 @@ def extra_columns(records: DataFrame) -> dict[str, Column]:
     }
 
 
-def _checked_headers(first_records: DataFrame) -> DataFrame:
-    """Each ``path`` with its ``header`` of usable column names, and whether that ends ``crlf``."""
-
-    def usable(name: Column, place: Column) -> Column:
-        return F.coalesce(F.translate(name, ".`", "__"), F.concat(F.lit("unnamed_"), place))
-
-    header = F.transform(split_fields(_without_final_return(F.col("raw"))), usable).alias("header")
-    crlf = F.col("raw").endswith("\r").alias("crlf")
-    headers = materialize(first_records.select("path", header, crlf), "headers")
-    missing = F.array_except(F.lit(list(schema.COMMENTS)), "header")
-    repeats = F.size(F.array_distinct("header")) < F.size("header")
-    unusable = headers.where((F.size(missing) > 0) | repeats)
-    for path, lacking in unusable.select("path", missing).take(1):
-        fault = f"lacks {lacking}" if lacking else "repeats a name"
-        raise SchemaError(f"the header of {path} {fault}")
-    return headers
-
-
-def _without_final_return(raw: Column) -> Column:
-    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-
-
-def _file_name(path: Column) -> Column:
-    """Spark reports paths percent-encoded, but with a plus standing for itself."""
+def file_name(path: Column) -> Column:
+    """The last part of a path, which Spark reports percent-encoded, but with a plain plus."""
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 

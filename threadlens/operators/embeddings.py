@@ -7,7 +7,7 @@ from typing import Protocol
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -15,6 +15,7 @@ from threadlens import schema
 from threadlens.errors import VectorLengthError
 from threadlens.functions.comments import flag
 from threadlens.functions.text import bare_words
+from threadlens.support import files
 from threadlens.support.skew import look_up
 from threadlens.support.workers import ship_package
 
@@ -22,7 +23,11 @@ SENTENCE_BATCH = 80
 
 
 class Encoder(Protocol):
-    """Anything that gives each text a vector."""
+    """Anything that gives each text a vector.
+
+    To be saved with a model, it also needs ``save(spark, folder)`` and a class method
+    ``load(spark, folder)``.
+    """
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """From one row per ``name`` with a non-null ``body`` to ``name`` and ``embedding``."""
@@ -57,6 +62,15 @@ class WordVectorEncoder:
             .agg(F.count("embedding").alias("n_known"), mean_vector.alias("embedding"))
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write a copy of the word vectors to a new ``folder``."""
+        self.word_vectors.write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "WordVectorEncoder":
+        """Read what :meth:`save` wrote."""
+        return cls(spark.read.parquet(folder))
+
 
 @dataclass(frozen=True)
 class SentenceEncoder:
@@ -78,6 +92,37 @@ class SentenceEncoder:
         )
         return texts.select("name", embed("body").alias("embedding"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Note the name of the model's factory, which must be importable. No code is stored."""
+        note = f"{_import_name(self.load_model)} {self.batch_size}"
+        files.write_bytes(spark, f"{folder}/factory.txt", note.encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SentenceEncoder":
+        """Import the factory that :meth:`save` noted."""
+        name, batch_size = files.read_bytes(spark, f"{folder}/factory.txt").decode().split()
+        return cls(pkgutil.resolve_name(name), int(batch_size))
+
+
+def save_encoder(spark: SparkSession, encoder: Encoder | None, folder: str) -> None:
+    """Write an encoder of any class, or the lack of one, to a new ``folder``."""
+    if encoder:
+        encoder.save(spark, f"{folder}/state")
+    kind = _import_name(type(encoder)) if encoder else ""
+    files.write_bytes(spark, f"{folder}/class.txt", kind.encode())
+
+
+def load_encoder(spark: SparkSession, folder: str) -> Encoder | None:
+    """Read what :func:`save_encoder` wrote. This imports the module that the folder names."""
+    kind = files.read_bytes(spark, f"{folder}/class.txt").decode()
+    return pkgutil.resolve_name(kind).load(spark, f"{folder}/state") if kind else None
+
+
+def _import_name(named: Callable) -> str:
+    if "<" in getattr(named, "__qualname__", "<unnamed>"):
+        raise ValueError(f"{named} cannot be saved, because it cannot be imported by name")
+    return f"{named.__module__}:{named.__qualname__}"
+
 
 def encoder_named(name: str) -> Encoder:
     """The encoder that ``module:factory`` makes, which the executors must be able to import too.

@@ -1,16 +1,21 @@
 """Queries that build the feature table and prepare it for models."""
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens import schema
 from threadlens.functions.clock import posting_time
 from threadlens.functions.comments import is_labelled, is_root
 from threadlens.ml import encoding
 from threadlens.ml.predictors import Predictors, profile_predictors
 from threadlens.ml.shift import distribution_shift
+from threadlens.ml.stages import comment_featuriser
 from threadlens.operators.cleaning import checked_comments, distinct_comments
+from threadlens.operators.feed import latest_fetches
+from threadlens.operators.network import NETWORK_FEATURES
+from threadlens.operators.text import TEXT_FEATURES
 from threadlens.operators.threads import with_parent
 from threadlens.plans import features
 from threadlens.queries import inputs
@@ -34,6 +39,21 @@ def csv_to_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.csv_to_feature_table(spark, landed, encoder, output, options)
 
 
+def featurise_unseen_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit and save one feature model, reload it, and apply it to known and to new comments."""
+    export, folder = inputs.export(spark, sf_dir), scratch_path(spark, "featuriser")
+    stop_words, encoder = inputs.stop_words(spark, sf_dir), inputs.word_encoder(spark, sf_dir)
+    comment_featuriser(stop_words, encoder).fit(export).save(folder)
+
+    fetched = latest_fetches(inputs.table(spark, sf_dir, "comment_feed")).select(*schema.COMMENTS)
+    new = fetched.join(export.select("name").distinct(), "name", "anti")
+    comments = export.distinct().withColumn("is_new", F.lit(0))
+    comments = comments.unionByName(new.withColumn("is_new", F.lit(1)))
+    comments = materialize(comments.select("name", "author", "link_id", "body", "is_new"), "all")
+    featurised = PipelineModel.load(folder).transform(comments)
+    return featurised.select("name", "is_new", *TEXT_FEATURES, *NETWORK_FEATURES, "clusters")
+
+
 def feature_score_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The range and mean of each numeric predictor, and its correlation with the score."""
     table = features_without_topics(spark, sf_dir)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from threadlens.ml.predictors import CATEGORICAL
 from threadlens.plans.features import FEATURES
-from threadlens.queries.loading_sql import COMMENT_COLUMNS, INGEST_COMMENT_CSV
+from threadlens.queries.loading_sql import COMMENT_COLUMNS, INGEST_COMMENT_CSV, MERGE_COMMENT_FEED
 from threadlens.queries.network_sql import network_features_of
 from threadlens.queries.text_sql import cleaned_texts_of, text_features_of
 from threadlens.queries.threads_sql import (
@@ -136,3 +136,16 @@ SELECT feature, count(a) AS n_labelled, count(b) AS n_unlabelled, avg(a) AS mean
        sum(outside::INTEGER)::BIGINT AS n_outside
 FROM compared GROUP BY feature
 """
+
+_KNOWN_AND_NEW = f"""
+SELECT DISTINCT name, author, link_id, body, 0 AS is_new FROM forum_comments
+UNION ALL
+SELECT name, author, link_id, body, 1 FROM ({MERGE_COMMENT_FEED}) WHERE action = 'inserted'
+"""
+
+KNOWN_AND_NEW_FEATURES_WITHOUT_TOPICS = f"""
+SELECT * EXCLUDE (body)
+FROM (SELECT name, is_new FROM ({_KNOWN_AND_NEW})) k
+JOIN ({text_features_of(cleaned_texts_of(_KNOWN_AND_NEW))}) t USING (name)
+JOIN ({network_features_of(DISTINCT_COMMENTS, f"({_KNOWN_AND_NEW})")}) n USING (name)
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.comments import has_regular_author
 from threadlens.operators.ancestry import ReplyForest
+from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys
 
 # 8,192 registers per sketch give a relative standard error of about 1.1%.
@@ -161,3 +162,28 @@ def author_reciprocity(pairs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_partners"), F.count_if("mutual").alias("n_mutual"))
         .withColumn("reciprocity", F.col("n_mutual") / F.col("n_partners"))
     )
+
+
+def friend_scores(pairs: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each ``author`` with a friend: their own mean score beside those of their friends.
+
+    Two different authors are friends if either has answered the other in ``pairs``. Every friend
+    weighs the same, and one without a scored comment counts only in ``n_friends``. ``comments``
+    has one row per comment.
+    """
+    source, target = F.col("author_from"), F.col("author_to")
+    both_ways = F.stack(F.lit(2), source, target, target, source).alias("author", "friend")
+    ties = materialize(pairs.where(source != target).select(both_ways).distinct(), "friends")
+    means = comments.where(has_regular_author()).groupBy("author").agg(F.avg("ups").alias("mean"))
+    of_friends = (
+        HotKeys.find(ties, "friend")
+        .join(ties, means.withColumnRenamed("author", "friend"), "friend", spread_by="author")
+        .groupBy("author")
+        .agg(
+            F.count("*").alias("n_friends"),
+            F.count("mean").alias("n_scored_friends"),
+            F.avg("mean").alias("friends_mean_ups"),
+            F.max("mean").alias("friends_max_ups"),
+        )
+    )
+    return means.withColumnRenamed("mean", "mean_ups").join(of_friends, "author")

@@ -51,6 +51,13 @@ def author_reciprocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graphs.author_reciprocity(graphs.author_pairs(inputs.export(spark, sf_dir)))
 
 
+def author_friend_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each author's mean score beside those of the people they exchange replies with."""
+    export = inputs.export(spark, sf_dir)
+    scores = distinct_comments(export, "author", "ups")
+    return graphs.friend_scores(graphs.author_pairs(export), scores)
+
+
 def approx_author_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sketched author degrees, for which the distinct edges are never built."""
     pairs = graphs.author_pairs(inputs.export(spark, sf_dir))

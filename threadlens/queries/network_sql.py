@@ -126,3 +126,15 @@ SELECT author, count(*) AS n_partners, count(*) FILTER (mutual) AS n_mutual,
        n_mutual / n_partners AS reciprocity
 FROM ties GROUP BY 1
 """
+
+AUTHOR_FRIEND_SCORES = f"""
+WITH c AS ({DISTINCT_COMMENTS}), answers AS (
+    SELECT r.author, p.author AS friend FROM c r JOIN c p ON r.parent_id = p.name
+    WHERE r.{REGULAR_AUTHOR} AND p.{REGULAR_AUTHOR} AND r.author <> p.author
+), means AS (SELECT author, avg(ups) AS ups FROM c GROUP BY author)
+SELECT t.author, own.ups AS mean_ups, count(*) AS n_friends, count(other.ups) AS n_scored_friends,
+       avg(other.ups) AS friends_mean_ups, max(other.ups) AS friends_max_ups
+FROM (SELECT author, friend FROM answers UNION SELECT friend, author FROM answers) t
+JOIN means own ON own.author = t.author JOIN means other ON other.author = t.friend
+GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from threadlens import cli
+from threadlens.errors import SearchPausedError
 from threadlens.operators.embeddings import SentenceEncoder
 
 ENCODER = ["--encoder", "tests.stand_ins:HashedWordsModel"]
@@ -23,6 +24,22 @@ def test_run_passes_on_the_named_encoder_and_the_time_zone(spark):
     assert isinstance(encoder, SentenceEncoder) and options.time_zone == "Asia/Tokyo"
 
 
+def test_run_needs_neither_vectors_nor_an_encoder():
+    with patch.object(cli, "csv_to_predictions", autospec=True) as job:
+        cli.main(["run", "--csv", "in", "--output", "out"])
+    _, _, encoder, _, _, vectors = job.call_args.args
+    assert encoder is None and vectors is None
+
+
+def test_a_search_that_runs_out_of_time_says_how_far_it_got():
+    with patch.object(cli.ScoreModelling, "of_table") as opened:
+        opened.return_value.tune.side_effect = SearchPausedError("the time is up")
+        opened.return_value.search_progress.return_value.count.return_value = 12
+        with pytest.raises(SystemExit, match="12 fits are stored"):
+            cli.main(["tune", "--features", "in", "--minutes", "2", "--output", "out"])
+    opened.return_value.tune.assert_called_once_with(time_limit=120)
+
+
 def test_train_and_update_work_on_one_state(odd_tables):
     comments, vectors, feed = (
         f"{odd_tables}/{name}.parquet"
@@ -41,7 +58,6 @@ def test_train_and_update_work_on_one_state(odd_tables):
 @pytest.mark.parametrize(
     ("command", "lacking"),
     [
-        (["run", "--csv", "in"], "--encoder"),
         (["train", "--comments", "in", *ENCODER], "--vectors"),
         (["update", "--feed", "in", "--vectors", "saved"], "--encoder"),
     ],

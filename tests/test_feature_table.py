@@ -104,11 +104,9 @@ def test_a_late_parent_changes_old_replies_and_a_rerun_changes_nothing(spark, tm
     assert_same_rows(again.drop("status"), first.drop("status"))
 
 
-def test_without_vectors_the_command_line_needs_a_named_encoder(spark, odd_tables, tmp_path):
+def test_the_command_line_builds_and_exports_with_a_named_encoder(spark, odd_tables, tmp_path):
     comments = f"{odd_tables}/forum_comments.parquet"
     command = ["features", "--comments", comments, "--feather", "--output", str(tmp_path)]
-    with pytest.raises(SystemExit, match="--encoder"):
-        main(command)
     main([*command, "--encoder", "tests.stand_ins:HashedWordsModel"])
     exported = Table(spark, str(tmp_path / "feather"), file_format=FEATHER).read()
     assert_same_rows(exported, Table(spark, str(tmp_path / "features")).read())

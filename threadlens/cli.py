@@ -1,15 +1,18 @@
-"""The command line: build features, predict and update scores, or run a ready-made query."""
+"""The command line: rescue exports, build features, tune, predict and update scores, or query."""
 
 import argparse
 import inspect
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.errors import SearchPausedError
 from threadlens.operators.embeddings import Encoder, WordVectorEncoder, encoder_named
 from threadlens.operators.text import stop_word_set
 from threadlens.plans.features import FeatureOptions, build_feature_table, csv_to_feature_table
+from threadlens.plans.ingest import salvage_csv
 from threadlens.plans.modelling import ScoreModelling
 from threadlens.plans.scoring import RecurringScoring, csv_to_predictions
 from threadlens.queries import features, loading, models, network, streams, text, threads, topics
@@ -43,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadlens", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
+    salvage = commands.add_parser("salvage", help="write OUTPUT/salvaged from damaged CSV exports")
+    salvage.add_argument("--csv", required=True, help="CSV export, or a folder of them")
+    salvage.add_argument("--output", required=True)
+    salvage.set_defaults(run=_salvage)
+
     build = commands.add_parser("features", help="write OUTPUT/features from comments")
     source = build.add_mutually_exclusive_group(required=True)
     source.add_argument("--comments", help="Parquet table of comments")
@@ -70,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--output", required=True)
     predict.set_defaults(run=_predict)
 
+    tune = commands.add_parser("tune", help="search for tree settings, or go on with the search")
+    tune.add_argument("--features", required=True, help="table that the features command wrote")
+    tune.add_argument("--minutes", type=float, default=math.inf, help="start no fit after these")
+    tune.add_argument("--output", required=True)
+    tune.set_defaults(run=_tune)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of Parquet tables")
@@ -92,9 +106,9 @@ def _add_feature_arguments(command: argparse.ArgumentParser, run: Callable) -> N
 
 
 def _feature_inputs(
-    arguments: argparse.Namespace, needs_one_of: Sequence[str] = (*_ENCODERS, "vectors")
+    arguments: argparse.Namespace, needs_one_of: Sequence[str] = ()
 ) -> tuple[SparkSession, DataFrame | None, Encoder | None, FeatureOptions]:
-    if not any(getattr(arguments, name) for name in needs_one_of):
+    if needs_one_of and not any(getattr(arguments, name) for name in needs_one_of):
         options = " or ".join(f"--{name.replace('_', '-')}" for name in needs_one_of)
         raise SystemExit(f"threadlens: this command needs {options}")
     spark = build_session()
@@ -109,6 +123,11 @@ def _feature_inputs(
     return spark, vectors, encoder, options
 
 
+def _salvage(arguments: argparse.Namespace) -> None:
+    salvaged = salvage_csv(build_session(), arguments.csv, f"{arguments.output}/salvaged")
+    salvaged.groupBy("status", "problem").count().orderBy("status", "problem").show()
+
+
 def _build_features(arguments: argparse.Namespace) -> None:
     spark, vectors, encoder, options = _feature_inputs(arguments)
     output = arguments.output
@@ -150,6 +169,15 @@ def _predict(arguments: argparse.Namespace) -> None:
         modelling.predict()
 
 
+def _tune(arguments: argparse.Namespace) -> None:
+    modelling = ScoreModelling.of_table(build_session(), arguments.features, arguments.output)
+    try:
+        modelling.tune(time_limit=60 * arguments.minutes)
+    except SearchPausedError as pause:
+        n_fits = modelling.search_progress().count()
+        raise SystemExit(f"threadlens: {n_fits} fits are stored, but {pause}") from None
+
+
 def _run_query(arguments: argparse.Namespace) -> None:
     spark = build_session()
     result = named_queries()[arguments.name](spark, arguments.tables)

@@ -69,6 +69,17 @@ def supplied(folder: str, table: str, column: str) -> dict:
     }
 
 
+def with_other_values(
+    spark: SparkSession, folder: str, target: str, table: str, column: str, value: str
+) -> str:
+    """A copy of the supplied documents and labels in which a column holds an SQL expression."""
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        rows = rows.withColumn(column, F.expr(value)) if name == table else rows
+        rows.write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)

@@ -1,10 +1,19 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import by_key, plan_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied, with_clashing_columns
+from tests.helpers import assert_same_rows, by_key, plan_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    supplied,
+    with_clashing_columns,
+    with_other_values,
+)
 from threadlens.llm import convnet, quality, queries
 from threadlens.llm.quality import QualityClassifier
 from threadlens.llm.tables import sample_per_label
@@ -33,6 +42,48 @@ def test_held_out_documents_are_classified(spark, medium_tables):
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
 
 
+def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
+    flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)"
+    changed = with_other_values(spark, small_tables, str(tmp_path), "labels", "quality", flipped)
+    assert_same_rows(*(queries.quality_scores(spark, folder) for folder in (changed, small_tables)))
+
+
+def plain_chunks(text):
+    data = (text or "").encode().ljust(96, b"\xff")
+    return [data[at : at + 96] for at in [*range(0, len(data) - 96, 88), len(data) - 96]]
+
+
+def plain_score(text, model):
+    filters, hidden, hidden_bias, output, [output_bias] = model.network
+    log_odds = []
+    for chunk in plain_chunks(text):
+        responses = [sum(filters[k, chunk[at + k]] for k in range(4)) for at in range(96 - 3)]
+        pooled = [max(of_filter) - 1 for of_filter in zip(*responses)]
+        active = [max(np.dot(pooled, unit) + bias, 0) for unit, bias in zip(hidden.T, hidden_bias)]
+        log_odds.append(np.dot(active, output) + output_bias)
+    return 1 / (1 + math.exp(-np.mean(log_odds) - model.prior))
+
+
+def test_scores_equal_a_plain_forward_pass(spark, classifier):
+    texts = [*ODD_TEXTS[:-1], *(prose(n, 40) + junk(n, 8 * n) for n in range(9))]
+    found = by_key(classifier.score(documents(spark, texts)), "score", key="doc_id")
+    expected = {n: plain_score(text, classifier) for n, text in enumerate(texts)}
+    assert found == pytest.approx(expected, abs=1e-5)
+    assert sum(0.05 < score < 0.95 for score in found.values()) >= 3
+
+
+def test_training_reaches_every_chunk_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "STEPS_PER_FETCH", 40)
+    texts = ["é short", prose(0, 4_000) + "😀"]
+    sample = documents(spark, texts).selectExpr("int(doc_id) AS label", "1 AS place", "text")
+    index = sample.withColumn("n_bytes", F.octet_length("text")).toArrow()
+    batches = list(quality.training_batches(sample, index, 70, np.random.default_rng(0)))
+    assert len(batches) == 70 and len(plain_chunks(texts[1])) > 200
+    for label, text in enumerate(texts):
+        seen = np.concatenate([chunks[labels == label] for chunks, labels in batches])
+        assert set(map(bytes, seen.reshape(-1, 96))) == set(plain_chunks(text))
+
+
 def test_the_gradient_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     shapes = convnet.ConvNet.untrained(random)
@@ -91,3 +142,9 @@ def test_the_sample_is_bounded_distinct_and_independent_of_layout(spark):
     assert [sum(row.label == label for row in sample) for label in (0, 1)] == [20, 5]
     assert len({row.text for row in sample}) == 25
     assert sample == sorted(sample_per_label(rows.repartition(3), 20, seed=1).collect())
+
+
+def test_copies_cost_a_label_none_of_its_texts(spark):
+    rows = spark.range(400_020).selectExpr("0 AS label", "string(least(id, 20)) AS text")
+    sample = sample_per_label(rows, 1_000, seed=0).collect()
+    assert len(sample) == 21 and {row.n_examples for row in sample} == {400_020}

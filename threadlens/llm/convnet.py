@@ -4,6 +4,7 @@ Filters slide over a chunk and each keeps its strongest response. A hidden layer
 into the chunk's log-odds, and a document's log-odds are the mean over its chunks.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +14,6 @@ N_FILTERS = 48
 N_HIDDEN = 16
 # Chunks whose responses are held at once; few enough to stay in the processor's cache.
 SLAB_CHUNKS = 32
-# One training step sees so many documents of each class, and so many chunks of each.
-STEP_DOCUMENTS = 16
-STEP_CHUNKS = 4
 LEARNING_RATE = 0.01
 # The filters hold most weights and would learn a small sample by heart at the full rate.
 FILTER_LEARNING_RATE = 0.002
@@ -94,25 +92,12 @@ class ConvNet(NamedTuple):
 
 
 def train(
-    chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int
+    network: ConvNet, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int
 ) -> ConvNet:
-    """Fit a network by AdamW, showing it both classes equally often.
-
-    Document ``i`` has the ``chunks`` from ``offsets[i]`` to ``offsets[i + 1]`` and a label of 0 or
-    1. Without examples of both there is nothing to tell apart, and the network stays untrained.
-    """
-    random = np.random.default_rng(seed)
-    network = ConvNet.untrained(random)
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if not all(len(members) for members in classes):
-        return network
-
+    """Fit ``network`` in place by AdamW, on ``steps`` batches as its gradient takes them."""
     means, squares = ([np.zeros_like(array) for array in network] for _ in range(2))
-    for step in range(1, steps + 1):
-        drawn = np.concatenate([random.choice(members, STEP_DOCUMENTS) for members in classes])
-        shape = (len(drawn), STEP_CHUNKS)
-        picks = random.integers(offsets[drawn, None], offsets[drawn + 1, None], shape)
-        slopes = network.gradient(chunks[picks], labels[drawn])
+    for step, (documents, labels) in enumerate(batches, start=1):
+        slopes = network.gradient(documents, labels)
         cooling = min(1, 2 * (1 - (step - 1) / steps))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)

@@ -5,6 +5,7 @@ sample of labelled documents; scoring is a map over the corpus without a shuffle
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +24,18 @@ from threadlens.llm.batches import (
     whole_text,
 )
 from threadlens.llm.tables import sample_per_label
+from threadlens.support.scratch import materialize, scratch_scope
 
 CHUNK_BYTES = 96
 # Chunks overlap by more than a filter's width, so every stretch that a filter can see is in one.
 CHUNK_STRIDE = 88
 # Fills the chunk of a short text. No UTF-8 text holds this byte.
 PADDING = 0xFF
+# One training step sees so many documents of each class, and so many chunks of each.
+STEP_DOCUMENTS = 16
+STEP_CHUNKS = 4
+# Bounds the requests that are broadcast and the chunks that are collected at once, at about 6 MB.
+STEPS_PER_FETCH = 500
 
 
 @dataclass(frozen=True)
@@ -44,32 +51,28 @@ class QualityClassifier:
         labelled: DataFrame,
         label: str = "quality",
         documents_per_class: int = 2_000,
-        chunks_per_document: int = 64,
         steps: int = 500,
         seed: int = 0,
     ) -> "QualityClassifier":
         """Learn from the rows whose ``label`` is 0 (poor) or 1 (good); others are ignored.
 
-        The sample has at most ``documents_per_class`` distinct texts of each class and
-        ``chunks_per_document`` chunks spread over each whole text: 25 MB with the defaults. With
-        fewer than two classes, every text gets the smoothed share of good labels as its score.
+        The sample has at most ``documents_per_class`` distinct texts of each class, whole. It stays
+        on the executors, and each step draws its chunks from anywhere in them. Repeated rows count
+        only towards the prior. With fewer than two classes, every text gets the smoothed share of
+        good labels as its score.
         """
         examples = labelled.select(
             F.col(label).cast("int").alias("label"), whole_text().alias("text")
         ).where(F.col("label").isin(0, 1))
-        chunks = map_texts(_spread_chunks, "binary", "text", chunks_per_document)
-        sample = (
-            sample_per_label(examples, documents_per_class, seed)
-            .select("label", "place", "n_examples", chunks.alias("chunks"))
-            .toArrow()
-            .sort_by([("label", "ascending"), ("place", "ascending")])
-        )
-        data, offsets = byte_view(sample["chunks"].combine_chunks())
-        labels = sample["label"].to_numpy()
-        network = convnet.train(
-            data.reshape(-1, CHUNK_BYTES), offsets // CHUNK_BYTES, labels, steps, seed
-        )
-        sizes = dict(zip(labels, sample["n_examples"].to_pylist()))
+        random = np.random.default_rng(seed)
+        network = convnet.ConvNet.untrained(random)
+        with scratch_scope(labelled.sparkSession):
+            sample = materialize(sample_per_label(examples, documents_per_class, seed), "sample")
+            index = sample.withColumn("n_bytes", F.octet_length("text")).drop("text").toArrow()
+            index = index.sort_by([("label", "ascending"), ("place", "ascending")])
+            sizes = dict(zip(index["label"].to_pylist(), index["n_examples"].to_pylist()))
+            if len(sizes) == 2:
+                convnet.train(network, training_batches(sample, index, steps, random), steps)
         return cls(network, math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -87,8 +90,8 @@ def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = byte_view(texts)
     lengths = np.diff(offsets)
-    last_start = np.maximum(lengths - CHUNK_BYTES, 0)
-    counts = 1 + -(-last_start // CHUNK_STRIDE)
+    last_start = _last_start(lengths)
+    counts = _n_chunks(last_start)
     owner, place = enumerate_runs(counts)
     starts = offsets[owner] + np.minimum(place * CHUNK_STRIDE, last_start[owner])
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
@@ -96,10 +99,49 @@ def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks, offsets_of(counts)
 
 
-def _spread_chunks(texts: pa.Array, limit: int) -> pa.Array:
-    chunks, offsets = cut_chunks(texts)
-    by_text = np.split(chunks, offsets[1:-1])
-    return pa.array([own[:: math.ceil(len(own) / limit)].tobytes() for own in by_text])
+def training_batches(
+    sample: DataFrame, index: pa.Table, steps: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each step's chunks by document, and their labels; both classes come equally often.
+
+    ``index`` has the ``label``, ``place`` and ``n_bytes`` of each text in ``sample``. Draws do not
+    depend on the weights, so the chunks of many steps are asked for in one job.
+    """
+    labels, last_start = index["label"].to_numpy(), _last_start(index["n_bytes"].to_numpy())
+    classes, n_chunks = [np.flatnonzero(labels == label) for label in (0, 1)], _n_chunks(last_start)
+
+    def draw() -> tuple[np.ndarray, np.ndarray]:
+        texts = np.concatenate([random.choice(members, STEP_DOCUMENTS) for members in classes])
+        places = random.integers(0, n_chunks[texts, None], (len(texts), STEP_CHUNKS))
+        return texts, np.minimum(places * CHUNK_STRIDE, last_start[texts, None])
+
+    for done in range(0, steps, STEPS_PER_FETCH):
+        draws = [draw() for _ in range(min(STEPS_PER_FETCH, steps - done))]
+        texts, starts = map(np.array, zip(*draws))
+        wanted = index.select(["label", "place"]).take(np.repeat(texts, STEP_CHUNKS))
+        chunks = _fetch_chunks(sample, wanted.append_column("start", [starts.ravel()]))
+        yield from zip(chunks.reshape(*starts.shape, CHUNK_BYTES), labels[texts])
+
+
+def _fetch_chunks(sample: DataFrame, wanted: pa.Table) -> np.ndarray:
+    """The bytes of the chunk at each ``wanted`` start, in order."""
+    numbered = wanted.append_column("number", [np.arange(len(wanted))])
+    chunk = F.substring("text", F.col("start").cast("int") + 1, CHUNK_BYTES)
+    fetched = (
+        sample.withColumn("text", F.col("text").cast("binary"))
+        .join(F.broadcast(sample.sparkSession.createDataFrame(numbered)), ["label", "place"])
+        .select("number", F.rpad(chunk, CHUNK_BYTES, F.lit(bytes([PADDING]))).alias("chunk"))
+        .toArrow()
+    )
+    return byte_view(fetched.sort_by("number")["chunk"].combine_chunks())[0]
+
+
+def _last_start(lengths: np.ndarray) -> np.ndarray:
+    return np.maximum(lengths - CHUNK_BYTES, 0)
+
+
+def _n_chunks(last_start: np.ndarray) -> np.ndarray:
+    return 1 + -(-last_start // CHUNK_STRIDE)
 
 
 def _probabilities(texts: pa.Array, model: QualityClassifier) -> pa.Array:

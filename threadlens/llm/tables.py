@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from threadlens.support.scratch import materialize
 from threadlens.support.skew import look_up
 
+# With these, thinning leaves too few texts with a chance under 1e-20, however small the limit.
+SPARE_DRAWS = 64
+
 
 def spare_name() -> str:
     """A name for a working column that no caller's column has."""
@@ -28,16 +31,20 @@ def store_numbered(rows: DataFrame, label: str) -> DataFrame:
 
 
 def sample_per_label(examples: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` distinct rows of (``label``, ``text``) per label, drawn by hash.
+    """Per ``label``: ``limit`` distinct texts drawn by hash, or all if it has fewer.
 
-    Rows are thinned to about twice the limit as they are read, so no more is ever shuffled.
+    Distinct texts are counted by their hashes first, so copies never change the draw. They are then
+    thinned to about twice the limit as they are read, and no more text is ever shuffled.
     ``n_examples`` is the number of rows that the label had before.
     """
-    sizes = materialize(examples.groupBy("label").agg(F.count("*").alias("n_examples")), "labels")
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2.0**53
+    digest = F.xxhash64(F.lit(seed), "text")
+    counts = F.count("*").alias("n_examples"), F.count_distinct(digest).alias("n_texts")
+    sizes = materialize(examples.groupBy("label").agg(*counts), "labels")
+    ticket = F.shiftrightunsigned(digest, 11) / 2.0**53
     thinned = (
         look_up(examples, sizes, "label", spread_by="text")
-        .where(ticket * F.col("n_examples") < 2 * limit)
+        .where(ticket * F.col("n_texts") < 2 * limit + SPARE_DRAWS)
+        .drop("n_texts")
         .distinct()
     )
     place = F.row_number().over(Window.partitionBy("label").orderBy(ticket, "text"))

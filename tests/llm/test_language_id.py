@@ -1,23 +1,33 @@
+import math
 import re
-from collections import Counter
+import tracemalloc
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied, with_clashing_columns
-from threadlens.llm import queries
+from tests.helpers import assert_same_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    supplied,
+    with_clashing_columns,
+    with_other_values,
+)
+from threadlens.llm import batches, ngrams, queries
 from threadlens.llm.language_id import LanguageIdentifier
 from threadlens.llm.ngrams import GramVectors
 
 # Alphabets of made-up languages; "bb" is written in two scripts.
 SCRIPTS = [("aa", "etaoin"), ("bb", "kuszwy"), ("bb", "абвгде")]
+EXAMPLES = [(lang, prose(n, 5 * n, letters)) for lang, letters in SCRIPTS for n in range(1, 21)]
 
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(lang, prose(n, 5 * n, letters)) for lang, letters in SCRIPTS for n in range(1, 21)]
-    langs, texts = zip(*rows, (None, "unlabelled"), ("cc", None), ("cc", "123"), rows[0])
+    langs, texts = zip(*EXAMPLES, (None, "unlabelled"), ("cc", None), ("cc", "123"), EXAMPLES[0])
     return LanguageIdentifier.fit(with_clashing_columns(documents(spark, texts, lang=langs)))
 
 
@@ -40,6 +50,83 @@ def test_gram_counts_equal_plain_counting():
     assert vectors.n_letters.tolist() == [0, 7, 0, 1, 5]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7])
+def test_a_text_counted_in_pieces_has_the_same_grams(monkeypatch, piece_bytes):
+    texts = [pa.array([text]) for text in (*ODD_TEXTS[2:-2], prose(0, 50) + "!")]
+    whole = [vars(GramVectors.count(text)) for text in texts]
+    for module in (batches, ngrams):
+        monkeypatch.setattr(module, "PORTION_BYTES", piece_bytes)
+    np.testing.assert_equal([vars(GramVectors.count(text)) for text in texts], whole)
+
+
+def test_counting_a_huge_text_needs_less_memory_than_the_text():
+    text = pa.array(["Ab cdé, " * 12_000_000])
+    tracemalloc.start()
+    vectors, (_, peak) = GramVectors.count(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert vectors.n_letters == [60_000_000] and peak < text.nbytes
+
+
+def plain_counts(text):
+    spaced, counts = re.sub(r"[\W\d_]+", " ", f" {text.lower()} "), np.zeros(2**15)
+    for gram in (spaced[at : at + n] for n in (2, 3) for at in range(len(spaced) - n + 1)):
+        mixed = 0
+        for character in gram:
+            mixed = (mixed ^ ord(character)) * 0x9E3779B1 % 2**32
+        counts[mixed >> 17] += 1
+    return counts
+
+
+def test_weights_cosines_and_rejection_equal_a_plain_version(spark):
+    mislabelled = [("aa", prose(n, 40, "kuszwy")) for n in range(2)]
+    rows = [*EXAMPLES, *mislabelled, *[EXAMPLES[6]] * 30]
+    langs, texts = zip(*rows)
+    model = LanguageIdentifier.fit(documents(spark, texts, lang=langs), centroids_per_language=1)
+    idf = 1 + np.log((1 + len(rows)) / (1 + sum(plain_counts(text) > 0 for text in texts)))
+
+    def vector(text):
+        counts = plain_counts(text)
+        weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+        return weights / np.linalg.norm(weights)
+
+    sums = {one: sum(vector(text) for lang, text in set(rows) if lang == one) for one in set(langs)}
+
+    def nearest(text):
+        return max((vector(text) @ own / np.linalg.norm(own), lang) for lang, own in sums.items())
+
+    usual = defaultdict(list, {0: [0]})
+    for lang, text in set(rows):
+        cosine, predicted = nearest(text)
+        if predicted == lang:
+            usual[2 ** sum(map(str.isalpha, text)).bit_length()].append(math.floor(1_000 * cosine))
+    least = [0.5 * np.quantile(usual[length], 0.1) / 1_000 for length in sorted(usual)]
+    assert model.least_cosines == pytest.approx(least, abs=1e-3)
+
+    alphabets = ("etaoin", "etaoinxq", "etaxqj", "кусабв", "αβγδεζ")
+    unseen = [prose(99, n_words, letters) for letters in alphabets for n_words in (3, 30, 300)]
+    found = model.identify(documents(spark, unseen)).collect()
+    assert {row.rejected for row in found} == {False, True}
+    for row in found:
+        cosine, lang = nearest(row.text)
+        assert row.score == pytest.approx(cosine, abs=1e-5)
+        assert row.lang_pred == (lang if cosine else "aa")
+        assert row.rejected == (cosine < np.interp(row.n_letters, sorted(usual), least))
+
+
+def test_held_out_labels_change_no_prediction(spark, small_tables, tmp_path):
+    wrong = "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang)"
+    changed = with_other_values(spark, small_tables, str(tmp_path), "documents", "lang", wrong)
+    assert_same_rows(*(queries.document_languages(spark, one) for one in (changed, small_tables)))
+
+
+def test_a_language_among_copies_is_learned_and_a_tie_goes_to_the_first_name(spark):
+    twins = [(lang, text) for lang in ("zz", "aa") for _, text in EXAMPLES[:5]]
+    langs, texts = zip(*twins, *EXAMPLES[20:24], *[EXAMPLES[20]] * 20_000)
+    model = LanguageIdentifier.fit(documents(spark, texts, lang=langs), documents_per_language=5)
+    found = model.identify(documents(spark, [EXAMPLES[9][1], EXAMPLES[29][1]])).collect()
+    assert [row.lang_pred for row in found] == ["aa", "bb"]
+
+
 def test_each_script_gets_a_centroid_and_a_foreign_one_is_rejected(spark, identifier):
     texts = [prose(99, 80, letters) for letters in ("etaoin", "kuszwy", "абвгде", "αβγδεζ")]
     *known, foreign = identifier.identify(documents(spark, texts)).collect()

@@ -1,5 +1,6 @@
 """Running NumPy kernels over columns of text, a bounded portion at a time."""
 
+import codecs
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -59,6 +60,13 @@ def portions(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+def pieces(text: pa.Array) -> Iterator[pa.Array]:
+    """A single text as consecutive texts of about :data:`PORTION_BYTES`, cut between characters."""
+    (data, _), decoder = byte_view(text), codecs.getincrementaldecoder("utf-8")()
+    for start in range(0, len(data), PORTION_BYTES):
+        yield pa.array([decoder.decode(data[start : start + PORTION_BYTES].tobytes())])
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in one array, and the offsets at which each starts and ends."""
     texts = texts.cast(pa.large_binary())

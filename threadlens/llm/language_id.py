@@ -27,6 +27,8 @@ CLUSTER_ROUNDS = 8
 UNUSUAL_SHARE = 0.1
 # Cosines are counted in so many equal steps while that share is looked for.
 COSINE_STEPS = 1_000
+# Cosines that differ by no more than their rounding tie.
+TIE = 1e-6
 VECTOR = "struct<features: array<int>, weights: array<float>, n_letters: bigint>"
 VERDICT = "struct<lang_pred: string, score: double, rejected: boolean, n_letters: bigint>"
 
@@ -53,12 +55,13 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the rows that have a ``label`` and a letter.
 
-        Centroids are clustered from at most ``documents_per_language`` distinct texts each.
-        Document frequencies and rejection thresholds come from all rows. A text is accepted down to
-        ``tolerance`` times the cosine that is usual for its length.
+        Centroids are clustered from at most ``documents_per_language`` distinct texts each, so no
+        language is lost among copies. Document frequencies come from all rows, repeated ones too.
+        A text is accepted down to ``tolerance`` times the cosine that is usual for its length,
+        among all distinct texts that are identified as labelled.
         """
         ship_package(labelled.sparkSession)
-        examples = labelled.select(F.col(label).alias("label"), "text").where(
+        examples = labelled.select(F.col(label).cast("string").alias("label"), "text").where(
             F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")
         )
         idf = _inverse_frequencies(examples)
@@ -88,11 +91,14 @@ class LanguageIdentifier:
 
     def _usual_cosines(self, examples: DataFrame) -> list:
         """One row per doubling of the length, each from a histogram of bounded size."""
-        step = F.floor(F.col("score") * COSINE_STEPS)
+        length = F.pow(2, F.ceil(F.log2(F.col("n_letters") + 1))).alias("length")
         return sorted(
             self.identify(examples)
-            .groupBy(F.pow(2, F.ceil(F.log2(F.col("n_letters") + 1))).alias("length"))
-            .agg((F.percentile(step, UNUSUAL_SHARE) / COSINE_STEPS).alias("cosine"))
+            .where(F.col("lang_pred") == F.col("label"))
+            .groupBy(F.xxhash64("text"), length)
+            .agg(F.floor(F.max("score") * COSINE_STEPS).alias("step"))
+            .groupBy("length")
+            .agg((F.percentile("step", UNUSUAL_SHARE) / COSINE_STEPS).alias("cosine"))
             .collect()
         )
 
@@ -142,7 +148,8 @@ def _cluster_languages(
     if found.num_rows > MAX_CENTROIDS:
         raise TooManyRowsError(f"expected at most {MAX_CENTROIDS:,} language centroids")
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    return centroids, tuple(found["label"].to_pylist())
+    # In this order, all centroids' weights for one feature lie side by side.
+    return np.asfortranarray(centroids), tuple(found["label"].to_pylist())
 
 
 def _spherical_kmeans(vectors: GramVectors, k: int) -> np.ndarray:
@@ -166,7 +173,8 @@ def _verdicts(texts: pa.Array, model: LanguageIdentifier) -> pa.Array:
     vectors = GramVectors.count(texts).tf_idf(model.idf)
     cosines = vectors.dot(model.centroids) if model.languages else np.zeros((len(texts), 1))
     determined = (vectors.n_letters > 0) & bool(model.languages)
-    choice = np.where(determined, cosines.argmax(axis=1), len(model.languages))
+    nearest = (cosines >= cosines.max(axis=1, keepdims=True) - TIE).argmax(axis=1)
+    choice = np.where(determined, nearest, len(model.languages))
     score = np.clip(cosines.max(axis=1).astype(np.float64), 0, 1)
     least = np.interp(vectors.n_letters, model.lengths, model.least_cosines)
     return struct_of(

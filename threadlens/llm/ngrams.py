@@ -1,20 +1,23 @@
 """Sparse vectors of hashed letter n-grams."""
 
 import functools
+import itertools
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadlens.llm.batches import byte_view, enclose, offsets_of, sum_runs
+from threadlens.llm.batches import PORTION_BYTES, byte_view, enclose, offsets_of, pieces, sum_runs
 
 FEATURE_BITS = 15
 N_FEATURES = 2**FEATURE_BITS
 LONGEST_GRAM = 3
 # An odd multiplier near 2**32 / golden ratio, which mixes a code into the high bits.
 MIXER = np.uint32(0x9E3779B1)
+SPACE = np.uint32(ord(" "))
 
 
 @functools.cache
@@ -35,25 +38,25 @@ class GramVectors:
     def count(cls, texts: pa.Array) -> "GramVectors":
         """Count the 2- and 3-grams of lower-cased letters; each run of other characters is a space.
 
-        A text without letters has no entries.
+        A text without letters has no entries. One longer than a portion is counted in pieces.
         """
-        data, _ = byte_view(enclose(pc.utf8_lower(texts), b" ", b" "))
-        codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
+        if len(texts) == 1 and texts.nbytes > PORTION_BYTES:
+            return cls._count_in_pieces(texts)
+        codes = _code_points(enclose(pc.utf8_lower(texts), b" ", b" "))
         sizes = pc.utf8_length(texts).to_numpy() + 2
         bounds = offsets_of(sizes)
         letter = _is_letter().take(codes)
         kept = letter | np.roll(letter, 1)
         kept[bounds[:-1]] = True
-        codes = np.where(letter, codes, np.uint32(ord(" ")))[kept]
+        codes = np.where(letter, codes, SPACE)[kept]
         key_type = np.min_scalar_type((len(texts) + 1) * N_FEATURES)
         first_keys = np.arange(len(texts) + 1, dtype=key_type) * N_FEATURES
         owner = np.repeat(first_keys[:-1], np.add.reduceat(kept, bounds[:-1], dtype=np.int64))
 
-        keys, hashes = [], codes * MIXER
-        for last in range(1, LONGEST_GRAM):
-            hashes = (hashes[:-1] ^ codes[last:]) * MIXER
-            within = owner[last:] == owner[:-last]
-            keys.append((owner[last:] + (hashes >> 32 - FEATURE_BITS))[within])
+        keys = [
+            (owner[last:] + features)[owner[last:] == owner[:-last]]
+            for last, features in _gram_features(codes)
+        ]
         entries, counts = np.unique(np.concatenate(keys), return_counts=True)
         return cls(
             (entries % N_FEATURES).astype(np.intp),
@@ -62,6 +65,21 @@ class GramVectors:
             np.add.reduceat(letter, bounds[:-1], dtype=np.int64),
         )
 
+    @classmethod
+    def _count_in_pieces(cls, text: pa.Array) -> "GramVectors":
+        counts, n_letters, carried = np.zeros(N_FEATURES, np.int64), 0, np.array([SPACE])
+        for piece in itertools.chain(pieces(text), [pa.array([" "])]):
+            codes = _code_points(pc.utf8_lower(piece))
+            letter = _is_letter().take(codes)
+            kept = letter | np.concatenate([carried[-1:] != SPACE, letter])[:-1]
+            codes = np.concatenate([carried, np.where(letter, codes, SPACE)[kept]])
+            for last, features in _gram_features(codes):
+                counts += np.bincount(features[max(len(carried) - last, 0) :], minlength=N_FEATURES)
+            n_letters, carried = n_letters + letter.sum(), codes[1 - LONGEST_GRAM :]
+        features = np.flatnonzero(counts)
+        weights, offsets = counts[features].astype(np.float32), np.array([0, len(features)])
+        return cls(features, weights, offsets, np.array([n_letters]))
+
     def tf_idf(self, idf: np.ndarray) -> "GramVectors":
         """Unit vectors of (1 + log count) times ``idf``."""
         weights = (1 + np.log(self.weights)) * idf.take(self.features)
@@ -70,8 +88,11 @@ class GramVectors:
 
     def dot(self, dense: np.ndarray) -> np.ndarray:
         """The product of every vector (rows of the result) with every row of ``dense``."""
-        products = [sum_runs(row.take(self.features) * self.weights, self.offsets) for row in dense]
-        return np.stack(products, axis=1)
+        by_feature = np.ascontiguousarray(dense.T)
+        products = np.empty((len(self.n_letters), len(dense)), dense.dtype)
+        for product, (start, stop) in zip(products, itertools.pairwise(self.offsets.tolist())):
+            np.dot(self.weights[start:stop], by_feature.take(self.features[start:stop], 0), product)
+        return products
 
     def directions(self, groups: np.ndarray) -> np.ndarray:
         """The unit vector along the sum of each non-empty group; ``groups`` numbers the vectors."""
@@ -79,3 +100,16 @@ class GramVectors:
         cells = np.repeat(groups, np.diff(self.offsets)) * N_FEATURES + self.features
         sums = np.bincount(cells, self.weights, len(used) * N_FEATURES).reshape(-1, N_FEATURES)
         return (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _code_points(texts: pa.Array) -> np.ndarray:
+    data, _ = byte_view(texts)
+    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
+
+
+def _gram_features(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length of gram: the place of its last code, and the feature of every such gram."""
+    hashes = codes * MIXER
+    for last in range(1, LONGEST_GRAM):
+        hashes = (hashes[:-1] ^ codes[last:]) * MIXER
+        yield last, hashes >> 32 - FEATURE_BITS

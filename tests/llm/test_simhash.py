@@ -1,7 +1,9 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -15,7 +17,7 @@ from tests.llm.corpus import (
     supplied,
     with_clashing_columns,
 )
-from threadlens.llm import queries, vantage
+from threadlens.llm import queries, simhash, vantage
 from threadlens.llm.components import connected_components
 from threadlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from threadlens.support.small import small_table
@@ -107,3 +109,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept, rows = drop_near_duplicates(docs), docs.collect()
     assert kept.columns == docs.columns
     assert Counter(kept.collect()) == Counter(rows[at] for at in (1, 2, 4, 6, 7, 8))
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 9])
+def test_a_text_read_in_pieces_has_the_same_fingerprint(monkeypatch, piece_bytes):
+    monkeypatch.setattr(simhash, "PIECE", re.compile(rb"(?s).{1,%d}\S*" % piece_bytes))
+    texts = [*ODD_TEXTS[1:-1], *(prose(n, n) for n in range(1, 30))]
+    found = simhash._fingerprints(pa.array(texts), 3).to_pylist()
+    assert [bits % 2**64 for bits in found] == list(map(plain_simhash, texts))

@@ -4,6 +4,8 @@ Texts are read once, and only ids and 64-bit fingerprints are shuffled. Document
 fingerprint are searched as one point, so a large group of copies costs no more than one document.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -12,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import map_texts
+from threadlens.llm.batches import PORTION_BYTES, map_texts
 from threadlens.llm.components import connected_components
 from threadlens.llm.tables import spare_name
 from threadlens.llm.vantage import spanning_links
@@ -22,6 +24,8 @@ from threadlens.support.skew import HotKeys, look_up
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+# A portion of a text, and the rest of the word that it ends in.
+PIECE = re.compile(rb".{1,%d}\S*" % PORTION_BYTES, re.DOTALL)
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -92,12 +96,24 @@ def drop_near_duplicates(
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     contents = texts.cast(pa.large_binary()).to_pylist()
-    return pa.array([_simhash(text.lower().split(), shingle_words) for text in contents])
-
-
-def _simhash(words: list[bytes], shingle_words: int) -> int:
-    shifted = (words[start:] for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    return pa.array([_simhash(text, shingle_words) for text in contents])
+
+
+def _simhash(text: bytes, shingle_words: int) -> int:
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles_by_piece(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int(np.packbits(votes > n_shingles // 2).view(np.int64)[0])
+
+
+def _shingles_by_piece(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, without ever holding the words of more than one piece of it."""
+    words, n_words = [], 0
+    for piece in PIECE.finditer(text):
+        new = piece[0].lower().split()
+        words, n_words = words[max(len(words) + 1 - shingle_words, 0) :] + new, n_words + len(new)
+        yield map(b" ".join, zip(*(words[start:] for start in range(shingle_words))))
+    if 0 < n_words < shingle_words:
+        yield [b" ".join(words)]

@@ -2,7 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` the folder of tables. All but the last return the columns that they were given, extra
-ones included. An empty table passes through every stage.
+ones included. An empty table passes through every stage, and each reads a text whole, however long.
 
 As a command, it keeps the result of every stage and resumes after a stop.
 """
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.decontamination import Decontaminator
-from threadlens.llm.language_id import LanguageIdentifier
+from threadlens.llm.language_id import UNDETERMINED, LanguageIdentifier
 from threadlens.llm.pii import redact
 from threadlens.llm.queries import table
 from threadlens.llm.recipes import standard_mixture
+from threadlens.llm.secrets import CREDENTIALS
 from threadlens.llm.simhash import drop_near_duplicates
 from threadlens.llm.tables import spare_name
 from threadlens.session import build_session
@@ -30,37 +31,50 @@ from threadlens.support.skew import use_all_cores
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``docs`` are labelled with, and drop the texts that fit none.
 
-    Null texts and texts without a letter go too, and so does everything if no row has a label. A
-    null ``lang`` is filled with the predicted one.
+    Null texts and texts without a letter go too, and repeated rows stay or go together. A null
+    ``lang`` is filled with the predicted one, the first by name on a tie. If no text has a label,
+    the corpus is learned as the one language ``und``, so only texts unlike the rest of it go.
     """
     docs, predicted = use_all_cores(docs), spare_name()
-    accepted = LanguageIdentifier.fit(docs).accepted(docs, predicted)
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.languages:
+        identifier = LanguageIdentifier.fit(docs.withColumn("lang", F.lit(UNDETERMINED)))
+    accepted = identifier.accepted(docs, predicted)
     return accepted.withColumn("lang", F.coalesce("lang", predicted)).drop(predicted)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once; rows without an id all stay."""
+    """Keep the smallest id of each group of near duplicates; rows without an id all stay.
+
+    Null and empty texts form one group. Of rows that share the kept id, the smallest text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of ``benchmark``; null and empty texts stay."""
+    """Drop the documents that hold a passage of ``benchmark`` anywhere; null and empty texts stay.
+
+    Each row is judged by its own text alone, so repeated rows stay or go together.
+    """
     return Decontaminator.of(table(spark, sf_dir, "benchmark")).drop_documents(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags such as ``[email]`` in place of personal data, and measure ``n_chars`` anew.
+    """Put tags such as ``[email]`` and ``[secret]`` in place of personal data and credentials.
 
-    Every row stays. A null text stays null and keeps its ``n_chars``.
+    Every row stays, repeated ones too, with ``n_chars`` measured anew. A null text stays null and
+    keeps its ``n_chars``. Overlapping spans become one tag, that of the first and longest.
     """
     n_chars = F.coalesce(F.length("text").cast("bigint"), "n_chars")
-    return redact(docs).withColumn("n_chars", n_chars)
+    return redact(docs, also=[CREDENTIALS]).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Play documents by the standard recipe, adding ``domain``, ``epoch`` and ``ticket``.
 
-    A null language or source is a node of its own, and repeated rows are played together.
+    A given ``domain`` is used, and a given ``epoch`` or ``ticket`` replaced. A null language or
+    source is a node of its own. Null and empty texts cost no tokens, a long text is never cut to
+    fit a budget, and repeated rows tie and are played together.
     """
     return standard_mixture(docs)
 

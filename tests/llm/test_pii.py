@@ -142,3 +142,10 @@ def test_no_card_or_phone_number_is_left_in_the_supplied_documents(spark, medium
     for row in redact(queries.table(spark, medium_tables, "documents")).collect():
         numbers = re.findall(r"\+1 \([0-9]+\) [0-9-]+|[0-9]+", row.text or "")
         assert not plain_spans(row.text) and not plain_spans(", ".join(numbers)), row.doc_id
+
+
+def test_an_identifier_that_suits_two_kinds_equally_gets_the_last_by_name(spark):
+    texts = [f"call +1 555 010 {n:04d}" for n in range(30)]
+    texts += [f"mail user{n}@mail.example" for n in range(30)] + ["call 777-0000", "mail 777-0000"]
+    rows = find_personal_data(documents(spark, texts), Bootstrap(rounds=1)).collect()
+    assert [span.kind for row in rows for span in row.inferred] == ["phone"] * 2

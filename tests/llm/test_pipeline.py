@@ -1,11 +1,14 @@
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import by_key
-from tests.llm.corpus import ODD_TEXTS, documents, supplied, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied, with_clashing_columns
+from threadlens.llm import queries
 from threadlens.llm.queries import table
 from threadlens.support.scratch import materialize
 
@@ -73,7 +76,49 @@ def test_stages_pass_on_the_columns_they_get_and_the_last_only_plays_their_rows(
 def test_empty_tables_pass_through(spark, small_tables, tmp_path):
     for name in ("documents", "benchmark"):
         table(spark, small_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    for job in (corpus_pipeline.run, queries.simhash_groups, queries.personal_data):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_corpus_without_labels_keeps_what_is_like_the_rest(spark):
+    texts = [*(prose(n, 60) for n in range(200)), "123", None]
+    docs = documents(spark, texts, lang=[None] * len(texts))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert by_key(kept, "lang", key="doc_id") == dict.fromkeys(range(200), "und")
+
+
+def test_credentials_are_redacted_whole(spark):
+    # These credentials are made up for the test.
+    changes = {
+        'é API_KEY = "abcdefgh" x': 'é [secret]" x',
+        "password:ab4111111111111111cd": "[secret]",
+        f"AKIA{'Q' * 16} a@mail.example": "[secret] [email]",
+    }
+    texts = [*changes, "token: short", f"checksum {'ab' * 16}"]
+    redacted = corpus_pipeline.redact_personal_data(spark, documents(spark, texts), "")
+    assert [row.text for row in sorted(redacted.collect())] == [changes.get(t, t) for t in texts]
+
+
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "pii"])
+def test_the_middle_stages_take_odd_and_repeated_rows(spark, small_tables, name):
+    nothing = [None] * len(ODD_TEXTS)
+    once = documents(spark, ODD_TEXTS, lang=nothing, source=nothing)
+    docs = with_clashing_columns(once.union(once))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)
+    # The first three texts have no words, and so are near duplicates of each other.
+    expected = docs.where("doc_id NOT IN (1, 2)").distinct() if name == "near_dedup" else docs
+    assert Counter(result.collect()) == Counter(expected.collect())
+
+
+def test_mixing_uses_a_given_domain_and_replaces_a_given_epoch_and_ticket(spark):
+    texts = [*(prose(n, 9) for n in range(60)), *ODD_TEXTS]
+    books = F.when(F.col("doc_id") < 30, "books")
+    given = {"domain": books, "epoch": F.lit("x"), "ticket": F.lit(7)}
+    docs = documents(spark, texts, source=[None] * len(texts)).withColumns(given)
+    rows = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {(row.domain, row.doc_id < 30) for row in rows} == {("books", True), ("web", False)}
+    assert {row.epoch for row in rows} == {0, 1} and len({row.ticket for row in rows}) == len(rows)
+    assert all(row.text == texts[row.doc_id] for row in rows)
 
 
 def test_the_command_resumes_after_the_last_complete_stage(spark, tmp_path, monkeypatch, capsys):

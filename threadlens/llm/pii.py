@@ -8,6 +8,7 @@ identifiers vouch for further patterns in the next round.
 The graph has each distinct use once, so a page that is copied a million times has a single vote.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,11 +112,15 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
 
 def redact(
-    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), template: str = "[{kind}]"
+    docs: DataFrame,
+    bootstrap: Bootstrap = Bootstrap(),
+    template: str = "[{kind}]",
+    also: Sequence[spans.Finder] = (),
 ) -> DataFrame:
     """``docs`` with ``template`` in place of every span of personal data in ``text``.
 
-    All rows and other columns stay, and so do texts without spans, null ones included.
+    All rows and other columns stay, and so do texts without spans, null ones included. The spans
+    of the finders in ``also`` are replaced in the same pass, so that none is cut apart by another.
 
     Spans in a known format are found again where the text is rewritten. Only the far fewer inferred
     ones are joined, and texts are not shuffled while those can be broadcast. They find their way
@@ -130,7 +135,12 @@ def redact(
         .distinct(),
         "redactions",
     )
-    clean = spans.replace(F.col("text"), F.col(own), template, mentions.HINT, mentions.find_formats)
+    hints, finds = zip(spans.Finder(mentions.HINT, mentions.find_formats), *also)
+
+    def find_all(text: str) -> list:
+        return [span for find in finds for span in find(text)]
+
+    clean = spans.replace(F.col("text"), F.col(own), template, "|".join(hints), find_all)
     return (
         look_up(keyed, by_text, key, spread_by="doc_id", value_bytes=SPAN_BYTES * F.size(own))
         .withColumn("text", clean)

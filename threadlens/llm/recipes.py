@@ -26,9 +26,14 @@ STANDARD_RECIPE = Recipe(
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """``docs`` with the ``domain`` of their source; a null source is on the open web."""
+    """``docs`` with a ``domain``: their own where they have one, or else that of their source.
+
+    A null source is on the open web.
+    """
     domains = {source: name for name, sources in CURATED_SOURCES.items() for source in sources}
-    return docs.withColumn("domain", translate(F.col("source"), domains, OPEN_WEB))
+    own = [F.col(name).cast("string") for name in docs.columns if name.lower() == "domain"]
+    of_source = translate(F.col("source"), domains, OPEN_WEB)
+    return docs.withColumn("domain", F.coalesce(*own, of_source))
 
 
 def standard_mixture(docs: DataFrame) -> DataFrame:

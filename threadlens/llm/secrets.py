@@ -117,6 +117,22 @@ def find_candidates(text: str) -> list[tuple]:
     ]
 
 
+def find_credentials(text: str) -> list[spans.Span]:
+    """The assigned secrets and access keys in one text, whoever owns them, as spans to redact.
+
+    A bare run of hex digits is not among them, since it is as often a checksum.
+    """
+    return [
+        spans.Span("secret", *match.span())
+        for pattern, least in (FORMATS["assign"], FORMATS["access"])
+        for match in pattern.finditer(text)
+        if len(match["value"]) >= least
+    ]
+
+
+CREDENTIALS = spans.Finder(r"""[:=] *["']?[A-Za-z0-9+/_.=-]{6}|AKIA""", find_credentials)
+
+
 def _looks_random(token: str) -> bool:
     return len(token) <= MAX_MEAN_RUN * len(SAME_CLASS_RUN.findall(token))
 

@@ -17,6 +17,21 @@ from threadlens.llm.batches import arrow_type, map_texts, whole_text
 from threadlens.support.workers import ship_package
 
 
+class Span(NamedTuple):
+    """A span in Python."""
+
+    kind: str
+    start: int
+    end: int
+
+
+class Finder(NamedTuple):
+    """A function that finds spans in one text, and a ``hint`` as for :func:`search`."""
+
+    hint: str
+    find: Callable[[str], Iterable[NamedTuple]]
+
+
 def search(text: Column | str, hint: str, find: Callable[[str], list], span: str) -> Column:
     """The spans of type ``span`` that ``find`` gives for each text.
 

@@ -1,11 +1,21 @@
+import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, plan_of
-from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    ascii_lower,
+    assert_matches_sql,
+    documents,
+    supplied,
+    with_clashing_columns,
+)
 from threadlens.llm import decontamination, queries, queries_sql
 from threadlens.llm.batches import Words
 from threadlens.llm.decontamination import Decontaminator, WindowSet
@@ -40,6 +50,29 @@ def test_the_query_matches_sql(spark, request, tables):
     )
 
 
+def plain_words(text):
+    return re.findall("[a-z0-9\x80-\U0010ffff]+", ascii_lower(text))
+
+
+def test_the_query_matches_a_search_for_every_window_at_every_place(spark, tangled):
+    windows = []
+    for item in pq.read_table(f"{tangled}/benchmark.parquet").to_pylist():
+        words = plain_words(item["text"])
+        starts = range(max(len(words) - 9, bool(words)))
+        windows += [(str(item["item_id"]), words[at : at + 10]) for at in starts]
+    expected = []
+    for doc_id, text in supplied(tangled, "documents", "text").items():
+        words, hit, items = plain_words(text), set(), set()
+        for item_id, window in windows:
+            for at in range(len(words)):
+                if words[at : at + len(window)] == window:
+                    hit.update(range(at, at + len(window)))
+                    items.add(item_id)
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected.append((doc_id, len(words), len(hit), len(items), digest, bool(hit)))
+    assert_same_rows(queries.benchmark_overlap(spark, tangled), expected)
+
+
 def test_a_benchmark_in_parts_gives_the_same_result(spark, tangled):
     items, docs = (queries.table(spark, tangled, name) for name in ("benchmark", "documents"))
     whole, in_parts = Decontaminator.of(items), Decontaminator.of(items, index_bytes=1_500)

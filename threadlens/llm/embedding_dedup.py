@@ -175,7 +175,8 @@ def _by_bucket(
         .select(*placed.columns, own.alias("slice"), F.explode("slices"))
         .where((core == NO_CORE) | (core != F.col("key")))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("value") - 1)))
-        .withColumns({"low_slice": F.least("slice", other), "high_slice": F.greatest("slice", other)})
+        .withColumn("low_slice", F.least("slice", other))
+        .withColumn("high_slice", F.greatest("slice", other))
         .drop("core", "key", "value", "place")
     )
     gathered = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "slice", "id")

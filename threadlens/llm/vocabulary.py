@@ -6,8 +6,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
-import sentencepiece
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -44,6 +42,9 @@ class Vocabulary:
     @classmethod
     def _from_sentencepiece(cls, path: Path) -> "Vocabulary":
         """Pieces with the word mark open a word. Single characters may stand anywhere."""
+        # Imported here, because nothing else needs this package.
+        import sentencepiece
+
         model = sentencepiece.SentencePieceProcessor(model_file=str(path))
         pieces = {
             model.id_to_piece(number)

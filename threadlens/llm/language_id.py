@@ -7,6 +7,7 @@ farther from its nearest centroid than labelled texts of its length do is reject
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from threadlens.errors import TooManyRowsError
 from threadlens.llm.batches import map_texts, portions, struct_of, whole_text
 from threadlens.llm.ngrams import N_FEATURES, GramVectors
 from threadlens.llm.tables import sample_per_label, with_fields
-from threadlens.support.workers import ship_package
+from threadlens.support.workers import consecutive_groups, ship_package
 
 UNDETERMINED = "und"
 # Bounds the broadcast model at 128 MiB.
@@ -29,7 +30,6 @@ UNUSUAL_SHARE = 0.1
 COSINE_STEPS = 1_000
 # Cosines that differ by no more than their rounding tie.
 TIE = 1e-6
-VECTOR = "struct<features: array<int>, weights: array<float>, n_letters: bigint>"
 VERDICT = "struct<lang_pred: string, score: double, rejected: boolean, n_letters: bigint>"
 
 
@@ -130,17 +130,12 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _cluster_languages(
     sample: DataFrame, idf: np.ndarray, k: int
 ) -> tuple[np.ndarray, tuple[str, ...]]:
-    def cluster(group: pa.Table) -> pa.Table:
-        features, weights, n_letters = group.sort_by("place")["vector"].combine_chunks().flatten()
-        parts = (features.values, weights.values, features.offsets, n_letters)
-        centroids = _spherical_kmeans(GramVectors(*(part.to_numpy() for part in parts)), k)
-        return pa.table({"label": group["label"][: len(centroids)], "centroid": list(centroids)})
-
+    # Vectors are made where they are clustered. A second Python step would double the workers.
     found = (
-        sample.select("label", "place", map_texts(_vectors, VECTOR, "text", idf).alias("vector"))
-        .where(F.col("vector.n_letters") > 0)
-        .groupBy("label")
-        .applyInArrow(cluster, "label string, centroid array<float>")
+        sample.repartition("label")
+        .sortWithinPartitions("label", "place")
+        .select("label", whole_text().alias("text"))
+        .mapInArrow(partial(_cluster_each, idf=idf, k=k), "label string, centroid array<float>")
         .limit(MAX_CENTROIDS + 1)
         .toArrow()
         .sort_by("label")
@@ -152,6 +147,18 @@ def _cluster_languages(
     return np.asfortranarray(centroids), tuple(found["label"].to_pylist())
 
 
+def _cluster_each(
+    batches: Iterator[pa.RecordBatch], idf: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """The centroids of each label. Of its texts, only their vectors are held together."""
+    for (label,), group in consecutive_groups(batches, ["label"]):
+        parts = (texts for batch in group for texts in portions(batch["text"]))
+        vectors = GramVectors.joined([GramVectors.count(texts).tf_idf(idf) for texts in parts])
+        if len(vectors.n_letters):
+            centroids = _spherical_kmeans(vectors, k)
+            yield pa.record_batch({"label": [label] * len(centroids), "centroid": list(centroids)})
+
+
 def _spherical_kmeans(vectors: GramVectors, k: int) -> np.ndarray:
     """Up to ``k`` unit centroids, starting from vectors that are dealt out in turn."""
     centroids = vectors.directions(np.arange(len(vectors.n_letters)) % k)
@@ -160,15 +167,6 @@ def _spherical_kmeans(vectors: GramVectors, k: int) -> np.ndarray:
     return centroids
 
 
-def _vectors(texts: pa.Array, idf: np.ndarray) -> pa.Array:
-    vectors = GramVectors.count(texts).tf_idf(idf)
-    return struct_of(
-        features=pa.ListArray.from_arrays(vectors.offsets, vectors.features),
-        weights=pa.ListArray.from_arrays(vectors.offsets, vectors.weights),
-        n_letters=vectors.n_letters,
-    )
-
-
 def _verdicts(texts: pa.Array, model: LanguageIdentifier) -> pa.Array:
     vectors = GramVectors.count(texts).tf_idf(model.idf)
     cosines = vectors.dot(model.centroids) if model.languages else np.zeros((len(texts), 1))

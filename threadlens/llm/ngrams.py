@@ -3,7 +3,7 @@
 import functools
 import itertools
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -80,6 +80,13 @@ class GramVectors:
         weights, offsets = counts[features].astype(np.float32), np.array([0, len(features)])
         return cls(features, weights, offsets, np.array([n_letters]))
 
+    @classmethod
+    def joined(cls, parts: Sequence["GramVectors"]) -> "GramVectors":
+        """The vectors of all ``parts`` in order, without those of texts that have no letter."""
+        fields = ((one.features, one.weights, np.diff(one.offsets), one.n_letters) for one in parts)
+        features, weights, sizes, n_letters = map(np.concatenate, zip(*fields))
+        return cls(features, weights, offsets_of(sizes[sizes > 0]), n_letters[sizes > 0])
+
     def tf_idf(self, idf: np.ndarray) -> "GramVectors":
         """Unit vectors of (1 + log count) times ``idf``."""
         weights = (1 + np.log(self.weights)) * idf.take(self.features)

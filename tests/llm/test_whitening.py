@@ -120,3 +120,27 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
 def test_components_beyond_the_grid_are_refused(spark):
     with pytest.raises(Exception, match="too large"):
         Whitener.fit(embeddings(spark, [[3e38]]))
+
+
+def test_roots_are_counted_and_narrowed_only_where_the_mapper_runs_them(monkeypatch):
+    shifted = spectrum._shifted
+
+    def elsewhere(function, items):
+        with monkeypatch.context() as patch:
+            patch.setattr(spectrum, "_shifted", shifted)
+            return list(map(function, items))
+
+    monkeypatch.setattr(spectrum, "_shifted", None)
+    values = [2**40, 2**39, 2**39, *range(40, 0, -1)]
+    coefficients = plain_polynomial(np.diag(np.array(values, object)))
+    roots = spectrum.largest_roots(coefficients, 16, elsewhere)
+    assert [round(root.value) for root in roots for _ in range(root.multiplicity)] == values[:16]
+
+
+def test_wide_vectors_get_the_components_of_a_floating_point_solver(spark):
+    vectors = np.random.default_rng(0).integers(-100, 100, (400, 160))
+    rows = [(row,) for row in (vectors / 64).tolist()]
+    model = Whitener.fit(spark.createDataFrame(rows, "embedding array<float>"), n_components=8)
+    variances, axes = np.linalg.eigh(np.cov(vectors.T, bias=True))
+    assert model.variances == pytest.approx(variances[:-9:-1], rel=1e-12)
+    assert np.abs(model.components @ axes[:, :-9:-1]) == pytest.approx(np.eye(8), abs=1e-9)

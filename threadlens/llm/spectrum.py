@@ -2,8 +2,8 @@
 
 Floating-point solvers cannot tell a zero or repeated eigenvalue from a nearby one. Here the
 characteristic polynomial is computed modulo many primes and put together exactly, so ranks and
-multiplicities are certain. Each prime and each eigenvalue is a piece of work of its own, and the
-caller says where those run.
+multiplicities are certain. Each prime, each count of roots and each eigenvalue is a piece of work of
+its own, and the caller says where those run.
 """
 
 import decimal
@@ -16,8 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Products of two residues must fit 63 bits.
-PRIME_BOUND = 2**31
+# Times that intervals with several roots are cut side by side, before each is searched on its own.
+CUTTING_ROUNDS = 4
 # Roots are found to so many significant bits.
 ROOT_BITS = 128
 # The decimal digits of inverse iteration, beside those that a small eigenvalue needs.
@@ -35,6 +35,36 @@ class Root(NamedTuple):
     multiplicity: int
 
 
+class _Interval(NamedTuple):
+    """The numbers in (low, high], and how many roots lie above each end.
+
+    Ends are binary fractions, so that a polynomial is scaled to them by shifts.
+    """
+
+    low: Fraction
+    high: Fraction
+    above_low: int
+    above_high: int
+
+    @property
+    def n_roots(self) -> int:
+        return self.above_low - self.above_high
+
+    def cuts(self, n_wanted: int) -> list[Fraction]:
+        """Evenly spaced points that make more parts than ``n_wanted``; none around a lone root."""
+        n_parts = 2 ** min(self.n_roots, n_wanted).bit_length() if self.n_roots > 1 else 1
+        return [self.low + (self.high - self.low) * step / n_parts for step in range(1, n_parts)]
+
+    def parts(self, cuts: Iterable[tuple[Fraction, int]], n_wanted: int) -> list["_Interval"]:
+        """The rising parts between counted ``cuts`` that hold one of the largest roots."""
+        ends = [(self.low, self.above_low), *cuts, (self.high, self.above_high)]
+        return [
+            _Interval(low, high, above_low, above_high)
+            for (low, above_low), (high, above_high) in itertools.pairwise(ends)
+            if above_high < min(above_low, n_wanted)
+        ]
+
+
 def leading_eigenpairs(
     matrix: np.ndarray, count: int, mapper: Mapper = map
 ) -> tuple[list[Fraction], np.ndarray]:
@@ -43,7 +73,7 @@ def leading_eigenpairs(
     ``matrix`` holds Python integers and is symmetric and positive semi-definite. The eigenvectors
     of a repeated eigenvalue are orthogonal, and each one's largest entry is positive.
     """
-    roots = largest_roots(characteristic_polynomial(matrix, mapper), count)
+    roots = largest_roots(characteristic_polynomial(matrix, mapper), count, mapper)
     values = [root.value for root in roots for _ in range(root.multiplicity)]
     bases = mapper(partial(null_space, matrix), roots)
     return values, np.vstack([np.zeros((0, len(matrix))), *bases])
@@ -54,7 +84,8 @@ def characteristic_polynomial(matrix: np.ndarray, mapper: Mapper = map) -> list[
     size = len(matrix)
     # Their absolute values sum to the product of all (1 + eigenvalue), at most that at the mean.
     bound = (2 + int(matrix.trace()) // max(size, 1)) ** size
-    primes = _primes_beyond(2 * bound)
+    # A whole inner product of residues must fit 63 bits, so that it is reduced only once.
+    primes = _primes_beyond(2 * bound, math.isqrt(2**62 // (size + 1)))
     coefficients, modulus = np.zeros(size + 1, object), 1
     for prime, residues in zip(primes, mapper(partial(polynomial_modulo, matrix), primes)):
         gaps = (residues.astype(object) - coefficients) % prime
@@ -74,8 +105,9 @@ def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     for k in range(size):
         chains[:k] = chains[:k] * form[k, k - 1] % prime
         weights = form[: k + 1, k] * chains[: k + 1] % prime
-        lowered = (weights[:, None] * minors[: k + 1] % prime).sum(axis=0)
-        minors[k + 1] = (np.roll(minors[k], 1) - lowered) % prime
+        minors[k + 1, 1:] = minors[k, :-1]
+        minors[k + 1, : k + 1] -= np.einsum("i,ij", weights, minors[: k + 1, : k + 1])
+        minors[k + 1] %= prime
     return minors[size, ::-1]
 
 
@@ -90,32 +122,36 @@ def hessenberg_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
             form[[row, pivot]] = form[[pivot, row]]
             form[:, [row, pivot]] = form[:, [pivot, row]]
         factors = form[row + 1 :, row - 1] * pow(int(form[row, row - 1]), -1, prime) % prime
-        form[row + 1 :] = (form[row + 1 :] + np.outer(prime - factors, form[row])) % prime
-        form[:, row] = (form[:, row] + (form[:, row + 1 :] * factors % prime).sum(axis=1)) % prime
+        below = form[row + 1 :, row - 1 :]
+        below += np.outer(prime - factors, form[row, row - 1 :])
+        # NumPy divides by a constant several times faster than it takes remainders.
+        below -= below // prime * prime
+        form[:, row] = (form[:, row] + form[:, row + 1 :] @ factors) % prime
     return form
 
 
-def largest_roots(coefficients: Sequence[int], count: int) -> list[Root]:
+def largest_roots(coefficients: Sequence[int], count: int, mapper: Mapper = map) -> list[Root]:
     """The largest positive roots of a monic polynomial whose roots are all real and not negative.
 
-    Their multiplicities sum to at most ``count``. Intervals are halved, highest first, until each
-    holds one root or has shrunk around a repeated one.
+    Their multiplicities sum to at most ``count``. A few rounds cut all intervals with several
+    roots into many parts at once. Each part that is left is then searched on its own.
     """
-    roots, n_found = [], 0
-    # Intervals (low, high] with the number of roots above each end; the roots sum to the bound.
-    bound = -sum(coefficients[1:2])
-    pending = [(Fraction(0), Fraction(bound), _roots_above(coefficients, Fraction(0)), 0)]
-    while pending and n_found < count:
-        low, high, above_low, above_high = pending.pop()
-        inside, middle = above_low - above_high, (low + high) / 2
-        if inside > 1 and not _is_narrow(low, high):
-            above = _roots_above(coefficients, middle)
-            pending += [(low, middle, above_low, above), (middle, high, above, above_high)]
-        elif inside:
-            value = _narrow_down(coefficients, low, high, above_high) if inside == 1 else middle
-            roots.append(Root(value, min(inside, count - n_found)))
-            n_found += inside
-    return roots
+    n_positive = max(place for place, value in enumerate(coefficients) if value)
+    # No root is larger than the sum of all.
+    everything = _Interval(Fraction(0), Fraction(-sum(coefficients[1:2])), n_positive, 0)
+    intervals = everything.parts([], count)
+    for _ in range(CUTTING_ROUNDS):
+        points = [point for interval in intervals for point in interval.cuts(count)]
+        if not points:
+            break
+        above = dict(zip(points, mapper(partial(_roots_above, coefficients), points)))
+        intervals = [
+            part
+            for interval in intervals
+            for part in interval.parts(((cut, above[cut]) for cut in interval.cuts(count)), count)
+        ]
+    found = mapper(partial(_roots_in, coefficients, count), intervals[::-1])
+    return [root for roots in found for root in roots]
 
 
 def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
@@ -138,12 +174,12 @@ def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
     return basis * np.sign(basis[range(len(basis)), np.abs(basis).argmax(axis=1)])[:, None]
 
 
-def _primes_beyond(product: int) -> list[int]:
-    """The fewest of the largest primes below the bound that multiply to more than ``product``."""
-    divisors = np.arange(3, math.isqrt(PRIME_BOUND) + 1, 2)
+def _primes_beyond(product: int, bound: int) -> list[int]:
+    """The fewest of the largest primes up to ``bound`` that multiply to more than ``product``."""
+    divisors = np.arange(3, math.isqrt(bound) + 1, 2)
     for small in range(3, math.isqrt(divisors[-1]) + 1, 2):
         divisors = divisors[(divisors == small) | (divisors % small > 0)]
-    falling = (odd for odd in range(PRIME_BOUND - 1, 0, -2) if (odd % divisors).all())
+    falling = (odd for odd in range((bound - 1) | 1, 0, -2) if (odd % divisors).all())
     primes, reached = [], 1
     while reached <= product:
         primes.append(next(falling))
@@ -154,7 +190,8 @@ def _primes_beyond(product: int) -> list[int]:
 def _shifted(coefficients: Sequence[int], point: Fraction) -> Iterator[int]:
     """Positive multiples of the coefficients of ``p(point + x)``, from the constant up."""
     top, bottom = point.as_integer_ratio()
-    remaining = [value * bottom**place for place, value in enumerate(coefficients)]
+    n_bits = bottom.bit_length() - 1
+    remaining = [value << (n_bits * place) for place, value in enumerate(coefficients)]
     while remaining:
         *remaining, value = itertools.accumulate(remaining, lambda total, term: total * top + term)
         yield value
@@ -166,10 +203,27 @@ def _roots_above(coefficients: Sequence[int], point: Fraction) -> int:
     return sum(one != other for one, other in itertools.pairwise(signs))
 
 
-def _narrow_down(
-    coefficients: Sequence[int], low: Fraction, high: Fraction, above: int
-) -> Fraction:
-    """The one root in (low, high], by the sign that the polynomial has between it and ``high``."""
+def _roots_in(coefficients: Sequence[int], count: int, interval: _Interval) -> list[Root]:
+    """Those of the largest ``count`` roots that lie in ``interval``, falling.
+
+    It is halved until each part holds one root or has shrunk around a repeated one.
+    """
+    roots, pending = [], [interval]
+    while pending:
+        part = pending.pop()
+        middle = (part.low + part.high) / 2
+        if part.n_roots == 1:
+            roots.append(Root(_narrow_down(coefficients, part), 1))
+        elif _is_narrow(part.low, part.high):
+            roots.append(Root(middle, min(part.above_low, count) - part.above_high))
+        else:
+            pending += part.parts([(middle, _roots_above(coefficients, middle))], count)
+    return roots
+
+
+def _narrow_down(coefficients: Sequence[int], interval: _Interval) -> Fraction:
+    """The one root in ``interval``, by the sign that the polynomial has from there to its end."""
+    low, high, _, above = interval
     while not _is_narrow(low, high):
         middle = (low + high) / 2
         is_below_root = next(_shifted(coefficients, middle)) * (-1) ** above < 0

@@ -2,8 +2,8 @@
 
 Vectors are put on an integer grid, so their sums and products add up without rounding, and the
 fitted model is the same for any order or partitioning of the rows. Tasks return only those sums.
-The eigenproblem of the resulting scatter matrix is then spread over the executors too, by primes
-and by eigenvalues. Applying the model is a map without a shuffle.
+The eigenproblem of the resulting scatter matrix is then spread over the executors too, by primes,
+intervals and eigenvalues. Applying the model is a map without a shuffle.
 """
 
 import math

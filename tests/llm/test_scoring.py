@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -13,9 +14,10 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from threadlens.llm import queries, queries_sql
-from threadlens.llm.ppm import PpmModel
+from threadlens.llm.batches import PORTION_BYTES
+from threadlens.llm.ppm import PpmModel, grams
 from threadlens.llm.scoring import score_texts
-from threadlens.llm.unigram import UnigramModel
+from threadlens.llm.unigram import UnigramModel, tokens
 
 TRAINING = ["abracadabra", "abracadabra", None, "Été one ONE", prose(0, 200), "y" * 40]
 TEXTS = [*ODD_TEXTS, *TRAINING, prose(1, 100), "cadabra abra"]
@@ -86,3 +88,26 @@ def test_the_query_matches_sql_and_compresses_held_out_texts(spark, small_tables
     bits = dict(scores.groupBy("held_out").avg("bits_per_byte").collect())
     assert bits[False] < bits[True] < 3.5
     scores.unpersist()
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 100])
+def test_the_pieces_of_a_text_hold_each_of_its_events_once(piece_bytes):
+    for text in [*ODD_TEXTS[1:-2], prose(2, 60)]:
+        pieces = [events for events, _ in grams(pa.array([text]), 3, piece_bytes)]
+        keys = Counter(key.to_bytes(5)[1:] for events in pieces for key in events.to_pylist())
+        assert keys == byte_events(text, 3) and max(map(len, pieces)) <= piece_bytes
+
+        pieces = [events for events, _ in tokens(pa.array([text]), piece_bytes)]
+        words = [word.encode() for word in ascii_words(ascii_lower(text))]
+        assert pa.concat_arrays(pieces).to_pylist() == [*words, b"\xff"]
+        assert max(map(len, pieces)) <= piece_bytes
+
+
+def test_models_may_cut_a_long_text_into_different_numbers_of_pieces(spark):
+    texts = ["one", "y" * (PORTION_BYTES - 1) + "Y" * 9, "cadabra", "y" * 2 * PORTION_BYTES]
+    training = documents(spark, TRAINING)
+    models = {"bytes": PpmModel.fit(training, 1), "words": UnigramModel.fit(training)}
+    rows = sorted(score_texts(documents(spark, texts).coalesce(1), models).collect())
+    for text, row in zip(texts, rows, strict=True):
+        assert row.bytes.log10_p == pytest.approx(textbook_ppm(TRAINING, 1)(text), rel=1e-9)
+        assert tuple(row.words) == pytest.approx(plain_unigram_scores(text), rel=1e-9)

@@ -9,6 +9,7 @@ followed by the bytes, so the key of a child is its parent's with one more byte
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import byte_view, enclose
+from threadlens.llm.batches import PORTION_BYTES, byte_view, enclose
 from threadlens.llm.scoring import Splitter, count_events
 from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys
@@ -31,14 +32,28 @@ MAX_ORDER = 6
 BROADCAST_DEPTH = 1
 
 
-def grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
-    """The key of every byte, and of each text's end, together with the ``order`` bytes before."""
-    data, offsets = byte_view(enclose(texts, START * order, END))
-    keys = np.ones(len(data) - order, np.int64)
-    for place in range(order + 1):
-        keys <<= 8
-        keys |= data[place : place + len(keys)]
-    return pa.array(keys[data[order:] != ord(START)]), offsets - order * np.arange(len(offsets))
+def grams(
+    texts: pa.Array, order: int, piece_bytes: int = PORTION_BYTES
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The key of every byte, and of each text's end, together with the ``order`` bytes before.
+
+    A single text comes in pieces of ``piece_bytes``, whose contexts reach into the piece before.
+    """
+
+    def keys_in(data: np.ndarray) -> pa.Array:
+        keys = np.ones(len(data) - order, np.int64)
+        for place in range(order + 1):
+            keys <<= 8
+            keys |= data[place : place + len(keys)]
+        return pa.array(keys[data[order:] != ord(START)])
+
+    enclosed, offsets = byte_view(enclose(texts, START * order, END))
+    if len(texts) > 1:
+        yield keys_in(enclosed), offsets - order * np.arange(len(offsets))
+        return
+    for start in range(0, len(enclosed) - order, piece_bytes):
+        events = keys_in(enclosed[start : start + order + piece_bytes])
+        yield events, np.array([0, len(events)])
 
 
 @dataclass(frozen=True)

@@ -5,29 +5,35 @@ probability is the sum over its events. The model stays a distributed table. The
 fixed share of the corpus are broadcast and scored where the text is read. Only the others, about
 the same part of a text at any corpus size, are shuffled to the table. The split changes the cost
 but never a score.
+
+A very long text is worked through in pieces, each with a row of its own until the sums are taken.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
-from typing import Protocol
+from functools import partial, reduce
+from itertools import zip_longest
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import map_texts, portions, struct_of, sum_runs, whole_text
-from threadlens.llm.tables import store_numbered
+from threadlens.llm.batches import arrow_type, portions, struct_of, sum_runs, whole_text
+from threadlens.support.scratch import materialize
 from threadlens.support.workers import ship_package
 
 # An event is common if it makes up one in so many of all, which no more than so many can.
 COMMON_EVENTS = 2**22
 # Counts that a task holds before it adds them up and, if they are still many, passes them on.
 PENDING_COUNTS = 2**20
+SUMS = ("n_events", "n_known", "log10_p")
 
-# The events of some texts, and the offsets at which each text's events start and end.
-Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+# The events of some texts, and the offsets at which each text's events start and end. A single text
+# that is longer than a portion gives several such pieces, which together hold each event once.
+Splitter = Callable[[pa.Array], Iterator[tuple[pa.Array, np.ndarray]]]
 
 
 class LanguageModel(Protocol):
@@ -64,61 +70,92 @@ def score_texts(
     probability of the whole text. An empty or null text has one event, its end. At most
     ``common_events`` events of each model are broadcast.
     """
-    parts = [_common_part(model, common_events).alias(name) for name, model in models.items()]
-    scored = stored = store_numbered(docs.select("doc_id", *parts), "scores")
-    for name, model in models.items():
-        common = F.col(name)
-        rare = (
-            model.price(stored.select("row", F.explode(common["rare"]).alias("event")))
-            .groupBy("row")
-            .agg(F.count_if("known").alias("rare_known"), F.sum("log10_p").alias("rare_log10_p"))
-        )
-        n_known = common["n_events"] - common["n_rare"] + F.zeroifnull("rare_known")
-        total = F.struct(
-            common["n_events"].alias("n_events"),
-            n_known.alias("n_known"),
-            (common["log10_p"] + F.zeroifnull("rare_log10_p")).alias("log10_p"),
-        )
-        scored = scored.join(rare, "row", "left").withColumn(name, total).select(*stored.columns)
-    return scored.drop("row")
-
-
-def _common_part(model: LanguageModel, limit: int) -> Column:
-    seen = model.seen_events()
-    [total] = seen.agg(F.zeroifnull(F.sum("n"))).first()
-    common = seen.where(F.col("n") > total // limit).select("event", "log10_p").toArrow()
-    event_type = seen.schema["event"].dataType.simpleString()
-    layout = f"struct<n_events: bigint, n_rare: bigint, log10_p: double, rare: array<{event_type}>>"
-    events, prices = common["event"].combine_chunks(), common["log10_p"].to_numpy()
-    return map_texts(_score_common, layout, "text", model.splitter, events, np.append(prices, 0.0))
-
-
-def _score_common(
-    texts: pa.Array, splitter: Splitter, common: pa.Array, prices: np.ndarray
-) -> pa.Array:
-    events, offsets = splitter(texts)
-    # The few distinct events of these texts make a smaller hash table than the common ones.
-    coded = events.dictionary_encode()
-    found = pc.index_in(common, coded.dictionary.cast(common.type))
-    places = np.full(len(coded.dictionary), len(common))
-    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-    places = places.take(coded.indices.to_numpy())
-    rare = np.flatnonzero(places == len(common))
-    rare_offsets = np.searchsorted(rare, offsets)
-    return struct_of(
-        n_events=np.diff(offsets),
-        n_rare=np.diff(rare_offsets),
-        log10_p=sum_runs(prices.take(places), offsets),
-        rare=pa.ListArray.from_arrays(rare_offsets, events.take(rare)),
+    spark = docs.sparkSession
+    ship_package(spark)
+    common = {name: _CommonEvents.of(model, common_events) for name, model in models.items()}
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text())
+    results = (F.lit(None).cast(events.layout).alias(name) for name, events in common.items())
+    score = partial(_score_pieces, common=spark.sparkContext.broadcast(common))
+    pieces = texts.mapInArrow(score, texts.select("row", "doc_id", *results).schema.toNullable())
+    pieces = materialize(pieces, "scores")
+
+    def of_rare_events(name: str) -> DataFrame:
+        events = pieces.select("row", F.explode(F.col(name)["rare"]).alias("event"))
+        sums = F.lit(0).alias("n_events"), F.col("known").cast("bigint").alias("n_known"), "log10_p"
+        return models[name].price(events).select("row", F.struct(*sums).alias(name))
+
+    def total(name: str) -> Column:
+        return F.struct(*(F.sum(F.col(name)[field]).alias(field) for field in SUMS)).alias(name)
+
+    terms = [pieces.withColumns({name: F.col(name).dropFields("rare") for name in models})]
+    terms += map(of_rare_events, models)
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
+        .groupBy("row")
+        .agg(F.first("doc_id", ignorenulls=True).alias("doc_id"), *map(total, models))
+        .drop("row")
     )
 
 
+class _CommonEvents(NamedTuple):
+    """The part of a model that is broadcast. The last of ``prices`` is 0, for all other events."""
+
+    splitter: Splitter
+    events: pa.Array
+    prices: np.ndarray
+    layout: str
+    result_type: pa.DataType
+
+    @classmethod
+    def of(cls, model: LanguageModel, limit: int) -> "_CommonEvents":
+        seen = model.seen_events()
+        [total] = seen.agg(F.zeroifnull(F.sum("n"))).first()
+        common = seen.where(F.col("n") > total // limit).select("event", "log10_p").toArrow()
+        event = seen.schema["event"].dataType.simpleString()
+        layout = f"struct<n_events: bigint, n_known: bigint, log10_p: double, rare: array<{event}>>"
+        events, prices = common["event"].combine_chunks(), common["log10_p"].to_numpy()
+        return cls(model.splitter, events, np.append(prices, 0.0), layout, arrow_type(layout))
+
+    def score(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """For each piece of ``texts``: the sums over its common events, and its ``rare`` ones."""
+        for events, offsets in self.splitter(texts):
+            # The few distinct events of these texts make a smaller hash table than the common ones.
+            coded = events.dictionary_encode()
+            found = pc.index_in(self.events, coded.dictionary.cast(self.events.type))
+            places = np.full(len(coded.dictionary), len(self.events), np.int32)
+            places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+            places = places[coded.indices.to_numpy()]
+            rare = np.flatnonzero(places == len(self.events))
+            rare_offsets = np.searchsorted(rare, offsets)
+            yield struct_of(
+                n_events=np.diff(offsets),
+                n_known=np.diff(offsets - rare_offsets),
+                log10_p=sum_runs(self.prices[places], offsets),
+                rare=pa.ListArray.from_arrays(rare_offsets, events.take(rare)),
+            ).cast(self.result_type)
+
+
+def _score_pieces(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """A row per piece of a text; null for a model that cuts the text into fewer pieces."""
+    names, models = ["row", "doc_id", *common.value], common.value.values()
+    for batch in batches:
+        start = 0
+        for texts in portions(batch[2]):
+            keys = batch.slice(start, len(texts)).columns[:2]
+            start += len(texts)
+            for results in zip_longest(*(model.score(texts) for model in models)):
+                filled = (
+                    pa.nulls(len(texts), model.result_type) if result is None else result
+                    for model, result in zip(models, results)
+                )
+                yield pa.record_batch([*keys, *filled], names)
+
+
 def _count(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iterator[pa.RecordBatch]:
     pending = []
-    for batch in batches:
-        for texts in portions(batch[0]):
-            counts = pc.value_counts(splitter(texts)[0])
-            pending.append(pa.table(counts.flatten(), ["event", "n"]))
+    for texts in (portion for batch in batches for portion in portions(batch[0])):
+        for events, _ in splitter(texts):
+            pending.append(pa.table(pc.value_counts(events).flatten(), ["event", "n"]))
             if sum(map(len, pending)) > PENDING_COUNTS:
                 pending = [_add_up(pending)]
                 if len(pending[0]) > PENDING_COUNTS // 2:

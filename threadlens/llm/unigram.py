@@ -1,6 +1,8 @@
 """A word unigram model with add-half smoothing, the yardstick for stronger models."""
 
 import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,22 +11,38 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import WHITE_SPACE, Words, byte_roles, enclose
+from threadlens.llm.batches import PORTION_BYTES, WHITE_SPACE, Words, byte_roles, byte_view, enclose
 from threadlens.llm.scoring import Splitter, count_events
 from threadlens.support.scratch import materialize
 from threadlens.support.skew import HotKeys
 
 WORD_ROLES = byte_roles(WHITE_SPACE)
+WORD_END = re.compile(rb"[%s]|\Z" % WHITE_SPACE)
 # The token after the last word. No UTF-8 text holds this byte.
 END = b"\xff"
 # Longer words are always priced by the join, so that a bound on words is a bound on bytes.
 MAX_COMMON_BYTES = 32
 
 
-def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each text's words between ASCII white space, with A to Z in lower case, and its end."""
-    words = Words.split(enclose(pc.ascii_lower(texts), b"", b" " + END), WORD_ROLES)
-    return words.values.cast(pa.binary()), words.offsets
+def tokens(
+    texts: pa.Array, piece_bytes: int = PORTION_BYTES
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Each text's words between ASCII white space, with A to Z in lower case, and its end.
+
+    A single text comes in pieces that end with the first word to reach ``piece_bytes``.
+    """
+    ended = enclose(pc.ascii_lower(texts), b"", b" " + END)
+    for piece in _between_words(ended, piece_bytes) if len(texts) == 1 else [ended]:
+        words = Words.split(piece, WORD_ROLES)
+        yield words.values.cast(pa.binary()), words.offsets
+
+
+def _between_words(text: pa.Array, piece_bytes: int) -> Iterator[pa.Array]:
+    (data, _), start = byte_view(text), 0
+    while start < len(data):
+        stop = WORD_END.search(data, start + piece_bytes).start()
+        yield pa.array([data[start:stop].tobytes()])
+        start = stop
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,14 @@
 import hashlib
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, plan_of, settings
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -107,3 +108,22 @@ def test_empty_tables(spark):
     cleaner = Decontaminator.of(benchmark(spark, []))
     assert cleaner.find(documents(spark, ["a b"])).select("n_words", "n_hit").first() == (2, 0)
     assert cleaner.find(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["broadcast", "salted"])
+def test_further_parts_store_no_text_and_need_no_ids(spark, monkeypatch, limits):
+    items = benchmark(spark, [(n, f"made up item {n}") for n in range(12)])
+    texts = [None, "", "clean", *["made up item 3, é made up item 4"] * 30]
+    texts += [" and ".join(f"made up item {n}" for n in range(12))]
+    ids = [None, 1] * (len(texts) // 2)
+    docs = with_clashing_columns(documents(spark, texts, doc_id=ids))
+    whole, in_parts = Decontaminator.of(items), Decontaminator.of(items, index_bytes=300)
+    assert in_parts.n_parts == 3
+
+    stored = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", stored)
+    with settings(spark, limits):
+        cut = in_parts.remove_passages(docs)
+        assert cut.columns == docs.columns
+        assert_same_rows(cut, whole.remove_passages(docs))
+    assert {tuple(call.args[0].columns) for call in stored.call_args_list} == {("digest", "hits")}

@@ -4,13 +4,15 @@ A window is a run of consecutive normalised words of a benchmark item. The windo
 a set of hashes. Tasks hash every run of their documents' words and compare the hits word by word,
 so a collision never marks a text. The corpus is not shuffled.
 
-A benchmark that is too large for one broadcast is cut into parts, which take one pass each.
+A benchmark that is too large for one broadcast is cut into parts, which take one pass each. Further
+parts store only their hits, which are joined to the texts once.
 """
 
 import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ from threadlens.llm.batches import (
     struct_of,
 )
 from threadlens.llm.tables import spare_name, with_fields
-from threadlens.support.scratch import LoopTable, materialize
+from threadlens.support.scratch import materialize
+from threadlens.support.skew import look_up
 
 WINDOW_WORDS = 10
 INDEX_BYTES = 128 * 2**20
@@ -39,6 +42,7 @@ WORD_ROLES = byte_roles(
 # An odd multiplier near 2**64 / golden ratio, the base of the polynomial hash of a window.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 PASSAGE = "struct<first_word: int, end_word: int, start: int, end: int>"
+PASSAGE_BYTES = 48
 HITS = f"struct<n_words: bigint, passages: array<{PASSAGE}>, item_ids: array<string>>"
 
 
@@ -150,21 +154,50 @@ class Decontaminator:
 
     def _scan(self, docs: DataFrame, output: str) -> DataFrame:
         scanned = docs.withColumn(output, self._hits(0))
-        state, latest = LoopTable("contamination"), spare_name()
-        old, new = F.col(output), F.col(latest)
-        for part in range(1, self.n_parts):
-            both = old.withField("passages", F.sort_array(F.concat(old.passages, new.passages)))
-            both = both.withField("item_ids", F.array_union(old.item_ids, new.item_ids))
-            # Storing each pass keeps two parts from being in a task's memory together.
-            scanned = state.advance(scanned).withColumn(latest, self._hits(part))
-            scanned = scanned.withColumn(output, both).drop(latest)
-        return scanned
+        if self.n_parts == 1:
+            return scanned
+        key, further = spare_name(), spare_name()
+        first, more = F.col(output), F.col(further)
+        both = first.withField("passages", F.sort_array(F.concat(first.passages, more.passages)))
+        both = both.withField("item_ids", F.array_union(first.item_ids, more.item_ids))
+        id_bytes = F.octet_length(F.concat_ws(" " * 16, more.item_ids))
+        joined = look_up(
+            scanned.withColumn(key, _digest()),
+            self._further_hits(docs).toDF(key, further),
+            key,
+            spread_by="doc_id",
+            value_bytes=PASSAGE_BYTES * F.size(more.passages) + id_bytes,
+        )
+        merged = F.when(more.isNull(), first).otherwise(both)
+        return joined.withColumn(output, merged).drop(key, further)
+
+    def _further_hits(self, docs: DataFrame) -> DataFrame:
+        """The digest of each distinct text that a part after the first hits, with all those hits.
+
+        Storing each pass keeps two parts from being in a task's memory together.
+        """
+
+        def of_part(part: int) -> DataFrame:
+            hits = docs.select(_digest().alias("digest"), self._hits(part).alias("hits"))
+            return materialize(hits.where(F.size("hits.passages") > 0).distinct(), "hits")
+
+        gathered = (
+            F.flatten(F.collect_list(F.col("hits")[name])).alias(name)
+            for name in ("passages", "item_ids")
+        )
+        by_part = reduce(DataFrame.union, map(of_part, range(1, self.n_parts)))
+        return materialize(by_part.groupBy("digest").agg(F.struct(*gathered).alias("hits")), "hits")
 
     def _hits(self, part: int) -> Column:
         windows = self.windows.where(F.pmod(F.xxhash64("window"), F.lit(self.n_parts)) == part)
         return map_texts(_find_hits, HITS, "text", WindowSet.build(windows.toArrow()))
 
 
+def _digest() -> Column:
+    """Finds a text's hits again where ids are null or repeat."""
+    return F.sha2("text", 256)
+
+
 def _words_covered(passages: Column) -> Column:
     """The words in sorted ``passages``, which overlap if they come from different parts."""
 

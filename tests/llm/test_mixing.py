@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from dataclasses import replace
@@ -97,3 +98,37 @@ def test_the_report_counts_what_the_mixture_plays(spark, small_tables):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="lang"):
         Level("lang", {"en": -1})
+
+
+def plain_budgets(supplies, levels, budget, parent=()):
+    """Offer each child its share, let those that fall short give all, and offer the rest again."""
+    if len(parent) == len(levels):
+        return {parent: budget}
+    level, capacities = levels[len(parent)], Counter()
+    for path, supply in supplies.items():
+        if path[: len(parent)] == parent and supply:
+            capacities[path[: len(parent) + 1]] += supply
+    weights, shares = {node: level.weights.get(node[-1], level.other) for node in capacities}, {}
+    while weights:
+        rate = (budget - sum(shares.values())) / sum(weights.values())
+        short = [node for node in weights if capacities[node] <= rate * weights[node]]
+        for node in short or list(weights):
+            shares[node] = min(capacities[node], rate * weights.pop(node))
+    below = (plain_budgets(supplies, levels, share, node) for node, share in shares.items())
+    return {path: share for budgets in below for path, share in budgets.items()}
+
+
+@pytest.mark.parametrize("corpus_share", [0.3, 1.0])
+def test_the_budgets_of_a_random_tree_equal_repeated_offers(spark, corpus_share):
+    draw, names = random.Random(1), ["a", "b", "c", "d", None]
+    levels = [Level(tier, {name: draw.uniform(0.1, 5) for name in "abc"}) for tier in "xyz"]
+    sizes = (draw.choice([0, 7, 130, 2_900, 41_000]) for _ in range(90))
+    tokens = {tuple(draw.choices(names, k=3)): size for size in sizes}
+    rows = [(list(path), size) for path, size in tokens.items()]
+    recipe = Recipe(levels, corpus_share=corpus_share, max_epochs=1.5)
+    found = allocate(small_table(spark, rows, "path array<string>, tokens long"), recipe).collect()
+
+    supplies = {path: 1.5 * size for path, size in tokens.items()}
+    expected = dict.fromkeys(tokens, 0)
+    expected |= plain_budgets(supplies, levels, corpus_share * sum(tokens.values()))
+    assert {tuple(row.path): row.budget for row in found} == pytest.approx(expected, abs=0.501)

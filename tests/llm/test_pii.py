@@ -4,7 +4,8 @@ import hashlib
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -15,6 +16,7 @@ from threadlens.llm.mentions import find_mentions
 from threadlens.llm.pii import Bootstrap, find_personal_data, redact
 from threadlens.support.limits import BROADCAST_BYTES
 from threadlens.support.scratch import materialize
+from threadlens.support.small import small_table
 
 FRAGMENTS = [
     "a", "_", "@b.c", ".", "1", "0255", ".256", ".7.8", " ", "-", "+1", "(", "4242" * 2, "é😀", "٣"
@@ -149,3 +151,42 @@ def test_an_identifier_that_suits_two_kinds_equally_gets_the_last_by_name(spark)
     texts += [f"mail user{n}@mail.example" for n in range(30)] + ["call 777-0000", "mail 777-0000"]
     rows = find_personal_data(documents(spark, texts), Bootstrap(rounds=1)).collect()
     assert [span.kind for row in rows for span in row.inferred] == ["phone"] * 2
+
+
+def plain_bootstrap(uses, rules):
+    seeds = {identifier: (kind, 1.0) for identifier, kind, _ in uses if kind}
+    members, contexts, accepted = defaultdict(set), defaultdict(set), {}
+    for identifier, _, patterns in uses:
+        contexts[identifier].add(tuple(patterns))
+        for pattern in patterns:
+            members[pattern].add(identifier)
+    for _ in range(rules.rounds):
+        known, accepted, precision = seeds | accepted, {}, Counter()
+        for pattern, identifiers in members.items():
+            for kind, confidence in map(known.get, identifiers & known.keys()):
+                precision[pattern, kind] += confidence / (len(identifiers) + rules.doubt)
+        trusted = Counter({key: p for key, p in precision.items() if p >= rules.min_precision})
+        for identifier in contexts.keys() - seeds.keys():
+            own = contexts[identifier]
+            support, kind = max(
+                (sum(max(trusted[pattern, kind] for pattern in one) for one in own), kind)
+                for kind in ("email", "phone")
+            )
+            if support / len(own) >= rules.min_confidence:
+                accepted[identifier] = (kind, support / len(own))
+    return accepted
+
+
+def test_the_bootstrap_on_a_random_graph_equals_a_plain_one(spark):
+    draw, uses = random.Random(3), []
+    for n in range(400):
+        kind, home = ("email", range(60)) if n % 2 else ("phone", range(55, 115))
+        seed = kind if draw.random() < 0.65 else None
+        uses += [(f"id{n}", seed, draw.sample(home, 2)) for _ in range(draw.randint(1, 3))]
+    rules = Bootstrap(rounds=2, min_precision=0.601, min_confidence=0.301)
+    expected = plain_bootstrap(uses, rules)
+    assert 0 < len(plain_bootstrap(uses, replace(rules, rounds=1))) < len(expected)
+
+    layout = "identifier string, kind string, patterns array<bigint>"
+    found = rules.discover(small_table(spark, uses + uses[:50] * 3, layout))
+    assert_same_rows(found, [(identifier, *belief) for identifier, belief in expected.items()])

@@ -68,3 +68,28 @@ def test_rows_without_ids_keep_their_own_findings(spark):
     docs = documents(spark, ["secret: abc123xyz", "clean"], doc_id=[None, None])
     assert sorted(len(row.findings) for row in scan_secrets(docs).collect()) == [0, 1]
     assert scan_secrets(docs.limit(0)).collect() == []
+
+
+def test_ownership_counts_equal_plain_sets(spark):
+    draw = random.Random(2)
+    values = [hashlib.md5(bytes([n])).hexdigest()[:16] for n in range(60)]
+    popularity = [1 / (n + 1) ** 1.5 for n in range(60)]
+    held = [draw.choices(values, popularity, k=draw.randrange(4)) for _ in range(300)]
+    repositories = draw.choices([None, *"abcdefghijkl"], k=300)
+    owners = draw.choices([None, *"vwxyz"], k=300)
+    texts = [" ".join(f"token={value}" for value in own) for own in held]
+    docs = documents(spark, texts, lang=repositories, source=owners)
+
+    def judged(value):
+        n_repositories, n_owners = (
+            len({holder for holder, own in zip(holders, held) if value in own} - {None})
+            for holders in (repositories, owners)
+        )
+        if n_owners >= 3 and n_repositories >= 5:
+            return n_repositories, n_owners, "example"
+        return n_repositories, n_owners, "shared" if n_owners > 1 else "live"
+
+    expected = [[judged(value) for value in own] for own in held]
+    assert {verdict for own in expected for *_, verdict in own} == {"example", "shared", "live"}
+    rows = sorted(scan_secrets(docs, repository="lang").collect())
+    assert [[finding[-3:] for finding in row.findings] for row in rows] == expected

@@ -1,11 +1,12 @@
 """The state of a comment's thread and of its author's network at the moment of posting.
 
 Only strictly earlier comments count, so a model trained on these features never sees the future.
-Events are added up per key and second before any window runs. However many comments a key has, its
-window therefore holds no more rows than the export spans seconds.
+Events are added up per key and second, and running totals are taken in two levels: over a key's
+periods of about an hour, and over the seconds within each. However many comments a key has, they
+are spread over as many windows as it has periods.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadlens.functions.comments import has_regular_author
@@ -15,6 +16,7 @@ from threadlens.support.skew import HotKeys
 HISTORY_INPUT = ("parent_id", "link_id", "author", "created_utc")
 NETWORK_HISTORY = ("replies_received_before", "in_degree_before", "out_degree_before")
 HISTORY_FEATURES = ("thread_comments_before", "siblings_before", "thread_age", *NETWORK_HISTORY)
+PERIOD_SECONDS = 4_096
 
 
 def point_in_time_features(comments: DataFrame) -> DataFrame:
@@ -23,14 +25,12 @@ def point_in_time_features(comments: DataFrame) -> DataFrame:
     The network counts replies between regular authors, from the moment when both the reply and its
     parent exist. It gives 0 to all other authors.
     """
-    time = F.col("created_utc")
     in_thread = _earlier_totals(comments, "link_id", {"thread_comments_before": F.count("*")})
-    age = time - F.min(time).over(Window.partitionBy("link_id").orderBy(time))
     siblings = _earlier_totals(comments, "parent_id", {"siblings_before": F.count("*")})
     sums = {name: F.sum(name) for name in NETWORK_HISTORY}
     network = _earlier_totals(_network_events(comments), "author", sums)
     return (
-        comments.join(in_thread.withColumn("thread_age", age), ["link_id", "created_utc"])
+        comments.join(in_thread.withColumnRenamed("age", "thread_age"), ["link_id", "created_utc"])
         .join(siblings, ["parent_id", "created_utc"])
         .join(network, ["author", "created_utc"], "left")
         .select("name", *HISTORY_FEATURES)
@@ -39,13 +39,36 @@ def point_in_time_features(comments: DataFrame) -> DataFrame:
 
 
 def _earlier_totals(events: DataFrame, key: str, totals: dict[str, Column]) -> DataFrame:
-    """For each second in which ``key`` has events: the ``totals`` over all its earlier seconds."""
-    in_time = Window.partitionBy(key).orderBy("created_utc")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        events.groupBy(key, "created_utc")
+    """For each second in which ``key`` has events: the ``totals`` over all its earlier seconds.
+
+    ``age`` is the time since the key's first event.
+    """
+    time = F.col("created_utc")
+    over_periods = Window.partitionBy(key).orderBy("period")
+    in_period = Window.partitionBy(key, "period").orderBy(time)
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window) - F.col(name)
+
+    seconds = (
+        events.groupBy(key, time)
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: F.sum(name).over(earlier) for name in totals})
+        .withColumn("period", F.floor(time / PERIOD_SECONDS))
+    )
+    opening = F.struct(
+        F.min(time).over(over_periods).alias("first_utc"),
+        *(before(name, over_periods).alias(name) for name in totals),
+    )
+    periods = (
+        seconds.groupBy(key, "period")
+        .agg(F.min(time).alias("created_utc"), *(F.sum(name).alias(name) for name in totals))
+        .select(key, "period", opening.alias("opening"))
+    )
+    return seconds.join(periods, [key, "period"]).select(
+        key,
+        time,
+        (time - F.col("opening.first_utc")).alias("age"),
+        *((F.col("opening")[name] + before(name, in_period)).alias(name) for name in totals),
     )
 
 

@@ -1,12 +1,17 @@
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, comment, frame, plan_of, settings
+from tests.helpers import assert_same_rows, by_key, comment, frame, plan_of, settings
+from threadlens import schema
 from threadlens.errors import CommentKeyError
 from threadlens.operators.cleaning import checked_comments
 from threadlens.operators.network import NetworkMetrics
 from threadlens.plans.features import comment_features, feature_table, store_features
+from threadlens.plans.ingest import set_conflicts_aside
+from threadlens.plans.updates import CommentStore
+from threadlens.sources.csv_files import ACCEPTED, QUARANTINED
 from threadlens.sources.tables import Table, bucketed_parquet
 
 
@@ -59,3 +64,51 @@ def test_buckets_outlive_their_settings_and_leave_nothing_in_the_catalog(spark,
 def test_rows_that_differ_only_in_which_column_is_null_conflict(spark):
     with pytest.raises(CommentKeyError):
         checked_comments(frame(spark, [comment("a", subreddit="x"), comment("a", author="x")]))
+
+
+def test_comments_from_csv_reach_their_features_without_another_shuffle(spark, tmp_path):
+    bodies = [("a", "same")] * 50 + [("b", "x"), ("b", "x"), ("b", None), ("c", None)]
+    records = frame(spark, [comment(name, body=body) for name, body in bodies])
+    comments = set_conflicts_aside(records, str(tmp_path))
+    assert by_key(comments, "body") == {"a": "same", "c": None}
+    assert "body" not in shuffled_columns(comment_features(comments))
+
+    accepted = [(ACCEPTED, "a", "same"), (ACCEPTED, "c", None)]
+    quarantined = [(QUARANTINED, "b", "x"), (QUARANTINED, "b", None)]
+    stored = Table(spark, str(tmp_path)).read().select("verdict", "name", "body")
+    assert_same_rows(stored, accepted + quarantined)
+
+
+def fetches(spark, day, bodies):
+    fetched = {"fetched_at": datetime(2024, 2, day)}
+    rows = [
+        comment(name, body=body, fetch_id=100 * day + place, **fetched)
+        for place, (name, body) in enumerate(bodies.items())
+    ]
+    return frame(spark, rows, schema.FEED)
+
+
+def test_merged_comments_stay_in_their_buckets(spark, two_threads, tmp_path):
+    store, expected = CommentStore(spark, str(tmp_path)), by_key(two_threads, "body")
+    store.start_from(two_threads)
+    topics = two_threads.selectExpr("name", "1 AS clusters")
+    for day, bodies in enumerate([{"a": "first", "k": "new"}, {"a": "second", "b": None}], 1):
+        store.merge(fetches(spark, day, bodies))
+        expected |= bodies
+        joined = store.comments().join(topics, "name", "left")
+        assert shuffled_columns(joined) == {"name", "clusters"}
+        assert by_key(joined, "body") == expected and joined.where("clusters = 1").count() == 10
+    assert len(store.table.versions.latest().parts) == 3
+    assert "body" not in shuffled_columns(comment_features(store.comments()))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        store.merge(fetches(spark, 3, {"k": "in other buckets"}))
+    joined = store.comments().join(topics, "name", "left")
+    assert by_key(joined, "body") == expected | {"k": "in other buckets"}
+
+
+def test_a_store_is_not_started_from_conflicting_rows(spark, tmp_path):
+    store = CommentStore(spark, str(tmp_path))
+    with pytest.raises(CommentKeyError):
+        store.start_from(frame(spark, [comment("a", body="x"), comment("a", body="y")]))
+    assert not store.table.exists()

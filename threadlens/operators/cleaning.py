@@ -51,8 +51,8 @@ def checked_comments(export: DataFrame) -> DataFrame:
     return one_row_per_name(export.withColumn("ups", known_score))
 
 
-def one_row_per_name(rows: DataFrame) -> DataFrame:
-    """Store each distinct row once, bucketed by ``name``, or raise :class:`CommentKeyError`.
+def store_by_name(rows: DataFrame) -> DataFrame:
+    """Store one row of each ``name`` in buckets, with ``_differ`` if its rows are not all copies.
 
     One shuffle removes the copies, compares them and fills the buckets. No later join on ``name``
     has to shuffle these rows again.
@@ -62,7 +62,12 @@ def one_row_per_name(rows: DataFrame) -> DataFrame:
     differ = (F.min(content) < F.max(content)).alias("_differ")
     once = rows.groupBy("name").agg(F.first(F.struct("*")).alias("_row"), differ)
     fields = (name if name == "name" else F.col("_row")[name].alias(name) for name in rows.columns)
-    stored = materialize(once.select(*fields, "_differ"), "comments", bucket_by="name")
+    return materialize(once.select(*fields, "_differ"), "comments", bucket_by="name")
+
+
+def one_row_per_name(rows: DataFrame) -> DataFrame:
+    """Store each distinct row once, bucketed by ``name``, or raise :class:`CommentKeyError`."""
+    stored = store_by_name(rows)
     offenders = stored.where(F.col("name").isNull() | F.col("_differ")).select("name")
     if names := [row.name for row in offenders.take(EXAMPLES_IN_ERRORS)]:
         raise CommentKeyError(f"comments with null or conflicting names, such as {names}")

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +38,10 @@ def partitioned_parquet(column: str) -> FileFormat:
 
 
 def bucketed_parquet(key: str) -> FileFormat:
-    """Parquet that joins on ``key`` without a shuffle, for tables that are only replaced."""
+    """Parquet that joins on ``key`` without a shuffle, for tables that are replaced or upserted.
+
+    Upserts keep that property while they run with the same number of shuffle partitions.
+    """
     return FileFormat(
         write=lambda rows, folder: write_bucketed(rows, folder, key),
         read=lambda spark, folders, _: read_bucketed(spark, *folders),
@@ -47,9 +51,8 @@ def bucketed_parquet(key: str) -> FileFormat:
 class Table:
     """A table in a versioned folder.
 
-    A change writes only the changed rows. With a ``key`` (Parquet only) they replace stored rows
-    with the same key. Without one they are appended, and ``combine`` may then fold old and new
-    rows together.
+    A change writes only the changed rows. With a ``key`` they replace stored rows with the same
+    key. Without one they are appended, and ``combine`` may then fold old and new rows together.
     """
 
     def __init__(
@@ -106,15 +109,19 @@ class Table:
         rows = self._format.read(self.spark, [oldest], schema)
         if not newer:
             return rows
-        changes = self._format.read(self.spark, newer, schema)
-        if self._key and len(newer) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_file"))
-            changes = (
-                changes.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-                .drop("_file", "_age")
-            )
+        if not self._key or len(newer) == 1:
+            return self._overlay(rows, self._format.read(self.spark, newer, schema))
+        numbered = (
+            self._format.read(self.spark, [folder], schema).withColumn("_part", F.lit(place))
+            for place, folder in enumerate(newer)
+        )
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_part"))
+        changes = (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .drop("_part", "_age")
+        )
         return self._overlay(rows, changes)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     location = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(_DECLARATION.format(name=name, location=location, **layout))
-        return spark.table(name)
+        rows = spark.table(name)
+    # Columns that still carry their tables' names keep a union from seeing that buckets agree.
+    return rows.toDF(*rows.columns)
 
 
 @contextmanager

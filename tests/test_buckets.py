@@ -112,3 +112,16 @@ def test_a_store_is_not_started_from_conflicting_rows(spark, tmp_path):
     with pytest.raises(CommentKeyError):
         store.start_from(frame(spark, [comment("a", body="x"), comment("a", body="y")]))
     assert not store.table.exists()
+
+
+def test_a_merge_that_changes_nothing_leaves_the_buckets_fit_for_a_join(
+    spark, two_threads, tmp_path
+):
+    store = CommentStore(spark, str(tmp_path))
+    topics = two_threads.selectExpr("name", "1 AS clusters").hint("merge")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 2**20}):
+        store.start_from(two_threads)
+        for _ in range(2):
+            store.merge(fetches(spark, 1, {}))
+            joined = store.comments().join(topics, "name", "left")
+            assert by_key(joined, "clusters") == dict.fromkeys("abcdefghij", 1)

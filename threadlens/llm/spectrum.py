@@ -2,8 +2,8 @@
 
 Floating-point solvers cannot tell a zero or repeated eigenvalue from a nearby one. Here the
 characteristic polynomial is computed modulo many primes and put together exactly, so ranks and
-multiplicities are certain. Each prime, each count of roots and each eigenvalue is a piece of work of
-its own, and the caller says where those run.
+multiplicities are certain. Each prime, each count of roots and each eigenvalue is a piece of work
+of its own, and the caller says where those run.
 """
 
 import decimal

@@ -132,3 +132,19 @@ def test_the_budgets_of_a_random_tree_equal_repeated_offers(spark, corpus_share)
     expected = dict.fromkeys(tokens, 0)
     expected |= plain_budgets(supplies, levels, corpus_share * sum(tokens.values()))
     assert {tuple(row.path): row.budget for row in found} == pytest.approx(expected, abs=0.501)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_family_of_very_many_sources_gets_the_budgets_of_repeated_offers(spark):
+    draw = random.Random(2)
+    # Most sources tie, and the budget ends among large ones so alike that they share a band.
+    sizes = [draw.randrange(60) for _ in range(20_000)] + [10**7 + 3 * n for n in range(900)]
+    tokens = {("en", f"site{n}"): size for n, size in enumerate(sizes)} | {("fr", None): 7}
+    levels = [Level("lang"), Level("source", {"site0": 4, "site1": 0.01})]
+    recipe = Recipe(levels, total_tokens=sum(tokens.values()) - 400_000, max_epochs=1)
+    rows = [(list(path), size) for path, size in tokens.items()]
+    found = allocate(small_table(spark, rows, "path array<string>, tokens long"), recipe).collect()
+
+    expected = dict.fromkeys(tokens, 0) | plain_budgets(tokens, levels, recipe.total_tokens)
+    assert {tuple(row.path): row.budget for row in found} == pytest.approx(expected, abs=0.501)
+    assert 100 < sum(row.budget < row.tokens for row in found) < 800

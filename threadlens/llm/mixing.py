@@ -21,6 +21,8 @@ from threadlens.support.skew import look_up
 
 # With so many epochs a single token covers any budget.
 ENDLESS_EPOCHS = 2.0**63
+# Siblings are dealt into bands by their capacity per weight, so many for each doubling of it.
+BANDS_PER_DOUBLING = 1_024
 
 
 def translate(value: Column, table: Mapping, other) -> Column:
@@ -151,14 +153,59 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         children = (
             nodes(depth + 1, capacity.alias("capacity"))
             .where(F.col("capacity") > 0)
-            .withColumns({"parent": F.slice(path, 1, depth), "weight": weight})
-            .join(budgets.withColumnRenamed("path", "parent"), "parent")
+            .withColumns({"parent": F.to_json(F.slice(path, 1, depth)), "weight": weight})
         )
-        budgets = children.select("path", _share_of_parent().alias("budget"))
+        parents = budgets.select(F.to_json(path).alias("parent"), "budget")
+        rates = materialize(family_rates(children, parents), "rates")
+        share = F.least("capacity", F.col("rate") * F.col("weight")).alias("budget")
+        budgets = look_up(children, rates, "parent", "inner", "path").select("path", share)
     whole = F.zeroifnull(F.round("budget")).cast("bigint")
     return leaves.join(budgets, "path", "left").withColumn("budget", whole)
 
 
+def family_rates(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Water-filling: per ``parent``, the ``rate`` of tokens per weight that spends its ``budget``.
+
+    A child gets its ``weight`` times that rate, or its whole ``capacity``. Siblings run out in
+    order of capacity per weight. Each gives the rate that would hold if just those before it had
+    run out, and the true rate is the largest of these.
+
+    A family may have millions of sources. Those that run out together are added up first, and
+    running totals are taken over bands and within each, so no task is given a whole family.
+    """
+    sums = [F.sum(name).alias(name) for name in ("capacity", "weight")]
+
+    def on_reaching(step: str, *within: str) -> dict[str, Column]:
+        """The ``budget`` left by earlier steps, and the weight that comes ``later``."""
+        rising, falling = (
+            Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            for order in (F.asc(step), F.desc(step))
+        )
+        return {
+            "budget": F.col("budget") - F.zeroifnull(F.sum("capacity").over(rising)),
+            "later": F.col("later") + F.zeroifnull(F.sum("weight").over(falling)),
+        }
+
+    steps = (
+        children.groupBy("parent", (F.col("capacity") / F.col("weight")).alias("reach"))
+        .agg(*sums)
+        .withColumn("band", F.rint(F.log2("reach") * BANDS_PER_DOUBLING))
+    )
+    bands = (
+        steps.groupBy("parent", "band")
+        .agg(*sums)
+        .join(parents.withColumn("later", F.lit(0.0)), "parent")
+        .withColumns(on_reaching("band", "parent"))
+        .drop("capacity", "weight")
+    )
+    return (
+        steps.join(bands, ["parent", "band"])
+        .withColumns(on_reaching("reach", "parent", "band"))
+        .groupBy("parent")
+        .agg(F.max(F.col("budget") / (F.col("weight") + F.col("later"))).alias("rate"))
+    )
+
+
 def _identity() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -175,21 +222,6 @@ def _n_plays(recipe: Recipe, identity: Column, final_epoch: Column, last_ticket:
     return final_epoch + F.when(recipe.ticket(identity, final_epoch) <= last_ticket, 1).otherwise(0)
 
 
-def _share_of_parent() -> Column:
-    """Water-filling: each sibling gets its weight times a common rate, or all that it has.
-
-    Siblings run out in order of capacity per weight. Each gives the rate that would hold if just
-    those before it had run out, and the true rate is the largest of these.
-    """
-    capacity, weight = F.col("capacity"), F.col("weight")
-    family = Window.partitionBy("parent")
-    in_order = family.orderBy(capacity / weight, "path")
-    exhausted = F.sum(capacity).over(in_order) - capacity
-    sharing = F.sum(weight).over(family.orderBy((capacity / weight).desc(), F.desc("path")))
-    rate = F.max((F.col("budget") - exhausted) / sharing).over(family)
-    return F.least(capacity, rate * weight)
-
-
 def _stopping_points(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per leaf: the first ``epoch`` that is not played whole, and its ``last`` ticket, if any.
 

@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     tune = commands.add_parser("tune", help="search for tree settings, or go on with the search")
     tune.add_argument("--features", required=True, help="table that the features command wrote")
     tune.add_argument("--minutes", type=float, default=math.inf, help="start no fit after these")
+    tune.add_argument("--assist", action="store_true", help="only add fits to another run's search")
     tune.add_argument("--output", required=True)
     tune.set_defaults(run=_tune)
 
@@ -171,8 +172,9 @@ def _predict(arguments: argparse.Namespace) -> None:
 
 def _tune(arguments: argparse.Namespace) -> None:
     modelling = ScoreModelling.of_table(build_session(), arguments.features, arguments.output)
+    search = modelling.run_trials if arguments.assist else modelling.tune
     try:
-        modelling.tune(time_limit=60 * arguments.minutes)
+        search(time_limit=60 * arguments.minutes)
     except SearchPausedError as pause:
         n_fits = modelling.search_progress().count()
         raise SystemExit(f"threadlens: {n_fits} fits are stored, but {pause}") from None

@@ -52,6 +52,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file anew, which sets its time also where times cannot be changed."""
+    storage, location = hadoop_location(spark, path)
+    storage.create(location, True).close()
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each file of a folder was last written, by name, in seconds of the storage's clock."""
+    storage, location = hadoop_location(spark, folder)
+    listing = storage.listStatus(location)
+    return {file.getPath().getName(): file.getModificationTime() / 1_000 for file in listing}
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that becomes visible only once it is complete."""
     storage, location = hadoop_location(spark, path)

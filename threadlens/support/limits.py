@@ -35,3 +35,5 @@ BLOCK_ROWS = Limit("spark.threadlens.blockRows", 16_384)
 TRAINING_ROWS = Limit("spark.threadlens.trainingRows", 200_000)
 # Boosted trees between checkpoints of the residuals. Each job ships the trees since the last one.
 TREES_PER_CHECKPOINT = Limit("spark.threadlens.treesPerCheckpoint", 4)
+# Seconds of silence after which an application's share of a journalled job goes to the others.
+LEASE_SECONDS = Limit("spark.threadlens.leaseSeconds", 60)

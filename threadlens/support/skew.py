@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.support.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from threadlens.support.sieve import KeySieve
 
 # Hot values that are listed for each column.
 MAX_HOT_KEYS = 1_000
@@ -98,17 +99,29 @@ def look_up(
     how: str = "left",
     spread_by: str | Column = "name",
     value_bytes: int | Column = 16,
+    few_match: bool = False,
 ) -> DataFrame:
     """Left or inner join of ``rows`` to a ``table`` with one row per ``key``.
 
     The table is measured first, with ``value_bytes`` for what a row holds beside its key. It is
     broadcast if it is small enough, and otherwise shuffled with the commonest keys salted.
+
+    ``few_match`` is for wide rows, such as texts, of which most have no entry. If the table is too
+    large but a sieve of its keys is not, only the rows that pass the sieve are shuffled. A left
+    join then reads ``rows`` twice, so they must come out the same each time.
     """
     row_bytes = F.octet_length(F.col(key).cast("string")) + value_bytes + ROW_OVERHEAD_BYTES
-    [[n_bytes]] = table.agg(F.zeroifnull(F.sum(row_bytes))).collect()
-    if n_bytes <= BROADCAST_BYTES.of(table.sparkSession):
+    [[n_keys, n_bytes]] = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).collect()
+    max_bytes = BROADCAST_BYTES.of(table.sparkSession)
+    if n_bytes <= max_bytes:
         return rows.join(F.broadcast(table), key, how)
-    return HotKeys.find(rows, key).join(rows, table, key, how, spread_by)
+    hot_keys = HotKeys.find(rows, key)
+    if not (few_match and (sieve := KeySieve.of(table, key, n_keys, max_bytes))):
+        return hot_keys.join(rows, table, key, how, spread_by)
+    passing, others = sieve.split(rows)
+    found = hot_keys.join(passing, table, key, how, spread_by)
+    # A join with no rows is planned as a projection of nulls, or as nothing if it is an inner one.
+    return found.union(others.join(table.limit(0), key, how))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

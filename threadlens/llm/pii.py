@@ -141,8 +141,9 @@ def redact(
         return [span for find in finds for span in find(text)]
 
     clean = spans.replace(F.col("text"), F.col(own), template, "|".join(hints), find_all)
+    span_bytes = SPAN_BYTES * F.size(own)
     return (
-        look_up(keyed, by_text, key, spread_by="doc_id", value_bytes=SPAN_BYTES * F.size(own))
+        look_up(keyed, by_text, key, spread_by="doc_id", value_bytes=span_bytes, few_match=True)
         .withColumn("text", clean)
         .drop(key, own)
     )

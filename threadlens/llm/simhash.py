@@ -85,7 +85,8 @@ def drop_near_duplicates(
         .select(F.col("doc_id").alias(key), stays),
         "duplicates",
     )
-    judged = look_up(docs.withColumn(key, F.col("doc_id")), exceptions, key, spread_by="text")
+    keyed = docs.withColumn(key, F.col("doc_id"))
+    judged = look_up(keyed, exceptions, key, spread_by="text", few_match=True)
     single = judged.where(F.col(stays).isNull()).drop(key, stays)
     if exceptions.where(stays).isEmpty():
         return single

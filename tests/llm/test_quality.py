@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 )
 from threadlens.llm import convnet, quality, queries
 from threadlens.llm.quality import QualityClassifier
-from threadlens.llm.tables import sample_per_label
+from threadlens.llm.tables import sample_by_labels, sample_per_label
 
 
 def junk(seed, n_words):
@@ -148,3 +148,16 @@ def test_copies_cost_a_label_none_of_its_texts(spark):
     rows = spark.range(400_020).selectExpr("0 AS label", "string(least(id, 20)) AS text")
     sample = sample_per_label(rows, 1_000, seed=0).collect()
     assert len(sample) == 21 and {row.n_examples for row in sample} == {400_020}
+
+
+def test_labels_in_a_table_of_their_own_give_the_sample_of_the_join(spark):
+    number = F.col("id")
+    # A third of the rows are one text under both labels; some ids repeat, are null or lack a label.
+    text = F.when(number % 3 == 0, "copy").otherwise(number.cast("string")).alias("text")
+    docs = spark.range(3_000).select(F.nullif(number % 2_900, F.lit(7)).alias("doc_id"), text)
+    label = (number % 60 == 0) | (number % 500 == 1)
+    labels = spark.range(-5, 2_500).select(number.alias("doc_id"), label.cast("int").alias("label"))
+    joined = docs.join(labels, "doc_id").select("label", "text")
+    sample = sorted(sample_by_labels(docs, labels, 20, seed=1).collect())
+    assert sample == sorted(sample_per_label(joined, 20, seed=1).collect())
+    assert [row.text for row in sample[20:]] == ["1", "1001", "1501", "2900", "2960", "copy"]

@@ -7,6 +7,7 @@ sample of labelled documents; scoring is a map over the corpus without a shuffle
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from threadlens.llm.batches import (
     sum_runs,
     whole_text,
 )
-from threadlens.llm.tables import sample_per_label
+from threadlens.llm.tables import sample_by_labels, sample_per_label
 from threadlens.support.scratch import materialize, scratch_scope
 
 CHUNK_BYTES = 96
@@ -53,6 +54,7 @@ class QualityClassifier:
         documents_per_class: int = 2_000,
         steps: int = 500,
         seed: int = 0,
+        labels: DataFrame | None = None,
     ) -> "QualityClassifier":
         """Learn from the rows whose ``label`` is 0 (poor) or 1 (good); others are ignored.
 
@@ -60,14 +62,21 @@ class QualityClassifier:
         on the executors, and each step draws its chunks from anywhere in them. Repeated rows count
         only towards the prior. With fewer than two classes, every text gets the smoothed share of
         good labels as its score.
+
+        Where the ``label`` is in a table of its own, by ``doc_id``, pass that as ``labels``. This
+        spares the shuffle of all texts that a join would cost.
         """
-        examples = labelled.select(
-            F.col(label).cast("int").alias("label"), whole_text().alias("text")
-        ).where(F.col("label").isin(0, 1))
+        mark, text = F.col(label).cast("int").alias("label"), whole_text().alias("text")
+        usable = F.col("label").isin(0, 1)
         random = np.random.default_rng(seed)
         network = convnet.ConvNet.untrained(random)
         with scratch_scope(labelled.sparkSession):
-            sample = materialize(sample_per_label(examples, documents_per_class, seed), "sample")
+            if labels is None:
+                draw = partial(sample_per_label, labelled.select(mark, text).where(usable))
+            else:
+                marks = labels.select("doc_id", mark).where(usable)
+                draw = partial(sample_by_labels, labelled.select("doc_id", text), marks)
+            sample = materialize(draw(documents_per_class, seed), "sample")
             index = sample.withColumn("n_bytes", F.octet_length("text")).drop("text").toArrow()
             index = index.sort_by([("label", "ascending"), ("place", "ascending")])
             sizes = dict(zip(index["label"].to_pylist(), index["n_examples"].to_pylist()))

@@ -24,7 +24,7 @@ from threadlens.llm.token_counts import count_tokens
 from threadlens.llm.unigram import UnigramModel
 from threadlens.llm.vocabulary import Vocabulary
 from threadlens.llm.whitening import Whitener
-from threadlens.support.skew import look_up, use_all_cores
+from threadlens.support.skew import use_all_cores
 
 GOOD_QUALITY_SCORE = 0.7
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -42,9 +42,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of good quality, learned from three quarters of the labels."""
     docs, held_out = table(spark, sf_dir, "documents"), _held_out(4, 2)
     labels = table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "quality")
-    labelled = look_up(docs.select("doc_id", "text"), labels, "doc_id", "inner", spread_by="text")
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
-    scored = QualityClassifier.fit(labelled).score(use_all_cores(docs))
+    scored = QualityClassifier.fit(docs, labels=labels).score(use_all_cores(docs))
     return scored.select("doc_id", held_out, "score", predicted.alias("predicted"))
 
 

@@ -37,7 +37,31 @@ def sample_per_label(examples: DataFrame, limit: int, seed: int) -> DataFrame:
     thinned to about twice the limit as they are read, and no more text is ever shuffled.
     ``n_examples`` is the number of rows that the label had before.
     """
-    digest = F.xxhash64(F.lit(seed), "text")
+    return _draw(examples, "text", F.xxhash64(F.lit(seed), "text"), limit)
+
+
+def sample_by_labels(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
+    """What :func:`sample_per_label` draws from ``docs`` joined to their ``labels`` by ``doc_id``.
+
+    Labels are joined to hashes of the texts and the draw is made among those. Only the drawn texts
+    are then fetched, so no other is shuffled, however many labels there are.
+    """
+    hashed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "text").alias("digest"))
+    examples = look_up(hashed.drop("text"), labels, "doc_id", "inner", "digest")
+    examples = materialize(examples.select("label", "digest"), "examples")
+    drawn = materialize(_draw(examples, "digest", F.col("digest"), limit), "drawn")
+    wanted = drawn.select("digest").distinct()
+    return (
+        look_up(hashed.drop("doc_id"), wanted, "digest", "inner", "text", few_match=True)
+        .distinct()
+        .groupBy("digest")
+        .agg(F.min("text").alias("text"))
+        .join(drawn, "digest")
+        .select("label", "text", "n_examples", "place")
+    )
+
+
+def _draw(examples: DataFrame, content: str, digest: Column, limit: int) -> DataFrame:
     counts = F.count("*").alias("n_examples"), F.count_distinct(digest).alias("n_texts")
     sizes = materialize(examples.groupBy("label").agg(*counts), "labels")
     ticket = F.shiftrightunsigned(digest, 11) / 2.0**53
@@ -47,5 +71,5 @@ def sample_per_label(examples: DataFrame, limit: int, seed: int) -> DataFrame:
         .drop("n_texts")
         .distinct()
     )
-    place = F.row_number().over(Window.partitionBy("label").orderBy(ticket, "text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(ticket, content))
     return thinned.withColumn("place", place).where(F.col("place") <= limit)

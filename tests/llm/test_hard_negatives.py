@@ -8,7 +8,8 @@ from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import assert_matches_sql
 from tests.llm.embeddings import UNUSABLE_VECTORS, embeddings, gaussian
 from threadlens.llm import queries, queries_sql, strassen
-from threadlens.llm.hard_negatives import Heaps, Mining, mine_hard_negatives
+from threadlens.llm.hard_negatives import Heaps, Mining, mine_hard_negatives, training_examples
+from threadlens.support.small import small_table
 
 
 def plain_triples(rows, anchor_ids, mining):
@@ -108,3 +109,21 @@ def test_an_empty_table_has_no_triples(spark):
 def test_scores_that_might_overflow_are_refused(spark):
     with pytest.raises(Exception, match="OverflowError"):
         queries.standard_triples(embeddings(spark, [[1.0], [3e38]]))
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_examples_hold_the_texts_of_the_triples_with_negatives_by_rank(spark):
+    # Half of the rows are one vector, so a few ids are the negatives of many anchors.
+    vectors, labels = gaussian(0, 60, 3), [key % 3 for key in range(60)]
+    vectors[::2] = vectors[0]
+    triples = mine_hard_negatives(embeddings(spark, vectors, label=labels), F.lit(True))
+    texts = {key: f"text {key}" for key in range(60) if key != 4}
+    rows = [*texts.items(), (2, "the larger"), (2, None), (None, "no id")]
+    items = small_table(spark, rows, "vec_id int, text string")
+
+    negatives, plain_rows = {}, list(zip(range(60), vectors, labels))
+    for anchor, positive, _, negative, *_ in plain_triples(plain_rows, range(60), Mining()):
+        negatives.setdefault((anchor, positive), []).append(texts.get(negative))
+    expected = {pair: (*map(texts.get, pair), found) for pair, found in negatives.items()}
+    assert {row[:2]: row[2:] for row in training_examples(triples, items).collect()} == expected
+    assert training_examples(triples.limit(0), items).collect() == []

@@ -144,3 +144,14 @@ def test_wide_vectors_get_the_components_of_a_floating_point_solver(spark):
     variances, axes = np.linalg.eigh(np.cov(vectors.T, bias=True))
     assert model.variances == pytest.approx(variances[:-9:-1], rel=1e-12)
     assert np.abs(model.components @ axes[:, :-9:-1]) == pytest.approx(np.eye(8), abs=1e-9)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 40])
+def test_a_reloaded_model_whitens_later_vectors_exactly_as_the_fitted(spark, tmp_path, n_vectors):
+    vectors = gaussian(0, n_vectors, 5)
+    model = Whitener.fit(embeddings(spark, vectors), n_components=3, zero_point=10**6)
+    model.save(spark, f"{tmp_path}/my model")
+    loaded = Whitener.load(spark, f"{tmp_path}/my model")
+    later = embeddings(spark, [*gaussian(1, 9, model.grid.width), None])
+    assert loaded.transform(later).collect() == model.transform(later).collect()
+    assert loaded.explained.tolist() == model.explained.tolist()

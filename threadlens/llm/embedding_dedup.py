@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components, smallest_reachable
 from threadlens.llm.stable_hashing import SIGNATURE_WORDS, HashTables
+from threadlens.llm.tables import spare_name
 from threadlens.llm.vectors import UsableVectors
 from threadlens.support.limits import HOT_KEY_ROWS
 from threadlens.support.scratch import materialize
@@ -94,6 +95,21 @@ def embedding_groups(
     )
 
 
+def drop_duplicate_embeddings(
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL
+) -> DataFrame:
+    """The rows of ``vectors`` that :func:`embedding_groups` keeps, with all their columns.
+
+    Rows that share an id stay or go together. Those without an id or a usable vector all stay.
+    """
+    key, goes = spare_name(), spare_name()
+    copies = embedding_groups(vectors, min_cosine, recall).where("NOT kept")
+    copies = copies.select(F.col("vec_id").alias(key), F.lit(True).alias(goes)).distinct()
+    keyed = vectors.withColumn(key, F.col("vec_id"))
+    judged = look_up(keyed, materialize(copies, "copies"), key, "left", "embedding", few_match=True)
+    return judged.where(F.col(goes).isNull()).drop(key, goes)
+
+
 def _checked_links(
     points: DataFrame,
     usable: UsableVectors,
@@ -113,7 +129,7 @@ def _checked_links(
     )
     vectors = usable.rows.withColumnRenamed("vec_id", "id")
     entry_bytes = _POINT_BYTES + 4 * F.size("tables")
-    with_vectors = look_up(vectors, short_list, "id", "inner", "id", entry_bytes)
+    with_vectors = look_up(vectors, short_list, "id", "inner", "id", entry_bytes, few_match=True)
     entries, keys = (
         rows.withColumn("table", F.explode("tables")).drop("tables")
         for rows in (with_vectors, short_list)

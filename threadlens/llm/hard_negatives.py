@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threadlens.llm import strassen
 from threadlens.llm.vectors import UsableVectors
 from threadlens.support.scratch import materialize
+from threadlens.support.skew import HotKeys, look_up
 from threadlens.support.workers import ship_package, to_matrix
 
 SCALE = 256
@@ -100,6 +101,32 @@ def mine_hard_negatives(
     )
 
 
+def training_examples(triples: DataFrame, items: DataFrame, column: str = "text") -> DataFrame:
+    """Per ``anchor_id`` and ``positive_id``: ``anchor``, ``positive`` and ``negatives`` by rank.
+
+    These hold the ``column`` of the ``items`` whose ``vec_id`` the mined ``triples`` name: the
+    smallest value where an id repeats, and null where it has none. No triples give no examples.
+    """
+    pair = ["anchor_id", "positive_id"]
+    members = F.create_map(F.lit(-1), "anchor_id", F.lit(0), "positive_id", "rank", "negative_id")
+    roles = triples.select(*pair, F.explode(members).alias("place", "vec_id"))
+    roles = materialize(roles.distinct(), "roles")
+    named = materialize(roles.select("vec_id").distinct(), "named")
+    values = items.select("vec_id", F.col(column).alias("value"))
+    values = look_up(values, named, "vec_id", "inner", "value", few_match=True)
+    values = values.groupBy("vec_id").agg(F.min("value").alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    found = F.col("found")
+    return (
+        HotKeys.find(roles, "vec_id")
+        .join(roles, values, "vec_id", spread_by="anchor_id")
+        .groupBy(*pair)
+        .agg(in_order.alias("found"))
+        .select(*pair, found[0], found[1], F.slice(found, 3, F.size(found)))
+        .toDF(*pair, "anchor", "positive", "negatives")
+    )
+
+
 def _search(name: Column, low: Column, high: Column) -> Column:
     fields = {"name": name, "low": low, "high": high}
     return F.struct(*(value.cast("bigint").alias(field) for field, value in fields.items()))

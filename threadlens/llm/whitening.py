@@ -6,9 +6,10 @@ The eigenproblem of the resulting scatter matrix is then spread over the executo
 intervals and eigenvalues. Applying the model is a map without a shuffle.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from threadlens.llm.batches import arrow_type, struct_of
 from threadlens.llm.spectrum import leading_eigenpairs
 from threadlens.llm.tables import with_fields
 from threadlens.llm.vectors import is_finite, padded
+from threadlens.sources.versions import Versions
 from threadlens.support.scratch import materialize, scratch_scope
 from threadlens.support.workers import ship_package, to_matrix
 
@@ -105,6 +107,22 @@ class Whitener:
             model = cls(grid, n, sums, axes, *(np.array(share, float) for share in shares))
             return replace(model, identity_error=model._distance_from_identity(points))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the next version of ``path``, without any rounding.
+
+        Whitened vectors compare only with those of the same model, so later ones need this one.
+        """
+        Versions(spark, path).publish_note(json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitener":
+        """The model that was last saved to ``path``."""
+        saved = json.loads(Versions(spark, path).latest().note)
+        grid, sums = Grid(**saved["grid"]), np.array(saved["sums"], object)
+        variances, explained = (np.array(saved[name], float) for name in ("variances", "explained"))
+        axes = np.array(saved["components"], float).reshape(len(variances), grid.width)
+        return cls(grid, saved["n"], sums, axes, variances, explained, saved["identity_error"])
+
     def transform(self, vectors: DataFrame) -> DataFrame:
         """The rows of ``vectors`` with a finite ``embedding``, and two more columns.
 

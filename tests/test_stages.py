@@ -22,9 +22,11 @@ from threadlens.ml.stages import (
     TopicFinder,
     comment_featuriser,
 )
-from threadlens.operators.embeddings import SentenceEncoder
+from threadlens.operators.embeddings import SentenceEncoder, WordVectorEncoder
 from threadlens.operators.kmeans import KMeansSettings
 from threadlens.queries import features, features_sql, topics
+from threadlens.support.limits import BROADCAST_BYTES
+from threadlens.support.small import small_table
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +89,31 @@ def test_the_network_stage_shuffles_its_input_once(spark, fitted, two_threads):
     assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plan)) == 1
 
 
+@pytest.fixture(scope="module")
+def word_encoder(spark):
+    odd = [("fine", [None, 4.0]), ("it", None), (None, [9.0, 9.0]), ("why", [3.0, 0.7])]
+    rows = [("hello", [0.1, 2.0]), ("world", [0.3, -1.0]), ("why", [-5.0, 0.2]), *odd]
+    return WordVectorEncoder(small_table(spark, rows, "word string, embedding array<float>"))
+
+
+def test_word_vectors_give_the_same_topics_without_a_join(spark, word_encoder, two_threads):
+    model = TopicFinder(word_encoder, settings=KMeansSettings(k=3, starts=1)).fit(two_threads)
+    in_place = model.transform(two_threads)
+    with settings(spark, {BROADCAST_BYTES.setting: 1}):
+        joined = model.transform(two_threads)
+    assert not re.search("Join|Exchange", plan_of(in_place)) and "Join" in plan_of(joined)
+    assert_same_rows(in_place, joined)
+
+
+@pytest.mark.parametrize("n_words", [0, 7])
+def test_a_text_has_the_same_vector_in_place_as_by_a_join(spark, word_encoder, n_words):
+    encoder = WordVectorEncoder(word_encoder.word_vectors.limit(n_words))
+    bodies = ["Hello, hello world!", "why is it fine?", "it", "unknown", ""]
+    texts = small_table(spark, list(enumerate(bodies)), "name int, body string")
+    in_place = texts.withColumn("embedding", encoder.embedding_of(texts.body))
+    assert by_key(in_place, "embedding") == by_key(encoder.encode(texts), "embedding")
+
+
 def test_unfitted_stages_are_saved_with_their_settings_and_encoder(spark, tmp_path):
     encoder, three = SentenceEncoder(HashedWordsModel, batch_size=7), KMeansSettings(k=3)
     stages = [TopicFinder(encoder, settings=three), NetworkFeaturiser(5), TopicFinder()]

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, by_key, comment, frame
+from tests.helpers import assert_same_rows, by_key, comment, frame, plan_of
 from tests.test_topics import assert_well_clustered
 from threadlens.operators.cleaning import cleaned_texts
 from threadlens.operators.latent import LatentEncoder
@@ -66,6 +66,14 @@ def test_words_without_a_slot_and_unseen_words_count_only_in_the_length(spark, t
     assert lengths == pytest.approx([1, *(common / np.hypot(common, others)), 0, 0])
 
 
+def test_common_words_are_weighed_without_a_shuffle_and_rare_ones_by_their_uses(spark):
+    bodies = ["the common common", "common rare the rare odd", "common", "rare", "the"]
+    texts = text_table(spark, bodies)
+    encoder = LatentEncoder.fit(texts, {"the", ""}, 1, max_slots=1)
+    assert "hashpartitioning" not in plan_of(encoder.encode(texts))
+    assert encoded(encoder, texts) == pytest.approx(plain_weights(bodies, {"the"})[:, :1])
+
+
 @pytest.mark.parametrize("bodies", [[], [None, "[deleted]", "..."]])
 def test_comments_without_any_word_share_one_topic(spark, tmp_path, bodies):
     comments = frame(spark, [comment(str(n), body=body) for n, body in enumerate(bodies)])

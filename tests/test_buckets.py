@@ -9,7 +9,7 @@ from threadlens.errors import CommentKeyError
 from threadlens.operators.cleaning import checked_comments
 from threadlens.operators.network import NetworkMetrics
 from threadlens.plans.features import comment_features, feature_table, store_features
-from threadlens.plans.ingest import set_conflicts_aside
+from threadlens.plans.ingest import set_conflicts_aside, with_extra_columns
 from threadlens.plans.updates import CommentStore
 from threadlens.sources.csv_files import ACCEPTED, QUARANTINED
 from threadlens.sources.tables import Table, bucketed_parquet
@@ -79,6 +79,14 @@ def test_comments_from_csv_reach_their_features_without_another_shuffle(spark, t
     assert_same_rows(stored, accepted + quarantined)
 
 
+def test_extra_columns_join_the_texts_where_these_are_stored(two_threads):
+    comments = checked_comments(two_threads)
+    widened = with_extra_columns(comments, two_threads.selectExpr("*", "map('flair', id) extras"))
+    assert set(comments.inputFiles()) < set(widened.inputFiles())
+    assert by_key(widened, "flair", "body") == by_key(two_threads, "id", "body")
+    assert not {"body", "flair"} & shuffled_columns(comment_features(widened))
+
+
 def fetches(spark, day, bodies):
     fetched = {"fetched_at": datetime(2024, 2, day)}
     rows = [

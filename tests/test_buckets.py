@@ -10,7 +10,7 @@ from threadlens.operators.cleaning import checked_comments
 from threadlens.operators.network import NetworkMetrics
 from threadlens.plans.features import comment_features, feature_table, store_features
 from threadlens.plans.ingest import set_conflicts_aside, with_extra_columns
-from threadlens.plans.updates import CommentStore
+from threadlens.plans.updates import CommentStore, ThreadFeatureStore
 from threadlens.sources.csv_files import ACCEPTED, QUARANTINED
 from threadlens.sources.tables import Table, bucketed_parquet
 
@@ -115,6 +115,15 @@ def test_merged_comments_stay_in_their_buckets(spark, two_threads, tmp_path):
     assert by_key(joined, "body") == expected | {"k": "in other buckets"}
 
 
+def test_refreshed_features_are_overlaid_without_a_shuffle(spark, two_threads, tmp_path):
+    store = ThreadFeatureStore(spark, str(tmp_path))
+    store.start_from(checked_comments(two_threads.where("name != 'g'")))
+    refreshed = store.refresh(checked_comments(two_threads))
+    assert not shuffled_columns(refreshed)
+    assert by_key(refreshed.where("status = 'new'"), "body") == {"g": "Rules: &gt; READ"}
+    assert set(by_key(refreshed, "status")) == set("abcdefghij")
+
+
 def test_a_store_is_not_started_from_conflicting_rows(spark, tmp_path):
     store = CommentStore(spark, str(tmp_path))
     with pytest.raises(CommentKeyError):

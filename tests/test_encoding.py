@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import SparseVector
 
-from tests.helpers import MONDAY, by_key, comment, frame
+from tests.helpers import MONDAY, by_key, comment, frame, plan_of
 from threadlens.ml import encoding
 from threadlens.ml.baselines import baseline_errors
 from threadlens.ml.folds import with_contiguous_folds, with_random_folds
@@ -74,6 +74,18 @@ def test_a_row_with_every_slot_set_is_still_sparse(spark):
     assert isinstance(vector, SparseVector) and list(vector.values) == [0.1, 1]
 
 
+@pytest.mark.parametrize("width", [1, 4, 61])
+def test_full_rows_of_any_width_become_sparse_without_a_detour_through_text(spark, width):
+    numbers = {f"x{n}": (n + 1) / 7 for n in range(width)}
+    rows = spark.range(1).selectExpr(*(f"{value}D AS {name}" for name, value in numbers.items()))
+    design = encoding.sparse_design(Predictors(list(numbers), [])).fit(rows)
+    vectors = encoding.sparse_vectors(design, rows)
+    vector = vectors.first().features
+    assert isinstance(vector, SparseVector) and list(vector.toArray()) == list(numbers.values())
+    assert "json" not in plan_of(vectors).lower()
+    assert encoding.sparse_vectors(design, rows.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("folds", [[0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4], [0, 1, 2], []])
 def test_the_first_consecutive_folds_take_the_extra_rows(spark, folds):
     rows = [comment(f"c{n:02d}", created_utc=MONDAY + n // 5) for n in range(len(folds))]

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -17,10 +19,12 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from threadlens.ml.predictors import Predictors
 from threadlens.support.small import collect_at_most
+from threadlens.support.workers import ship_package, to_matrix
 
 MAX_LEVELS = 10_000
 FEATURE_ARRAY = "feature_array"
@@ -183,19 +187,17 @@ def slot_sources(design: PipelineModel) -> list[str]:
 def sparse_vectors(design: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with the ``features`` of a fitted :func:`sparse_design`, always in sparse form.
 
-    ``VectorAssembler`` would make well-filled rows dense. Parsing a vector's stored fields is the
-    one way to choose its form without leaving the JVM.
+    ``VectorAssembler`` would make well-filled rows dense, so the vectors are put together here,
+    a batch at a time.
     """
-    values = F.col(FEATURE_ARRAY)
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.size(values).alias("size"),
-        F.array_compact(F.transform(values, lambda x, slot: F.when(x != 0, slot))).alias("indices"),
-        F.filter(values, lambda x: x != 0).alias("values"),
-    )
-    layout = StructType().add("vector", VectorUDT())
-    vector = F.from_json(F.to_json(F.struct(stored.alias("vector"))), layout)["vector"]
-    return design.transform(rows).withColumn("features", vector)
+    ship_package(rows.sparkSession)
+    width = len(slot_sources(design))
+
+    @F.arrow_udf(VectorUDT())
+    def sparse(values: pa.Array) -> pa.Array:
+        return _sparse_rows(to_matrix(values, width))
+
+    return design.transform(rows).withColumn("features", sparse(FEATURE_ARRAY))
 
 
 def nonzero_entries(design: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -209,6 +211,19 @@ def nonzero_entries(design: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _sparse_rows(matrix: np.ndarray) -> pa.StructArray:
+    (n_rows, width), (owners, slots) = matrix.shape, np.nonzero(matrix)
+    offsets = owners.searchsorted(np.arange(n_rows + 1))
+    stored = [
+        np.zeros(n_rows, np.int8),
+        np.full(n_rows, width, np.int32),
+        pa.ListArray.from_arrays(offsets, slots.astype(np.int32)),
+        pa.ListArray.from_arrays(offsets, matrix[owners, slots]),
+    ]
+    layout = to_arrow_type(VectorUDT())
+    return pa.StructArray.from_arrays(stored, layout.names).cast(layout)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

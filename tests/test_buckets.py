@@ -1,6 +1,7 @@
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, by_key, comment, frame, plan_of, settings
@@ -8,11 +9,13 @@ from threadlens import schema
 from threadlens.errors import CommentKeyError
 from threadlens.operators.cleaning import checked_comments
 from threadlens.operators.network import NetworkMetrics
+from threadlens.operators.threads import hot_comment_keys, thread_context
 from threadlens.plans.features import comment_features, feature_table, store_features
 from threadlens.plans.ingest import set_conflicts_aside, with_extra_columns
 from threadlens.plans.updates import CommentStore, ThreadFeatureStore
 from threadlens.sources.csv_files import ACCEPTED, QUARANTINED
-from threadlens.sources.tables import Table, bucketed_parquet
+from threadlens.sources.tables import Table, bucketed_parquet, partitioned_parquet
+from threadlens.support.scratch import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +43,22 @@ def test_no_text_is_shuffled_between_the_checked_comments_and_the_stored_feature
     assert shuffled_columns(scored) == {"name", "score"} and scored.count() == 10
 
 
+def test_no_lookup_shuffles_the_keys_of_another(two_threads, monkeypatch):
+    monkeypatch.setattr("threadlens.operators.threads.materialize", lambda rows, _: rows)
+    context = thread_context(two_threads, hot_comment_keys(two_threads))
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(context))
+    assert inputs and not any("author#" in one and "parent_id#" in one for one in inputs)
+
+
+def test_tables_are_stored_with_the_compact_codec(spark, two_threads, tmp_path):
+    table = Table(spark, str(tmp_path), file_format=partitioned_parquet("link_id"))
+    kept = table.replace(two_threads)
+    for rows in (kept, materialize(two_threads, "plain"), checked_comments(two_threads)):
+        footers = map(pq.read_metadata, rows.inputFiles())
+        codecs = {one.row_group(0).column(0).compression for one in footers if one.num_rows}
+        assert codecs == {"ZSTD"}
+
+
 def test_saved_comment_metrics_are_applied_without_a_shuffle_by_name(spark, two_threads, tmp_path):
     comments = checked_comments(two_threads)
     fitted = NetworkMetrics.fit(comments)

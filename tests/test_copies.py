@@ -1,6 +1,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, settings
+from threadlens.operators.embeddings import vectors_of
 from threadlens.support.limits import BROADCAST_BYTES
 from threadlens.support.sieve import repeated_keys, sift, without_copies
 from threadlens.support.small import small_table
@@ -19,3 +20,13 @@ def test_only_whole_copies_go_whether_or_not_a_sieve_fits(spark, room):
 def test_rows_with_a_key_of_their_own_are_not_compared(spark):
     rows = small_table(spark, ROWS, "name string, body string")
     assert_same_rows(sift(rows, repeated_keys(rows, "name"), "name")[0], REPEATS)
+
+
+@pytest.mark.parametrize("room", [1, BROADCAST_BYTES.default])
+def test_each_comment_keeps_one_vector_and_other_names_none(spark, room):
+    wanted = [("a", [1.0]), ("b", [2.0]), ("c", [3.0])]
+    odd = [("a", [1.0]), ("b", None), ("d", None), ("unknown", [4.0]), (None, [5.0])]
+    saved = small_table(spark, wanted + odd, "name string, embedding array<float>")
+    comments = small_table(spark, [(name,) for name in [*"abccde", None]], "name string")
+    with settings(spark, {BROADCAST_BYTES.setting: room}):
+        assert_same_rows(vectors_of(comments, saved), wanted)

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -13,6 +14,9 @@ from threadlens.ml.predictors import Predictors
 from threadlens.queries import inputs, models
 from threadlens.support.small import small_table
 
+# The JVM interprets longer methods instead of compiling them.
+MAX_METHOD_BYTES = 8_000
+
 
 def values(spark, *xs):
     return small_table(spark, list(enumerate(xs)), "name int, x double")
@@ -47,6 +51,17 @@ def test_indicator_blocks(spark):
     assert encoded(encoding.OneHotCoder, values(spark), rows) == [[]] * 4
 
 
+def test_a_design_with_many_levels_stays_short_enough_to_be_compiled(spark, capsys):
+    rows = spark.range(200).selectExpr("id AS name", "nullif(id, 0) AS kind")
+    design = encoding.sparse_design(Predictors(["name"], ["kind"])).fit(rows)
+    vectors = design.transform(rows).select("name", "features")
+    vectors.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= MAX_METHOD_BYTES
+    found = by_key(vectors, "features")
+    assert found[0] == SparseVector(200, {}) and found[150] == SparseVector(200, {0: 150, 150: 1})
+
+
 def test_ids_texts_and_the_target_are_no_predictors(two_threads):
     table = two_threads.selectExpr("*", "1 AS weekday", "2.5 AS own_feature", "'x' AS note")
     assert Predictors.of(table) == (["created_utc", "own_feature"], ["weekday"])
